@@ -14,6 +14,7 @@ from playmart.functions.columns import ColumnOrName
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -35,10 +36,11 @@ def csv_fields(record: ColumnOrName) -> Column:
     """The values of one record, unquoted. Empty fields are null."""
 
     def value(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return (
             F.when(field.isin("", '"', '""'), None)
-            .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+            .when(field.startswith('"'), unquoted)
             .otherwise(field)
         )
 

@@ -53,7 +53,9 @@ def norm(vector: ColumnOrName) -> Column:
 
 def has_direction(vector: ColumnOrName) -> Column:
     """Whether a list holds only finite numbers, not all of them zero."""
-    return F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # Not finding a value gives null, rather than false, exactly when the list holds a null.
+    return is_finite(largest) & (largest > 0) & ~F.array_contains(vector, float("nan"))
 
 
 def unit_vector(vector: ColumnOrName) -> Column:

@@ -1,5 +1,8 @@
 """Trimming, name keys and words. White space means ASCII space, tab, LF, VT, FF and CR."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def has_text(text: ColumnOrName) -> Column:
     """Whether ``text`` holds anything but white space; null for null."""
-    return as_column(text).rlike(r"\S")
+    text = as_column(text)
+    # White space sorts before "!", so the comparison spares nearly all values the pattern.
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def non_blank(text: ColumnOrName) -> Column:
@@ -31,7 +36,10 @@ def trimmed_or(text: ColumnOrName, default: str) -> Column:
 
 def name_key(name: ColumnOrName) -> Column:
     """What names are matched by: lower-cased, trimmed, white space collapsed; null if blank."""
-    return F.when(has_text(name), F.lower(F.trim(F.regexp_replace(name, r"\s+", " "))))
+    name = as_column(name)
+    is_irregular = reduce(operator.or_, map(name.contains, ["  ", *WHITE_SPACE.lstrip(" ")]))
+    collapsed = F.when(is_irregular, F.regexp_replace(name, r"\s+", " ")).otherwise(name)
+    return F.when(has_text(name), F.lower(F.trim(collapsed)))
 
 
 def name_keys(names: ColumnOrName) -> Column:

@@ -77,7 +77,9 @@ def _user_lists(by_track: DataFrame, by_artist: DataFrame, as_of: datetime) -> D
         return F.concat_ws("_", F.lit("user"), "user_id", F.lit(kind))
 
     def top(plays: DataFrame, item: str, kind: str) -> DataFrame:
-        return _entries(user_chart(plays, item, as_of, USER_LIMIT, [USER_PERIOD]), named(kind), item)
+        return _entries(
+            user_chart(plays, item, as_of, USER_LIMIT, [USER_PERIOD]), named(kind), item
+        )
 
     newest_first = [F.desc("played_at"), "track_id"]
     recent = top_k(by_track, ["user_id"], newest_first, RECENT_LIMIT, "chart_rank")

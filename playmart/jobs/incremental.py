@@ -65,7 +65,8 @@ class PlayLoader:
         self.plays = InsertOnlyTable(
             spark,
             f"{folder}/plays",
-            "user_id BIGINT, track_id STRING, played_at TIMESTAMP_NTZ, batch_no INT, play_date DATE",
+            """user_id BIGINT, track_id STRING, played_at TIMESTAMP_NTZ, batch_no INT,
+               play_date DATE""",
             keys=["user_id", "track_id", "played_at"],
             partition_by=["play_date"],
         )

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.errors import DataCheckError
 from playmart.functions.times import epoch_of
 from playmart.operators import synthetic
 from playmart.operators.file_records import CATALOG_FIELDS, judged_csv_rows
@@ -91,12 +90,3 @@ def export_track_catalog(tracks: DataFrame, folder: str) -> None:
     written = tracks.withColumn("is_explicit", F.initcap(F.col("is_explicit").cast("string")))
     columns = [F.col(field.column).alias(field.name) for field in CATALOG_FIELDS]
     write_csv(written.select(*columns), folder, "tracks")
-
-
-def require_passed(report: DataFrame, what: str) -> None:
-    """Raise unless ``report`` has rows and all of them passed."""
-    checked, failed = report.agg(F.count("*"), F.count_if(~F.col("passed"))).first()
-    if not checked:
-        raise DataCheckError(f"{what}: there was nothing to check")
-    if failed:
-        raise DataCheckError(f"{what}: {failed} of {checked} failed")

@@ -31,7 +31,7 @@ class ModelRelease:
         self.recommendations = VersionedTable(spark, f"{folder}/recommendations")
 
     def publish(self, model: FactorModel, listens: DataFrame, **notes: object) -> DataFrame:
-        """Release ``model`` with its lists of tracks outside ``listens``; return those as read back."""
+        """Release ``model`` with its lists of tracks outside ``listens``, and return the lists."""
         name = f"models/{uuid.uuid4().hex}"
         model.users.write.parquet(f"{self.folder}/{name}/users")
         model.tracks.write.parquet(f"{self.folder}/{name}/tracks")

@@ -34,7 +34,8 @@ class Backtest:
         training = pairs.where(F.col("playcount") > 0)
         discoveries = pairs.where(F.col("playcount") == 0).drop("playcount")
         known_users = training.select("user_id").distinct()
-        return cls(training, scratch_table(lookup(discoveries, known_users, ["user_id"], "left_semi")))
+        relevant = lookup(discoveries, known_users, ["user_id"], "left_semi")
+        return cls(training, scratch_table(relevant))
 
     def judged_users(self) -> DataFrame:
         """The users that have a relevant track."""
@@ -80,7 +81,7 @@ class Backtest:
 
 
 def coverage(recommendations: DataFrame, tracks: DataFrame) -> DataFrame:
-    """One row: how many genres and artists the recommended tracks span, and whether that is enough."""
+    """One row: the genres and artists that the recommended tracks span, and if that is enough."""
     offered = tracks.join(recommendations.select("track_id").distinct(), "track_id", "left_semi")
     labels = offered.select(
         name_key("genre").alias("genre"), F.explode_outer(name_keys("artists")).alias("artist")

@@ -30,10 +30,10 @@ class FactorSettings:
     whose factors are then added up; every rating is still used.
     """
 
-    rank: int = 8
-    iterations: int = 8
-    regularisation: float = 0.1
-    confidence: float = 10.0
+    rank: int = 16
+    iterations: int = 5
+    regularisation: float = 0.2
+    confidence: float = 2.0
     seed: int = 42
     max_partners: int = 1_000_000
 
@@ -47,7 +47,8 @@ class FactorModel:
 
     def recommend(self, listens: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """For every user, the ``k`` best-scoring tracks that are not among their ``listens``."""
-        direction = F.when(has_direction("vector"), unit_vector("vector")).otherwise(F.col("vector"))
+        vector = F.col("vector")
+        direction = F.when(has_direction(vector), unit_vector(vector)).otherwise(vector)
         best = largest_products(
             self.users.select("user_id", direction),
             self.tracks.select("track_id", "vector"),
@@ -64,7 +65,7 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     tracks = _index_ranges(counts, "track_id", settings.max_partners)
 
     def indexed(rows: DataFrame, ranges: DataFrame, own: str, partner: str) -> DataFrame:
-        index = F.col("last_index") - hash_bucket(partner, "parts")
+        index = F.col("last_index") - hash_bucket(F.struct(own, partner), "parts")
         joined = lookup(rows, ranges, [own], "inner")
         return joined.select(*rows.columns, index.cast("int").alias(f"{own}_index"))
 
@@ -104,6 +105,8 @@ def _index_ranges(counts: DataFrame, id_column: str, max_partners: int) -> DataF
 
 def _vectors(factors: DataFrame, ranges: DataFrame, id_column: str, rank: int) -> DataFrame:
     last = F.col("last_index")
-    parts = ranges.select(id_column, F.explode(F.sequence(last - F.col("parts") + 1, last)).alias("id"))
+    parts = ranges.select(
+        id_column, F.explode(F.sequence(last - F.col("parts") + 1, last)).alias("id")
+    )
     vector = F.array(*[F.sum(F.col("features")[at]) for at in range(rank)])
     return checkpoint(parts.join(factors, "id").groupBy(id_column).agg(vector.alias("vector")))

@@ -25,7 +25,7 @@ _PRIOR_WEIGHT = 0.1
 
 
 def predict_genres(tracks: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Each track's ``known_genre``, its ``predicted_genre``, and the first of the two that exists."""
+    """Each track's ``known_genre`` and ``predicted_genre``; ``filled_genre`` prefers the first."""
     examples = checkpoint(
         tracks.select(
             "track_id",

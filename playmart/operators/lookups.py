@@ -23,12 +23,12 @@ MAX_RECENT_PLAYS = 200
 def artist_info(requests: DataFrame, profiles: DataFrame, artist_plays: DataFrame) -> DataFrame:
     """Each request with the newest profile and the play statistics of the artist that it names."""
     asked = requests.select("request_id", name_key("query_text").alias("artist_key"))
-    details = profiles_by_name(profiles).select(
-        "artist_key",
-        "artist_name",
-        "mbid",
-        joined(tag_keys("tags.tag.name")).alias("tags"),
-        F.col("bio.summary").alias("bio_summary"),
+    # Picked out before the aggregation, so that whole biographies are neither read nor shuffled.
+    short = profiles.withColumns(
+        {"bio_summary": F.col("bio.summary"), "tags": F.col("tags.tag.name")}
+    )
+    details = profiles_by_name(short).select(
+        "artist_key", "artist_name", "mbid", joined(tag_keys("tags")).alias("tags"), "bio_summary"
     )
     artists = details.join(play_stats(artist_plays, "artist_key"), "artist_key", "full")
     return lookup(asked, artists, ["artist_key"]).select(
@@ -116,7 +116,9 @@ def recent_plays(requests: DataFrame, track_plays: DataFrame) -> DataFrame:
     order = [F.desc_nulls_first("second"), F.desc_nulls_last("played_at"), "track_id", "request_id"]
     is_play = F.isnull("request_id")
     timeline = plays.unionByName(asked, allowMissingColumns=True)
-    timeline = checkpoint(running_total(timeline, ["user_id"], order, is_play.cast("int"), "number"))
+    timeline = checkpoint(
+        running_total(timeline, ["user_id"], order, is_play.cast("int"), "number")
+    )
 
     wanted = (
         timeline.where(~is_play)

@@ -1,7 +1,5 @@
 """Monitoring of the feeds: arrival volumes, API errors, response times and retries."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,10 +109,12 @@ def api_health(responses: DataFrame, max_error_rate: float = MAX_ERROR_RATE) ->
 
 
 def latency_percentiles(responses: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Estimated duration percentiles of each API method, off by ``1 / accuracy`` of a rank at most."""
-    shares: Mapping[str, float] = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    """Estimated duration percentiles per API method, with a rank error under ``1 / accuracy``."""
+    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     method = ["source_name", "api_method"]
-    timed = responses.where(F.isnotnull("duration_ms")).select("response_id", *method, "duration_ms")
+    timed = responses.where(F.isnotnull("duration_ms")).select(
+        "response_id", *method, "duration_ms"
+    )
     summary = (
         timed.distinct()
         .groupBy(*method)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import ColumnOrName, as_column
+from playmart.functions.columns import ColumnOrName
 from playmart.functions.numbers import or_zero
 from playmart.session import checkpoint
 
@@ -90,7 +90,7 @@ def _running(
     carries = F.broadcast(carries.where(F.col("_carry").isNotNull()))
 
     within = Window.partitionBy("_range", *keys).orderBy(*order)
-    local = aggregate(as_column(value)).over(within.rowsBetween(Window.unboundedPreceding, last_row))
+    local = aggregate(value).over(within.rowsBetween(Window.unboundedPreceding, last_row))
     return (
         ranges.withColumn("_local", local)
         .withColumn("_piece", piece)

@@ -60,6 +60,23 @@ FROM earlier a
 FULL JOIN later b USING (dataset, later_epoch, previous_epoch, artist_key, track_key)
 """
 
+_ARTISTS_AT = """(
+    SELECT artist_id, artist_name, popularity, followers.total AS followers
+    FROM catalog_artists WHERE fetched_at <= '{}'
+    QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, record_id DESC) = 1
+)"""
+
+ARTIST_CHANGES = f"""
+SELECT artist_id,
+       CASE WHEN a.artist_id IS NULL THEN 'added' WHEN a IS DISTINCT FROM b THEN 'changed'
+            ELSE 'unchanged' END AS change_type,
+       a.artist_name AS old_artist_name, b.artist_name AS new_artist_name,
+       a.popularity AS old_popularity, b.popularity AS new_popularity,
+       a.followers AS old_followers, b.followers AS new_followers
+FROM {_ARTISTS_AT.format("2025-01-01")} a
+RIGHT JOIN {_ARTISTS_AT.format("2025-02-01")} b USING (artist_id)
+"""
+
 SNAPSHOT_AS_OF = """
 SELECT DISTINCT CAST(as_of_epoch AS BIGINT) AS as_of_epoch, dataset, list_pos, snapshot_epoch,
        artist_name, track_name, playcount, listeners

@@ -145,7 +145,9 @@ def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None, ending:
     return ending_in(InputTables(spark, data_dir)["landed_files"], ending)
 
 
-def _required(spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str) -> DataFrame:
+def _required(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str
+) -> DataFrame:
     files = _landed(spark, data_dir, landing_dir, ending)
     if files.isEmpty():
         raise DataCheckError(f"no {ending} file has landed")

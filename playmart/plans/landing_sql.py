@@ -15,7 +15,7 @@ from playmart.plans.common_sql import (
 
 def _iso_time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"TRY_CAST(regexp_extract({text}, '^{pattern}$') AS TIMESTAMP)"
 
 
 def _data_records(file_name: str) -> str:

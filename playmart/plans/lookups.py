@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import epoch_of
 from playmart.operators import lookups, tracks
-from playmart.operators.artists import records_by_id
+from playmart.operators.artists import records_by_id, with_artist_key
+from playmart.operators.charts import market_chart
+from playmart.operators.joins import lookup
 from playmart.operators.plays import artist_plays, track_plays
 from playmart.operators.search import resolve, search
 from playmart.operators.tracks import current_tracks
@@ -82,6 +84,21 @@ def resolve_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve(requests, records_by_id(tables["catalog_artists"]), "artist_id", "artist_name")
 
 
+def searched_artist_tracks(
+    spark: SparkSession, data_dir: str, *, market: str = "VN", limit: int = 10
+) -> DataFrame:
+    """Answer each artist search with the best match's most played tracks in one country."""
+    tables = InputTables(spark, data_dir)
+    current = records_by_id(tables["catalog_artists"])
+    best = search(tables.requests("artist_search"), current, "artist_id", "artist_name", limit=1)
+    charts = market_chart(
+        tables["user_history"], current_tracks(tables["raw_tracks"]), market, limit
+    )
+    return lookup(with_artist_key(best), charts, ["artist_key"], "inner").select(
+        "request_id", "artist_id", "chart_rank", "track_id", "playcount", "listeners"
+    )
+
+
 def top_artist_details(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """Attach the profiles of their time to the leading artists of every saved artist chart."""
     tables = InputTables(spark, data_dir)

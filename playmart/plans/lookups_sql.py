@@ -1,5 +1,6 @@
 """What the queries of ``lookups`` return, in DuckDB's SQL."""
 
+from playmart.plans.charts_sql import MARKET_TOP_TRACKS
 from playmart.plans.common_sql import (
     ARTIST_PLAYS,
     PLAYS,
@@ -97,6 +98,12 @@ LEFT JOIN ({_search(RECORDS, _NAMING_KINDS, "current_artists", "artist", 1)}) AS
 WHERE kind IN ({_NAMING_KINDS})
 """
 
+SEARCHED_ARTIST_TRACKS = f"""
+SELECT request_id, artist_id, chart_rank, track_id, playcount, listeners
+FROM ({SEARCH_ARTISTS}) JOIN ({MARKET_TOP_TRACKS}) ON artist_key = {key("artist_name")}
+WHERE match_rank = 1
+"""
+
 TOP_ARTIST_DETAILS = f"""
 WITH {PROFILES}
 SELECT snapshot_epoch, list_pos, profile_id, p.artist_name,

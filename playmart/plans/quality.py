@@ -1,4 +1,4 @@
-"""Data-quality reports and feed monitoring. They report failures and leave stopping to the caller."""
+"""Data-quality reports and feed monitoring. Whether a failure stops a job is up to the caller."""
 
 import logging
 from dataclasses import astuple
@@ -26,7 +26,9 @@ def check_contract(spark: SparkSession, data_dir: str, output_dir: str | None =
     if differences := tables.schema_differences(CONTRACT_TABLES):
         logger.warning("schemas differ: %s", "; ".join(map(str, differences)))
         columns = "table_name STRING, column_name STRING, declared_type STRING, stored_type STRING"
-        publish(spark.createDataFrame(map(astuple, differences), columns), f"{folder}/schema_report")
+        publish(
+            spark.createDataFrame(map(astuple, differences), columns), f"{folder}/schema_report"
+        )
         require_declared_columns(differences)
     return publish(quality_suite.contract_report(tables), f"{folder}/contract_report")
 

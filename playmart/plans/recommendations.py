@@ -24,7 +24,7 @@ from playmart.sources.tables import InputTables
 from playmart.sources.versioned import publish
 
 # The share of the exact search radius that approximate searches among audio vectors cover.
-AUDIO_REACH = 0.4
+AUDIO_REACH = 0.5
 
 
 def recommend_by_genre(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.jobs.staging import StagingTable, append_inserts, copy_to_raw, stage_files
 from playmart.operators.staging import PREVIEW_LENGTH, scan
 from playmart.plans.defaults import RUN_TIME, output_folder
+from playmart.sources.jdbc import read_database_table
 from playmart.sources.tables import InputTables
 
 
@@ -55,10 +56,21 @@ def stage_landed_files(
 
 
 def copy_staging_to_raw(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, reruns: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    reruns: int = 1,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Copy the staging table into the raw layer and reconcile both. Reruns copy nothing twice."""
-    source = InputTables(spark, data_dir)["raw_data"]
+    """Copy the staging table into the raw layer and reconcile both. Reruns copy nothing twice.
+
+    With a ``jdbc_url``, the source is ``staging.raw_data`` in that database.
+    """
+    if jdbc_url:
+        source = read_database_table(spark, jdbc_url, "staging.raw_data")
+    else:
+        source = InputTables(spark, data_dir)["raw_data"]
     target = f"{output_folder(spark, output_dir)}/raw_staging"
     for _ in range(reruns):
         copy_to_raw(source, target)

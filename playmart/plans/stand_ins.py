@@ -64,6 +64,7 @@ def generate_tracks(
     seed: int = SEED,
 ) -> DataFrame:
     """Make a stand-in catalogue as large as the real one, and export it as ``tracks.csv``."""
-    tracks = synthetic.tracks(spark, InputTables(spark, data_dir)["raw_tracks"].count(), seed, as_of)
+    count = InputTables(spark, data_dir)["raw_tracks"].count()
+    tracks = synthetic.tracks(spark, count, seed, as_of)
     export_track_catalog(tracks, output_folder(spark, output_dir))
     return tracks

@@ -41,7 +41,8 @@ FROM tracks LEFT JOIN billing USING (track_id)
 DIM_ARTISTS = f"""
 WITH {PROFILES}, {RECORDS}, {TRACKS}, {_NAMED_CREDITS},
 credited AS (
-    SELECT {key("name")} AS artist_key, min(name) AS smallest, count(DISTINCT track_id) AS track_count
+    SELECT {key("name")} AS artist_key, min(name) AS smallest,
+           count(DISTINCT track_id) AS track_count
     FROM named_credits GROUP BY ALL
 )
 SELECT artist_key, md5(artist_key) AS artist_sk,

@@ -16,10 +16,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-DEFAULT_SETTINGS = {
+# Applied unless the session has set them. Many stages compute or write far more than they read,
+# so small shuffles should still be spread over the cores. Large ones are not affected.
+PREFERRED_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
+# Only for sessions that are built here.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and loops run the same stages again; the default would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,18 +36,24 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` local threads."""
-    options = {**DEFAULT_SETTINGS, **REQUIRED_SETTINGS}
+    options = dict(_STARTUP_SETTINGS)
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(local_cores)
     options.update(settings or {})
-    return SparkSession.builder.appName("playmart").config(map=options).getOrCreate()
+    return prepare(SparkSession.builder.appName("playmart").config(map=options).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_SETTINGS`` to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required and preferred settings, also to a session that was built elsewhere."""
+    # One listing task per core is enough; the default starts one per folder.
+    listing_tasks = str(task_count(spark))
+    preferred = {
+        **PREFERRED_SETTINGS,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    unset = {name: value for name, value in preferred.items() if not spark.conf.get(name, None)}
+    for name, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
     return spark
 

@@ -18,6 +18,7 @@ _JSON_OPTIONS = {
 _EXPORT_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = 2**33 - 1
+_ANY_NUMBER_OF_PARTS = 2**31 - 1
 
 
 def snapshot_path(folder: str, dataset: str, epoch: int) -> str:
@@ -74,6 +75,9 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     header = F.concat(csv_line([F.lit(column) for column in rows.columns]), F.lit("\r\n"))
     starts_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
     texts = rows.select(*[_as_text(field).alias(field.name) for field in rows.schema])
+    # Coalescing merges nothing here. It keeps Catalyst from numbering the rows of a local table
+    # before they are divided among the parts.
+    texts = texts.coalesce(_ANY_NUMBER_OF_PARTS)
     record = csv_line([texts[column] for column in texts.columns])
     lines = texts.select(F.concat(F.when(starts_part, header).otherwise(""), record))
     lines.write.mode("overwrite").options(lineSep="\r\n", maxRecordsPerFile=0).text(path)
@@ -86,9 +90,9 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """What ``write_csv`` wrote, with a declared schema. A damaged record fails the read."""
-    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\r\n"}
-    return spark.read.schema(schema).options(mode="FAILFAST", **options).csv(path)
+    """What ``write_csv`` wrote, with a declared schema. A wrong header or record fails the read."""
+    reader = spark.read.schema(schema).options(mode="FAILFAST", enforceSchema=False)
+    return reader.csv(path, header=True, escape='"', multiLine=True, lineSep="\r\n")
 
 
 def _as_text(field: StructField) -> Column:

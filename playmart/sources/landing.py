@@ -1,6 +1,7 @@
 """Real landing folders, read into the same rows as the ``landed_files`` table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import trimmed
@@ -18,19 +19,23 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") ->
     """
     reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     scan = reader.format("binaryFile").load(folder)
-    modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    modified = F.col("modificationTime").cast("timestamp_ntz")
     files = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        modified.alias("landed_at"),
-        F.col("content").cast("string").alias("content"),
+        _plain_path("_metadata.file_path"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
     # The scan skips zero-byte files, but the listing that Spark made for it names them.
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listed.join(files, "uri", "left_anti").withColumn("content", F.lit(""))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return files.unionByName(empty, allowMissingColumns=True).select(
-        path.alias("file_path"), "landed_at", "content"
-    )
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(uris).select(_plain_path("uri"))
+    empty = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
+def _plain_path(uri: str) -> Column:
+    """A file's URI without escapes, and in one spelling whether or not it has an empty host."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("file_path")
 
 
 def outputs_as_files(files: DataFrame) -> DataFrame:
@@ -44,7 +49,9 @@ def outputs_as_files(files: DataFrame) -> DataFrame:
     is_part = path.rlike(_OUTPUT_PART)
     name, epoch, kind = (F.regexp_extract(path, _OUTPUT_PART, group) for group in (1, 2, 3))
     plain_path = F.concat_ws(".", F.concat_ws("_", name, F.nullif(epoch, F.lit(""))), kind)
-    as_array = F.concat(F.lit("["), F.replace(trimmed(content), F.lit("\n"), F.lit(",")), F.lit("]"))
+    as_array = F.concat(
+        F.lit("["), F.replace(trimmed(content), F.lit("\n"), F.lit(",")), F.lit("]")
+    )
     return files.where(~is_part | (content != "")).withColumns(
         {
             "file_path": F.when(is_part, plain_path).otherwise(path),

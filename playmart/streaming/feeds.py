@@ -33,7 +33,7 @@ def watch_folder(
 def start(
     stream: DataFrame, sink: Sink, checkpoint_path: str, interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Run ``sink`` on any stream every ``interval``, or just until it has caught up if that is None.
+    """Run ``sink`` on any stream every ``interval``; without one, just until it has caught up.
 
     After a stop, Spark resumes from ``checkpoint_path`` and offers the unfinished batch again. As
     sinks ignore what they already hold, every row takes effect exactly once.

@@ -1,7 +1,7 @@
 """Building small input tables, and comparing results with plain rows or with SQL."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -92,3 +92,37 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.column_names == expected.column_names, f"{actual.schema} != {expected.schema}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def evaluate(spark: SparkSession, expression: Callable, values: list, kind: str = "string") -> list:
+    """The results of a column function for each of ``values``, in order."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values))
+    return [row[1] for row in rows_of(rows.select("place", expression("value").alias("result")))]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan that Spark ends up running for ``result``."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments: object, **_keywords: object) -> None:
+    """A replacement for any function, which stops the job that calls it."""
+    raise Stopped
+
+
+def assert_approximates(actual: list[tuple], exact: list[tuple], recall: float) -> None:
+    """Rows of query, rank, item and score form full lists that hold ``recall`` of the exact pairs.
+
+    A pair that both have must have the true score and the same further values.
+    """
+    assert [row[:2] for row in actual] == [row[:2] for row in exact]
+    assert actual == sorted(actual, key=lambda row: (row[0], -round(row[3], 9)))
+    found, wanted = ({(row[0], row[2]): row[3:] for row in rows} for rows in (actual, exact))
+    shared = found.keys() & wanted.keys()
+    assert len(found) == len(actual) and len(shared) >= recall * len(wanted)
+    assert_same_rows([found[pair] for pair in shared], [wanted[pair] for pair in shared])
