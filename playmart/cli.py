@@ -1,7 +1,8 @@
 """The command line: one command per named query, and ``watch`` for the live streaming jobs.
 
-A query's options are its keyword arguments. The exit status is 1 if the data fails a check that
-the job cannot go on without, or if the result is a report in which any row has not ``passed``.
+A query's options are its keyword arguments, except that the time of a run defaults to the present.
+The exit status is 1 if the data fails a check that the job cannot go on without, or if the result
+is a report in which any row has not ``passed``.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,11 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., Da
     command.add_argument("--data-dir", default=".", help="the folder of input tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
+    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    present = {"run_time": now, "run_date": now.date(), "as_of": now}
     for name, parameter in inspect.signature(query).parameters.items():
+        if name in present:
+            parameter = parameter.replace(default=present[name])
         if name not in ("spark", "data_dir"):
             command.add_argument(f"--{name.replace('_', '-')}", **_option_for(parameter))
 

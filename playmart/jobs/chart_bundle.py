@@ -40,7 +40,7 @@ def save_chart_bundle(
     The ``manifest`` snapshot, written last, names that file. An empty list appears nowhere.
     """
     epoch = epoch_of(as_of)
-    by_track, by_artist = checkpoint(track_plays(history)), checkpoint(artist_plays(history))
+    by_track, by_artist = track_plays(history), artist_plays(history)
     track_stats = checkpoint(play_stats(by_track, "track_id"))
     top_artists = checkpoint(chart(play_stats(by_artist, "artist_key"), "artist_key", GLOBAL_LIMIT))
     if users is not None:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from playmart.functions.times import day_of
 from playmart.operators.plays import track_plays
 from playmart.operators.ranking import latest
-from playmart.session import checkpoint
+from playmart.session import checkpoint, task_count
 from playmart.sources.insert_only import InsertOnlyTable
 from playmart.sources.versioned import VersionedTable
 
-KEY_BUCKETS = 16
+MAX_BUCKETS = 4096
 
 
 class UpsertTable:
@@ -30,8 +30,9 @@ class UpsertTable:
         key: str,
         version: Sequence[str],
         earliest: Sequence[str] = (),
-        buckets: int = KEY_BUCKETS,
+        buckets: int | None = None,
     ):
+        buckets = buckets or min(task_count(spark), MAX_BUCKETS)
         self._table = VersionedTable(spark, path, f"pmod(xxhash64({key}), {buckets})")
         self._key = key
         self._version = version

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playmart.functions.times import epoch_of
 from playmart.operators import synthetic
 from playmart.operators.file_records import CATALOG_FIELDS, judged_csv_rows
+from playmart.operators.joins import union_all
 from playmart.operators.pages import Paging, collected_records, failed_runs, readable_pages
-from playmart.operators.quality import stacked
 from playmart.session import checkpoint
 from playmart.sources.exports import write_csv, write_json, write_snapshot
 from playmart.sources.filesystem import FileSystem
@@ -64,7 +64,7 @@ def land_everything(
 
 
 def _row_counts(outputs: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
-    return stacked(
+    return union_all(
         saved.agg(
             F.lit(dataset).alias("dataset"),
             F.lit(file_format).alias("file_format"),

@@ -18,7 +18,7 @@ from playmart.operators.staging import (
     with_serial_ids,
 )
 from playmart.schemas import TABLE_SCHEMAS
-from playmart.session import checkpoint
+from playmart.session import checkpoint, scratch_table
 from playmart.sources.versioned import VersionedTable, publish
 
 logger = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ class StagingTable:
         return self._table.properties()["last_id"]
 
     def append(self, rows: DataFrame, order: str, loaded_at: datetime) -> DataFrame:
-        """Append ``rows`` with ids that follow the column ``order``; return them with their ids.
+        """Append ``rows`` with ids that follow the unique column ``order``, and return them.
 
         A file name that is too long raises ``DataCheckError``, and nothing is stored.
         """
@@ -99,12 +99,11 @@ class StagingTable:
         return self.count()
 
     def _with_ids(self, rows: DataFrame, order: str, loaded_at: datetime) -> tuple[DataFrame, int]:
-        last_id = self.last_id()
-        added = with_serial_ids(rows, order, last_id, loaded_at)
-        count, too_long = added.agg(F.count("*"), F.count_if(name_too_long("file_name"))).first()
+        count, too_long = rows.agg(F.count("*"), F.count_if(name_too_long("file_name"))).first()
         if too_long:
             raise DataCheckError(f"{too_long} file names exceed {MAX_FILE_NAME_LENGTH} characters")
-        return added, last_id + count
+        last_id = self.last_id()
+        return with_serial_ids(rows, order, last_id, loaded_at), last_id + count
 
 
 def append_inserts(
@@ -131,21 +130,22 @@ def stage_files(
     already staged is read from the table itself, so a rerun stages nothing twice.
     """
     known = table.read().select(F.col("file_name").alias("file_path"), F.lit(True).alias("known"))
-    outcome = (
-        F.when(F.col("known"), "already_staged")
-        .when(name_too_long("file_path"), "long_name")
-        .when(lacks_data(), "invalid")
-        .otherwise("staged")
+    verdict = F.when(name_too_long("file_path"), "long_name").when(lacks_data(), "invalid")
+    outcome = F.coalesce(F.when(F.col("known"), "already_staged"), "verdict", F.lit("staged"))
+    judged = scratch_table(
+        files.select("file_path", verdict.alias("verdict"))
+        .join(known.distinct(), "file_path", "left")
+        .select("file_path", outcome.alias("outcome"))
     )
-    judged = files.join(known.distinct(), "file_path", "left")
-    judged = checkpoint(judged.select("file_path", "content", outcome.alias("outcome")))
-    refused = judged.where(F.col("outcome").isin("long_name", "invalid"))
-    publish(refused.withColumnRenamed("outcome", "reason"), quarantine_path)
 
+    def with_outcome(*outcomes: str) -> DataFrame:
+        chosen = judged.where(F.col("outcome").isin(*outcomes))
+        return files.select("file_path", "content").join(chosen, "file_path")
+
+    refused = with_outcome("long_name", "invalid").withColumnRenamed("outcome", "reason")
+    publish(refused, quarantine_path)
     previous_id = table.last_id()
-    valid = judged.where(F.col("outcome") == "staged").withColumnsRenamed(
-        {"content": "data_content", "file_path": "file_name"}
-    )
+    valid = with_outcome("staged").drop("outcome").toDF("file_name", "data_content")
     table.append(valid, "file_name", loaded_at)
     added = table.read().where(F.col("id") > previous_id)
     staged = added.select(
@@ -153,7 +153,7 @@ def stage_files(
         F.col("id").alias("staged_id"),
         F.octet_length("data_content").cast("long").alias("staged_bytes"),
     )
-    return judged.select("file_path", "outcome").join(staged, "file_path", "left")
+    return judged.join(staged, "file_path", "left")
 
 
 def copy_to_raw(source: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from dataclasses import asdict, replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import or_zero
 from playmart.operators.evaluation import Backtest
 from playmart.operators.factors import FactorModel, FactorSettings, train
-from playmart.operators.plays import user_counts
-from playmart.session import checkpoint, scratch_table
 from playmart.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -51,13 +49,12 @@ class ModelRelease:
 
 
 def retrain(
-    plays: DataFrame, folder: str, run_date: date, cutoff: datetime, settings: FactorSettings
+    plays: DataFrame, folder: str, run_date: date, cutoff: date, settings: FactorSettings
 ) -> DataFrame:
     """Measure the model on the plays after ``cutoff``, then refit it on all plays and release it.
 
     Returns one row with the model's hit rate beside that of recommending the most played tracks.
     """
-    plays = checkpoint(plays)
     backtest = Backtest.split(plays, cutoff)
     trial = train(backtest.training, settings)
     trial = replace(trial, users=trial.users.join(backtest.judged_users(), "user_id", "left_semi"))
@@ -70,10 +67,9 @@ def retrain(
     }
     logger.info("backtest for %s: %s", run_date, metrics)
 
-    counts = scratch_table(user_counts(plays, "track_id"))
     published = ModelRelease(plays.sparkSession, folder).publish(
-        train(counts, settings),
-        counts,
+        train(backtest.overall, settings),
+        backtest.overall,
         run_date=str(run_date),
         settings=asdict(settings),
         metrics=metrics,

@@ -5,7 +5,6 @@ and they share no id, so they are matched by name key.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from playmart.functions.numbers import or_zero
 from playmart.functions.parsing import parse_count
 from playmart.functions.text import has_text, joined, name_key, name_keys, non_blank
 from playmart.operators.components import component_roots
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import first_by, latest
 from playmart.session import checkpoint
 
@@ -134,11 +133,10 @@ def first_available(sources: Mapping[str, DataFrame], keys: Sequence[str]) -> Da
 
     Every source has at most one row per key. Columns that a source lacks are null.
     """
-    labelled = [
+    offers = union_all(
         rows.withColumns({"source_used": F.lit(name), "_priority": F.lit(priority)})
         for priority, (name, rows) in enumerate(sources.items())
-    ]
-    offers = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    )
     return first_by(offers, keys, ["_priority"]).drop("_priority")
 
 

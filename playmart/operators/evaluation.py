@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import name_key, name_keys
 from playmart.functions.times import moment
-from playmart.operators.joins import lookup
-from playmart.operators.quality import stacked
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.recommend import LIST_LENGTH, popular
 from playmart.session import checkpoint, scratch_table
 
@@ -21,21 +20,30 @@ MIN_ARTISTS_COVERED = 1000
 
 @dataclass(frozen=True)
 class Backtest:
-    """Play counts before the cut-off, and the tracks that the same users first played after it."""
+    """Play counts per user and track: ``overall``, and for ``training`` before the cut-off.
 
+    ``relevant`` holds the tracks that training users first played from the cut-off on.
+    """
+
+    overall: DataFrame
     training: DataFrame
     relevant: DataFrame
 
     @classmethod
-    def split(cls, plays: DataFrame, cutoff: datetime) -> "Backtest":
-        """Divide track plays at ``cutoff``, which itself belongs to the later side."""
-        earlier = F.count_if(F.col("played_at") < moment(cutoff))
-        pairs = scratch_table(plays.groupBy("user_id", "track_id").agg(earlier.alias("playcount")))
-        training = pairs.where(F.col("playcount") > 0)
-        discoveries = pairs.where(F.col("playcount") == 0).drop("playcount")
+    def split(cls, plays: DataFrame, cutoff: date) -> "Backtest":
+        """Count track plays on both sides of ``cutoff`` in one pass."""
+        pair, earlier = ["user_id", "track_id"], F.col("earlier")
+        counts = scratch_table(
+            plays.groupBy(*pair).agg(
+                F.count("*").alias("playcount"),
+                F.count_if(F.col("played_at") < moment(cutoff)).alias("earlier"),
+            )
+        )
+        training = counts.where(earlier > 0).select(*pair, earlier.alias("playcount"))
         known_users = training.select("user_id").distinct()
+        discoveries = counts.where(earlier == 0).select(*pair)
         relevant = lookup(discoveries, known_users, ["user_id"], "left_semi")
-        return cls(training, scratch_table(relevant))
+        return cls(counts.drop("earlier"), training, scratch_table(relevant))
 
     def judged_users(self) -> DataFrame:
         """The users that have a relevant track."""
@@ -77,7 +85,7 @@ class Backtest:
             figures = self.accuracy(lists).select(strategy.alias("strategy"), "*", variety)
             return figures.select("*", "variety.*").drop("variety")
 
-        return stacked(measure(name, lists) for name, lists in strategies.items())
+        return union_all(measure(name, lists) for name, lists in strategies.items())
 
 
 def coverage(recommendations: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from playmart.operators.recommend import LIST_LENGTH
 from playmart.session import checkpoint, scratch_table, task_count
 
 _FEWEST_RATINGS_PER_BLOCK = 50_000
+# Every task that reads ratings keeps a buffer for each pair of a user block and a track block.
+_MAX_BLOCKS = 500
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return FactorModel(users.select("user_id", no_vector), tracks.select("track_id", no_vector))
 
-    blocks = min(task_count(counts.sparkSession), rating_count // _FEWEST_RATINGS_PER_BLOCK + 1)
+    useful_blocks = rating_count // _FEWEST_RATINGS_PER_BLOCK + 1
+    blocks = min(useful_blocks, task_count(counts.sparkSession), _MAX_BLOCKS)
     fitted = ALS(
         implicitPrefs=True,
         rank=settings.rank,

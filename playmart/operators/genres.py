@@ -1,8 +1,9 @@
-"""Learning genres from audio columns with a cross-fitted Gaussian naive Bayes classifier.
+"""Learning genres from audio columns with a leave-one-out Gaussian naive Bayes classifier.
 
-Tracks are dealt into folds by a hash of their id, and each is judged by the model of the other
-folds, so no prediction has seen its own label. All models come from one pass that sums counts,
-values and squares per fold and genre. A missing value simply drops out of the likelihood.
+The whole model is one aggregation: the count, sum and sum of squares of every audio column in every
+genre. Before a labelled track is judged, its own values are taken out of those sums again, which
+gives exactly the model of all other tracks. So no prediction has seen its own label, and every
+labelled track is also a held-out test. A missing value simply drops out of the likelihood.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.numbers import or_zero, rounded
 from playmart.functions.text import name_key
-from playmart.operators.ranking import top_k
 from playmart.schemas import AUDIO_COLUMNS
 from playmart.session import checkpoint
 
-# Only the commonest genres can be predicted, which bounds the broadcast model.
+# Only the commonest genres can be predicted, which bounds the model that every task receives.
 MAX_GENRES = 500
 
 # Plausible audio values; the columns not listed run from 0 to 1. Others are treated as missing.
@@ -24,22 +24,24 @@ _PLAUSIBLE = {"loudness": (-60.0, 5.0), "tempo": (0.0, 300.0)}
 _PRIOR_WEIGHT = 0.1
 
 
-def predict_genres(tracks: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+def predict_genres(tracks: DataFrame) -> DataFrame:
     """Each track's ``known_genre`` and ``predicted_genre``; ``filled_genre`` prefers the first."""
-    examples = checkpoint(
-        tracks.select(
-            "track_id",
-            name_key("genre").alias("known_genre"),
-            F.pmod(F.xxhash64("track_id", F.lit(seed)), F.lit(folds)).alias("fold"),
-            *[_scaled(name).alias(name) for name in AUDIO_COLUMNS],
-        )
+    audio = [_scaled(name).alias(name) for name in AUDIO_COLUMNS]
+    examples = checkpoint(tracks.select("track_id", name_key("genre").alias("known_genre"), *audio))
+    sums = checkpoint(_genre_sums(examples))
+    is_own = F.col("genre").eqNullSafe(F.col("known_genre"))
+
+    all_genres = _with_moments(sums).agg(F.collect_list(F.struct("*"))).scalar()
+    in_other = examples.withColumn("all", all_genres).select(
+        *examples.columns, F.inline_outer("all")
     )
-    log_likelihood = F.log("tracks") + sum(_log_density(name) for name in AUDIO_COLUMNS)
-    likeliest = F.min_by("genre", F.struct(-rounded(log_likelihood, 6), "genre"))
+    without_itself = {name: F.col(name) - or_zero(term) for name, term in _terms().items()}
+    in_own = _with_moments(examples.join(F.broadcast(sums), is_own).withColumns(without_itself))
     return (
-        examples.join(F.broadcast(_fold_models(examples, folds)), "fold", "left")
+        _scored(in_other, ~is_own)
+        .union(_scored(in_own, F.col("tracks") > 0))
         .groupBy("track_id", "known_genre")
-        .agg(likeliest.alias("predicted_genre"))
+        .agg(F.min("candidate")["genre"].alias("predicted_genre"))
         .withColumn("filled_genre", F.coalesce("known_genre", "predicted_genre"))
     )
 
@@ -66,38 +68,45 @@ def _scaled(name: str) -> Column:
     return F.when(F.col(name).between(low, high), (F.col(name) - low) / (high - low))
 
 
-def _fold_models(examples: DataFrame, folds: int) -> DataFrame:
-    """For each fold and genre, the size, means and variances of the genre in all other folds."""
-    powers = [(name, power) for name in AUDIO_COLUMNS for power in (0, 1, 2)]
-    sums = (
-        examples.where(F.isnotnull("known_genre"))
-        .groupBy(F.col("fold").alias("own_fold"), F.col("known_genre").alias("genre"))
-        .agg(
-            F.count("*").alias("tracks"),
-            *[F.sum(F.pow(name, power)).alias(f"{name}_{power}") for name, power in powers],
-        )
-    )
+def _terms() -> dict[str, Column]:
+    """Each sum of the model with what one track adds to it, which is null for a missing value."""
+    terms = {"tracks": F.lit(1)}
+    for name in AUDIO_COLUMNS:
+        value = F.col(name)
+        terms[f"{name}_count"] = F.when(value.isNotNull(), 1)
+        terms[f"{name}_sum"] = value
+        terms[f"{name}_squares"] = value * value
+    return terms
 
-    def moment(name: str, power: int) -> Column:
-        total = or_zero(F.sum(f"{name}_{power}")) + _PRIOR_WEIGHT / (power + 1)
-        return total / (or_zero(F.sum(f"{name}_0")) + _PRIOR_WEIGHT)
 
-    models = (
-        sums.withColumn("fold", F.explode(F.lit(list(range(folds)))))
-        .where(F.col("fold") != F.col("own_fold"))
-        .groupBy("fold", "genre")
-        .agg(
-            F.sum("tracks").alias("tracks"),
-            *[moment(name, 1).alias(f"{name}_mean") for name in AUDIO_COLUMNS],
-            *[
-                (moment(name, 2) - moment(name, 1) ** 2).alias(f"{name}_variance")
-                for name in AUDIO_COLUMNS
-            ],
-        )
+def _genre_sums(examples: DataFrame) -> DataFrame:
+    return (
+        examples.where(F.isnotnull("known_genre"))
+        .groupBy(F.col("known_genre").alias("genre"))
+        .agg(*[or_zero(F.sum(term)).alias(name) for name, term in _terms().items()])
+        .orderBy(F.desc("tracks"), "genre")
+        .limit(MAX_GENRES)
     )
-    return top_k(models, ["fold"], [F.desc("tracks"), "genre"], MAX_GENRES)
 
 
-def _log_density(name: str) -> Column:
-    distance, variance = F.col(name) - F.col(f"{name}_mean"), F.col(f"{name}_variance")
-    return or_zero(-(distance * distance / variance + F.log(variance)) / 2)
+def _with_moments(sums: DataFrame) -> DataFrame:
+    """``sums`` with each audio column's mean, inverse variance and log variance in their place."""
+    moments = {}
+    for name in AUDIO_COLUMNS:
+        count = F.col(f"{name}_count") + _PRIOR_WEIGHT
+        mean = (F.col(f"{name}_sum") + _PRIOR_WEIGHT / 2) / count
+        variance = (F.col(f"{name}_squares") + _PRIOR_WEIGHT / 3) / count - mean * mean
+        moments[f"{name}_mean"] = mean
+        moments[f"{name}_precision"] = 1 / variance
+        moments[f"{name}_spread"] = F.log(variance)
+    return sums.withColumns(moments).drop(*_terms().keys() - {"tracks"})
+
+
+def _scored(pairs: DataFrame, is_allowed: Column) -> DataFrame:
+    """For each track and genre that is allowed, a ``candidate`` that sorts likeliest first."""
+    cost = -2 * F.log("tracks")
+    for name in AUDIO_COLUMNS:
+        distance = F.col(name) - F.col(f"{name}_mean")
+        cost += or_zero(distance**2 * F.col(f"{name}_precision") + F.col(f"{name}_spread"))
+    candidate = F.when(is_allowed, F.struct(rounded(cost, 6).alias("cost"), "genre"))
+    return pairs.select("track_id", "known_genre", candidate.alias("candidate"))

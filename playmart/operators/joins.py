@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Unions, and joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from playmart.functions.columns import ColumnOrName, as_column
 from playmart.operators.ranking import greatest_before
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name. A column that one lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``, which has few rows per key.
 

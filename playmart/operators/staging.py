@@ -21,8 +21,12 @@ def name_too_long(name: ColumnOrName) -> Column:
 
 
 def with_serial_ids(rows: DataFrame, order: str, last_id: int, loaded_at: datetime) -> DataFrame:
-    """``rows`` with a load time and ids that rise by one from ``last_id``, following ``order``."""
-    return numbered(rows, [], [order], "id").withColumns(
+    """``rows`` with a load time and ids that rise by one from ``last_id``.
+
+    The ids follow the unique column ``order``, which is sorted alone, without the contents.
+    """
+    places = numbered(rows.select(order), [], [order], "id")
+    return rows.join(places, order).withColumns(
         {"id": F.col("id") + last_id, "loaded_at": moment(loaded_at)}
     )
 

@@ -58,13 +58,19 @@ def users(spark: SparkSession, count: int, seed: int, as_of: datetime) -> DataFr
     )
 
 
-def transactions(spark: SparkSession, count: int, seed: int, as_of: datetime) -> DataFrame:
-    """Payments of under 1,000 made in the year of ``as_of``. Their user ids refer to nothing."""
+def transactions(
+    spark: SparkSession, count: int, seed: int, as_of: datetime, user_count: int | None = None
+) -> DataFrame:
+    """Payments of under 1,000 made in the year of ``as_of``.
+
+    Their user ids refer to nothing, or with a ``user_count`` to that many ``users`` of the seed.
+    """
     draw = Draws(seed, "transactions", F.col("row_no"))
+    payer = Draws(seed, "users", draw.integer("payer", 1, user_count)) if user_count else draw
     return _row_numbers(spark, count).select(
         "row_no",
         draw.uuid("transaction_id").alias("transaction_id"),
-        draw.uuid("user_id").alias("user_id"),
+        payer.uuid("user_id").alias("user_id"),
         draw.number("amount", 0.01, 999.99, 2).cast("decimal(5,2)").alias("amount"),
         draw.choice("currency", CURRENCIES).alias("currency"),
         draw.time("paid_at", date(as_of.year, 1, 1), as_of).alias("paid_at"),

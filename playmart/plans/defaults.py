@@ -1,4 +1,4 @@
-"""Default settings of the queries. Nothing reads the clock, so every run can be repeated."""
+"""Default settings of the queries. The times are fixed, so that every call can be repeated."""
 
 from datetime import datetime
 

@@ -140,9 +140,10 @@ def check_landing_folders(
 
 
 def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str) -> DataFrame:
-    if landing_dir:
-        return ending_in(outputs_as_files(read_landing_folder(spark, landing_dir)), ending)
-    return ending_in(InputTables(spark, data_dir)["landed_files"], ending)
+    if not landing_dir:
+        return ending_in(InputTables(spark, data_dir)["landed_files"], ending)
+    files = read_landing_folder(spark, landing_dir, f"{{*{ending.lstrip('/')},part-*}}")
+    return ending_in(outputs_as_files(files), ending)
 
 
 def _required(

@@ -1,7 +1,7 @@
 """Recommendations, the models behind them, and their evaluation."""
 
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,15 @@ AUDIO_REACH = 0.5
 def recommend_by_genre(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Answer each genre request with its most popular tracks that the user has not played."""
     tables = InputTables(spark, data_dir)
-    tracks, counts = current_tracks(tables["raw_tracks"]), _counts(tables["user_history"])
-    return recommend.by_genre(tables.requests("genre_recs"), tracks, counts, k)
+    tracks, history = current_tracks(tables["raw_tracks"]), tables["user_history"]
+    return recommend.by_genre(tables.requests("genre_recs"), tracks, history, k)
 
 
 def recommend_by_artist(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Answer each artist request with their most popular tracks that the user has not played."""
     tables = InputTables(spark, data_dir)
-    tracks, counts = current_tracks(tables["raw_tracks"]), _counts(tables["user_history"])
-    return recommend.by_artist(tables.requests("artist_recs"), tracks, counts, k)
+    tracks, history = current_tracks(tables["raw_tracks"]), tables["user_history"]
+    return recommend.by_artist(tables.requests("artist_recs"), tracks, history, k)
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
@@ -131,12 +131,12 @@ def daily_model_retrain(
     output_dir: str | None = None,
     *,
     run_date: date = RUN_TIME.date(),
-    cutoff: datetime = TRAINING_CUTOFF,
+    held_out_days: int = (RUN_TIME - TRAINING_CUTOFF).days,
     seed: int = SEED,
 ) -> DataFrame:
     """Measure the factor model against popularity, refit it on all plays, and publish both."""
     plays = track_plays(InputTables(spark, data_dir)["user_history"])
-    folder = output_folder(spark, output_dir)
+    folder, cutoff = output_folder(spark, output_dir), run_date - timedelta(held_out_days)
     return retrain(plays, folder, run_date, cutoff, FactorSettings(seed=seed))
 
 

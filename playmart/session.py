@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 # Only for sessions that are built here.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the plan after every stage even with the UI off; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops run the same stages again; the default would compile them anew each time.

@@ -4,6 +4,8 @@ Each output is a folder of UTF-8 part files that tasks write and read in paralle
 as JSON Lines, with null fields kept, non-ASCII text unescaped and times to the microsecond.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from playmart.functions.csv_text import csv_line
 from playmart.sources.filesystem import FileSystem, draft_of
 
+logger = logging.getLogger(__name__)
+
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -34,7 +38,9 @@ def write_snapshot(rows: DataFrame, folder: str, dataset: str, epoch: int) -> Da
     spark = rows.sparkSession
     path = snapshot_path(folder, dataset, epoch)
     files = FileSystem(spark, path)
-    if not files.exists(path):
+    if files.exists(path):
+        logger.warning("keeping the snapshot that is already saved at %s", path)
+    else:
         draft = draft_of(path)
         rows.write.options(**_JSON_OPTIONS).json(draft)
         files.rename(draft, path)

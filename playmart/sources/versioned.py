@@ -43,8 +43,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, part_by: str | None = None):
         self.spark = spark
         self.path = path
-        self._part_by = part_by
         self._files = FileSystem(spark, path)
+        published = [name for name in self._files.names(f"{path}/versions") if name[0].isdigit()]
+        self._known = _Version(part_by=part_by)
+        if published:
+            self._known = self._load(f"{path}/versions/{published[-1]}")
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -86,7 +89,7 @@ class VersionedTable:
         """Publish ``rows`` in place of ``parts``, or of everything, and update ``properties``."""
         old = self._current()
         folders = {
-            part: kept
+            part: list(kept)
             for part, kept in old.folders.items()
             if parts is not None and part not in parts
         }
@@ -100,9 +103,15 @@ class VersionedTable:
             {**old.properties, **properties},
             time.time(),
         )
-        self._files.create_text(
-            f"{self.path}/versions/{new.number:010d}.json", json.dumps(asdict(new))
-        )
+        self._files.create_text(self._version_path(new.number), json.dumps(asdict(new)))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that can be expired once no job is writing or reading an old version."""
+        used = {
+            folder.split("/")[1] for part in self._current().folders.values() for folder in part
+        }
+        written = self._files.names(f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in written if name not in used]
 
     def _write(self, rows: DataFrame, part_by: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -120,11 +129,15 @@ class VersionedTable:
         }
 
     def _current(self) -> _Version:
-        folder = f"{self.path}/versions"
-        published = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not published:
-            return _Version(part_by=self._part_by)
-        return _Version(**json.loads(self._files.read_text(f"{folder}/{published[-1]}")))
+        while self._files.exists(newer := self._version_path(self._known.number + 1)):
+            self._known = self._load(newer)
+        return self._known
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _load(self, path: str) -> _Version:
+        return _Version(**json.loads(self._files.read_text(path)))
 
 
 def publish(rows: DataFrame, path: str, part_by: str | None = None) -> DataFrame:

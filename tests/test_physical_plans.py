@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from playmart.operators.star_schema import play_facts
+from playmart.operators.tracks import current_tracks
 from playmart.plans import charts, landing, lookups, quality, recommendations, responses
+from playmart.sources.tables import InputTables
 from tests.support import plan_of
 
 
@@ -30,6 +33,12 @@ def test_artist_lookups_do_not_read_whole_biographies(spark, small_dir):
     assert "bio:struct<summary:string>" in plan_of(lookups.artist_info(spark, small_dir))
 
 
+def test_the_history_is_shuffled_by_track_id_only_once(spark, small_dir):
+    tables = InputTables(spark, small_dir)
+    plan = plan_of(play_facts(tables["user_history"], current_tracks(tables["raw_tracks"])))
+    assert re.search(r"ReusedExchange \[play_id", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -64,6 +64,11 @@ def test_transactions(spark, small_dir):
     assert _within([count / statuses.total() for count in statuses.values()], 0.25, 0.42)
 
 
+def test_transactions_can_be_made_by_stand_in_users(spark):
+    payers = synthetic.transactions(spark, 500, 1, AS_OF, user_count=10).select("user_id")
+    assert rows_of(payers.distinct()) == rows_of(synthetic.users(spark, 10, 1, AS_OF), "user_id")
+
+
 def test_readings_are_the_same_in_both_formats(spark, medium_dir, out):
     from_json = stand_ins.generate_sensor_readings(spark, medium_dir, out)
     readings = _columns(from_json, "SELECT count(*) FROM sensor_readings", medium_dir)

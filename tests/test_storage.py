@@ -33,6 +33,8 @@ def test_a_version_may_be_built_from_the_one_it_replaces(spark, out):
     assert rows_of(table.read()) == [(7,), (10,), (20,)]
     assert rows_of(first) == [(1,), (2,)]
     assert table.properties() == {"owner": "a", "step": 2}
+    [unused] = table.unused_folders()
+    assert all(unused in path for path in first.inputFiles())
 
 
 def test_a_stop_before_publishing_leaves_the_previous_version(spark, out, monkeypatch):

@@ -89,6 +89,7 @@ def test_genres_are_null_only_with_nothing_to_learn_from(spark):
         return [guess for _, guess in rows_of(result, "track_id", "predicted_genre")]
 
     assert predicted(None, " ") == [None, None]
+    assert predicted("pop", "jazz") == ["jazz", "pop"]
     assert predicted("pop", *[None] * 9) == [None, *["pop"] * 9]
 
 
