@@ -18,32 +18,15 @@ from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
 from playmart.plans.directory import QUERIES
-from playmart.schemas import TABLE_SCHEMAS
 from playmart.session import build_session, checkpoint
-from playmart.sources.versioned import VersionedTable
-from playmart.streaming import feeds, sinks
+from playmart.streaming.feeds import POLL_INTERVAL
+from playmart.streaming.live import LIVE_JOBS, watch
 
 logger = logging.getLogger(__name__)
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def _suggestions(spark: SparkSession, folder: str) -> feeds.Sink:
-    model = VersionedTable(spark, f"{folder}/track_neighbours").read()
-    return sinks.NextTrackSuggestions(model, folder)
-
-
-# Each live job with the table whose layout its input files have, and the maker of its sink.
-_LIVE_JOBS = {
-    "ingest": ("api_responses", sinks.ResponseIngest),
-    "dedup": ("user_history", sinks.PlayDedup),
-    "track_charts": ("user_history", sinks.LiveChart.of_tracks),
-    "artist_charts": ("user_history", sinks.LiveChart.of_artists),
-    "upsert": ("catalog_artists", sinks.ArtistUpsert),
-    "recommend": ("user_history", _suggestions),
-}
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(_parser().parse_args(argv))
@@ -82,22 +65,8 @@ def _require_passed(name: str, report: DataFrame) -> None:
         raise DataCheckError(f"{name}: {failed} of {checked} failed")
 
 
-def _watch(
-    spark: SparkSession,
-    job: str,
-    input_dir: str,
-    output_dir: str,
-    file_format: str,
-    interval: str,
-    once: bool,
-    max_bytes_per_batch: int | None,
-) -> None:
-    table, make_sink = _LIVE_JOBS[job]
-    schema = TABLE_SCHEMAS[table]
-    stream = feeds.watch_folder(spark, input_dir, schema, file_format, max_bytes_per_batch)
-    progress = f"{output_dir}/_progress/{job}"
-    query = feeds.start(stream, make_sink(spark, output_dir), progress, None if once else interval)
-    query.awaitTermination()
+def _watch(spark: SparkSession, interval: str, once: bool, **settings) -> None:
+    watch(spark, interval=None if once else interval, **settings).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,11 +83,11 @@ def _parser() -> argparse.ArgumentParser:
         _add_query_options(add_command(name, inspect.getdoc(query)), query)
 
     watch = add_command("watch", "Run a streaming job on the files that land in a folder.")
-    watch.add_argument("job", choices=_LIVE_JOBS)
+    watch.add_argument("job", choices=LIVE_JOBS)
     watch.add_argument("--input-dir", required=True)
     watch.add_argument("--output-dir", required=True)
     watch.add_argument("--file-format", default="parquet", choices=["parquet", "json"])
-    watch.add_argument("--interval", default=feeds.POLL_INTERVAL, help="default: %(default)s")
+    watch.add_argument("--interval", default=POLL_INTERVAL, help="default: %(default)s")
     watch.add_argument("--once", action="store_true", help="catch up, then stop")
     watch.add_argument("--max-bytes-per-batch", type=int)
     return parser

@@ -36,6 +36,17 @@ def unix_seconds(time: ColumnOrName) -> Column:
     return seconds_between(moment(_UNIX_EPOCH), time)
 
 
+def as_instant(time: ColumnOrName) -> Column:
+    """A zoneless UTC timestamp as an instant, the only type that watermarks accept."""
+    return F.timestamp_seconds(unix_seconds(time))
+
+
+def in_utc(instant: ColumnOrName) -> Column:
+    """An instant as a zoneless UTC timestamp."""
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
+    return moment(_UNIX_EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def day_of(time: ColumnOrName) -> Column:
     """The calendar date of a timestamp."""
     return as_column(time).cast("date")

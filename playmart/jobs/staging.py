@@ -162,7 +162,12 @@ def copy_to_raw(source: DataFrame, path: str) -> DataFrame:
     Returns the reconciliation by load day. Any difference raises ``DataCheckError``.
     """
     target = VersionedTable(source.sparkSession, path)
-    target.append(source.join(target.read(), "id", "left_anti") if target.exists() else source)
+    new_rows = source
+    if target.exists():
+        # Usually few ids are missing; they are then broadcast, and no content is shuffled.
+        missing = scratch_table(source.select("id").join(target.read(), "id", "left_anti"))
+        new_rows = source.join(missing, "id", "left_semi")
+    target.append(new_rows)
     report = checkpoint(reconcile_copy(source, target.read()))
     if mismatch := report.where(~F.col("is_matched")).first():
         raise DataCheckError(f"the raw copy differs from the staging table on {mismatch.load_day}")

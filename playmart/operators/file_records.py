@@ -10,7 +10,6 @@ from playmart.functions import parsing
 from playmart.functions.columns import as_column, from_one
 from playmart.functions.csv_text import csv_fields, csv_records
 from playmart.functions.json_values import as_list, is_object, parse_json, string_at
-from playmart.session import task_count
 
 
 @dataclass(frozen=True)
@@ -111,7 +110,7 @@ def _parsed_csv(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
     data = records.where(F.col("record_pos") > 0)
     # Typing a record costs far more than shuffling it, and one file may hold most of the records.
-    spread = data.repartition(task_count(files.sparkSession), "file_path", "record_pos")
+    spread = data.repartition("file_path", "record_pos")
     return spread.withColumn("values", csv_fields("record_text")).withColumns(
         {field.column: field.parse(F.get("values", at)) for at, field in enumerate(fields)}
     )

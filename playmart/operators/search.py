@@ -58,23 +58,21 @@ def resolve(requests: DataFrame, items: DataFrame, id_column: str, name_column:
 def _containing(names: DataFrame, texts: DataFrame) -> DataFrame:
     """Each row of ``names`` once with each ``text`` that its ``name`` contains."""
     texts = scratch_table(texts.distinct())
-    anchors = texts.groupBy(F.substring("text", 1, ANCHOR_WIDTH).alias("anchor")).agg(
-        F.collect_set(F.length("text")).alias("lengths")
-    )
-    name, start, room = F.col("name"), F.col("start"), F.col("room")
+    by_anchor = texts.groupBy(F.substring("text", 1, ANCHOR_WIDTH).alias("anchor"))
+    anchors = scratch_table(by_anchor.agg(F.collect_set(F.length("text")).alias("lengths")))
+
+    ahead = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{ANCHOR_WIDTH}}}))."), 1)
     places = (
-        names.withColumn("size", F.length(name))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "size")))
-        .withColumn("room", F.col("size") - start + 1)
-        .withColumn("width", F.explode(F.lit(list(range(1, ANCHOR_WIDTH + 1)))))
-        .where(F.col("width") <= room)
-        .withColumn("anchor", F.substring(name, start, F.col("width")))
+        names.select("*", F.posexplode(ahead).alias("offset", "ahead"))
+        .withColumn("width", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .withColumn("anchor", F.left("ahead", "width"))
     )
+    start, length = F.col("offset") + 1, F.col("length")
     pieces = (
         lookup(places, anchors, ["anchor"])
         .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= room)
-        .withColumn("text", F.substring(name, start, F.col("length")))
-        .where(F.position("text", name) == start)
+        .withColumn("text", F.substring("name", start, length))
+        # Keeping only whole pieces at their first occurrence gives each match once.
+        .where((F.length("text") == length) & (F.position("text", "name") == start))
     )
     return lookup(pieces.select(*names.columns, "text"), texts, ["text"], "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import trimmed
+from playmart.functions.times import in_utc
 from playmart.session import prepare
 
 # A part file of an export or snapshot: the output's name, its epoch if it has one, and the format.
@@ -19,10 +20,9 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") ->
     """
     reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     scan = reader.format("binaryFile").load(folder)
-    modified = F.col("modificationTime").cast("timestamp_ntz")
     files = scan.select(
         _plain_path("_metadata.file_path"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+        in_utc("modificationTime").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
     # The scan skips zero-byte files, but the listing that Spark made for it names them.

@@ -1 +1 @@
-"""Structured Streaming jobs whose stored results do not depend on batches or restarts."""
+"""Structured Streaming jobs that can be stopped and resumed without losing or repeating rows."""

@@ -1,0 +1,63 @@
+"""Live charts with bounded state, for streams too large to compare with their stored history.
+
+Here a batch costs only its own size, and a window's chart is written once, when the watermark has
+passed it. The price is that plays that arrive more than ``delay`` late are left out; the batch
+charts still count them. ``sinks.LiveChart`` makes the opposite trade.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.functions.times import as_instant, day_of, in_utc
+from playmart.operators.plays import track_records
+from playmart.operators.ranking import top_k
+from playmart.session import checkpoint
+from playmart.sources.insert_only import InsertOnlyTable
+from playmart.streaming.sinks import LIVE_CHART_LENGTH
+
+DELAY = "10 minutes"
+
+
+def timely_plays(history: DataFrame, delay: str = DELAY) -> DataFrame:
+    """The stream of track plays, each once, with the watermarked instant ``event_time``.
+
+    A play dated after its own arrival is left out, as its clock would drag the watermark ahead.
+    """
+    plausible = track_records(history.where(F.col("played_at") <= F.col("fetched_at")))
+    timed = plausible.withColumn("event_time", as_instant("played_at"))
+    keys = ["user_id", "track_id", "played_at"]
+    return timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(keys)
+
+
+def window_counts(
+    plays: DataFrame, length: str = "5 minutes", slide: str | None = None
+) -> DataFrame:
+    """The ``playcount`` of each track in each window of ``timely_plays``, once it has closed."""
+    counts = plays.groupBy(F.window("event_time", length, slide), "track_id").count()
+    return counts.select(
+        in_utc("window.start").alias("window_start"), "track_id", F.col("count").alias("playcount")
+    )
+
+
+class ClosedCharts:
+    """A sink that ranks ``window_counts``. All counts of a window come in the same batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, limit: int = LIVE_CHART_LENGTH):
+        self._limit = limit
+        self._charts = InsertOnlyTable(
+            spark,
+            f"{folder}/closed_charts",
+            """window_start TIMESTAMP_NTZ, chart_rank BIGINT, track_id STRING, playcount BIGINT,
+               chart_date DATE""",
+            keys=["window_start", "chart_rank"],
+            partition_by=["chart_date"],
+        )
+
+    def __call__(self, counts: DataFrame) -> None:
+        order = [F.desc("playcount"), "track_id"]
+        ranked = checkpoint(top_k(counts, ["window_start"], order, self._limit, "chart_rank"))
+        self._charts.insert(ranked.withColumn("chart_date", day_of("window_start")))
+
+    def read(self) -> DataFrame:
+        """The chart of every closed window that had plays."""
+        return self._charts.read().drop("chart_date")

@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.functions.times import moment
 from playmart.operators.plays import track_records
-from playmart.plans import streams, streams_sql
+from playmart.plans import recommendations, streams, streams_sql
 from playmart.schemas import TABLE_SCHEMAS
 from playmart.sources.versioned import VersionedTable
-from playmart.streaming import feeds, sinks
+from playmart.streaming import feeds, live, sinks, watermarked
 from tests.support import assert_matches_sql, rows_of, sql_rows, stop, table
 
 
@@ -64,6 +65,38 @@ def test_a_sliding_window_counts_plays_from_both_sides_of_midnight(spark, out):
     assert [(start.minute, count) for start, count in counts] == [(45, 1), (50, 2), (55, 2), (0, 1)]
 
 
+def test_closed_charts_count_timely_plays_once_across_restarts(spark, tmp_path, out):
+    def at(minute: int) -> datetime:
+        return datetime(2024, 3, 10, 2, minute)
+
+    def charts_after(fetched: int, *plays: tuple[int, str, int]) -> list[tuple]:
+        poll = _history(spark, *[(user, track, at(minute)) for user, track, minute in plays])
+        poll.withColumn("fetched_at", moment(at(fetched))).write.mode("append").parquet(inbox)
+        live.watch(spark, "closed_charts", inbox, out, interval=None).awaitTermination()
+        return rows_of(watermarked.ClosedCharts(spark, out).read())
+
+    inbox = str(tmp_path / "inbox")
+    assert charts_after(5, (1, "a", 1), (1, "b", 2), (1, "fast clock", 59)) == []
+    first_window = [(at(0), 1, "b", 2), (at(0), 2, "a", 1)]
+    assert charts_after(20, (1, "a", 1), (2, "b", 4), (1, "c", 16)) == first_window
+    assert charts_after(
+        45, (3, "too late", 1), (1, "d", 40)
+    ) == [*first_window, (at(15), 1, "c", 1)]
+
+
+def test_live_jobs_can_share_their_folders(spark, awkward_dir, tmp_path, out):
+    inbox = str(tmp_path / "inbox")
+    spark.read.parquet(f"{awkward_dir}/user_history.parquet").write.parquet(inbox)
+    recommendations.track_neighbours(spark, awkward_dir, out)
+    jobs = ["dedup", "track_charts", "artist_charts", "recommend"]
+    for query in [live.watch(spark, job, inbox, out, interval=None) for job in jobs]:
+        query.awaitTermination()
+    plays, tracks, artists, answers = (live.LIVE_JOBS[job].sink(spark, out).read() for job in jobs)
+    assert_matches_sql(tracks, streams_sql.STREAM_CHARTS, awkward_dir)
+    assert_matches_sql(artists, streams_sql.STREAM_ARTIST_CHARTS, awkward_dir)
+    assert answers.count() == plays.count() > 0
+
+
 def test_ingest_completes_the_records_of_a_half_stored_batch(spark, awkward_dir, out):
     responses = spark.read.parquet(f"{awkward_dir}/api_responses.parquet")
     ingest = sinks.ResponseIngest(spark, out)
