@@ -81,18 +81,20 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, query in QUERIES.items():
         _add_query_options(add_command(name, inspect.getdoc(query)), query)
-
-    watch = add_command("watch", "Run a streaming job on the files that land in a folder.")
-    watch.add_argument("job", choices=LIVE_JOBS)
-    watch.add_argument("--input-dir", required=True)
-    watch.add_argument("--output-dir", required=True)
-    watch.add_argument("--file-format", default="parquet", choices=["parquet", "json"])
-    watch.add_argument("--interval", default=POLL_INTERVAL, help="default: %(default)s")
-    watch.add_argument("--once", action="store_true", help="catch up, then stop")
-    watch.add_argument("--max-bytes-per-batch", type=int)
+    _add_watch_options(add_command("watch", "Run a streaming job on newly landed files."))
     return parser
 
 
+def _add_watch_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=LIVE_JOBS)
+    command.add_argument("--input-dir", required=True)
+    command.add_argument("--output-dir", required=True)
+    command.add_argument("--file-format", default="parquet", choices=["parquet", "json"])
+    command.add_argument("--interval", default=POLL_INTERVAL, help="default: %(default)s")
+    command.add_argument("--once", action="store_true", help="catch up, then stop")
+    command.add_argument("--max-bytes-per-batch", type=int)
+
+
 def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     command.add_argument("--data-dir", default=".", help="the folder of input tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

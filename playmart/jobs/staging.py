@@ -60,15 +60,37 @@ class StagingTable:
         """The highest id ever issued."""
         return self._table.properties()["last_id"]
 
-    def append(self, rows: DataFrame, order: str, loaded_at: datetime) -> DataFrame:
+    def append(
+        self, rows: DataFrame, order: str, loaded_at: datetime, **progress: object
+    ) -> DataFrame:
         """Append ``rows`` with ids that follow the unique column ``order``, and return them.
 
-        A file name that is too long raises ``DataCheckError``, and nothing is stored.
+        A file name that is too long raises ``DataCheckError``, and nothing is stored. ``progress``
+        is recorded together with the rows.
         """
         added, last_id = self._with_ids(rows, order, loaded_at)
-        self._table.append(added.select(*STAGING_COLUMNS), last_id=last_id)
+        self._table.append(added.select(*STAGING_COLUMNS), last_id=last_id, **progress)
         return added
 
+    def insert(self, changes: DataFrame, rejects_path: str, loaded_at: datetime) -> DataFrame:
+        """Append the inserts among ``changes`` in order, and return them with their ids.
+
+        Those up to the last one appended before are skipped, so a rerun adds nothing. Those whose
+        file name is too long use no id and are published at ``rejects_path``.
+        """
+        inserts = changes.where(F.col("change_type") == "insert")
+        inserts = inserts.select("change_id", "data_content", "file_name").distinct()
+        is_rejected = name_too_long("file_name")
+        publish(inserts.where(is_rejected).withColumn("reason", F.lit("long_name")), rejects_path)
+
+        pending, done = inserts.where(~is_rejected), self._table.properties().get("last_insert")
+        if done is not None:
+            pending = pending.where(F.col("change_id") > done)
+        pending = scratch_table(pending)
+        newest = pending.agg(F.coalesce(F.max("change_id"), F.lit(done))).first()[0]
+        added = self.append(pending, "change_id", loaded_at, last_insert=newest)
+        return added.select("change_id", *STAGING_COLUMNS)
+
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply a batch of updates and deletes, and return their ``net_changes``."""
         net = checkpoint(net_changes(changes))
@@ -106,21 +128,6 @@ class StagingTable:
         return with_serial_ids(rows, order, last_id, loaded_at), last_id + count
 
 
-def append_inserts(
-    table: StagingTable, changes: DataFrame, rejects_path: str, loaded_at: datetime
-) -> DataFrame:
-    """Append the inserts among ``changes``, once each and in order, and return them with their ids.
-
-    Those whose file name is too long use no id and are published at ``rejects_path``.
-    """
-    inserts = changes.where(F.col("change_type") == "insert")
-    inserts = inserts.select("change_id", "data_content", "file_name").distinct()
-    is_rejected = name_too_long("file_name")
-    publish(inserts.where(is_rejected).withColumn("reason", F.lit("long_name")), rejects_path)
-    added = table.append(inserts.where(~is_rejected), "change_id", loaded_at)
-    return added.select("change_id", *STAGING_COLUMNS)
-
-
 def stage_files(
     table: StagingTable, files: DataFrame, quarantine_path: str, loaded_at: datetime
 ) -> DataFrame:

@@ -108,8 +108,6 @@ def _index_ranges(counts: DataFrame, id_column: str, max_partners: int) -> DataF
 
 def _vectors(factors: DataFrame, ranges: DataFrame, id_column: str, rank: int) -> DataFrame:
     last = F.col("last_index")
-    parts = ranges.select(
-        id_column, F.explode(F.sequence(last - F.col("parts") + 1, last)).alias("id")
-    )
+    parts = ranges.withColumn("id", F.explode(F.sequence(last - F.col("parts") + 1, last)))
     vector = F.array(*[F.sum(F.col("features")[at]) for at in range(rank)])
     return checkpoint(parts.join(factors, "id").groupBy(id_column).agg(vector.alias("vector")))

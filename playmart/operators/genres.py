@@ -32,9 +32,8 @@ def predict_genres(tracks: DataFrame) -> DataFrame:
     is_own = F.col("genre").eqNullSafe(F.col("known_genre"))
 
     all_genres = _with_moments(sums).agg(F.collect_list(F.struct("*"))).scalar()
-    in_other = examples.withColumn("all", all_genres).select(
-        *examples.columns, F.inline_outer("all")
-    )
+    with_model = examples.withColumn("model", all_genres)
+    in_other = with_model.select(*examples.columns, F.inline_outer("model"))
     without_itself = {name: F.col(name) - or_zero(term) for name, term in _terms().items()}
     in_own = _with_moments(examples.join(F.broadcast(sums), is_own).withColumns(without_itself))
     return (

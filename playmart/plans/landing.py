@@ -17,7 +17,7 @@ from playmart.operators.file_records import ending_in
 from playmart.operators.pages import Paging
 from playmart.plans.defaults import RUN_TIME, SEED, output_folder
 from playmart.schemas import AUDIO_COLUMNS
-from playmart.sources.landing import outputs_as_files, read_landing_folder
+from playmart.sources.landing import read_landing_folder
 from playmart.sources.tables import InputTables
 from playmart.sources.versioned import publish
 
@@ -140,10 +140,9 @@ def check_landing_folders(
 
 
 def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str) -> DataFrame:
-    if not landing_dir:
-        return ending_in(InputTables(spark, data_dir)["landed_files"], ending)
-    files = read_landing_folder(spark, landing_dir, f"{{*{ending.lstrip('/')},part-*}}")
-    return ending_in(outputs_as_files(files), ending)
+    if landing_dir:
+        return read_landing_folder(spark, landing_dir, ending)
+    return ending_in(InputTables(spark, data_dir)["landed_files"], ending)
 
 
 def _required(

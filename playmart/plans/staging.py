@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs.staging import StagingTable, append_inserts, copy_to_raw, stage_files
+from playmart.jobs.staging import StagingTable, copy_to_raw, stage_files
 from playmart.operators.staging import PREVIEW_LENGTH, scan
 from playmart.plans.defaults import RUN_TIME, output_folder
 from playmart.sources.jdbc import read_database_table
@@ -22,7 +22,7 @@ def staging_append(
     """Append the pending inserts with serial ids and a load time, and return them."""
     tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
     table = _staging_table(tables, folder)
-    return append_inserts(table, tables["staging_changes"], f"{folder}/rejected_inserts", run_time)
+    return table.insert(tables["staging_changes"], f"{folder}/rejected_inserts", run_time)
 
 
 def staging_apply_changes(

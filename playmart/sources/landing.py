@@ -12,49 +12,44 @@ from playmart.session import prepare
 _OUTPUT_PART = r"\A(.+?)(?:\.json|\.csv|/snapshot_epoch=(\d+))/part-[^/]*\.(json|csv)\z"
 
 
-def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file under ``folder`` whose name fits the glob ``pattern``, zero-byte files included.
+def read_landing_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """Every file under ``folder`` whose path ends in ``ending``, zero-byte files included.
 
-    Files are read whole, each by one task, so none may exceed 2 GB. Names that begin with a dot
-    or an underscore are skipped, as everywhere in Spark.
+    Exports and snapshots appear as the plain files that collectors land: each part of
+    ``users.json`` as a file of that name, each part of a snapshot as ``<dataset>_<epoch>.json``,
+    and JSON Lines as an array.
+
+    Files are read whole, so none may exceed 2 GB. Names that begin with a dot or an underscore are
+    skipped, as everywhere in Spark.
     """
-    reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    names = f"{{*{ending.rpartition('/')[2]},part-*}}"
+    reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=names)
     scan = reader.format("binaryFile").load(folder)
+    uri = F.col("_metadata.file_path")
     files = scan.select(
-        _plain_path("_metadata.file_path"),
+        _plain_path(uri).alias("file_path"),
         in_utc("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        _plain_text(uri, F.col("content")).alias("content"),
     )
     # The scan skips zero-byte files, but the listing that Spark made for it names them.
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(uris).select(_plain_path("uri"))
-    empty = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    paths = listing.select(_plain_path(F.col("uri")).alias("file_path")).distinct()
+    empty = paths.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
+    found = files.unionByName(empty, allowMissingColumns=True)
+    return found.where(F.col("file_path").endswith(ending))
 
 
-def _plain_path(uri: str) -> Column:
-    """A file's URI without escapes, and in one spelling whether or not it has an empty host."""
+def _plain_path(uri: Column) -> Column:
+    # The listing spells a URI without a host with three slashes, and the scan with one.
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("file_path")
-
+    path = F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
+    name, epoch, kind = (F.regexp_extract(path, _OUTPUT_PART, group) for group in (1, 2, 3))
+    output = F.concat_ws(".", F.concat_ws("_", name, F.nullif(epoch, F.lit(""))), kind)
+    return F.when(path.rlike(_OUTPUT_PART), output).otherwise(path)
 
-def outputs_as_files(files: DataFrame) -> DataFrame:
-    """Show the parts of exports and snapshots as the plain files that collectors land.
 
-    Each part of ``users.json`` appears as a file of that name, each part of a snapshot as
-    ``<dataset>_<epoch>.json``, and JSON Lines appear as an array. The empty parts that Spark may
-    leave beside others are dropped.
-    """
-    path, content = F.col("file_path"), F.col("content")
-    is_part = path.rlike(_OUTPUT_PART)
-    name, epoch, kind = (F.regexp_extract(path, _OUTPUT_PART, group) for group in (1, 2, 3))
-    plain_path = F.concat_ws(".", F.concat_ws("_", name, F.nullif(epoch, F.lit(""))), kind)
-    as_array = F.concat(
-        F.lit("["), F.replace(trimmed(content), F.lit("\n"), F.lit(",")), F.lit("]")
-    )
-    return files.where(~is_part | (content != "")).withColumns(
-        {
-            "file_path": F.when(is_part, plain_path).otherwise(path),
-            "content": F.when(is_part & (kind == "json"), as_array).otherwise(content),
-        }
-    )
+def _plain_text(uri: Column, content: Column) -> Column:
+    text = F.make_valid_utf8(content.cast("string"))
+    records = F.replace(trimmed(text), F.lit("\n"), F.lit(","))
+    is_json_lines = uri.rlike(_OUTPUT_PART) & uri.endswith(".json")
+    return F.when(is_json_lines, F.concat(F.lit("["), records, F.lit("]"))).otherwise(text)

@@ -93,6 +93,8 @@ class VersionedTable:
             for part, kept in old.folders.items()
             if parts is not None and part not in parts
         }
+        if folders and StructType.fromJson(old.schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"the rows do not have the columns of the table at {self.path}")
         for part, folder in self._write(rows, old.part_by).items():
             folders.setdefault(part, []).append(folder)
         new = _Version(
@@ -107,9 +109,8 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The data folders that can be expired once no job is writing or reading an old version."""
-        used = {
-            folder.split("/")[1] for part in self._current().folders.values() for folder in part
-        }
+        parts = self._current().folders.values()
+        used = {folder.split("/")[1] for folders in parts for folder in folders}
         written = self._files.names(f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 

@@ -87,6 +87,11 @@ def test_landing_twice_keeps_snapshots_replaces_exports_and_passes_the_checks(sp
     ]
 
 
+def test_a_snapshot_without_records_fails_the_checks(spark, empty_dir, out):
+    landing.paged_collection(spark, empty_dir, out)
+    assert rows_of(landing.check_json_files(spark, "", landing_dir=out), "passed") == [(False,)]
+
+
 def test_a_failed_collection_ends_the_landing_job(spark, empty_dir, out, monkeypatch):
     monkeypatch.setattr(landing_jobs, "land_pages", stop)
     with pytest.raises(Stopped):

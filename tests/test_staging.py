@@ -49,13 +49,15 @@ def test_a_long_file_name_fails_the_whole_append(spark, out):
     assert (staged.count(), staged.last_id()) == (0, 0)
 
 
-def test_rejected_inserts_are_reported_and_use_no_id(spark, tmp_path, out):
+def test_inserts_are_appended_once_and_rejected_ones_use_no_id(spark, tmp_path, out):
     names = ["n" * 256, "🎧" * 255]
     inserts = [
         {"change_id": n, "change_type": "insert", "file_name": f} for n, f in enumerate(names)
     ]
     data = write_tables(tmp_path, staging_changes=inserts)
     assert rows_of(staging.staging_append(spark, data, out), "change_id", "id") == [(1, 1)]
+    assert rows_of(staging.staging_append(spark, data, out)) == []
+    assert StagingTable(spark, f"{out}/staging").count() == 1
     rejected = VersionedTable(spark, f"{out}/rejected_inserts").read()
     assert rows_of(rejected, "change_id", "reason") == [(0, "long_name")]
 

@@ -57,6 +57,8 @@ def test_parts_are_read_and_replaced_singly(spark, out):
     assert rows_of(table.read()) == [(1,), (15,)]
     assert table.read(["0"]).inputFiles() == untouched
     assert rows_of(table.read(["2"])) == []
+    with pytest.raises(ValueError, match="columns"):
+        table.append(frame(spark, "id int", [(3,)]))
 
 
 def test_insert_only_table_holds_each_key_once_and_reads_few_partitions(spark, out):
