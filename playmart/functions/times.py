@@ -1,5 +1,7 @@
 """Arithmetic on zoneless UTC timestamps that does not depend on the session's time zone."""
 
+import itertools
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -36,6 +38,18 @@ def unix_seconds(time: ColumnOrName) -> Column:
     return seconds_between(moment(_UNIX_EPOCH), time)
 
 
+def spans(time: ColumnOrName, cuts: Iterable[date]) -> list[Column]:
+    """Whether ``time`` lies before the first cut, from it until the next, and so on to the end.
+
+    The conditions are plain bounds, so a scan can use them to skip files.
+    """
+    time, always = as_column(time), F.lit(True)
+    return [
+        (time >= moment(start) if start else always) & (time < moment(end) if end else always)
+        for start, end in itertools.pairwise([None, *sorted(cuts), None])
+    ]
+
+
 def as_instant(time: ColumnOrName) -> Column:
     """A zoneless UTC timestamp as an instant, the only type that watermarks accept."""
     return F.timestamp_seconds(unix_seconds(time))

@@ -76,7 +76,7 @@ def _user_lists(by_track: DataFrame, by_artist: DataFrame, as_of: datetime) -> D
     def named(kind: str) -> Column:
         return F.concat_ws("_", F.lit("user"), "user_id", F.lit(kind))
 
-    def top(plays: DataFrame, item: str, kind: str) -> DataFrame:
+    def month_chart(plays: DataFrame, item: str, kind: str) -> DataFrame:
         return _entries(
             user_chart(plays, item, as_of, USER_LIMIT, [USER_PERIOD]), named(kind), item
         )
@@ -85,8 +85,8 @@ def _user_lists(by_track: DataFrame, by_artist: DataFrame, as_of: datetime) -> D
     recent = top_k(by_track, ["user_id"], newest_first, RECENT_LIMIT, "chart_rank")
     recent = recent.withColumn("playcount", F.lit(None).cast("long"))
     return (
-        top(by_track, "track_id", "top_tracks")
-        .union(top(by_artist, "artist_key", "top_artists"))
+        month_chart(by_track, "track_id", "top_tracks")
+        .union(month_chart(by_artist, "artist_key", "top_artists"))
         .union(_entries(recent, named("recent_tracks"), "track_id"))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from playmart.functions.times import unix_seconds
+from playmart.functions.times import spans
 from playmart.session import prepare, scratch_folder
 
 # Stores one micro-batch. Offering it the same rows again must change nothing.
@@ -55,11 +55,9 @@ def replay(table: DataFrame, arrival: str, sink: Sink, deliveries: int) -> None:
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    second = unix_seconds(arrival).cast("long")
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = table.agg(F.percentile_approx(second, shares)).first()[0] or [0]
-    delivery = sum(((second > end).cast("int") for end in ends[:-1]), F.lit(0))
-    for number in range(len(ends)):
-        table.where(delivery == number).write.mode("append").parquet(f"{folder}/inbox")
+    shares = [part / deliveries for part in range(deliveries)]
+    starts = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    for in_delivery in spans(arrival, starts[1:]):
+        table.where(in_delivery).write.mode("append").parquet(f"{folder}/inbox")
         stream = watch_folder(spark, f"{folder}/inbox", table.schema)
         start(stream, sink, f"{folder}/checkpoint", interval=None).awaitTermination()

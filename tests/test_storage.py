@@ -75,6 +75,16 @@ def test_insert_only_table_holds_each_key_once_and_reads_few_partitions(spark, o
     assert read and all(str(friday) in path for path in read)
 
 
+def test_the_task_files_of_a_killed_insert_never_join_the_table(spark, out):
+    schema = "id int, day date"
+    rows = frame(spark, schema, [(1, date(2025, 1, 6))])
+    # What a task has committed when its job is killed before the job's own commit.
+    rows.write.partitionBy("day").parquet(f"{out}/_temporary/0/task_202501060000_0001_m_000000")
+    table = InsertOnlyTable(spark, out, schema, ["id"], ["day"])
+    table.insert(rows)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_csv_export_is_read_exactly_by_other_tools(spark, out):
     texts = ["a\nb", "a\r\nb", "a\rb", "\n", ' "q", \\ ', "null", "#", "Đà 🎧", "id,text,at"]
     rows = [(n, text, datetime(2025, 1, 2, 3, 4, 5, n * 1000)) for n, text in enumerate(texts)]
