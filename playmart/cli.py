@@ -1,8 +1,8 @@
 """The command line: one command per named query, and ``watch`` for the live streaming jobs.
 
-A query's options are its keyword arguments, except that the time of a run defaults to the present.
-The exit status is 1 if the data fails a check that the job cannot go on without, or if the result
-is a report in which any row has not ``passed``.
+A query's options are its keyword arguments, except that a command runs once and at the present time
+unless told otherwise. The exit status is 1 if the data fails a check that the job cannot go on
+without, or if the result is a report in which any row has not ``passed``.
 """
 
 import argparse
@@ -99,15 +99,20 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., Da
     command.add_argument("--data-dir", default=".", help="the folder of input tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
-    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    present = {"run_time": now, "run_date": now.date(), "as_of": now}
+    defaults = _command_line_defaults()
     for name, parameter in inspect.signature(query).parameters.items():
-        if name in present:
-            parameter = parameter.replace(default=present[name])
+        if name in defaults:
+            parameter = parameter.replace(default=defaults[name])
         if name not in ("spark", "data_dir"):
             command.add_argument(f"--{name.replace('_', '-')}", **_option_for(parameter))
 
 
+def _command_line_defaults() -> dict[str, object]:
+    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    present = {"run_time": now, "run_date": now.date(), "as_of": now, "times": [now]}
+    return {**present, "reruns": 0, "earlier_exports": [], "earlier_loads": []}
+
+
 def _option_for(parameter: inspect.Parameter) -> dict[str, object]:
     """How to parse a setting, going by its type: a flag, a value or a list, maybe optional."""
     kind, default = parameter.annotation, parameter.default
@@ -118,5 +123,6 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, object]:
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is Sequence:
         kind = typing.get_args(kind)[0]
-        option |= {"nargs": "*", "help": f"default: {', '.join(map(str, default or ['all']))}"}
+        listed = "all" if default is None else ", ".join(map(str, default)) or "none"
+        option |= {"nargs": "*", "help": f"default: {listed}"}
     return {**option, "type": _PARSERS.get(kind, kind)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import epoch_of
 from playmart.operators.artists import profiles_by_name, with_artist_key
 from playmart.operators.charts import chart, tag_chart, user_chart
+from playmart.operators.joins import union_all
 from playmart.operators.plays import artist_plays, play_stats, track_plays
 from playmart.operators.ranking import top_k
 from playmart.schemas import MAIN_GENRES
@@ -54,13 +55,15 @@ def save_chart_bundle(
         .union(_entries(genre_charts, F.format_string("genre_%s_tracks", "tag"), "track_id"))
         .union(_user_lists(by_track, by_artist, as_of))
     )
+    if track_stats.isEmpty() and top_artists.isEmpty():
+        return entries
+
     whole_lists = entries.repartition("dataset").sortWithinPartitions("dataset", "chart_rank")
-    saved = [
-        write_snapshot(whole_lists, folder, "chart_lists", epoch),
-        write_snapshot(_artist_details(top_artists, profiles), folder, "artist_details", epoch),
-    ]
-    lists, details = (rows.select(*entries.columns, "_metadata.file_path") for rows in saved)
-    located = lists.union(details)
+    saved = [write_snapshot(whole_lists, folder, "chart_lists", epoch)]
+    details = checkpoint(_artist_details(top_artists, profiles))
+    if not details.isEmpty():
+        saved.append(write_snapshot(details, folder, "artist_details", epoch))
+    located = union_all(rows.select(*entries.columns, "_metadata.file_path") for rows in saved)
     manifest = located.groupBy("dataset", "file_path").agg(F.count("*").alias("entries"))
     write_snapshot(manifest, folder, "manifest", epoch)
     return located.drop("file_path")

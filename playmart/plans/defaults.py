@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from playmart.session import scratch_folder
+from playmart.session import new_folder
 
 # When jobs are taken to run: their load times, snapshot epochs and freshness checks.
 RUN_TIME = datetime(2025, 2, 3)
@@ -17,4 +17,4 @@ SEED = 42
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a new folder in the cluster's shared one."""
-    return output_dir or scratch_folder(spark, "output")
+    return output_dir or new_folder(spark, "output")

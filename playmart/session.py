@@ -82,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/playmart/{label}-{uuid.uuid4().hex}"
 
@@ -99,6 +99,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Use it where that size decides whether a join may broadcast, and in loops, where the size
     estimates that checkpoints inherit would multiply without end.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

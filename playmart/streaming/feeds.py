@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playmart.functions.times import spans
-from playmart.session import prepare, scratch_folder
+from playmart.session import new_folder, prepare
 
 # Stores one micro-batch. Offering it the same rows again must change nothing.
 Sink = Callable[[DataFrame], None]
@@ -54,7 +54,7 @@ def replay(table: DataFrame, arrival: str, sink: Sink, deliveries: int) -> None:
     checkpoint, catches up and stops, as it would under a scheduler.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder = new_folder(spark, "replay")
     shares = [part / deliveries for part in range(deliveries)]
     starts = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
     for in_delivery in spans(arrival, starts[1:]):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -145,6 +146,18 @@ def test_json_files_are_read_as_arrays_or_objects_and_the_rest_reported(spark, t
     assert rows_of(report, "reason") == [("invalid_json",), ("not_a_list_or_object",)]
 
 
+def test_csv_files_keep_short_long_and_unparsable_records(spark, tmp_path):
+    # The payments are made up for this test.
+    records = ["header", "a,u,1.005", 'b,u,"1,5",EUR,soon,"two\nlines",surplus', "", "c"]
+    folder = _write_files(tmp_path, {"run/transactions.csv": "\r\n".join(records)})
+    payments = landing.read_csv_landing(spark, "", landing_dir=folder)
+    assert rows_of(payments, "transaction_id", "amount", "paid_at", "status") == [
+        ("a", Decimal("1.01"), None, None),
+        ("b", None, None, "two\nlines"),
+        ("c", None, None, None),
+    ]
+
+
 def test_catalogue_records_are_typed_or_set_aside_with_a_reason(spark, tmp_path, out):
     good = 'x, Song ,"[\'A\', ""B\'s C""]",,2002,Pop,5,1000,False' + ",1" * 11
     records = [good, good[1:], good + ",1", good.replace("2002", "2002-13"), good[:-1] + "fast"]
