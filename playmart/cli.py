@@ -25,6 +25,10 @@ from playmart.streaming.live import LIVE_JOBS, watch
 logger = logging.getLogger(__name__)
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_HELP = {
+    "output_dir": "where the job stores its output; default: a new folder in spark.checkpoint.dir",
+    "landing_dir": "a folder of files to read in place of the landed_files table",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -118,7 +122,7 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, object]:
     kind, default = parameter.annotation, parameter.default
     if kind is bool:
         return {"action": "store_true"}
-    option = {"default": default, "help": f"default: {default}"}
+    option = {"default": default, "help": _HELP.get(parameter.name, f"default: {default}")}
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is Sequence:

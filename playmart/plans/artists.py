@@ -8,17 +8,27 @@ from playmart.sources.tables import InputTables
 
 
 def flatten_artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the primary source's artists: statistics, tags, the large image and the biography."""
+    """Give each polled profile of the primary source as one flat row.
+
+    Counts become numbers, tag names are joined by ``|``, and the large image is picked out.
+    """
     return artists.flatten_profiles(InputTables(spark, data_dir)["artist_profiles"])
 
 
 def flatten_catalog_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the secondary source's artists to one row per genre, keeping those without one."""
+    """Give each polled record of the secondary source as flat rows, one per genre.
+
+    A record without genres keeps one row, so that grouping by genre loses no artist.
+    """
     return artists.flatten_records(InputTables(spark, data_dir)["catalog_artists"])
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest profile of each artist, by id where there is one and otherwise by name."""
+    """Reduce the repeated polls of the primary source to each artist's current profile.
+
+    Many profiles have no id, so those are told apart by name key. ``version_count`` counts the
+    polls.
+    """
     return artists.profiles_by_identity(InputTables(spark, data_dir)["artist_profiles"]).select(
         "artist_ref",
         "profile_id",
@@ -30,7 +40,11 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every played artist from the primary source, else the secondary, else a stand-in."""
+    """Find an audience figure for every artist that was played, from the best source that has one.
+
+    The primary source wins, however old its row; then the secondary; then a stand-in without a
+    figure. ``source_used`` tells which.
+    """
     tables = InputTables(spark, data_dir)
     return artists.describe_played(
         tables["user_history"], tables["artist_profiles"], tables["catalog_artists"]
@@ -38,12 +52,19 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match both sources' artists by name, merging attributes and flagging shared names."""
+    """Lay both sources' artists side by side, one row per name key.
+
+    The sources share no id, so a name may stand for several artists; ``is_ambiguous`` marks those.
+    """
     tables = InputTables(spark, data_dir)
     return artists.reconcile(tables["artist_profiles"], tables["catalog_artists"])
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the artist names that renames and respellings link across both sources."""
+    """Find the names that belong together because one id has gone by several.
+
+    One row per name key, with the smallest key and the size of its group. Chains of renames may run
+    through both sources.
+    """
     tables = InputTables(spark, data_dir)
     return artists.identity_groups(tables["artist_profiles"], tables["catalog_artists"])

@@ -22,27 +22,40 @@ from playmart.sources.versioned import publish
 
 
 def top_tracks(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
-    """Chart the most played tracks of all time."""
+    """Chart the most played tracks of all time.
+
+    Ties go to more listeners and then the lower id. An id that the catalogue lacks charts without a
+    title.
+    """
     tables = InputTables(spark, data_dir)
     stats = play_stats(track_plays(tables["user_history"]), "track_id")
     return charts.with_track_names(charts.chart(stats, "track_id", limit), tables["raw_tracks"])
 
 
 def top_artists(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
-    """Chart the most played artists of all time."""
+    """Chart the most played artists of all time.
+
+    Plays are counted by the artist's name key, so those without a track id count too.
+    """
     stats = play_stats(artist_plays(InputTables(spark, data_dir)["user_history"]), "artist_key")
     return charts.chart(stats, "artist_key", limit)
 
 
 def artist_top_tracks(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Chart every artist's most played titles, as listeners' players name them."""
+    """Chart the most played titles of every artist.
+
+    Titles are counted by name key rather than by id, so a song's re-releases add up.
+    """
     return charts.artist_title_chart(InputTables(spark, data_dir)["user_history"], limit)
 
 
 def tag_top_tracks(
     spark: SparkSession, data_dir: str, *, limit: int = 50, tags: Sequence[str] | None = None
 ) -> DataFrame:
-    """Chart the most played tracks of every genre tag, or of the given ``tags``."""
+    """Chart the most played tracks of every genre tag, or of the given ``tags``.
+
+    A track that the catalogue lists under several genres counts fully in each.
+    """
     tables = InputTables(spark, data_dir)
     stats = play_stats(track_plays(tables["user_history"]), "track_id")
     by_tag = charts.tag_chart(stats, tables["raw_tracks"], limit, tags)
@@ -52,7 +65,10 @@ def tag_top_tracks(
 def market_top_tracks(
     spark: SparkSession, data_dir: str, *, market: str = "VN", limit: int = 10
 ) -> DataFrame:
-    """Chart every credited artist's most played tracks in one country."""
+    """Chart, for one country, the most played tracks of every artist.
+
+    A track counts for each artist that it credits, guests included.
+    """
     tables = InputTables(spark, data_dir)
     tracks = current_tracks(tables["raw_tracks"])
     return charts.market_chart(tables["user_history"], tracks, market, limit)
@@ -66,7 +82,10 @@ def user_top_tracks(
     periods: Sequence[str] = tuple(PERIOD_DAYS),
     limit: int = 50,
 ) -> DataFrame:
-    """Chart every user's most played tracks in each period."""
+    """Chart every user's most played tracks in each of the ``periods`` that end at ``as_of``.
+
+    A period other than the six defaults raises ``ValueError``.
+    """
     plays = track_plays(InputTables(spark, data_dir)["user_history"])
     return charts.user_chart(plays, "track_id", as_of, limit, periods)
 
@@ -79,19 +98,29 @@ def user_top_artists(
     periods: Sequence[str] = tuple(PERIOD_DAYS),
     limit: int = 50,
 ) -> DataFrame:
-    """Chart every user's most played artists in each period."""
+    """Chart every user's most played artists in each of the ``periods`` that end at ``as_of``.
+
+    A period other than the six defaults raises ``ValueError``.
+    """
     plays = artist_plays(InputTables(spark, data_dir)["user_history"])
     return charts.user_chart(plays, "artist_key", as_of, limit, periods)
 
 
 def trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each artist's weekly change in plays and chart position."""
+    """Show who is rising and falling: each artist's plays and rank against the week before.
+
+    One row per artist and week, from Monday, with plays in it or in the week before.
+    """
     plays = artist_plays(InputTables(spark, data_dir)["user_history"])
     return charts.weekly_trend(plays, "artist_key")
 
 
 def play_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish plays, listeners and engagement by day and genre, with all subtotals."""
+    """Publish the dashboard table of plays and listeners by day and genre.
+
+    Listeners cannot be summed from finer rows, so every subtotal is counted here and marked
+    ``ALL``.
+    """
     tables = InputTables(spark, data_dir)
     plays, tracks = track_plays(tables["user_history"]), current_tracks(tables["raw_tracks"])
     metrics = engagement.play_metrics(plays, tracks)
@@ -101,7 +130,10 @@ def play_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def listener_reach_approx(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Estimate every artist's distinct listeners in each chart period."""
+    """Estimate how many people heard each artist, and any artist, in each chart period.
+
+    Sketches take the place of exact distinct counts, so one pass over the history is enough.
+    """
     records = artist_records(InputTables(spark, data_dir)["user_history"])
     return engagement.listener_reach(records, as_of)
 
@@ -115,7 +147,11 @@ def chart_bundle(
     genres: Sequence[str] = MAIN_GENRES,
     users: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Save the global, genre and per-user lists and the top artists' details, with a manifest."""
+    """Save all the charts that are handed out, in one run and with a manifest.
+
+    These are the global and genre charts, the leading artists' profiles, and three lists for each
+    of ``users``. One row per saved entry.
+    """
     tables = InputTables(spark, data_dir)
     return save_chart_bundle(
         tables["user_history"],

@@ -30,7 +30,8 @@ def write_snapshots(
 ) -> DataFrame:
     """Save the secondary source's artists as they stood at each of ``times``.
 
-    Earlier snapshots are kept, and a time that is saved again adds nothing.
+    Earlier snapshots are kept, and a time that is saved again adds nothing. One row per saved
+    snapshot and artist.
     """
     records = InputTables(spark, data_dir)["catalog_artists"]
     folder = output_folder(spark, output_dir)
@@ -84,7 +85,11 @@ def latest_readings(
     run_time: datetime = RUN_TIME,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Save the latest air-quality reading of each sensor at each location, up to ``as_of``."""
+    """Save each air-quality sensor's current state, up to ``as_of``, as a snapshot.
+
+    One row per location and sensor. The newest reading is taken whole, faults and nulls included,
+    so that a failing sensor shows.
+    """
     measured_at = F.col("measured_at")
     readings = InputTables(spark, data_dir)["sensor_readings"].where(
         measured_at <= moment(as_of) if as_of else measured_at.isNotNull()

@@ -33,7 +33,11 @@ def landing_job(
     max_retries: int = Paging.max_retries,
     seed: int = SEED,
 ) -> DataFrame:
-    """Land the paged records and the stand-in tables, and count the rows of each output."""
+    """Fill a landing folder with the collected records and with stand-in tables.
+
+    The stand-ins give later stages both file formats to work on. Returns one row per output, with
+    the rows that were read back from it.
+    """
     return landing.land_everything(
         InputTables(spark, data_dir)["api_pages"],
         output_folder(spark, output_dir),
@@ -53,7 +57,11 @@ def paged_collection(
     max_records: int = Paging.max_records,
     max_retries: int = Paging.max_retries,
 ) -> DataFrame:
-    """Assemble each collection run's records from its pages, and save them as a snapshot."""
+    """Join the pages of each collection run into one list of records, and save a snapshot.
+
+    A run ends at a short page or at ``max_records``. One that lacks a page it needed is reported
+    and saves nothing, so a saved list never has a hole. One row per run and record.
+    """
     saved = landing.land_pages(
         InputTables(spark, data_dir)["api_pages"],
         output_folder(spark, output_dir),
@@ -70,7 +78,11 @@ def read_json_landing(
     *,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Read every ``users.json`` into typed rows, and report the files that cannot be read."""
+    """Turn every landed ``users.json`` into typed rows that name their file.
+
+    One row per object, with its place in the file. Files that are neither an array nor an object
+    give no rows and are listed in ``unreadable_files``.
+    """
     files = _landed(spark, data_dir, landing_dir, "/users.json")
     report = f"{output_folder(spark, output_dir)}/unreadable_files"
     publish(file_records.unreadable_json(files), report)
@@ -80,7 +92,10 @@ def read_json_landing(
 def read_csv_landing(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """Read every ``transactions.csv`` into typed rows. A bad value never drops its record."""
+    """Turn every landed ``transactions.csv`` into typed rows that name their file.
+
+    Payments must not go missing, so a short record or a bad value gives nulls and keeps its row.
+    """
     files = _landed(spark, data_dir, landing_dir, "/transactions.csv")
     return file_records.csv_rows(files, file_records.TRANSACTION_FIELDS)
 
@@ -92,7 +107,11 @@ def load_track_catalog(
     *,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Load every 20-column ``tracks.csv`` into a typed table, setting bad records aside."""
+    """Load every 20-column ``tracks.csv`` into the typed ``track_catalog`` table.
+
+    A record with the wrong width, no id or a value that does not parse goes to a quarantine with
+    the reason. The result shows the stored list of artists joined by ``|``.
+    """
     files = _landed(spark, data_dir, landing_dir, "/tracks.csv")
     return landing.load_track_catalog(files, output_folder(spark, output_dir)).select(
         "file_path",
@@ -114,28 +133,40 @@ def load_track_catalog(
 def snapshot_manifest(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """List the landed snapshots by dataset, with their sizes and the one to use now."""
+    """Index the landed ``NAME_EPOCH.json`` files, so that readers know which one to open.
+
+    One row per file. ``is_latest`` skips newer snapshots that are empty or damaged.
+    """
     return snapshots.snapshot_manifest(_landed(spark, data_dir, landing_dir, ".json"))
 
 
 def check_json_files(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """Check that every JSON file is a non-empty list. It raises if there is no JSON file."""
+    """Tell, for every landed JSON file, whether it is a list with records, and if not why.
+
+    Raises ``DataCheckError`` if there is no JSON file, as an empty report would look like success.
+    """
     return file_checks.check_json_files(_required(spark, data_dir, landing_dir, ".json"))
 
 
 def check_csv_files(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """Check that every CSV file has a data row. It raises if there is no CSV file."""
+    """Tell, for every landed CSV file, whether it has data and how many records are ragged.
+
+    Raises ``DataCheckError`` if there is no CSV file, as an empty report would look like success.
+    """
     return file_checks.check_csv_files(_required(spark, data_dir, landing_dir, ".csv"))
 
 
 def check_landing_folders(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """Check that every folder has JSON and CSV files, and that each of them holds data."""
+    """Tell, for every collection run's folder, whether the run left usable output.
+
+    A folder passes if it has both JSON and CSV files and none of them is empty or damaged.
+    """
     return file_checks.check_folders(_landed(spark, data_dir, landing_dir, ""))
 
 

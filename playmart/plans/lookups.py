@@ -20,14 +20,20 @@ from playmart.sources.tables import InputTables
 
 
 def artist_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer artist lookups by name with the newest profile and play statistics."""
+    """Describe the artist that each request names: profile, tags, plays and listeners.
+
+    Every request keeps its row. Plays are counted even for an artist without a profile.
+    """
     tables = InputTables(spark, data_dir)
     plays = artist_plays(tables["user_history"])
     return lookups.artist_info(tables.requests("artist_info"), tables["artist_profiles"], plays)
 
 
 def track_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer track lookups by artist and title with catalogue details and play statistics."""
+    """Describe the track that each request names by artist and title, with its plays.
+
+    Among namesakes the most popular is meant. A request without a match keeps a row of nulls.
+    """
     tables = InputTables(spark, data_dir)
     current, plays = current_tracks(tables["raw_tracks"]), track_plays(tables["user_history"])
     return lookups.track_info(tables.requests("track_info"), current, plays)
@@ -40,7 +46,10 @@ def artists_by_ids(
     *,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Fetch lists of artists by id, in request order, and save the found ones as a snapshot."""
+    """Fetch the artists in each request's comma-separated ids, and save the found ones.
+
+    One row per id, in the order asked; ``is_found`` marks unknown ones.
+    """
     tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
     answers = checkpoint(
         lookups.artists_by_ids(tables.requests("artist_ids"), tables["catalog_artists"])
@@ -59,26 +68,39 @@ def artists_by_ids(
 
 
 def artist_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every artist's albums with the first release date and the number of tracks."""
+    """Derive each artist's discography from the catalogue.
+
+    One row per artist and album, guest appearances included, with the first release date and the
+    number of tracks.
+    """
     return tracks.artist_albums(current_tracks(InputTables(spark, data_dir)["raw_tracks"]))
 
 
 def search_tracks(spark: SparkSession, data_dir: str, *, limit: int = 30) -> DataFrame:
-    """Search track titles for every search request, best matches first."""
+    """Find the tracks whose titles contain each request's text.
+
+    Exact titles come first, then those that start with the text, then the rest, each by popularity.
+    """
     tables = InputTables(spark, data_dir)
     current = current_tracks(tables["raw_tracks"])
     return search(tables.requests("track_search"), current, "track_id", "track_name", limit)
 
 
 def search_artists(spark: SparkSession, data_dir: str, *, limit: int = 30) -> DataFrame:
-    """Search current artist names for every search request, best matches first."""
+    """Find the artists whose current names contain each request's text.
+
+    Exact names come first, then those that start with the text, then the rest, each by popularity.
+    """
     tables = InputTables(spark, data_dir)
     current = records_by_id(tables["catalog_artists"])
     return search(tables.requests("artist_search"), current, "artist_id", "artist_name", limit)
 
 
 def resolve_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every requested artist name to its single best id, or to none."""
+    """Turn the artist name of each request into the id that the secondary source knows.
+
+    The best search match is taken. A request without one keeps a row of nulls.
+    """
     tables = InputTables(spark, data_dir)
     requests = tables.requests("artist_search", "artist_info", "artist_recs")
     return resolve(requests, records_by_id(tables["catalog_artists"]), "artist_id", "artist_name")
@@ -100,13 +122,19 @@ def searched_artist_tracks(
 
 
 def top_artist_details(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
-    """Attach the profiles of their time to the leading artists of every saved artist chart."""
+    """Describe the leading artists of every saved artist chart as they were known at the time.
+
+    An entry without a profile by then is dropped, and those below do not move up.
+    """
     tables = InputTables(spark, data_dir)
     artist_charts = tables["chart_polls"].where(F.col("dataset") == "top_artists")
     return lookups.chart_artist_details(artist_charts, tables["artist_profiles"], places)
 
 
 def user_recent_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests for a user's newest plays within optional time bounds, 200 at most."""
+    """List the newest plays of each request's user, within the request's time bounds.
+
+    A request gets 50 plays unless it asks for another number, and never more than 200.
+    """
     tables = InputTables(spark, data_dir)
     return lookups.recent_plays(tables.requests("recent"), track_plays(tables["user_history"]))

@@ -34,38 +34,60 @@ def check_contract(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each column's missing share against the limit of 5%."""
+    """Find the columns of the main tables in which 5% or more of the values are missing.
+
+    One row per column. Blank text, NaN and empty lists count as missing.
+    """
     return quality_suite.completeness_report(InputTables(spark, data_dir), CONTRACT_TABLES)
 
 
 def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count duplicated keys and surplus rows for the warehouse's business keys."""
+    """Measure how often each business key repeats, as that would inflate joins and counts.
+
+    One row per key.
+    """
     return quality_suite.uniqueness_report(InputTables(spark, data_dir))
 
 
 def check_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Check that every expected feed has delivered within the day before ``as_of``."""
+    """Find the feeds that have delivered nothing in the day before ``as_of``.
+
+    One row per expected feed, so one that has never delivered shows too.
+    """
     return quality_suite.freshness_report(InputTables(spark, data_dir), as_of)
 
 
 def detect_anomalies(
     spark: SparkSession, data_dir: str, *, days: int = 7, deviations: int = 3
 ) -> DataFrame:
-    """Flag days whose volume of listening records is far from that of the days before."""
+    """Flag outages and floods in the daily volume of listening records.
+
+    One row per day for each market and for ``all``. A day is flagged beyond ``deviations`` standard
+    deviations of the ``days`` before it.
+    """
     volumes = monitoring.daily_volumes(InputTables(spark, data_dir)["user_history"])
     return monitoring.flag_anomalies(volumes, days, deviations)
 
 
 def api_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each source's daily arrivals, durations and error rate against the limit of 1%."""
+    """Report how each web service did on each day: errors, arrival times and durations.
+
+    A day passes if under 1% of its attempts failed.
+    """
     return monitoring.api_health(InputTables(spark, data_dir)["api_responses"])
 
 
 def api_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the response-time percentiles of each API method over the whole log."""
+    """Estimate the median and the slow tail of each API method's response time.
+
+    Over the whole log a sketch is used, which needs no sort. Counts and maxima are exact.
+    """
     return monitoring.latency_percentiles(InputTables(spark, data_dir)["api_responses"])
 
 
 def call_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which API calls succeeded at once, recovered by retrying, or need a backup source."""
+    """Tell, for each API call, whether it needed retries and whether they helped.
+
+    Calls that ``failed`` are the ones to fetch from a backup source.
+    """
     return monitoring.retry_outcomes(InputTables(spark, data_dir)["api_responses"])

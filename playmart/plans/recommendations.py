@@ -28,21 +28,30 @@ AUDIO_REACH = 0.5
 
 
 def recommend_by_genre(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Answer each genre request with its most popular tracks that the user has not played."""
+    """Suggest, for each genre request, that genre's hits that are new to the user.
+
+    Tracks are ranked by everyone's plays. A list is short only when the genre has no more to offer.
+    """
     tables = InputTables(spark, data_dir)
     tracks, history = current_tracks(tables["raw_tracks"]), tables["user_history"]
     return recommend.by_genre(tables.requests("genre_recs"), tracks, history, k)
 
 
 def recommend_by_artist(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Answer each artist request with their most popular tracks that the user has not played."""
+    """Suggest, for each artist request, that artist's hits that are new to the user.
+
+    Tracks on which the artist is a guest count too.
+    """
     tables = InputTables(spark, data_dir)
     tracks, history = current_tracks(tables["raw_tracks"]), tables["user_history"]
     return recommend.by_artist(tables.requests("artist_recs"), tracks, history, k)
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Answer each similarity request with exactly the tracks that sound most like the given one."""
+    """Find, for each request, the tracks that sound most like the one that it names.
+
+    The result is exact, by the cosine of the standardised audio columns.
+    """
     tables = InputTables(spark, data_dir)
     vectors = as_vectors(_features(tables), "track_id")
     asked = tables.requests("similar").select("request_id", F.col("query_text").alias("start_id"))
@@ -62,7 +71,10 @@ def similar_tracks_approx(
     k: int = LIST_LENGTH,
     reach: float = AUDIO_REACH,
 ) -> DataFrame:
-    """Publish similar-sounding tracks for every track. A ``reach`` of 1 makes them exact."""
+    """Publish similar-sounding tracks for the whole catalogue, ready to be looked up.
+
+    The default ``reach`` misses a few of the true neighbours in return for speed; 1 is exact.
+    """
     vectors = as_vectors(_features(InputTables(spark, data_dir)), "track_id")
     nearest = most_similar(vectors, vectors, k, reach=reach, skip_self=True)
     lists = nearest.toDF("track_id", "sim_rank", "neighbour_id", "similarity")
@@ -72,7 +84,10 @@ def similar_tracks_approx(
 def recommend_content(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, reach: float = AUDIO_REACH
 ) -> DataFrame:
-    """Give every listener the unplayed tracks closest to the average sound of their plays."""
+    """Suggest to every listener new tracks that sound like what they play.
+
+    This needs no other listeners, so it also reaches tracks that nobody has played yet.
+    """
     tables = InputTables(spark, data_dir)
     return recommend.by_content(_counts(tables["user_history"]), _features(tables), k, reach)
 
@@ -84,7 +99,11 @@ def track_neighbours(
     *,
     k: int = colistening.NEIGHBOURS,
 ) -> DataFrame:
-    """Publish the co-listening model: the tracks whose audiences overlap most with each track's."""
+    """Publish, for every track, the tracks that are played by the same people.
+
+    This model is behind the collaborative and the live recommendations. Neighbours share at least
+    two listeners.
+    """
     heard = checkpoint(listens(InputTables(spark, data_dir)["user_history"]))
     model = colistening.track_neighbours(heard, k)
     return publish(model, f"{output_folder(spark, output_dir)}/track_neighbours")
@@ -93,7 +112,10 @@ def track_neighbours(
 def recommend_collaborative(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Give every listener the unplayed tracks favoured by people who played the same music."""
+    """Suggest to every listener the new tracks that are neighbours of those they played.
+
+    A track scores the sum of its similarities to everything in the user's history.
+    """
     heard = checkpoint(listens(InputTables(spark, data_dir)["user_history"]))
     return recommend.collaborative(heard, colistening.track_neighbours(heard), k)
 
@@ -101,7 +123,11 @@ def recommend_collaborative(
 def recommend_hybrid(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Publish blended collaborative and content lists, with the global chart for new users."""
+    """Publish the recommendations table, with a list for everyone who listens or asks.
+
+    Co-listening and sound are blended equally. Users who are too new for that get the global chart,
+    as ``strategy`` shows.
+    """
     tables = InputTables(spark, data_dir)
     lists = hybrid_recommendations(tables, _features(tables), k)
     return publish(lists, f"{output_folder(spark, output_dir)}/recommend_hybrid")
@@ -115,7 +141,11 @@ def recommend_als(
     cutoff: datetime = TRAINING_CUTOFF,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train and save a factor model of the plays before ``cutoff``, and publish its lists."""
+    """Learn tastes from the play counts before ``cutoff``, and publish the model and its lists.
+
+    Later plays are left out so that they can judge the lists. ``ModelRelease`` loads the saved
+    model.
+    """
     history = InputTables(spark, data_dir)["user_history"]
     counts = _counts(history.where(F.col("played_at") < moment(cutoff)))
     settings = FactorSettings(seed=seed)
@@ -134,7 +164,11 @@ def daily_model_retrain(
     held_out_days: int = (RUN_TIME - TRAINING_CUTOFF).days,
     seed: int = SEED,
 ) -> DataFrame:
-    """Measure the factor model against popularity, refit it on all plays, and publish both."""
+    """Retrain the factor model and release it with a list for every listener.
+
+    It is first tried on the last ``held_out_days``. The one row returned sets its hit rate beside
+    that of plain popularity.
+    """
     plays = track_plays(InputTables(spark, data_dir)["user_history"])
     folder, cutoff = output_folder(spark, output_dir), run_date - timedelta(held_out_days)
     return retrain(plays, folder, run_date, cutoff, FactorSettings(seed=seed))
@@ -143,7 +177,10 @@ def daily_model_retrain(
 def evaluate_recommendations(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Backtest popular and collaborative lists: precision, recall, hit rate and coverage."""
+    """Judge popular and collaborative lists by what users went on to play after ``cutoff``.
+
+    One row per strategy, with its accuracy and the variety of genres and artists that it offers.
+    """
     tables = InputTables(spark, data_dir)
     backtest = Backtest.split(track_plays(tables["user_history"]), cutoff)
     strategies = {

@@ -17,7 +17,10 @@ from playmart.sources.tables import InputTables
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every response as ok or by its kind of failure."""
+    """Sort the landed API responses into good ones and four kinds of failure.
+
+    A service can report an error under status 200, so the body is judged too. One row per response.
+    """
     labelled = payloads.classify(InputTables(spark, data_dir)["api_responses"])
     return once_each(
         labelled.select("response_id", "source_name", "api_method", "outcome", "error_message")
@@ -25,7 +28,10 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwrap each good response into one row per record, by its method's record path."""
+    """Take the records out of the wrappers that each API method puts around them.
+
+    One row per record of a good response. ``list_pos`` is kept because it is the rank in a chart.
+    """
     responses = InputTables(spark, data_dir)["api_responses"].where(payloads.http_succeeded())
     return payloads.unwrap(once_each(responses)).select(
         "response_id",
@@ -37,7 +43,11 @@ def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull typed values out of payloads of any shape by path, for exploration."""
+    """Read a few typed values from every payload by path, without declaring its shape.
+
+    One row per response. Whatever is missing or of another type is null, so any payload can be
+    probed.
+    """
     values = payloads.extract_paths(
         InputTables(spark, data_dir)["api_responses"].select("response_id", "payload"),
         "payload",
@@ -59,7 +69,10 @@ def recent_tracks_export(
     *,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Turn recent-track responses into flat listening rows, and save them as a snapshot."""
+    """Save the plays in recent-track responses as flat, readable rows.
+
+    One row per response and play. Missing names and dates get labels such as ``Unknown Album``.
+    """
     rows = payloads.recent_tracks(InputTables(spark, data_dir)["api_responses"])
     folder = output_folder(spark, output_dir)
     return write_snapshot(rows, folder, "recent_tracks", epoch_of(run_time))

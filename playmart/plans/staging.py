@@ -19,7 +19,11 @@ def staging_append(
     *,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Append the pending inserts with serial ids and a load time, and return them."""
+    """Add the pending inserts to the staging table, and return them with their new ids.
+
+    Ids rise by one in the order of the changes. Rows whose file name is too long are set aside, and
+    a rerun adds nothing.
+    """
     tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
     table = _staging_table(tables, folder)
     return table.insert(tables["staging_changes"], f"{folder}/rejected_inserts", run_time)
@@ -28,7 +32,10 @@ def staging_append(
 def staging_apply_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the pending updates and deletes, and return the table with the updated rows marked."""
+    """Carry out the pending updates and deletes on the staging table, as one change.
+
+    Returns the surviving rows, marking those that an update reached.
+    """
     tables = InputTables(spark, data_dir)
     table = _staging_table(tables, output_folder(spark, output_dir))
     changed = table.apply(tables["staging_changes"]).select("id", F.lit(True).alias("was_updated"))
@@ -49,7 +56,10 @@ def stage_landed_files(
     *,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Stage the valid landed files unchanged, once each, and quarantine the others."""
+    """Move landed files into the staging table, one row each, keeping out those without data.
+
+    Returns every file's ``outcome``, with the id and stored size of those that were staged now.
+    """
     tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
     table = _staging_table(tables, folder)
     return stage_files(table, tables["landed_files"], f"{folder}/refused_files", run_time)
