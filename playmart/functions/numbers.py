@@ -56,9 +56,3 @@ def has_direction(vector: ColumnOrName) -> Column:
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     # Not finding a value gives null, rather than false, exactly when the list holds a null.
     return is_finite(largest) & (largest > 0) & ~F.array_contains(vector, float("nan"))
-
-
-def unit_vector(vector: ColumnOrName) -> Column:
-    """A list of numbers scaled to length 1. It must satisfy ``has_direction``."""
-    lengths = F.array_repeat(norm(vector), F.size(vector))
-    return F.zip_with(vector, lengths, lambda x, length: x / length)

@@ -7,11 +7,11 @@ Datasets" (2008), as Spark's ALS implements it.
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import hash_bucket
-from playmart.functions.numbers import has_direction, rounded, unit_vector
+from playmart.functions.numbers import rounded
 from playmart.operators.joins import lookup
 from playmart.operators.nearest import largest_products
 from playmart.operators.ranking import running_total
@@ -21,21 +21,28 @@ from playmart.session import checkpoint, scratch_table, task_count
 _FEWEST_RATINGS_PER_BLOCK = 50_000
 # Every task that reads ratings keeps a buffer for each pair of a user block and a track block.
 _MAX_BLOCKS = 500
+# Popularity is one more factor, which every user has this much of. Keeping it about as large as
+# the learned factors keeps the length bounds of the search tight.
+_USER_POPULARITY_FACTOR = 0.25
 
 
 @dataclass(frozen=True)
 class FactorSettings:
     """How the model is trained.
 
-    A user's confidence in a track is ``1 + confidence * ln(1 + plays)``. ALS solves each user and
-    track in one task, so one with more than ``max_partners`` ratings is trained as several parts
-    whose factors are then added up; every rating is still used.
+    A user's confidence in a track is ``1 + confidence * ln(1 + plays)``. Every score also gains
+    ``popularity`` times the share of users who played the track, so that users whose factors say
+    little get the hits.
+
+    ALS solves each user and track in one task, so one with more than ``max_partners`` ratings is
+    trained as several parts whose factors are then added up; every rating is still used.
     """
 
     rank: int = 16
     iterations: int = 5
     regularisation: float = 0.2
     confidence: float = 2.0
+    popularity: float = 0.5
     seed: int = 42
     max_partners: int = 1_000_000
 
@@ -49,10 +56,8 @@ class FactorModel:
 
     def recommend(self, listens: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """For every user, the ``k`` best-scoring tracks that are not among their ``listens``."""
-        vector = F.col("vector")
-        direction = F.when(has_direction(vector), unit_vector(vector)).otherwise(vector)
         best = largest_products(
-            self.users.select("user_id", direction),
+            self.users.select("user_id", "vector"),
             self.tracks.select("track_id", "vector"),
             k,
             excluded=listens.select("user_id", "track_id"),
@@ -94,20 +99,27 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(ratings)
+    share = F.col("partners") / users.count()
+    popularity = share * settings.popularity / _USER_POPULARITY_FACTOR
+    interest = F.lit(_USER_POPULARITY_FACTOR)
     return FactorModel(
-        _vectors(fitted.userFactors, users, "user_id", settings.rank),
-        _vectors(fitted.itemFactors, tracks, "track_id", settings.rank),
+        _vectors(fitted.userFactors, users, "user_id", settings.rank, interest),
+        _vectors(fitted.itemFactors, tracks, "track_id", settings.rank, popularity),
     )
 
 
 def _index_ranges(counts: DataFrame, id_column: str, max_partners: int) -> DataFrame:
-    """For each id, the run of small integers, one per part, by which ALS knows it."""
-    parts = counts.groupBy(id_column).agg(F.ceil(F.count("*") / max_partners).alias("parts"))
+    """For each id, its ``partners`` and the small integers, one per part, that ALS knows it by."""
+    sizes = counts.groupBy(id_column).agg(F.count("*").alias("partners"))
+    parts = sizes.withColumn("parts", F.ceil(F.col("partners") / max_partners))
     return scratch_table(running_total(parts, [], [id_column], "parts", "last_index"))
 
 
-def _vectors(factors: DataFrame, ranges: DataFrame, id_column: str, rank: int) -> DataFrame:
+def _vectors(
+    factors: DataFrame, ranges: DataFrame, id_column: str, rank: int, last_factor: Column
+) -> DataFrame:
+    """For each id, the learned factors summed over its parts, followed by ``last_factor``."""
     last = F.col("last_index")
     parts = ranges.withColumn("id", F.explode(F.sequence(last - F.col("parts") + 1, last)))
-    vector = F.array(*[F.sum(F.col("features")[at]) for at in range(rank)])
+    vector = F.array(*[F.sum(F.col("features")[at]) for at in range(rank)], F.max(last_factor))
     return checkpoint(parts.join(factors, "id").groupBy(id_column).agg(vector.alias("vector")))
