@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from playmart.llm import (
     bpe,
     decontamination,
+    html_extraction,
     personal_data,
+    quality_classifier,
+    quality_rules,
     secret_scan,
     sharding,
     simhash,
@@ -52,6 +55,11 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, "personal_spans", ["email", "ip", "card", "phone"])
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str, fence: float = 4.0) -> DataFrame:
+    """Which documents are worth keeping, by length, repetition and their language's perplexity."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"), fence)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials.
 
@@ -128,6 +136,29 @@ def training_shards(
     )
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn from. A third, chosen by a checksum of the id, is held out."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality score, and whether its label was held out for evaluation."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_classifier.fit(docs, training_labels(spark, data_dir))
+    scored = quality_classifier.classify(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_text(pages, html_extraction.fit(pages)).drop("html")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:

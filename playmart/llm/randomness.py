@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playmart.llm.spans import let
+from playmart.functions.columns import bind
 
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
@@ -43,7 +43,7 @@ def _total(values: Column) -> Column:
 def _upper_tail(z: Column) -> Column:
     """The normal distribution's upper tail, by the logistic fit of Bowling et al. (2009)."""
     bounded = F.least(z, F.lit(12.0))
-    return let(bounded, lambda x: 1 / (1 + F.exp(0.07056 * F.pow(x, 3) + 1.5976 * x)))
+    return bind(bounded, lambda x: 1 / (1 + F.exp(0.07056 * F.pow(x, 3) + 1.5976 * x)))
 
 
 def _both_tails(z: Column) -> Column:
@@ -59,7 +59,7 @@ def _chi_squared(cells: Column) -> Column:
         variance = 2 / (9 * freedom)
         return _upper_tail((F.cbrt(_total(terms) / freedom) - 1 + variance) / F.sqrt(variance))
 
-    return let(F.filter(cells, lambda cell: cell["expected"] > 0), test)
+    return bind(F.filter(cells, lambda cell: cell["expected"] > 0), test)
 
 
 def _cell(seen: Column, expected: Column) -> Column:
@@ -93,7 +93,7 @@ def _neighbour_score(scores: Column) -> Column:
         products = F.transform(F.slice(scores, 2, F.size(scores)), lambda own, at: own * scores[at])
         return _total(products) / F.sqrt(F.size(scores) - 1)
 
-    return let(scores, score)
+    return bind(scores, score)
 
 
 def _centred(value: Column, alphabet: Column) -> Column:
@@ -122,7 +122,7 @@ def battery(value: Column, alphabet: Column) -> Column:
     def tail(x: Column) -> Column:
         return F.exp(-x) * sum(F.pow(x, k) / math.factorial(k) for k in range(len(tests)))
 
-    return let(surprise, tail)
+    return bind(surprise, tail)
 
 
 def not_rejected(tested: Column, rate: float) -> Column:
@@ -136,14 +136,14 @@ def not_rejected(tested: Column, rate: float) -> Column:
     def decide(entries: Column, weighted: Column) -> Column:
         passing = F.filter(F.sort_array(weighted), lambda p, at: p <= (at + 1) * rate)
         limit = F.coalesce(F.array_max(passing), F.lit(-1.0))
-        return let(limit, lambda limit: F.filter(entries, lambda _, at: weighted[at] > limit))
+        return bind(limit, lambda limit: F.filter(entries, lambda _, at: weighted[at] > limit))
 
     def weigh(entries: Column) -> Column:
         # Weights that sum to one stand in for the division by the number of tests.
-        weighted = let(
+        weighted = bind(
             _total(F.transform(entries, lambda entry: 1 / entry["length"])),
             lambda total: F.transform(entries, lambda e: e["p_value"] * e["length"] * total),
         )
-        return let(weighted, lambda weighted: decide(entries, weighted))
+        return bind(weighted, lambda weighted: decide(entries, weighted))
 
-    return let(tested, weigh)
+    return bind(tested, weigh)

@@ -6,6 +6,7 @@ The scan is a single projection of built-in functions, with no shuffle and no Py
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import bind
 from playmart.llm import randomness, spans
 
 MARKER = "[SECRET]"
@@ -60,7 +61,7 @@ def _random_tokens(text: Column, shortest: int, rate: float) -> Column:
     def tested(token: Column) -> Column:
         value = token["value"]
         alphabet = randomness.inferred_alphabet(value)
-        p_value = spans.let(alphabet, lambda alphabet: randomness.battery(value, alphabet))
+        p_value = bind(alphabet, lambda alphabet: randomness.battery(value, alphabet))
         bounds = token["start"].alias("start"), token["end"].alias("end")
         return F.struct(*bounds, F.length(value).alias("length"), p_value.alias("p_value"))
 

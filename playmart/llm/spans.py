@@ -8,10 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+from playmart.functions.columns import bind
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -27,7 +24,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         steps = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
         return F.aggregate(steps, array, widen)
 
-    return let(values, scan)
+    return bind(values, scan)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -45,7 +42,7 @@ def matches(text: Column, pattern: str) -> Column:
         )
         return F.when(F.size(values) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def replaced(text: Column, spans: Column, marker: str) -> Column:
@@ -66,4 +63,4 @@ def replaced(text: Column, spans: Column, marker: str) -> Column:
         spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))
     )
     parts = F.struct(F.split(text, "").alias("characters"), F.sort_array(bounds).alias("ordered"))
-    return F.when(F.size(spans) > 0, let(parts, rebuild)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(parts, rebuild)).otherwise(text)
