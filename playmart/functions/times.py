@@ -50,11 +50,6 @@ def spans(time: ColumnOrName, cuts: Iterable[date]) -> list[Column]:
     ]
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A zoneless UTC timestamp as an instant, the only type that watermarks accept."""
-    return F.timestamp_seconds(unix_seconds(time))
-
-
 def in_utc(instant: ColumnOrName) -> Column:
     """An instant as a zoneless UTC timestamp."""
     seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000

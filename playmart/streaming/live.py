@@ -3,21 +3,20 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import TABLE_SCHEMAS
 from playmart.sources.versioned import VersionedTable
-from playmart.streaming import feeds, sinks, watermarked
+from playmart.streaming import feeds, sinks
 
 
 @dataclass(frozen=True)
 class LiveJob:
-    """The table whose layout a job's input has, the maker of its sink, and a step between them."""
+    """The table whose layout a job's input has, and the maker of its sink."""
 
     table: str
     sink: Callable[[SparkSession, str], feeds.Sink]
-    transform: Callable[[DataFrame], DataFrame] = lambda stream: stream
 
 
 def _suggestions(spark: SparkSession, folder: str) -> feeds.Sink:
@@ -26,16 +25,11 @@ def _suggestions(spark: SparkSession, folder: str) -> feeds.Sink:
     return sinks.NextTrackSuggestions(model, folder)
 
 
-def _closed_windows(history: DataFrame) -> DataFrame:
-    return watermarked.window_counts(watermarked.timely_plays(history))
-
-
 LIVE_JOBS = {
     "ingest": LiveJob("api_responses", sinks.ResponseIngest),
     "dedup": LiveJob("user_history", sinks.PlayDedup),
     "track_charts": LiveJob("user_history", sinks.LiveChart.of_tracks),
     "artist_charts": LiveJob("user_history", sinks.LiveChart.of_artists),
-    "closed_charts": LiveJob("user_history", watermarked.ClosedCharts, _closed_windows),
     "upsert": LiveJob("catalog_artists", sinks.ArtistUpsert),
     "recommend": LiveJob("user_history", _suggestions),
 }
@@ -56,4 +50,4 @@ def watch(
     schema = TABLE_SCHEMAS[live.table]
     stream = feeds.watch_folder(spark, input_dir, schema, file_format, max_bytes_per_batch)
     sink = live.sink(spark, output_dir)
-    return feeds.start(live.transform(stream), sink, f"{output_dir}/_progress/{job}", interval)
+    return feeds.start(stream, sink, f"{output_dir}/_progress/{job}", interval)

@@ -18,7 +18,7 @@ from playmart.functions.csv_text import csv_fields, csv_records
 from playmart.functions.json_values import parse_json
 from playmart.functions.numbers import has_direction
 from playmart.functions.text import name_key, name_keys, term_counts
-from playmart.functions.times import as_instant, epoch_of, in_utc, unix_seconds, week_of
+from playmart.functions.times import epoch_of, in_utc, unix_seconds, week_of
 from tests.support import evaluate
 
 # Each example is a whole column of values, because every evaluation is a Spark job.
@@ -145,7 +145,11 @@ def test_times_ignore_the_session_zone(spark):
     assert evaluate(
         spark, week_of, times, "timestamp_ntz"
     ) == [date(1969, 12, 29), date(2024, 3, 4)]
-    assert evaluate(spark, lambda time: in_utc(as_instant(time)), times, "timestamp_ntz") == times
+
+    def through_an_instant(time: str):
+        return in_utc(F.timestamp_seconds(unix_seconds(time)))
+
+    assert evaluate(spark, through_an_instant, times, "timestamp_ntz") == times
     assert epoch_of(datetime(1970, 1, 1, 7, tzinfo=timezone(timedelta(hours=7)))) == 0
 
 
