@@ -23,6 +23,11 @@ def hash_bucket(value: ColumnOrName, buckets: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(value), as_column(buckets)).cast("int")
 
 
+def each_below(count: ColumnOrName) -> Column:
+    """One row for each number from 0 to a positive ``count - 1``, to meet every ``hash_bucket``."""
+    return F.explode(F.sequence(F.lit(0), as_column(count).cast("int") - 1))
+
+
 def from_one(position: ColumnOrName) -> Column:
     """The zero-based position that ``posexplode`` gives, as a BIGINT counted from 1."""
     return as_column(position).cast("long") + 1

@@ -6,16 +6,21 @@ gives exactly the model of all other tracks. So no prediction has seen its own l
 labelled track is also a held-out test. A missing value simply drops out of the likelihood.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import each_below, hash_bucket
 from playmart.functions.numbers import or_zero, rounded
 from playmart.functions.text import name_key
+from playmart.operators.joins import lookup
 from playmart.schemas import AUDIO_COLUMNS
-from playmart.session import checkpoint
+from playmart.session import checkpoint, scratch_table
 
-# Only the commonest genres can be predicted, which bounds the model that every task receives.
-MAX_GENRES = 500
+# A track is scored against about this many genres at a time, and keeps the best of each block.
+GENRES_PER_BLOCK = 256
 
 # Plausible audio values; the columns not listed run from 0 to 1. Others are treated as missing.
 _PLAUSIBLE = {"loudness": (-60.0, 5.0), "tempo": (0.0, 300.0)}
@@ -28,17 +33,10 @@ def predict_genres(tracks: DataFrame) -> DataFrame:
     """Each track's ``known_genre`` and ``predicted_genre``; ``filled_genre`` prefers the first."""
     audio = [_scaled(name).alias(name) for name in AUDIO_COLUMNS]
     examples = checkpoint(tracks.select("track_id", name_key("genre").alias("known_genre"), *audio))
-    sums = checkpoint(_genre_sums(examples))
-    is_own = F.col("genre").eqNullSafe(F.col("known_genre"))
-
-    all_genres = _with_moments(sums).agg(F.collect_list(F.struct("*"))).scalar()
-    with_model = examples.withColumn("model", all_genres)
-    in_other = with_model.select(*examples.columns, F.inline_outer("model"))
-    without_itself = {name: F.col(name) - or_zero(term) for name, term in _terms().items()}
-    in_own = _with_moments(examples.join(F.broadcast(sums), is_own).withColumns(without_itself))
+    sums = scratch_table(_genre_sums(examples))
     return (
-        _scored(in_other, ~is_own)
-        .union(_scored(in_own, F.col("tracks") > 0))
+        _other_genres(examples, sums)
+        .union(_own_genre(examples, sums))
         .groupBy("track_id", "known_genre")
         .agg(F.min("candidate")["genre"].alias("predicted_genre"))
         .withColumn("filled_genre", F.coalesce("known_genre", "predicted_genre"))
@@ -83,8 +81,6 @@ def _genre_sums(examples: DataFrame) -> DataFrame:
         examples.where(F.isnotnull("known_genre"))
         .groupBy(F.col("known_genre").alias("genre"))
         .agg(*[or_zero(F.sum(term)).alias(name) for name, term in _terms().items()])
-        .orderBy(F.desc("tracks"), "genre")
-        .limit(MAX_GENRES)
     )
 
 
@@ -101,11 +97,30 @@ def _with_moments(sums: DataFrame) -> DataFrame:
     return sums.withColumns(moments).drop(*_terms().keys() - {"tracks"})
 
 
-def _scored(pairs: DataFrame, is_allowed: Column) -> DataFrame:
-    """For each track and genre that is allowed, a ``candidate`` that sorts likeliest first."""
-    cost = -2 * F.log("tracks")
+def _other_genres(examples: DataFrame, sums: DataFrame) -> DataFrame:
+    """For each track and block of genres, the best ``candidate`` but for the track's own genre."""
+    count = max(math.ceil(sums.count() / GENRES_PER_BLOCK), 1)
+    block = hash_bucket("genre", F.lit(count)).alias("block")
+    blocks = _with_moments(sums).groupBy(block).agg(F.collect_list(F.struct("*")).alias("models"))
+    asking = examples.withColumn("block", each_below(F.lit(count)))
+    others = F.filter("models", lambda model: ~model["genre"].eqNullSafe(F.col("known_genre")))
+    best = F.array_min(F.transform(others, lambda model: _candidate(model.getField)))
+    paired = lookup(asking, blocks, ["block"])
+    return paired.select("track_id", "known_genre", best.alias("candidate"))
+
+
+def _own_genre(examples: DataFrame, sums: DataFrame) -> DataFrame:
+    """For each labelled track, the ``candidate`` that the other tracks of its genre make."""
+    own = lookup(examples.withColumn("genre", F.col("known_genre")), sums, ["genre"], "inner")
+    without_itself = {name: F.col(name) - or_zero(term) for name, term in _terms().items()}
+    models = _with_moments(own.withColumns(without_itself)).where(F.col("tracks") > 0)
+    return models.select("track_id", "known_genre", _candidate(F.col).alias("candidate"))
+
+
+def _candidate(model: Callable[[str], Column]) -> Column:
+    """A genre with its cost for the track, which sorts likeliest first."""
+    cost = -2 * F.log(model("tracks"))
     for name in AUDIO_COLUMNS:
-        distance = F.col(name) - F.col(f"{name}_mean")
-        cost += or_zero(distance**2 * F.col(f"{name}_precision") + F.col(f"{name}_spread"))
-    candidate = F.when(is_allowed, F.struct(rounded(cost, 6).alias("cost"), "genre"))
-    return pairs.select("track_id", "known_genre", candidate.alias("candidate"))
+        distance = F.col(name) - model(f"{name}_mean")
+        cost += or_zero(distance**2 * model(f"{name}_precision") + model(f"{name}_spread"))
+    return F.struct(rounded(cost, 6).alias("cost"), model("genre").alias("genre"))
