@@ -2,16 +2,23 @@
 
 The method is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
 Datasets" (2008), as Spark's ALS implements it.
+
+That solves each user and track in one task, so one with very many ratings must go into it as
+several parts, which is a slightly different model. The last iteration is therefore done here: tasks
+sum the normal equations of the parts, and each id is solved once from all of its ratings.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import hash_bucket
+from playmart.functions.columns import each_below, hash_bucket
 from playmart.functions.numbers import rounded
+from playmart.operators import least_squares
 from playmart.operators.joins import lookup
 from playmart.operators.nearest import largest_products
 from playmart.operators.ranking import running_total
@@ -24,6 +31,8 @@ _MAX_BLOCKS = 500
 # Popularity is one more factor, which every user has this much of. Keeping it about as large as
 # the learned factors keeps the length bounds of the search tight.
 _USER_POPULARITY_FACTOR = 0.25
+# The share of the exact search radius within which directions are searched for recommendations.
+FACTOR_REACH = 0.5
 
 
 @dataclass(frozen=True)
@@ -34,8 +43,7 @@ class FactorSettings:
     ``popularity`` times the share of users who played the track, so that users whose factors say
     little get the hits.
 
-    ALS solves each user and track in one task, so one with more than ``max_partners`` ratings is
-    trained as several parts whose factors are then added up; every rating is still used.
+    No task gets more than about ``max_partners`` ratings of one user or track.
     """
 
     rank: int = 16
@@ -60,6 +68,7 @@ class FactorModel:
             self.users.select("user_id", "vector"),
             self.tracks.select("track_id", "vector"),
             k,
+            reach=FACTOR_REACH,
             excluded=listens.select("user_id", "track_id"),
         )
         best = best.withColumn("score", rounded("score"))
@@ -71,55 +80,94 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     users = _index_ranges(counts, "user_id", settings.max_partners)
     tracks = _index_ranges(counts, "track_id", settings.max_partners)
 
-    def indexed(rows: DataFrame, ranges: DataFrame, own: str, partner: str) -> DataFrame:
-        index = F.col("last_index") - hash_bucket(F.struct(own, partner), "parts")
-        joined = lookup(rows, ranges, [own], "inner")
-        return joined.select(*rows.columns, index.cast("int").alias(f"{own}_index"))
+    def indexed(rows: DataFrame, ranges: DataFrame, id_column: str, side: str) -> DataFrame:
+        part = F.col("id") - hash_bucket(F.struct("user_id", "track_id"), "parts")
+        return lookup(rows, ranges, [id_column], "inner").select(
+            *rows.columns, F.col("id").alias(side), part.cast("int").alias(f"{side}_part")
+        )
 
-    with_users = indexed(counts, users, "user_id", "track_id")
-    ratings = indexed(with_users, tracks, "track_id", "user_id").select(
-        F.col("user_id_index").alias("user"),
-        F.col("track_id_index").alias("item"),
-        F.log1p("playcount").alias("rating"),
-    )
+    ratings = indexed(indexed(counts, users, "user_id", "user"), tracks, "track_id", "item")
+    ratings = ratings.withColumn("rating", F.log1p("playcount")).drop(*counts.columns)
     rating_count = counts.count()
     if not rating_count:
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return FactorModel(users.select("user_id", no_vector), tracks.select("track_id", no_vector))
 
+    ratings = scratch_table(ratings)
     useful_blocks = rating_count // _FEWEST_RATINGS_PER_BLOCK + 1
     blocks = min(useful_blocks, task_count(counts.sparkSession), _MAX_BLOCKS)
     fitted = ALS(
+        userCol="user_part",
+        itemCol="item_part",
         implicitPrefs=True,
         rank=settings.rank,
-        maxIter=settings.iterations,
+        maxIter=settings.iterations - 1,
         regParam=settings.regularisation,
         alpha=settings.confidence,
         seed=settings.seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(ratings)
+    start = _mean_of_parts(fitted.userFactors, users, settings.rank)
+    track_factors = solve_side(ratings, "item", "user", start, settings)
+    user_factors = solve_side(ratings, "user", "item", track_factors, settings)
+
     share = F.col("partners") / users.count()
     popularity = share * settings.popularity / _USER_POPULARITY_FACTOR
-    interest = F.lit(_USER_POPULARITY_FACTOR)
     return FactorModel(
-        _vectors(fitted.userFactors, users, "user_id", settings.rank, interest),
-        _vectors(fitted.itemFactors, tracks, "track_id", settings.rank, popularity),
+        _vectors(user_factors, users, "user_id", F.lit(_USER_POPULARITY_FACTOR)),
+        _vectors(track_factors, tracks, "track_id", popularity),
+    )
+
+
+def solve_side(
+    ratings: DataFrame, side: str, other: str, fixed: DataFrame, settings: FactorSettings
+) -> DataFrame:
+    """The best ``vector`` for each ``id`` of one side, given the ``fixed`` ones of the other.
+
+    The result does not depend on how the column ``<side>_part`` divides an id's ratings.
+    """
+    cells = fixed.select("vector").mapInArrow(least_squares.gram_matrix, "place LONG, value DOUBLE")
+    gram = np.array(sorted(cells.groupBy("place").sum("value").collect()))[:, 1]
+    solve = partial(
+        least_squares.solutions,
+        gram=gram.reshape(settings.rank, settings.rank),
+        regularisation=settings.regularisation,
+    )
+    terms = lookup(ratings, fixed.withColumnRenamed("id", other), [other], "inner").select(
+        F.col(side).alias("id"),
+        F.col(f"{side}_part").alias("part"),
+        (settings.confidence * F.col("rating")).alias("confidence"),
+        "vector",
+    )
+    tasks = task_count(ratings.sparkSession)
+    return scratch_table(
+        terms.repartition(tasks, "part")
+        .sortWithinPartitions("id")
+        .mapInArrow(least_squares.partial_equations, "id LONG, equations ARRAY<DOUBLE>")
+        .repartition(tasks, "id")
+        .sortWithinPartitions("id")
+        .mapInArrow(solve, "id LONG, vector ARRAY<DOUBLE>")
     )
 
 
 def _index_ranges(counts: DataFrame, id_column: str, max_partners: int) -> DataFrame:
-    """For each id, its ``partners`` and the small integers, one per part, that ALS knows it by."""
+    """Each user's or track's ``partners``, and its ``parts``, numbered up to its ``id``."""
     sizes = counts.groupBy(id_column).agg(F.count("*").alias("partners"))
     parts = sizes.withColumn("parts", F.ceil(F.col("partners") / max_partners))
-    return scratch_table(running_total(parts, [], [id_column], "parts", "last_index"))
+    return scratch_table(running_total(parts, [], [id_column], "parts", "id"))
+
+
+def _mean_of_parts(factors: DataFrame, ranges: DataFrame, rank: int) -> DataFrame:
+    parts = ranges.select("id", each_below("parts").alias("back"))
+    parts = parts.withColumn("part", F.col("id") - F.col("back"))
+    mean = F.array(*[F.avg(F.col("vector")[at]) for at in range(rank)]).alias("vector")
+    return scratch_table(parts.join(factors.toDF("part", "vector"), "part").groupBy("id").agg(mean))
 
 
 def _vectors(
-    factors: DataFrame, ranges: DataFrame, id_column: str, rank: int, last_factor: Column
+    factors: DataFrame, ranges: DataFrame, id_column: str, last_factor: Column
 ) -> DataFrame:
-    """For each id, the learned factors summed over its parts, followed by ``last_factor``."""
-    last = F.col("last_index")
-    parts = ranges.withColumn("id", F.explode(F.sequence(last - F.col("parts") + 1, last)))
-    vector = F.array(*[F.sum(F.col("features")[at]) for at in range(rank)], F.max(last_factor))
-    return checkpoint(parts.join(factors, "id").groupBy(id_column).agg(vector.alias("vector")))
+    """For each user or track, the learned factors followed by ``last_factor``."""
+    vector = F.array_append("vector", last_factor).alias("vector")
+    return checkpoint(ranges.join(factors, "id").select(id_column, vector))

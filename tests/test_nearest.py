@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from playmart.operators import cell_tree
 from playmart.operators.nearest import largest_products, most_similar
 from playmart.operators.vector_cells import NO_FLOOR, DirectionCells
 from playmart.plans.recommendations import AUDIO_REACH
@@ -37,7 +38,9 @@ def _exclude(spark, scores: np.ndarray, draw: np.random.Generator):
     return frame(spark, "query long, item long", np.argwhere(barred).tolist())
 
 
-def test_full_reach_is_exact_when_a_third_of_the_vectors_are_copies(spark):
+@pytest.mark.parametrize("fan_out", [256, 3])
+def test_full_reach_is_exact_when_a_third_of_the_vectors_are_copies(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(cell_tree, "FAN_OUT", fan_out)
     vectors = np.random.default_rng(1).standard_normal((600, 4))
     vectors[::3] = vectors[0]
     vectors[7] = 0

@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.jobs.training import ModelRelease
-from playmart.operators import factors, recommend
+from playmart.operators import colistening, factors, recommend
 from playmart.operators.colistening import track_neighbours
 from playmart.plans import recommendations, recommendations_sql
 from playmart.plans.common_sql import PLAYS
@@ -51,10 +52,22 @@ def test_neighbours_are_exact_however_many_histories_are_long(spark, long_histor
     listens = {
         (user, t) for user, length in enumerate(lengths) for t in draw.sample(tracks, length)
     }
-    found = track_neighbours(frame(spark, LISTENS, listens), k=4, long_history=12)
+    found = track_neighbours(frame(spark, LISTENS, listens), k=4, block_size=12)
     assert_same_rows(rows_of(found), _brute_force_neighbours(listens, 4))
 
 
+def test_fifty_long_histories_travel_as_lists_and_not_as_pairs(spark, monkeypatch):
+    def count_rows(tiles, _min_common):
+        assert tiles.count() <= 50 * 15
+        raise Stopped
+
+    user = F.col("id") % 50
+    track = ((F.floor(F.col("id") / 50) + 100 * user) % 10_000).cast("string")
+    monkeypatch.setattr(colistening, "_similarities", count_rows)
+    with pytest.raises(Stopped):
+        track_neighbours(spark.range(50 * 5000).select(user, track).toDF("user_id", "track_id"))
+
+
 def test_first_unplayed_is_exact_however_much_has_been_played(spark):
     draw, tracks = random.Random(5), [f"t{number:03}" for number in range(100)]
     histories = [[], tracks, tracks[:97], tracks[:40], tracks[1::2], tracks[3:]]
@@ -139,6 +152,40 @@ def test_users_and_tracks_trained_in_parts_keep_their_taste(spark):
     assert len(picks) == 80 and all(track in scenes[user < 20] for user, track in picks)
 
 
+def test_a_half_step_solves_the_normal_equations_however_ids_are_split(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    draw, settings = np.random.default_rng(1), factors.FactorSettings(rank=3)
+    fixed, played = draw.normal(size=(60, 3)), draw.random((4, 60)) * (draw.random((4, 60)) < 0.7)
+    expected = [
+        np.linalg.solve(
+            fixed.T * (1 + 2 * row) @ fixed + 0.2 * np.count_nonzero(row) * np.eye(3),
+            fixed.T @ ((1 + 2 * row) * (row > 0)),
+        )
+        for row in played
+    ]
+    users = frame(spark, "id long, vector array<double>", enumerate(fixed.tolist()))
+    pairs = np.argwhere(played).tolist()
+    for parts in (1, 9):
+        rows = [(i, u, i * parts + u % parts, played[i, u]) for i, u in pairs]
+        ratings = frame(spark, "item long, user long, item_part int, rating double", rows)
+        solved = rows_of(factors.solve_side(ratings, "item", "user", users, settings))
+        assert np.allclose([vector for _, vector in solved], expected, rtol=1e-9, atol=1e-12)
+
+
+def test_splitting_a_star_track_moves_its_factors_by_under_a_tenth(spark):
+    draw = random.Random(7)
+    scenes = [[f"{scene}{number:02}" for number in range(40)] for scene in "ab"]
+    listens = [(u, t) for u in range(200) for t in [*draw.sample(scenes[u % 2], 10), "star"]]
+    counts = frame(spark, LISTENS, listens).withColumn("playcount", F.lit(3))
+
+    def star(max_partners: int) -> np.ndarray:
+        model = factors.train(counts, factors.FactorSettings(rank=2, max_partners=max_partners))
+        return np.array(model.tracks.where("track_id = 'star'").first().vector[:2])
+
+    whole, in_five_parts = star(200), star(40)
+    assert np.linalg.norm(in_five_parts - whole) < 0.1 * np.linalg.norm(whole)
+
+
 def test_retraining_measures_refits_and_releases(spark, medium_dir, out, monkeypatch):
     plays = _LaterPlays(medium_dir)
     result = recommendations.daily_model_retrain(spark, medium_dir, out).first()
