@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import ColumnOrName, bind
+from playmart.functions.columns import ColumnOrName, as_column, bind
 from playmart.functions.parsing import parse_count
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json(text: ColumnOrName) -> Column:
     """The value of ``text``, or null unless the whole text is exactly one valid JSON value.
@@ -23,6 +25,34 @@ def parse_json(text: ColumnOrName) -> Column:
     return bind(sealed, unseal)
 
 
+def opens_with(text: ColumnOrName, bracket: str) -> Column:
+    """Whether the first character of ``text`` that is not JSON white space is ``bracket``."""
+    return as_column(text).rlike(rf"\A[ \t\r\n]*+\{bracket}")
+
+
+def parse_items(text: ColumnOrName, item_type: str = "variant") -> Column:
+    """The elements of a JSON array, or any other value as a list of one; null for invalid JSON.
+
+    A VARIANT holds at most 128 MB, so a whole file must not become one. Here only each element
+    does, and with an ``item_type`` of "string" nothing does. The text is sealed against trailing
+    content as in ``parse_json``.
+    """
+    is_array, seal = opens_with(text, "["), F.xxhash64(text).cast("string")
+    opening, closing = (F.when(is_array, "").otherwise(bracket) for bracket in "[]")
+    sealed = F.concat(F.lit("["), opening, text, closing, F.lit(",["), seal, F.lit("]]"))
+
+    def unseal(pair: Column) -> Column:
+        items, found = F.get(pair, 0), F.get(F.get(pair, 1), 0).cast("string")
+        return F.when((found == seal) & (is_array | (F.size(items) == 1)), items)
+
+    return bind(F.from_json(sealed, f"array<array<{item_type}>>", _STRICT), unseal)
+
+
+def item_count(text: ColumnOrName) -> Column:
+    """The number of ``parse_items``, whatever their size; null for invalid JSON."""
+    return F.array_size(parse_items(text, "string")).cast("long")
+
+
 def value_at(value: ColumnOrName, path: str) -> Column:
     """The value at ``path``. It is null only if the path is absent; a JSON null is a value."""
     return F.try_variant_get(value, path, "variant")

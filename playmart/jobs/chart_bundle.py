@@ -30,6 +30,7 @@ def save_chart_bundle(
     raw_tracks: DataFrame,
     profiles: DataFrame,
     folder: str,
+    run_time: datetime,
     as_of: datetime,
     genres: Sequence[str] = MAIN_GENRES,
     users: Sequence[int] | None = None,
@@ -39,8 +40,9 @@ def save_chart_bundle(
     There are three lists per user, too many for a folder each. So the lists share two snapshots,
     ``chart_lists`` and ``artist_details``, in which each lies whole and in order within one file.
     The ``manifest`` snapshot, written last, names that file. An empty list appears nowhere.
+    All three are stamped with ``run_time``.
     """
-    epoch = epoch_of(as_of)
+    epoch = epoch_of(run_time)
     by_track, by_artist = track_plays(history), artist_plays(history)
     track_stats = checkpoint(play_stats(by_track, "track_id"))
     top_artists = checkpoint(chart(play_stats(by_artist, "artist_key"), "artist_key", GLOBAL_LIMIT))

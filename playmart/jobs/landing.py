@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import epoch_of
 from playmart.operators import synthetic
-from playmart.operators.file_records import CATALOG_FIELDS, judged_csv_rows
+from playmart.operators.file_records import (
+    CATALOG_FIELDS,
+    READING_FIELDS,
+    TRANSACTION_FIELDS,
+    USER_FIELDS,
+    in_file_layout,
+    judged_csv_rows,
+)
 from playmart.operators.joins import union_all
 from playmart.operators.pages import Paging, collected_records, failed_runs, readable_pages
 from playmart.session import checkpoint
@@ -21,6 +28,15 @@ logger = logging.getLogger(__name__)
 
 STAND_IN_ROWS = 100
 
+# The fields of each stand-in table's files, and their formats.
+_STAND_IN_FILES = {
+    "users": (USER_FIELDS, ["json"]),
+    "transactions": (TRANSACTION_FIELDS, ["csv"]),
+    "readings": (READING_FIELDS, ["csv", "json"]),
+    "tracks": (CATALOG_FIELDS, ["csv"]),
+}
+_WRITERS = {"json": write_json, "csv": write_csv}
+
 
 def land_pages(pages: DataFrame, folder: str, epoch: int, paging: Paging) -> DataFrame:
     """Save the records of all finished runs as a snapshot, and return it as read back.
@@ -53,16 +69,23 @@ def land_everything(
     transactions = synthetic.transactions(spark, stand_in_rows, seed, run_time)
     readings = synthetic.sensor_readings(spark, stand_in_rows, seed, run_time)
     return _row_counts(
-        {
-            ("paged_records", "json"): records,
-            ("users", "json"): write_json(users, folder, "users"),
-            ("transactions", "csv"): write_csv(transactions, folder, "transactions"),
-            ("readings", "json"): write_json(readings, folder, "readings"),
-            ("readings", "csv"): write_csv(readings, folder, "readings"),
-        }
+        {("paged_records", "json"): records}
+        | export_stand_in(users, folder, "users")
+        | export_stand_in(transactions, folder, "transactions")
+        | export_stand_in(readings, folder, "readings")
     )
 
 
+def export_stand_in(rows: DataFrame, folder: str, name: str) -> dict[tuple[str, str], DataFrame]:
+    """Export a stand-in table in the layout in which its real files land.
+
+    Returns what is read back, by name and format.
+    """
+    fields, formats = _STAND_IN_FILES[name]
+    laid_out = in_file_layout(rows, fields)
+    return {(name, kind): _WRITERS[kind](laid_out, folder, name) for kind in formats}
+
+
 def _row_counts(outputs: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     return union_all(
         saved.agg(
@@ -88,5 +111,4 @@ def load_track_catalog(files: DataFrame, folder: str) -> DataFrame:
 def export_track_catalog(tracks: DataFrame, folder: str) -> None:
     """Export typed tracks as ``tracks.csv`` in the layout that ``load_track_catalog`` reads."""
     written = tracks.withColumn("is_explicit", F.initcap(F.col("is_explicit").cast("string")))
-    columns = [F.col(field.column).alias(field.name) for field in CATALOG_FIELDS]
-    write_csv(written.select(*columns), folder, "tracks")
+    export_stand_in(written, folder, "tracks")

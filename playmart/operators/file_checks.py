@@ -1,4 +1,4 @@
-"""Checks on landed files, which come as rows of ``file_path`` and ``content``.
+"""Checks on landed files, which come as rows of ``file_path``, ``logical_path`` and ``content``.
 
 Contents are judged where they are read; only verdicts are ever shuffled.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.csv_text import csv_field_count, csv_records
-from playmart.functions.json_values import elements, parse_json
+from playmart.functions.json_values import item_count, opens_with
 from playmart.functions.numbers import or_zero
 from playmart.operators.file_records import ending_in
 
@@ -15,16 +15,17 @@ from playmart.operators.file_records import ending_in
 def check_json_files(files: DataFrame) -> DataFrame:
     """Whether each JSON file parses, is a list and is not empty; ``verdict`` says why not."""
     verdict = (
-        F.when(F.col("content") == "", "empty_file")
-        .when(F.isnull("value"), "invalid_json")
+        F.when(F.isnull("content"), "hidden_file")
+        .when(F.col("content") == "", "empty_file")
+        .when(F.isnull("items"), "invalid_json")
         .when(F.isnull("record_count"), "not_a_list")
         .when(F.col("record_count") == 0, "empty_list")
         .otherwise("ok")
     )
     return (
         ending_in(files, ".json")
-        .withColumn("value", parse_json("content"))
-        .withColumn("record_count", F.array_size(elements("value")).cast("long"))
+        .withColumn("items", item_count("content"))
+        .withColumn("record_count", F.when(opens_with("content", "["), F.col("items")))
         .select("file_path", verdict.alias("verdict"), "record_count")
         .withColumn("passed", F.col("verdict") == "ok")
     )
@@ -37,6 +38,7 @@ def check_csv_files(files: DataFrame) -> DataFrame:
     ragged_rows = F.size(F.filter("widths", lambda width: width != header))
     return (
         ending_in(files, ".csv")
+        .fillna({"content": ""})
         .withColumn("widths", F.transform(csv_records("content"), csv_field_count))
         .select(
             "file_path",
@@ -50,17 +52,18 @@ def check_csv_files(files: DataFrame) -> DataFrame:
 
 def lacks_data() -> Column:
     """Whether a JSON or CSV file fails its check. Files of other kinds never do."""
-    path = F.col("file_path")
+    path = F.col("logical_path")
+    elements = F.when(opens_with("content", "["), item_count("content"))
     return (
-        F.when(path.endswith(".json"), or_zero(F.array_size(elements(parse_json("content")))) == 0)
-        .when(path.endswith(".csv"), F.size(csv_records("content")) < 2)
+        F.when(path.endswith(".json"), or_zero(elements) == 0)
+        .when(path.endswith(".csv"), or_zero(F.size(csv_records("content"))) < 2)
         .otherwise(False)
     )
 
 
 def check_folders(files: DataFrame) -> DataFrame:
     """Whether each folder has both JSON and CSV files, and all of them hold data."""
-    path = F.col("file_path")
+    path = F.col("logical_path")
     judged = files.select(
         F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder"),
         path.endswith(".json").alias("is_json"),

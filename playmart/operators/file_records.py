@@ -1,4 +1,7 @@
-"""Typed records out of landed files, which come as rows of ``file_path`` and ``content``."""
+"""Typed records out of landed files, and the layouts in which such files are written.
+
+Files come as rows of ``file_path``, ``logical_path`` and ``content``, as from ``sources.landing``.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from playmart.functions import parsing
 from playmart.functions.columns import as_column, from_one
 from playmart.functions.csv_text import csv_fields, csv_records
-from playmart.functions.json_values import as_list, is_object, parse_json, string_at
+from playmart.functions.json_values import is_object, item_count, opens_with, parse_items, string_at
+from playmart.schemas import MEASURE_RANGES
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,13 @@ TRANSACTION_FIELDS = (
     Field("status"),
 )
 
+READING_FIELDS = (
+    Field("sensor_id"),
+    Field("timestamp", parsing.parse_timestamp, renamed="measured_at"),
+    *[Field(measure, parsing.parse_double) for measure in MEASURE_RANGES],
+    Field("quality_flag"),
+)
+
 # The 20 columns of the track catalogue, in file order.
 CATALOG_FIELDS = (
     Field("id", renamed="track_id", required=True),
@@ -71,9 +82,14 @@ CATALOG_FIELDS = (
 )
 
 
+def in_file_layout(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Typed ``rows`` with just the ``fields``, in their order and under their names in a file."""
+    return rows.select(*[F.col(field.column).alias(field.name) for field in fields])
+
+
 def ending_in(files: DataFrame, ending: str) -> DataFrame:
-    """The files whose path ends in ``ending``, case-sensitively."""
-    return files.where(F.col("file_path").endswith(ending))
+    """The files whose logical path ends in ``ending``, case-sensitively."""
+    return files.where(F.col("logical_path").endswith(ending))
 
 
 def json_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -81,9 +97,7 @@ def json_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     A value that is absent or does not parse is null, and its record stays.
     """
-    found = files.withColumn("value", parse_json("content")).select(
-        "file_path", F.posexplode(as_list("value")).alias("place", "record")
-    )
+    found = files.select("file_path", F.posexplode(parse_items("content")).alias("place", "record"))
     texts = found.where(is_object("record")).select(
         "file_path",
         from_one("place").alias("record_pos"),
@@ -94,14 +108,16 @@ def json_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def unreadable_json(files: DataFrame) -> DataFrame:
     """The files that ``json_rows`` cannot read, with the ``reason``."""
+    failure = F.when(F.isnull(item_count("content")), "invalid_json").otherwise("record_too_large")
     reason = (
-        F.when(F.col("content") == "", "empty_file")
-        .when(F.isnull("value"), "invalid_json")
-        .when(F.isnull(as_list("value")), "not_a_list_or_object")
+        F.when(F.isnull("content"), "hidden_file")
+        .when(F.col("content") == "", "empty_file")
+        .when(F.isnull(parse_items("content")), failure)
+        .when(~opens_with("content", "[") & ~opens_with("content", "{"), "not_a_list_or_object")
     )
     # Exploding, unlike filtering, keeps Catalyst from parsing each file again for the condition.
     reasons = F.explode(F.array_compact(F.array(reason))).alias("reason")
-    return files.withColumn("value", parse_json("content")).select("file_path", reasons)
+    return files.select("file_path", reasons)
 
 
 def _parsed_csv(files: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -15,7 +15,7 @@ from playmart.operators.plays import (
     track_plays,
 )
 from playmart.operators.tracks import current_tracks
-from playmart.plans.defaults import AS_OF, output_folder
+from playmart.plans.defaults import AS_OF, RUN_TIME, output_folder
 from playmart.schemas import MAIN_GENRES
 from playmart.sources.tables import InputTables
 from playmart.sources.versioned import publish
@@ -143,6 +143,7 @@ def chart_bundle(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    run_time: datetime = RUN_TIME,
     as_of: datetime = AS_OF,
     genres: Sequence[str] = MAIN_GENRES,
     users: Sequence[int] | None = None,
@@ -150,7 +151,7 @@ def chart_bundle(
     """Save all the charts that are handed out, in one run and with a manifest.
 
     These are the global and genre charts, the leading artists' profiles, and three lists for each
-    of ``users``. One row per saved entry.
+    of ``users``. One row per saved entry. Other lists need another ``run_time``.
     """
     tables = InputTables(spark, data_dir)
     return save_chart_bundle(
@@ -158,6 +159,7 @@ def chart_bundle(
         tables["raw_tracks"],
         tables["artist_profiles"],
         output_folder(spark, output_dir),
+        run_time,
         as_of,
         genres,
         users,

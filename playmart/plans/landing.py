@@ -13,11 +13,9 @@ from playmart.functions.text import joined
 from playmart.functions.times import epoch_of
 from playmart.jobs import landing
 from playmart.operators import file_checks, file_records, snapshots
-from playmart.operators.file_records import ending_in
 from playmart.operators.pages import Paging
 from playmart.plans.defaults import RUN_TIME, SEED, output_folder
 from playmart.schemas import AUDIO_COLUMNS
-from playmart.sources.landing import read_landing_folder
 from playmart.sources.tables import InputTables
 from playmart.sources.versioned import publish
 
@@ -171,9 +169,7 @@ def check_landing_folders(
 
 
 def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str) -> DataFrame:
-    if landing_dir:
-        return read_landing_folder(spark, landing_dir, ending)
-    return ending_in(InputTables(spark, data_dir)["landed_files"], ending)
+    return InputTables(spark, data_dir).landed(landing_dir, ending)
 
 
 def _required(

@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.landing import export_track_catalog
+from playmart.jobs.landing import export_stand_in, export_track_catalog
 from playmart.operators import synthetic
 from playmart.plans.defaults import AS_OF, SEED, output_folder
-from playmart.sources.exports import write_csv, write_json
 from playmart.sources.tables import InputTables
 
 
@@ -22,7 +21,8 @@ def generate_users(
     """Make one stand-in user per real listener, and export them as ``users.json``."""
     count = InputTables(spark, data_dir)["user_history"].select("user_id").distinct().count()
     users = synthetic.users(spark, count, seed, as_of)
-    return write_json(users, output_folder(spark, output_dir), "users")
+    export_stand_in(users, output_folder(spark, output_dir), "users")
+    return users
 
 
 def generate_transactions(
@@ -36,7 +36,8 @@ def generate_transactions(
     """Make one stand-in payment per listening record, and export them as ``transactions.csv``."""
     count = InputTables(spark, data_dir)["user_history"].count()
     transactions = synthetic.transactions(spark, count, seed, as_of)
-    return write_csv(transactions, output_folder(spark, output_dir), "transactions")
+    export_stand_in(transactions, output_folder(spark, output_dir), "transactions")
+    return transactions
 
 
 def generate_sensor_readings(
@@ -50,9 +51,8 @@ def generate_sensor_readings(
     """Make as many stand-in air-quality readings as the feed has, as JSON and as CSV."""
     count = InputTables(spark, data_dir)["sensor_readings"].count()
     readings = synthetic.sensor_readings(spark, count, seed, as_of)
-    folder = output_folder(spark, output_dir)
-    write_csv(readings, folder, "readings")
-    return write_json(readings, folder, "readings")
+    export_stand_in(readings, output_folder(spark, output_dir), "readings")
+    return readings
 
 
 def generate_tracks(

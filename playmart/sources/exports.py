@@ -4,17 +4,14 @@ Each output is a folder of UTF-8 part files that tasks write and read in paralle
 as JSON Lines, with null fields kept, non-ASCII text unescaped and times to the microsecond.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from playmart.errors import DataCheckError
 from playmart.functions.csv_text import csv_line
 from playmart.sources.filesystem import FileSystem, draft_of
 
-logger = logging.getLogger(__name__)
-
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -33,13 +30,16 @@ def snapshot_path(folder: str, dataset: str, epoch: int) -> str:
 def write_snapshot(rows: DataFrame, folder: str, dataset: str, epoch: int) -> DataFrame:
     """Save ``rows`` as a JSON snapshot beside the earlier ones, and return it as read back.
 
-    A snapshot appears whole and never changes: saving an epoch again keeps what it holds.
+    A snapshot appears whole and never changes. Saving the same rows again adds nothing, and saving
+    other rows under the same epoch raises ``DataCheckError``.
     """
     spark = rows.sparkSession
     path = snapshot_path(folder, dataset, epoch)
     files = FileSystem(spark, path)
     if files.exists(path):
-        logger.warning("keeping the snapshot that is already saved at %s", path)
+        offered = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
+        if _checksum(offered) != _checksum(spark.read.text(path)):
+            raise DataCheckError(f"{path} already holds other rows; save these under a later time")
     else:
         draft = draft_of(path)
         rows.write.options(**_JSON_OPTIONS).json(draft)
@@ -72,7 +72,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     both an empty field. Empty input raises ``ValueError`` and leaves the last export as it is.
 
     The lines are written as text because Spark's CSV writer, once told to end records with CRLF,
-    also turns every LF inside a value into CRLF.
+    also turns every LF inside a value into CRLF. The parts' own names therefore end in ``.txt``.
     """
     if rows.isEmpty():
         raise ValueError(f"refusing to export {name} without rows")
@@ -87,11 +87,6 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     record = csv_line([texts[column] for column in texts.columns])
     lines = texts.select(F.concat(F.when(starts_part, header).otherwise(""), record))
     lines.write.mode("overwrite").options(lineSep="\r\n", maxRecordsPerFile=0).text(path)
-
-    files = FileSystem(spark, path)
-    for part in files.names(path):
-        if part.endswith(".txt"):
-            files.rename(f"{path}/{part}", f"{path}/{part.removesuffix('.txt')}.csv")
     return read_csv(spark, path, rows.schema)
 
 
@@ -101,6 +96,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, header=True, escape='"', multiLine=True, lineSep="\r\n")
 
 
+def _checksum(lines: DataFrame) -> tuple:
+    """The number of lines and the sum of their hashes, neither of which depends on their order."""
+    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(28)"))).first())
+
+
 def _as_text(field: StructField) -> Column:
     text = F.col(field.name).cast("string")
     is_time = isinstance(field.dataType, TimestampNTZType)

@@ -20,6 +20,11 @@ class FileSystem:
         """Whether any path fits a glob pattern."""
         return bool(self._client.globStatus(self._path(pattern)))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that fit a glob pattern."""
+        found = self._client.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):

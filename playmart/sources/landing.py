@@ -1,5 +1,7 @@
 """Real landing folders, read into the same rows as the ``landed_files`` table."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,49 +9,78 @@ from pyspark.sql import functions as F
 from playmart.functions.text import trimmed
 from playmart.functions.times import in_utc
 from playmart.session import prepare
+from playmart.sources.filesystem import FileSystem
 
-# A part file of an export or snapshot: the output's name, its epoch if it has one, and the format.
-_OUTPUT_PART = r"\A(.+?)(?:\.json|\.csv|/snapshot_epoch=(\d+))/part-[^/]*\.(json|csv)\z"
+# A part file of an export or snapshot: the output's name, and its format or else its epoch.
+_OUTPUT_PART = r"\A(.+?)(?:\.(json|csv)|/snapshot_epoch=(\d+))/part-[^/]*\z"
+_HIDDEN_FILES = "[._]*.{json,csv}"
 
 
 def read_landing_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
-    """Every file under ``folder`` whose path ends in ``ending``, zero-byte files included.
+    """Every file under ``folder`` whose ``logical_path`` ends in ``ending``, even an empty one.
 
-    Exports and snapshots appear as the plain files that collectors land: each part of
-    ``users.json`` as a file of that name, each part of a snapshot as ``<dataset>_<epoch>.json``,
-    and JSON Lines as an array.
+    ``file_path`` is always the real path. The parts of an export or snapshot share the
+    ``logical_path`` of the one file that they stand for, ``users.json`` or
+    ``<dataset>_<epoch>.json``, and their JSON Lines read as an array.
 
-    Files are read whole, so none may exceed 2 GB. Names that begin with a dot or an underscore are
-    skipped, as everywhere in Spark.
+    Spark cannot read names that begin with a dot or an underscore. JSON and CSV files that are
+    named so get a null ``content``, so that checks report them. Files are read whole, and one of
+    more than 2 GB fails the job.
     """
     names = f"{{*{ending.rpartition('/')[2]},part-*}}"
     reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=names)
     scan = reader.format("binaryFile").load(folder)
-    uri = F.col("_metadata.file_path")
-    files = scan.select(
-        _plain_path(uri).alias("file_path"),
+    files = _with_paths(scan, _decoded(F.col("_metadata.file_path"))).select(
+        "file_path",
+        "logical_path",
         in_utc("modificationTime").alias("landed_at"),
-        _plain_text(uri, F.col("content")).alias("content"),
+        _plain_text(F.col("content")).alias("content"),
     )
-    # The scan skips zero-byte files, but the listing that Spark made for it names them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    paths = listing.select(_plain_path(F.col("uri")).alias("file_path")).distinct()
-    empty = paths.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
-    found = files.unionByName(empty, allowMissingColumns=True)
-    return found.where(F.col("file_path").endswith(ending))
+    # The scan skips zero-byte files. An empty part counts only if its output has no other.
+    listed = _with_paths(_listing(scan), _decoded(F.col("value"))).drop("value")
+    empty = listed.join(files, "logical_path", "left_anti").withColumn("content", F.lit(""))
+    skipped = pa.table({"file_path": pa.array(_hidden_files(spark, folder), pa.string())})
+    hidden = _with_paths(spark.createDataFrame(skipped), F.col("file_path"))
+    for more in (empty, hidden):
+        files = files.unionByName(more, allowMissingColumns=True)
+    return files.where(F.col("logical_path").endswith(ending))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark has listed for ``scan``, as a ``value`` column that stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+
 
+def _hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The data files with hidden names in visible folders, one level of folders at a time."""
+    files = FileSystem(spark, folder)
+    while files.matches(folder):
+        yield from files.glob(f"{folder}/{_HIDDEN_FILES}")
+        folder += "/[^._]*"
 
-def _plain_path(uri: Column) -> Column:
+
+def _decoded(uri: Column) -> Column:
     # The listing spells a URI without a host with three slashes, and the scan with one.
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
-    name, epoch, kind = (F.regexp_extract(path, _OUTPUT_PART, group) for group in (1, 2, 3))
-    output = F.concat_ws(".", F.concat_ws("_", name, F.nullif(epoch, F.lit(""))), kind)
-    return F.when(path.rlike(_OUTPUT_PART), output).otherwise(path)
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
+
+
+def _with_paths(files: DataFrame, real_path: Column) -> DataFrame:
+    path = F.col("file_path")
+    name, kind, epoch = (F.regexp_extract(path, _OUTPUT_PART, group) for group in (1, 2, 3))
+    logical = (
+        F.when(~path.rlike(_OUTPUT_PART), path)
+        .when(kind != "", F.format_string("%s.%s", name, kind))
+        .otherwise(F.format_string("%s_%s.json", name, epoch))
+    )
+    return files.withColumn("file_path", real_path).withColumn("logical_path", logical)
 
 
-def _plain_text(uri: Column, content: Column) -> Column:
-    text = F.make_valid_utf8(content.cast("string"))
+def _plain_text(content: Column) -> Column:
+    text, logical = F.make_valid_utf8(content.cast("string")), F.col("logical_path")
     records = F.replace(trimmed(text), F.lit("\n"), F.lit(","))
-    is_json_lines = uri.rlike(_OUTPUT_PART) & uri.endswith(".json")
+    is_json_lines = (logical != F.col("file_path")) & logical.endswith(".json")
     return F.when(is_json_lines, F.concat(F.lit("["), records, F.lit("]"))).otherwise(text)

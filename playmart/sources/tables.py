@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from playmart.errors import DataCheckError
 from playmart.schemas import TABLE_SCHEMAS
 from playmart.session import prepare
+from playmart.sources.landing import read_landing_folder
+from playmart.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -29,15 +31,28 @@ class SchemaDifference:
 
 
 class InputTables:
-    """The tables in ``folder``, read with their declared schemas: ``tables["raw_tracks"]``."""
+    """The tables in ``folder``, read with their declared schemas: ``tables["raw_tracks"]``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A table that the typed load has stored in ``typed_folder`` is read from there instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, typed_folder: str | None = None):
         self.spark = prepare(spark)
         self.folder = folder
+        self.typed_folder = typed_folder
 
     def __getitem__(self, name: str) -> DataFrame:
+        if (typed := self._typed(name)) is not None:
+            return typed.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
+    def landed(self, landing_dir: str | None = None, ending: str = "") -> DataFrame:
+        """The files with that ``ending`` in a real folder, or else in ``landed_files``."""
+        if landing_dir:
+            return read_landing_folder(self.spark, landing_dir, ending)
+        path = F.col("file_path")
+        return self["landed_files"].where(path.endswith(ending)).withColumn("logical_path", path)
+
     def requests(self, *kinds: str) -> DataFrame:
         """The user requests of the given kinds."""
         return self["user_requests"].where(F.col("kind").isin(*kinds))
@@ -47,7 +62,8 @@ class InputTables:
         differences = []
         for name in names:
             declared = _column_types(StructType.fromDDL(TABLE_SCHEMAS[name]))
-            stored = _column_types(self.spark.read.parquet(self._path(name)).schema)
+            table = self._typed(name) or self.spark.read.parquet(self._path(name))
+            stored = _column_types(table.schema)
             differences += [
                 SchemaDifference(name, column, declared.get(column), stored.get(column))
                 for column in {**declared, **stored}
@@ -55,6 +71,10 @@ class InputTables:
             ]
         return differences
 
+    def _typed(self, name: str) -> DataFrame | None:
+        table = self.typed_folder and VersionedTable(self.spark, f"{self.typed_folder}/{name}")
+        return table.read() if table and table.exists() else None
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -6,14 +6,19 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
+from playmart.functions.json_values import item_count
 from playmart.jobs import landing as landing_jobs
-from playmart.operators.file_records import CATALOG_FIELDS
+from playmart.operators import file_checks, synthetic
+from playmart.operators.file_records import CATALOG_FIELDS, Field, json_rows
 from playmart.operators.pages import Paging
 from playmart.plans import landing
+from playmart.plans.defaults import RUN_TIME, SEED
+from playmart.sources import exports
 from playmart.sources.versioned import VersionedTable
-from tests.support import Stopped, rows_of, stop, write_tables
+from tests.support import Stopped, evaluate, rows_of, stop, write_tables
 
 CATALOG_HEADER = ",".join(field.name for field in CATALOG_FIELDS)
 
@@ -175,3 +180,59 @@ def test_catalogue_records_are_typed_or_set_aside_with_a_reason(spark, tmp_path,
         (4, "unparsable release_date", records[3]),
         (5, "unparsable tempo", records[4]),
     ]
+
+
+def test_what_the_landing_job_writes_reads_back_value_for_value(spark, empty_dir, out):
+    landing.landing_job(spark, empty_dir, out)
+    users = landing.read_json_landing(spark, "", landing_dir=out).drop("file_path", "record_pos")
+    payments = landing.read_csv_landing(spark, "", landing_dir=out).drop("file_path")
+    for read, generate in [(users, synthetic.users), (payments, synthetic.transactions)]:
+        assert rows_of(read) == rows_of(generate(spark, 100, SEED, RUN_TIME).drop("row_no"))
+
+
+def test_landing_other_pages_needs_another_run_time(spark, tmp_path, out):
+    first, second = (write_tables(tmp_path / f"{n}", api_pages=_run(1, n)) for n in (4, 7))
+    landing.landing_job(spark, first, out)
+    assert landing.paged_collection(spark, first, out).count() == 4
+    with pytest.raises(DataCheckError, match="other rows"):
+        landing.landing_job(spark, second, out)
+    assert landing.paged_collection(spark, second, out, run_time=datetime(2025, 3, 1)).count() == 7
+
+
+def test_the_parts_of_an_output_keep_their_paths_and_make_one_snapshot(spark, out):
+    rows = spark.range(90, numPartitions=3).select(F.col("id").cast("string").alias("name"))
+    exports.write_snapshot(rows, out, "names", 5)
+    exports.write_json(rows, out, "users")
+    assert rows_of(landing.snapshot_manifest(spark, "", landing_dir=out)) == [
+        (f"file:{out}/names/snapshot_epoch=5", "names", 5, 90, True)
+    ]
+    users = landing.read_json_landing(spark, "", landing_dir=out)
+    assert len(set(rows_of(users, "file_path", "record_pos"))) == 90
+    assert len(set(rows_of(landing.check_json_files(spark, "", landing_dir=out)))) == 6
+
+
+def test_hidden_data_files_fail_their_folder(spark, tmp_path):
+    files = {"r/a.json": "[1]", "r/a.csv": "h\n1", "r/_x.json": "[", "r/.y.csv": ""}
+    folder = _write_files(tmp_path, files | {"_own/_z.csv": ""})
+    checked = landing.check_landing_folders(spark, "", landing_dir=folder)
+    assert rows_of(checked.drop("folder")) == [(2, 2, 1, 1, False)]
+    verdicts = landing.check_json_files(spark, "", landing_dir=folder)
+    assert rows_of(verdicts, "verdict") == [("hidden_file",), ("ok",)]
+
+
+def test_files_are_parsed_strictly_although_element_by_element(spark):
+    valid = {' [1, null, "a", {"k": [], "k": 2}]\n': 4, "[]": 0, "{}": 1, "null": 1, '"["': 1}
+    # The damage is made up for this test.
+    invalid = ["", " ", "[1] x", "[1],[2]", "1,2", "1],[2", "[1]]", "[1,]", "['a']"]
+    invalid += ["[NaN]", "[01]", '["a\nb"]', '[{"k": "\\q"}]', '[{"k": 1]', "[{k: 1}]"]
+    counts = evaluate(spark, item_count, [*valid, *invalid])
+    assert counts == [*valid.values(), *[None] * len(invalid)]
+
+
+def test_a_valid_array_of_150_megabytes_is_ok_and_gives_its_records(spark):
+    record = F.format_string('{"name": "%s"}', F.repeat(F.lit("x"), 10_000))
+    content = F.concat(F.lit("["), F.repeat(F.concat(record, F.lit(",")), "id"), record, F.lit("]"))
+    paths = [F.lit("big.json").alias(name) for name in ("file_path", "logical_path")]
+    files = spark.range(14_999, 15_000, numPartitions=1).select(*paths, content.alias("content"))
+    assert rows_of(file_checks.check_json_files(files)) == [("big.json", "ok", 15_000, True)]
+    assert json_rows(files, [Field("name")]).where(F.length("name") == 10_000).count() == 15_000

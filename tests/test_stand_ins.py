@@ -12,7 +12,7 @@ from playmart.operators import synthetic
 from playmart.plans import landing, stand_ins
 from playmart.plans.defaults import AS_OF
 from playmart.schemas import AUDIO_COLUMNS, MAIN_GENRES
-from playmart.sources.exports import read_csv
+from playmart.sources.exports import read_csv, read_json
 from playmart.sources.versioned import VersionedTable
 from tests.support import rows_of, sql_rows
 
@@ -70,15 +70,17 @@ def test_transactions_can_be_made_by_stand_in_users(spark):
 
 
 def test_readings_are_the_same_in_both_formats(spark, medium_dir, out):
-    from_json = stand_ins.generate_sensor_readings(spark, medium_dir, out)
-    readings = _columns(from_json, "SELECT count(*) FROM sensor_readings", medium_dir)
+    generated = stand_ins.generate_sensor_readings(spark, medium_dir, out)
+    readings = _columns(generated, "SELECT count(*) FROM sensor_readings", medium_dir)
     assert _are_unique_uuids(readings["sensor_id"])
     assert set(readings["quality_flag"]) == {"good", "moderate", "unhealthy", "hazardous"}
     for name, low, high in [("pm25", 0, 500), ("co", 0, 50), ("temperature", -20, 50)]:
         values = readings[name]
         assert _within(values, low, high) and max(values) - min(values) > 0.95 * (high - low)
         assert all(round(value, 2) == value for value in values)
-    assert rows_of(read_csv(spark, f"{out}/readings.csv", from_json.schema)) == rows_of(from_json)
+    saved = generated.drop("row_no").withColumnRenamed("measured_at", "timestamp")
+    assert rows_of(read_csv(spark, f"{out}/readings.csv", saved.schema)) == rows_of(saved)
+    assert rows_of(read_json(spark, f"{out}/readings.json", saved.schema)) == rows_of(saved)
 
 
 def test_the_catalogue_loads_without_rejected_records(spark, medium_dir, out, tmp_path):

@@ -9,6 +9,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.errors import DataCheckError
 from playmart.session import checkpoint, scratch_table, shared_folder
 from playmart.sources import exports
 from playmart.sources.filesystem import FileSystem
@@ -92,7 +93,7 @@ def test_csv_export_is_read_exactly_by_other_tools(spark, out):
     assert rows_of(exports.write_csv(table, out, "notes")) == rows
 
     records = []
-    for part in Path(out, "notes.csv").glob("*.csv"):
+    for part in Path(out, "notes.csv").glob("part-*"):
         assert part.read_bytes().startswith(b"id,text,at\r\n") and part.read_bytes()[-2:] == b"\r\n"
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
@@ -128,7 +129,9 @@ def test_snapshots_keep_nulls_unicode_and_earlier_epochs(spark, out):
     first = frame(spark, schema, [("Sơn 🎶", None)])
     exports.write_snapshot(first, out, "artists", 10)
     exports.write_snapshot(frame(spark, schema, [("", "x")]), out, "artists", 20)
-    exports.write_snapshot(frame(spark, schema, [("again", "x")]), out, "artists", 20)
+    exports.write_snapshot(first.repartition(2), out, "artists", 10)
+    with pytest.raises(DataCheckError, match="other rows"):
+        exports.write_snapshot(frame(spark, schema, [("again", "x")]), out, "artists", 20)
 
     saved = exports.read_snapshots(spark, out, "artists", first.schema)
     assert rows_of(saved) == [("", "x", 20), ("Sơn 🎶", None, 10)]
