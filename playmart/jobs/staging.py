@@ -1,6 +1,8 @@
 """The stored staging table, where data waits unchanged before it enters the raw layer."""
 
 import logging
+import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from playmart.operators.staging import (
     MAX_FILE_NAME_LENGTH,
     STAGING_COLUMNS,
     apply_changes,
+    differing_ids,
     name_too_long,
     net_changes,
     reconcile_copy,
@@ -27,21 +30,35 @@ IDS_PER_PART = 50_000_000
 _MAX_PARTS = 4096
 
 
+def _id_ranges(ids_per_part: int) -> str:
+    return f"pmod(id div {ids_per_part}, {_MAX_PARTS})"
+
+
 class StagingTable:
     """Rows of ``id``, ``data_content``, ``file_name`` and ``loaded_at``, with serial ids.
 
     Every change is stored wholly or not at all, together with the highest id ever issued, so that
-    an id is not reused after its row is deleted. The table is parted by id range: an append
-    rewrites nothing, and updates and deletes rewrite only the ranges that they touch.
+    an id is not reused after its row is deleted, and with the ids of the changes that are done, so
+    that none is made twice and none is lost for coming late. The table is parted by id range: an
+    append rewrites nothing, and updates and deletes rewrite only the ranges that they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, ids_per_part: int = IDS_PER_PART):
         self.spark = spark
-        self._table = VersionedTable(spark, path, f"pmod(id div {ids_per_part}, {_MAX_PARTS})")
+        self._table = VersionedTable(spark, path, _id_ranges(ids_per_part))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "StagingTable":
+        """The table that all staging jobs with this output folder share."""
+        return cls(spark, f"{folder}/staging")
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._table.exists()
 
     def create_if_absent(self, rows: DataFrame | None = None) -> "StagingTable":
         """Create the table, empty or as a copy of ``rows``. An existing table is left alone."""
-        if not self._table.exists():
+        if not self.exists():
             if rows is None:
                 rows = self.spark.createDataFrame([], TABLE_SCHEMAS["raw_data"])
             highest = rows.agg(F.max("id")).first()[0]
@@ -61,9 +78,9 @@ class StagingTable:
         return self._table.properties()["last_id"]
 
     def append(
-        self, rows: DataFrame, order: str, loaded_at: datetime, **progress: object
+        self, rows: DataFrame, order: Sequence[str], loaded_at: datetime, **progress: object
     ) -> DataFrame:
-        """Append ``rows`` with ids that follow the unique column ``order``, and return them.
+        """Append ``rows`` with ids as in ``with_serial_ids``, and return them.
 
         A file name that is too long raises ``DataCheckError``, and nothing is stored. ``progress``
         is recorded together with the rows.
@@ -75,27 +92,34 @@ class StagingTable:
     def insert(self, changes: DataFrame, rejects_path: str, loaded_at: datetime) -> DataFrame:
         """Append the inserts among ``changes`` in order, and return them with their ids.
 
-        Those up to the last one appended before are skipped, so a rerun adds nothing. Those whose
-        file name is too long use no id and are published at ``rejects_path``.
+        Those that were appended before are skipped, so a rerun adds nothing. Those whose file
+        name is too long use no id and are published at ``rejects_path``.
         """
         inserts = changes.where(F.col("change_type") == "insert")
         inserts = inserts.select("change_id", "data_content", "file_name").distinct()
         is_rejected = name_too_long("file_name")
         publish(inserts.where(is_rejected).withColumn("reason", F.lit("long_name")), rejects_path)
 
-        pending, done = inserts.where(~is_rejected), self._table.properties().get("last_insert")
-        if done is not None:
-            pending = pending.where(F.col("change_id") > done)
-        pending = scratch_table(pending)
-        newest = pending.agg(F.coalesce(F.max("change_id"), F.lit(done))).first()[0]
-        added = self.append(pending, "change_id", loaded_at, last_insert=newest)
+        pending = self._pending(inserts.where(~is_rejected))
+        done = self._done_after(pending)
+        added = self.append(pending, ["change_id"], loaded_at, done_changes=done)
         return added.select("change_id", *STAGING_COLUMNS)
 
     def apply(self, changes: DataFrame) -> DataFrame:
-        """Apply a batch of updates and deletes, and return their ``net_changes``."""
-        net = checkpoint(net_changes(changes))
+        """Apply the updates and deletes that are not done yet, and return their ``net_changes``.
+
+        An update that comes late still loses to any later one among ``changes``, done or not.
+        """
+        kind = F.col("change_type")
+        changes = changes.select("change_id", kind, "target_id", "data_content")
+        offered = pending = self._pending(changes.where(kind != "insert"))
+        if self._done_folders():
+            rivals = changes.where(kind == "update").join(pending, "target_id", "left_semi")
+            offered = pending.unionByName(rivals)
+        net = checkpoint(net_changes(offered))
         parts = self._table.parts_of(net)
-        self._table.replace(apply_changes(self._table.read(parts), net), parts)
+        changed = apply_changes(self._table.read(parts), net)
+        self._table.replace(changed, parts, done_changes=self._done_after(pending))
         logger.info("the staging table now has %d rows", self.count())
         return net
 
@@ -105,7 +129,7 @@ class StagingTable:
         This exercises every operation of the table. Returns the number of rows afterwards.
         """
         logger.info("the staging table is readable and has %d rows", self.count())
-        added, last_id = self._with_ids(rows, order, loaded_at)
+        added, last_id = self._with_ids(rows, [order], loaded_at)
         added = added.select(*STAGING_COLUMNS)
         ends = self.read().unionByName(added).agg(F.array(F.min("id"), F.max("id")).alias("ids"))
         changes = ends.select(F.posexplode("ids").alias("change_id", "target_id")).withColumns(
@@ -120,7 +144,25 @@ class StagingTable:
         self._table.replace(changed, parts, last_id=last_id)
         return self.count()
 
-    def _with_ids(self, rows: DataFrame, order: str, loaded_at: datetime) -> tuple[DataFrame, int]:
+    def _pending(self, changes: DataFrame) -> DataFrame:
+        """The ``changes`` that are not done yet."""
+        folders = [f"{self._table.path}/{name}" for name in self._done_folders()]
+        done = self.spark.read.schema("change_id BIGINT").parquet(*folders)
+        return scratch_table(changes.join(done, "change_id", "left_anti")) if folders else changes
+
+    def _done_folders(self) -> list[str]:
+        return self._table.properties().get("done_changes", [])
+
+    def _done_after(self, changes: DataFrame) -> list[str]:
+        """Write down the ids of ``changes``. They count as done once a version lists the result."""
+        folder = f"done_changes/{uuid.uuid4().hex}"
+        ids = changes.select(F.col("change_id").cast("long"))
+        ids.write.parquet(f"{self._table.path}/{folder}")
+        return [*self._done_folders(), folder]
+
+    def _with_ids(
+        self, rows: DataFrame, order: Sequence[str], loaded_at: datetime
+    ) -> tuple[DataFrame, int]:
         count, too_long = rows.agg(F.count("*"), F.count_if(name_too_long("file_name"))).first()
         if too_long:
             raise DataCheckError(f"{too_long} file names exceed {MAX_FILE_NAME_LENGTH} characters")
@@ -128,10 +170,16 @@ class StagingTable:
         return with_serial_ids(rows, order, last_id, loaded_at), last_id + count
 
 
+def stored_rows(spark: SparkSession, folder: str | None) -> DataFrame | None:
+    """The rows of the staging table in an output folder; None if there is no such table."""
+    table = folder and StagingTable.in_folder(spark, folder)
+    return table.read() if table and table.exists() else None
+
+
 def stage_files(
     table: StagingTable, files: DataFrame, quarantine_path: str, loaded_at: datetime
 ) -> DataFrame:
-    """Stage each valid file that is not staged yet, and return every file's ``outcome``.
+    """Stage the valid new files in order of landing, and return every file's ``outcome``.
 
     Files with a ``long_name`` or ``invalid`` content are published at ``quarantine_path``. What is
     already staged is read from the table itself, so a rerun stages nothing twice.
@@ -147,13 +195,13 @@ def stage_files(
 
     def with_outcome(*outcomes: str) -> DataFrame:
         chosen = judged.where(F.col("outcome").isin(*outcomes))
-        return files.select("file_path", "content").join(chosen, "file_path")
+        return files.select("file_path", "content", "landed_at").join(chosen, "file_path")
 
     refused = with_outcome("long_name", "invalid").withColumnRenamed("outcome", "reason")
-    publish(refused, quarantine_path)
+    publish(refused.drop("landed_at"), quarantine_path)
     previous_id = table.last_id()
-    valid = with_outcome("staged").drop("outcome").toDF("file_name", "data_content")
-    table.append(valid, "file_name", loaded_at)
+    valid = with_outcome("staged").drop("outcome").toDF("file_name", "data_content", "landed_at")
+    table.append(valid, ["landed_at", "file_name"], loaded_at)
     added = table.read().where(F.col("id") > previous_id)
     staged = added.select(
         F.col("file_name").alias("file_path"),
@@ -175,6 +223,23 @@ def copy_to_raw(source: DataFrame, path: str) -> DataFrame:
         missing = scratch_table(source.select("id").join(target.read(), "id", "left_anti"))
         new_rows = source.join(missing, "id", "left_semi")
     target.append(new_rows)
+    return _reconciled(source, target)
+
+
+def mirror_to_raw(source: DataFrame, path: str) -> DataFrame:
+    """Like ``copy_to_raw``, but the copy also follows updates and deletes.
+
+    Only the id ranges in which the two sides differ are written again.
+    """
+    target = VersionedTable(source.sparkSession, path, _id_ranges(IDS_PER_PART))
+    if not target.exists():
+        target.replace(source)
+    elif parts := target.parts_of(differing_ids(source, target.read())):
+        target.replace(target.within(source, parts), parts)
+    return _reconciled(source, target)
+
+
+def _reconciled(source: DataFrame, target: VersionedTable) -> DataFrame:
     report = checkpoint(reconcile_copy(source, target.read()))
     if mismatch := report.where(~F.col("is_matched")).first():
         raise DataCheckError(f"the raw copy differs from the staging table on {mismatch.load_day}")

@@ -1,5 +1,6 @@
 """Set-based inserts, updates, deletes and scans on the rows of the staging table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,15 @@ def name_too_long(name: ColumnOrName) -> Column:
     return or_zero(F.length(name)) > MAX_FILE_NAME_LENGTH
 
 
-def with_serial_ids(rows: DataFrame, order: str, last_id: int, loaded_at: datetime) -> DataFrame:
+def with_serial_ids(
+    rows: DataFrame, order: Sequence[str], last_id: int, loaded_at: datetime
+) -> DataFrame:
     """``rows`` with a load time and ids that rise by one from ``last_id``.
 
-    The ids follow the unique column ``order``, which is sorted alone, without the contents.
+    The ids follow the columns ``order``, of which the last is unique. The contents are not sorted.
     """
-    places = numbered(rows.select(order), [], [order], "id")
-    return rows.join(places, order).withColumns(
+    places = numbered(rows.select(*order), [], order, "id").select(order[-1], "id")
+    return rows.join(places, order[-1]).withColumns(
         {"id": F.col("id") + last_id, "loaded_at": moment(loaded_at)}
     )
 
@@ -65,6 +68,12 @@ def scan(table: DataFrame, preview_length: int = PREVIEW_LENGTH) -> DataFrame:
     return table.select("id", "file_name", "loaded_at", preview.alias("preview"))
 
 
+def differing_ids(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``id`` of each row that only one of two staging tables holds in exactly that form."""
+    rows = one.unionByName(other).withColumn("data_content", F.sha2("data_content", 256))
+    return rows.groupBy(*STAGING_COLUMNS).count().where(F.col("count") == 1).select("id")
+
+
 def reconcile_copy(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per load day, the size of both tables and whether they hold exactly the same rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import epoch_of, moment
+from playmart.jobs.staging import stored_rows
 from playmart.operators.artists import records_by_id
 from playmart.operators.ranking import latest
 from playmart.plans.defaults import RUN_TIME, output_folder
@@ -70,7 +71,7 @@ def export_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, reruns: int = 1
 ) -> DataFrame:
     """Export the staging table as ``raw_data.csv``. Each rerun replaces the previous export."""
-    staged = InputTables(spark, data_dir)["raw_data"]
+    staged = stored_rows(spark, output_dir) or InputTables(spark, data_dir)["raw_data"]
     folder = output_folder(spark, output_dir)
     for _ in range(reruns):
         write_csv(staged, folder, "raw_data")

@@ -1,15 +1,69 @@
 """Work on the stored staging table, which starts as a copy of ``raw_data`` where it is absent."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs.staging import StagingTable, copy_to_raw, stage_files
+from playmart.jobs.staging import StagingTable, copy_to_raw, mirror_to_raw, stage_files, stored_rows
 from playmart.operators.staging import PREVIEW_LENGTH, scan
 from playmart.plans.defaults import RUN_TIME, output_folder
+from playmart.sources.exports import write_csv
 from playmart.sources.jdbc import read_database_table
 from playmart.sources.tables import InputTables
+from playmart.sources.versioned import VersionedTable, publish
+
+
+def landing_to_raw(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Take everything that is waiting through the staging table and into the raw layer.
+
+    Updates and deletes come first, then inserts, then the landed files. The changed table is listed
+    in ``staging_listing``, exported as ``raw_data.csv`` unless it is empty, and copied. Returns the
+    copy, which is checked to equal the table. A rerun or restart does nothing twice.
+    """
+    tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
+    table = _staging_table(tables, folder)
+    table.apply(tables["staging_changes"])
+    table.insert(tables["staging_changes"], f"{folder}/rejected_inserts", run_time)
+    stage_files(table, tables.landed(landing_dir), f"{folder}/refused_files", run_time)
+
+    staged = table.read()
+    publish(scan(staged).orderBy("id"), f"{folder}/staging_listing")
+    if not staged.isEmpty():
+        write_csv(staged, folder, "raw_data")
+    mirror_to_raw(staged, f"{folder}/raw_staging")
+    return VersionedTable(spark, f"{folder}/raw_staging").read()
+
+
+def staging_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    contents: Sequence[str] = (),
+    file_names: Sequence[str] = (),
+    new_content: str = "updated",
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Exercise the staging table: insert rows, update the lowest id and delete the highest.
+
+    The rows pair ``contents`` with ``file_names``. Returns a listing of the table afterwards, with
+    its ``total_rows``.
+    """
+    schema = pa.schema({"place": pa.int64(), "data_content": pa.string(), "file_name": pa.string()})
+    given = pa.table([range(len(contents)), contents, file_names], schema=schema)
+    table = _staging_table(InputTables(spark, data_dir), output_folder(spark, output_dir))
+    total_rows = table.run_cycle(spark.createDataFrame(given), "place", new_content, run_time)
+    return scan(table.read()).withColumn("total_rows", F.lit(total_rows).cast("long"))
 
 
 def staging_append(
@@ -34,7 +88,7 @@ def staging_apply_changes(
 ) -> DataFrame:
     """Carry out the pending updates and deletes on the staging table, as one change.
 
-    Returns the surviving rows, marking those that an update reached.
+    Returns the surviving rows, marking those that an update of this run reached.
     """
     tables = InputTables(spark, data_dir)
     table = _staging_table(tables, output_folder(spark, output_dir))
@@ -43,10 +97,15 @@ def staging_apply_changes(
 
 
 def staging_scan(
-    spark: SparkSession, data_dir: str, *, preview_length: int = PREVIEW_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    preview_length: int = PREVIEW_LENGTH,
 ) -> DataFrame:
     """List the staged rows in order of id, each with a short preview of its content."""
-    return scan(InputTables(spark, data_dir)["raw_data"], preview_length).orderBy("id")
+    staged = stored_rows(spark, output_dir) or InputTables(spark, data_dir)["raw_data"]
+    return scan(staged, preview_length).orderBy("id")
 
 
 def stage_landed_files(
@@ -55,6 +114,7 @@ def stage_landed_files(
     output_dir: str | None = None,
     *,
     run_time: datetime = RUN_TIME,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Move landed files into the staging table, one row each, keeping out those without data.
 
@@ -62,7 +122,7 @@ def stage_landed_files(
     """
     tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
     table = _staging_table(tables, folder)
-    return stage_files(table, tables["landed_files"], f"{folder}/refused_files", run_time)
+    return stage_files(table, tables.landed(landing_dir), f"{folder}/refused_files", run_time)
 
 
 def copy_staging_to_raw(
@@ -75,17 +135,20 @@ def copy_staging_to_raw(
 ) -> DataFrame:
     """Copy the staging table into the raw layer and reconcile both. Reruns copy nothing twice.
 
-    With a ``jdbc_url``, the source is ``staging.raw_data`` in that database.
+    With a ``jdbc_url``, the source is ``staging.raw_data`` in that database. The copy of a staging
+    table that is stored in ``output_dir`` follows its updates and deletes too.
     """
     if jdbc_url:
-        source = read_database_table(spark, jdbc_url, "staging.raw_data")
+        source, copy = read_database_table(spark, jdbc_url, "staging.raw_data"), copy_to_raw
+    elif stored := stored_rows(spark, output_dir):
+        source, copy = stored, mirror_to_raw
     else:
-        source = InputTables(spark, data_dir)["raw_data"]
+        source, copy = InputTables(spark, data_dir)["raw_data"], copy_to_raw
     target = f"{output_folder(spark, output_dir)}/raw_staging"
     for _ in range(reruns):
-        copy_to_raw(source, target)
-    return copy_to_raw(source, target)
+        copy(source, target)
+    return copy(source, target)
 
 
 def _staging_table(tables: InputTables, folder: str) -> StagingTable:
-    return StagingTable(tables.spark, f"{folder}/staging").create_if_absent(tables["raw_data"])
+    return StagingTable.in_folder(tables.spark, folder).create_if_absent(tables["raw_data"])

@@ -37,7 +37,7 @@ outcomes AS (
 )
 SELECT file_path, outcome,
        if(outcome = 'staged',
-          {_LAST_ID} + row_number() OVER (PARTITION BY outcome ORDER BY file_path),
+          {_LAST_ID} + row_number() OVER (PARTITION BY outcome ORDER BY landed_at, file_path),
           NULL) AS staged_id,
        if(outcome = 'staged', strlen(content), NULL) AS staged_bytes
 FROM outcomes
@@ -49,3 +49,19 @@ SELECT coalesce(strftime(loaded_at, '%Y-%m-%d'), 'unknown') AS load_day, count(*
        CAST(coalesce(sum(strlen(data_content)), 0) AS BIGINT) AS content_bytes, true AS is_matched
 FROM raw_data GROUP BY load_day
 """
+
+LANDING_TO_RAW = f"""
+WITH {JUDGED_FILES},
+inserted AS ({STAGING_APPEND}),
+changed AS (
+    SELECT * EXCLUDE (was_updated) FROM ({STAGING_APPLY_CHANGES})
+    UNION ALL SELECT * EXCLUDE (change_id) FROM inserted
+)
+SELECT * FROM changed
+UNION ALL
+SELECT {_LAST_ID} + (SELECT count(*) FROM inserted)
+       + row_number() OVER (ORDER BY landed_at, file_path), content, file_path,
+       TIMESTAMP '2025-02-03'
+FROM judged_files ANTI JOIN changed ON file_name = file_path
+WHERE length(file_path) <= 255 AND NOT is_bad
+"""

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,8 +76,11 @@ class VersionedTable:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts in which ``rows`` belong."""
-        part = F.expr(self._current().part_by or f"'{_WHOLE_TABLE}'")
-        return {str(row[0]) for row in rows.select(part).distinct().collect()}
+        return {str(row[0]) for row in rows.select(self._part()).distinct().collect()}
+
+    def within(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        """Those of ``rows`` that belong in ``parts``."""
+        return rows.where(self._part().cast("string").isin(list(parts)))
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add ``rows`` without rewriting any stored row."""
@@ -114,6 +117,9 @@ class VersionedTable:
         written = self._files.names(f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def _part(self) -> Column:
+        return F.expr(self._current().part_by or f"'{_WHOLE_TABLE}'")
+
     def _write(self, rows: DataFrame, part_by: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"

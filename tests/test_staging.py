@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from playmart.errors import DataCheckError
 from playmart.jobs.staging import StagingTable, copy_to_raw
 from playmart.operators.staging import scan
-from playmart.plans import staging
+from playmart.plans import exports, landing, staging, staging_sql
 from playmart.sources.filesystem import FileSystem
 from playmart.sources.versioned import VersionedTable
-from tests.support import Stopped, frame, rows_of, stop, table, write_tables
+from tests.support import Stopped, assert_matches_sql, frame, rows_of, stop, table, write_tables
 
 NOW = datetime(2025, 2, 3)
 
@@ -45,7 +45,7 @@ def test_a_stopped_cycle_stores_nothing(spark, out, monkeypatch):
 def test_a_long_file_name_fails_the_whole_append(spark, out):
     staged = StagingTable(spark, out).create_if_absent()
     with pytest.raises(DataCheckError, match="255"):
-        staged.append(_new_rows(spark, "a", file_name="n" * 256), "place", NOW)
+        staged.append(_new_rows(spark, "a", file_name="n" * 256), ["place"], NOW)
     assert (staged.count(), staged.last_id()) == (0, 0)
 
 
@@ -102,3 +102,49 @@ def test_the_raw_copy_adds_new_rows_and_fails_on_changed_ones(spark, out):
     assert rows_of(copy_to_raw(_stored(spark, 1, 2), out)) == [("unknown", 2, 2, 0, 10, True)]
     with pytest.raises(DataCheckError, match="differs"):
         copy_to_raw(_stored(spark, 1, 2).withColumn("data_content", F.upper("data_content")), out)
+
+
+def _changes(*steps: tuple[int, str, int | None]) -> list[dict]:
+    return [
+        {"change_id": n, "change_type": kind, "target_id": target, "data_content": f"change {n}"}
+        for n, kind, target in steps
+    ]
+
+
+def test_a_late_insert_is_appended_and_a_late_update_loses(spark, tmp_path, out):
+    early = _changes((1, "insert", None), (3, "insert", None), (6, "update", 1))
+    late = _changes((2, "insert", None), (4, "insert", None), (5, "update", 1))
+    runs = [("a", early, [(1, 1), (3, 2)]), ("b", early + late, [(2, 3), (4, 4)])]
+    for name, changes, added in runs:
+        data = write_tables(tmp_path / name, staging_changes=changes)
+        assert rows_of(staging.staging_append(spark, data, out), "change_id", "id") == added
+        changed = staging.staging_apply_changes(spark, data, out)
+        assert rows_of(changed.where("id = 1"), "data_content") == [("change 6",)]
+
+
+def test_landed_files_reach_the_raw_layer_through_the_stored_table(spark, tmp_path, out):
+    folder = str(tmp_path / "landing")
+    data = write_tables(tmp_path / "a", staging_changes=_changes((1, "delete", 2)))
+    landing.landing_job(spark, data, folder)
+    copied = rows_of(staging.landing_to_raw(spark, data, out, landing_dir=folder))
+    outputs = sorted(name.split("/")[-2] for _, _, name, _ in copied)
+    assert outputs == ["readings.csv", "readings.json", "transactions.csv", "users.json"]
+    previews = [(row[0], row[1][:30] + "...") for row in copied]
+    assert rows_of(staging.staging_scan(spark, data, out), "id", "preview") == previews
+    assert rows_of(exports.export_csv(spark, data, out, reruns=0)) == copied
+
+    changes = _changes((1, "delete", 2), (2, "delete", 3), (3, "update", 4))
+    data = write_tables(tmp_path / "b", staging_changes=changes)
+    again = rows_of(staging.landing_to_raw(spark, data, out, landing_dir=folder))
+    # The file of the deleted row still lies in the landing folder, so it is staged anew.
+    assert again == [*copied[:2], (4, "change 3", *copied[3][2:]), (5, *copied[2][1:])]
+    report = staging.copy_staging_to_raw(spark, data, out, reruns=0)
+    assert rows_of(report, "target_rows", "is_matched") == [(4, True)]
+
+
+def test_the_whole_flow_resumes_after_a_stop(spark, awkward_dir, out, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(staging, "stage_files", stop)
+        staging.landing_to_raw(spark, awkward_dir, out)
+    copied = staging.landing_to_raw(spark, awkward_dir, out)
+    assert_matches_sql(copied, staging_sql.LANDING_TO_RAW, awkward_dir)
