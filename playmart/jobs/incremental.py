@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from playmart.functions.times import day_of
 from playmart.operators.plays import track_plays
 from playmart.operators.ranking import latest
-from playmart.session import checkpoint, task_count
+from playmart.session import checkpoint, scratch_table
 from playmart.sources.insert_only import InsertOnlyTable
 from playmart.sources.versioned import VersionedTable
 
-MAX_BUCKETS = 4096
+# About a day of five-minute batches.
+MERGES_PER_COMPACTION = 256
 
 
 class UpsertTable:
-    """The newest version of each key, in hash buckets of which a merge rewrites those it touches.
+    """The newest version of each key. A merge appends the rows that it changes and rewrites none.
 
     A stored row is replaced, whole, only by a strictly greater ``version``. The ``earliest``
     columns are the exception: they keep the least value ever offered. A merge that stops leaves
-    the previous table readable, and merging a batch again changes nothing.
+    the previous table readable, and merging a batch again changes nothing. Readers pick each key's
+    last appended row, and every ``MERGES_PER_COMPACTION`` merges the others are dropped.
     """
 
     def __init__(
@@ -30,36 +32,52 @@ class UpsertTable:
         key: str,
         version: Sequence[str],
         earliest: Sequence[str] = (),
-        buckets: int | None = None,
     ):
-        buckets = buckets or min(task_count(spark), MAX_BUCKETS)
-        self._table = VersionedTable(spark, path, f"pmod(xxhash64({key}), {buckets})")
+        self._table = VersionedTable(spark, path)
         self._key = key
         self._version = version
         self._earliest = earliest
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read()
+        return self._current().drop("_merge")
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the new keys of ``batch`` and take its newer versions."""
-        rows, parts = batch.withColumn("_is_stored", F.lit(False)), None
-        if self._table.exists():
-            rows = checkpoint(rows)
-            parts = self._table.parts_of(rows)
-            rows = rows.unionByName(self._table.read(parts).withColumn("_is_stored", F.lit(True)))
-        least = [F.min(name).alias(f"_least_{name}") for name in self._earliest]
-        merged = latest(rows, [self._key], [*self._version, "_is_stored"], *least)
-        merged = merged.withColumns({name: F.col(f"_least_{name}") for name in self._earliest})
-        self._table.replace(merged.select(*batch.columns), parts)
+        number = self._table.properties().get("merges", 0) + 1
+        rows = batch.withColumn("_merge", F.lit(number))
+        if number == 1:
+            self._table.append(self._changes(rows, number), merges=number)
+            return
+        known = self._table.read().join(batch.select(self._key), self._key, "left_semi")
+        changes = scratch_table(self._changes(rows.unionByName(known), number))
+        if not changes.isEmpty():
+            self._table.append(changes, merges=number)
+            if number % MERGES_PER_COMPACTION == 0:
+                self._table.replace(self._current().select(*changes.columns))
+
+    def _current(self) -> DataFrame:
+        return latest(self._table.read(), [self._key], ["_merge"])
+
+    def _changes(self, rows: DataFrame, number: int) -> DataFrame:
+        """The new row of each key that the ``rows`` of merge ``number`` alter."""
+        # On a tie of versions the last stored row wins, and an offered one, with a null, loses.
+        stored_as = F.nullif(F.col("_merge"), F.lit(number))
+        is_altered, least = F.col("_merge") == number, []
+        for name in self._earliest:
+            before = F.min(F.when(stored_as.isNotNull(), F.col(name)))
+            least += [F.min(name).alias(f"_least_{name}"), before.alias(f"_before_{name}")]
+            is_altered |= ~F.col(f"_least_{name}").eqNullSafe(F.col(f"_before_{name}"))
+        merged = latest(rows, [self._key], [*self._version, stored_as], *least).where(is_altered)
+        values = {name: F.col(f"_least_{name}") for name in self._earliest}
+        return merged.withColumns(values | {"_merge": F.lit(number)}).select(*rows.columns)
 
 
 class PlayLoader:
     """Loads numbered batches of polled history into a play table that is partitioned by date.
 
     A late play goes to its own date, and dates without new plays are not touched. Each finished
-    batch is recorded with its counts, and is skipped if it is offered again.
+    batch is recorded with its counts. Offered again, it adds only the plays that it has gained.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -71,7 +89,7 @@ class PlayLoader:
             keys=["user_id", "track_id", "played_at"],
             partition_by=["play_date"],
         )
-        self._progress = VersionedTable(spark, f"{folder}/progress")
+        self._progress = VersionedTable(spark, f"{folder}/progress", "batch_no")
 
     def finished_batches(self) -> list[int]:
         """The numbers of the batches that were loaded to the end."""
@@ -83,9 +101,8 @@ class PlayLoader:
 
     def load(self, history: DataFrame, batch_no: int) -> None:
         """Insert the plays of ``history`` that are not stored yet."""
-        finished = self.finished_batches()
-        if batch_no in finished:
-            return
+        batches = list(dict.fromkeys([*self.finished_batches(), batch_no]))
+        so_far = batches[: batches.index(batch_no) + 1]
         labels = {"batch_no": F.lit(batch_no), "play_date": day_of("played_at")}
         offered = checkpoint(track_plays(history).withColumns(labels))
         self.plays.insert(offered)
@@ -95,9 +112,13 @@ class PlayLoader:
             .groupBy("play_date")
             .agg(
                 F.count_if(F.col("batch_no") == batch_no).alias("inserted"),
-                F.count("*").alias("stored_after"),
+                F.count_if(F.col("batch_no").isin(so_far)).alias("stored_after"),
             )
         )
         dates = offered.groupBy("batch_no", "play_date").agg(F.count("*").alias("offered"))
         counts = dates.join(stored, "play_date").select(*dates.columns, "inserted", "stored_after")
-        self._progress.append(counts, batches=[*finished, batch_no])
+        if batch_no in self.finished_batches():
+            both = counts.unionByName(self._progress.read([str(batch_no)]))
+            highest = both.groupBy("batch_no", "play_date").max(*counts.columns[2:])
+            counts = highest.toDF(*counts.columns)
+        self._progress.replace(counts, [str(batch_no)], batches=batches)

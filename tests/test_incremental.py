@@ -4,7 +4,9 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.jobs import incremental
 from playmart.jobs.incremental import PlayLoader, UpsertTable
 from playmart.sources.filesystem import FileSystem
 from tests.support import Stopped, frame, rows_of, stop, table
@@ -31,17 +33,41 @@ def test_only_a_strictly_newer_version_replaces_a_stored_row(spark, out):
         ]
 
 
-def test_a_merge_rewrites_one_bucket_and_a_stopped_one_changes_nothing(spark, out, monkeypatch):
-    stored = UpsertTable(spark, out, "k", ["version"], buckets=4)
-    stored.merge(frame(spark, VERSIONS, [(str(key), 1, "old", 1) for key in range(40)]))
-    before, update = set(stored.read().inputFiles()), frame(spark, VERSIONS, [("7", 2, "new", 2)])
+def test_a_merge_only_adds_its_changes_until_a_compaction(spark, out, monkeypatch):
+    def files() -> set[str]:
+        return set(stored.read().inputFiles())
+
+    monkeypatch.setattr(incremental, "MERGES_PER_COMPACTION", 3)
+    stored = UpsertTable(spark, out, "k", ["version"])
+    first = frame(spark, VERSIONS, [(str(key), 1, "old", 1) for key in range(40)])
+    stored.merge(first)
+    before, update = files(), frame(spark, VERSIONS, [("7", 2, "new", 2)])
+    stored.merge(first)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(FileSystem, "rename", stop)
         stored.merge(update)
-    assert set(stored.read().inputFiles()) == before
-    stored.merge(update)
-    assert len(before - set(stored.read().inputFiles())) == 1
+    assert files() == before
+
+    stored.merge(update.union(first))
+    assert before < files() and spark.read.parquet(*files() - before).count() == 1
     assert rows_of(stored.read().groupBy("v").count()) == [("new", 1), ("old", 39)]
+    stored.merge(frame(spark, VERSIONS, [("8", 2, "new", 2)]))
+    assert spark.read.parquet(*files()).count() == 40
+    stored.merge(frame(spark, VERSIONS, [("7", 3, "newer", 3)]))
+    assert rows_of(stored.read().groupBy("v").count()) == [("new", 1), ("newer", 1), ("old", 38)]
+
+
+def test_a_batch_that_has_grown_adds_its_new_plays_and_keeps_its_counts_right(spark, out):
+    loader = PlayLoader(spark, out)
+    loader.load(_history(spark, 5), 1)
+    loader.load(_history(spark, 5).withColumn("track_id", F.lit("other")), 2)
+    loader.load(_history(spark, 5, 6), 1)
+    assert loader.plays.read().count() == 3
+    assert rows_of(loader.progress()) == [
+        (1, date(2025, 1, 5), 1, 1, 1),
+        (1, date(2025, 1, 6), 1, 1, 1),
+        (2, date(2025, 1, 5), 1, 1, 2),
+    ]
 
 
 def test_a_play_load_resumes_with_the_right_counts(spark, out, monkeypatch):

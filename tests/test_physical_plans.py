@@ -8,6 +8,8 @@ from playmart.operators.star_schema import play_facts
 from playmart.operators.tracks import current_tracks
 from playmart.plans import charts, landing, lookups, quality, recommendations, responses
 from playmart.sources.tables import InputTables
+from playmart.sources.versioned import VersionedTable
+from playmart.streaming.sinks import LiveChart
 from tests.support import plan_of
 
 
@@ -51,7 +53,7 @@ def test_the_history_is_shuffled_by_track_id_only_once(spark, small_dir):
     ],
 )
 def test_json_is_parsed_once(spark, small_dir, query):
-    assert plan_of(query(spark, small_dir)).count("parseJson") == 1
+    assert len(re.findall("parseJson|from_json", plan_of(query(spark, small_dir)))) == 1
 
 
 @pytest.mark.parametrize(
@@ -66,3 +68,10 @@ def test_json_is_parsed_once(spark, small_dir, query):
 )
 def test_matching_needs_no_cross_join_and_no_python(spark, small_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(query(spark, small_dir)))
+
+
+def test_live_charts_count_only_the_touched_windows(spark, small_dir, out, monkeypatch):
+    plans = []
+    monkeypatch.setattr(VersionedTable, "replace", lambda _, rows, __: plans.append(plan_of(rows)))
+    LiveChart.of_tracks(spark, out)(InputTables(spark, small_dir)["user_history"].limit(20))
+    assert plans[0].index("partial_count") < plans[0].index("LeftSemi")

@@ -5,12 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.functions.times import moment
 from playmart.operators.plays import track_records
 from playmart.plans import recommendations, streams, streams_sql
 from playmart.schemas import TABLE_SCHEMAS
 from playmart.sources.versioned import VersionedTable
-from playmart.streaming import feeds, live, sinks, watermarked
+from playmart.streaming import feeds, live, sinks
 from tests.support import assert_matches_sql, rows_of, sql_rows, stop, table
 
 
@@ -65,23 +64,13 @@ def test_a_sliding_window_counts_plays_from_both_sides_of_midnight(spark, out):
     assert [(start.minute, count) for start, count in counts] == [(45, 1), (50, 2), (55, 2), (0, 1)]
 
 
-def test_closed_charts_count_timely_plays_once_across_restarts(spark, tmp_path, out):
-    def at(minute: int) -> datetime:
-        return datetime(2024, 3, 10, 2, minute)
-
-    def charts_after(fetched: int, *plays: tuple[int, str, int]) -> list[tuple]:
-        poll = _history(spark, *[(user, track, at(minute)) for user, track, minute in plays])
-        poll.withColumn("fetched_at", moment(at(fetched))).write.mode("append").parquet(inbox)
-        live.watch(spark, "closed_charts", inbox, out, interval=None).awaitTermination()
-        return rows_of(watermarked.ClosedCharts(spark, out).read())
-
-    inbox = str(tmp_path / "inbox")
-    assert charts_after(5, (1, "a", 1), (1, "b", 2), (1, "fast clock", 59)) == []
-    first_window = [(at(0), 1, "b", 2), (at(0), 2, "a", 1)]
-    assert charts_after(20, (1, "a", 1), (2, "b", 4), (1, "c", 16)) == first_window
-    assert charts_after(
-        45, (3, "too late", 1), (1, "d", 40)
-    ) == [*first_window, (at(15), 1, "c", 1)]
+def test_a_late_play_rewrites_only_its_own_day_of_charts(spark, out):
+    chart = sinks.LiveChart.of_tracks(spark, out)
+    chart(_history(spark, *[(1, "a", datetime(2025, 1, day, 12)) for day in (1, 2, 3)]))
+    before = set(chart.read().inputFiles())
+    chart(_history(spark, (2, "a", datetime(2025, 1, 2, 12))))
+    [replaced] = before - set(chart.read().inputFiles())
+    assert "2025-01-02" in replaced and rows_of(chart.read(), "playcount") == [(1,), (1,), (2,)]
 
 
 def test_live_jobs_can_share_their_folders(spark, awkward_dir, tmp_path, out):
