@@ -169,12 +169,13 @@ _PATHS = ", ".join(f"('{method}', '$.{path}')" for method, path in RECORD_PATHS.
 # Needs RESPONSES.
 RESPONSE_RECORDS = f"""
 lists AS (
-    SELECT response_id, api_method, subject, {json_list("json_extract(body, path)")} AS found
+    SELECT response_id, api_method, subject, fetched_at,
+           {json_list("json_extract(body, path)")} AS found
     FROM responses JOIN (VALUES {_PATHS}) AS paths(api_method, path) USING (api_method)
     WHERE outcome = 'ok'
 ),
 response_records AS (
-    SELECT * FROM (SELECT response_id, api_method, subject, unnest(found) AS record,
+    SELECT * FROM (SELECT response_id, api_method, subject, fetched_at, unnest(found) AS record,
                           generate_subscripts(found, 1) AS list_pos FROM lists)
     WHERE json_type(record) = 'OBJECT'
 )"""

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.json_values import string_at
+from playmart.functions.parsing import parse_count
+from playmart.functions.text import joined
 from playmart.functions.times import epoch_of, moment
 from playmart.jobs.raw_layer import RawLayer
+from playmart.jobs.typed_layer import TypedLayer
 from playmart.operators import payloads
 from playmart.operators.payloads import once_each
+from playmart.operators.tracks import current_tracks
 from playmart.plans.defaults import RUN_TIME, output_folder
 from playmart.sources.exports import write_snapshot
 from playmart.sources.tables import InputTables
@@ -89,9 +93,83 @@ def raw_layer_load(
 
     The responses fetched before each of ``earlier_loads`` are loaded first, then all of them.
     """
-    responses = InputTables(spark, data_dir)["api_responses"]
     raw_layer = RawLayer(spark, output_folder(spark, output_dir))
-    for time in earlier_loads:
-        raw_layer.load_responses(responses.where(F.col("fetched_at") < moment(time)))
-    raw_layer.load_responses(responses)
+    for responses in _loads(InputTables(spark, data_dir), earlier_loads):
+        raw_layer.load_responses(responses)
     return raw_layer.daily_sizes()
+
+
+def responses_to_plays(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    earlier_loads: Sequence[datetime] = (datetime(2025, 1, 20),),
+) -> DataFrame:
+    """Turn the listening responses of the raw layer into typed history and into plays.
+
+    One row per play, from the first response that had it, with the catalogue id that its names lead
+    to. ``daily_elt`` reads the history if given this ``output_dir`` as its ``typed_dir``.
+    ``earlier_loads`` are as in ``raw_layer_load``, and do not affect the result.
+    """
+    tables = InputTables(spark, data_dir)
+    typed = TypedLayer(spark, output_folder(spark, output_dir))
+    for responses in _loads(tables, earlier_loads):
+        typed.raw_layer.load_responses(responses)
+        typed.load_plays(current_tracks(tables["raw_tracks"]))
+    return typed.table("response_plays").read()
+
+
+def responses_to_artists(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Turn both sources' artist responses in the raw layer into the two typed artist tables.
+
+    Returns every stored artist flat, with its table and its source response. ``daily_elt`` reads
+    the tables if given this ``output_dir`` as its ``typed_dir``.
+    """
+    typed = TypedLayer(spark, output_folder(spark, output_dir))
+    typed.raw_layer.load_responses(InputTables(spark, data_dir)["api_responses"])
+    typed.load_artists(run_time)
+    profiles, records = (
+        typed.table(name).read().withColumn("target_table", F.lit(name))
+        for name in ("artist_profiles", "catalog_artists")
+    )
+    return profiles.unionByName(records, allowMissingColumns=True).select(
+        "response_id",
+        "list_pos",
+        "target_table",
+        "fetched_at",
+        F.coalesce("mbid", "artist_id").alias("source_id"),
+        "artist_name",
+        parse_count("stats.listeners").alias("listeners"),
+        parse_count("stats.playcount").alias("playcount"),
+        F.col("followers.total").alias("followers"),
+        "popularity",
+        joined(F.coalesce("tags.tag.name", "genres")).alias("tags"),
+        F.col("bio.summary").alias("bio_summary"),
+    )
+
+
+def responses_to_charts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the service's own charts in the raw layer into named snapshots, one row per entry.
+
+    Of two responses for one chart in the same second, the later counts. ``snapshot_diff`` and
+    ``snapshot_as_of`` read the snapshots if given this ``output_dir`` as their ``typed_dir``.
+    """
+    typed = TypedLayer(spark, output_folder(spark, output_dir))
+    typed.raw_layer.load_responses(InputTables(spark, data_dir)["api_responses"])
+    typed.load_charts()
+    return typed.table("chart_polls").read()
+
+
+def _loads(tables: InputTables, earlier_loads: Sequence[datetime]) -> list[DataFrame]:
+    responses = tables["api_responses"]
+    earlier = [responses.where(F.col("fetched_at") < moment(time)) for time in earlier_loads]
+    return [*earlier, responses]

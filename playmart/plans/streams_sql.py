@@ -27,7 +27,7 @@ FROM windowed GROUP BY window_start, {item} QUALIFY chart_rank <= 50
 
 STREAM_INGEST = f"""
 WITH {RESPONSES}, {RESPONSE_RECORDS}
-SELECT response_id, r.api_method, fetched_at, outcome, count(list_pos) AS record_count,
+SELECT response_id, r.api_method, r.fetched_at, outcome, count(list_pos) AS record_count,
        strlen(payload) AS payload_bytes
 FROM responses r LEFT JOIN response_records USING (response_id) GROUP BY ALL
 """

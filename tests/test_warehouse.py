@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
+from playmart.jobs.play_facts import refresh_play_facts
 from playmart.operators import genres, star_schema
 from playmart.operators.features import track_features
 from playmart.operators.tracks import current_tracks
@@ -76,6 +77,15 @@ def test_genres_are_predicted_far_better_than_by_the_commonest(spark, medium_dir
     assert report.accuracy == pytest.approx(accuracy)
 
 
+def test_every_one_of_600_separable_genres_is_predicted(spark):
+    genre = F.col("id") % 600
+    shares = [name for name in AUDIO_COLUMNS if name not in ("loudness", "tempo")]
+    audio = {name: F.floor(genre / 3**at) % 3 / 2 for at, name in enumerate(shares)}
+    labels = {"track_id": F.col("id").cast("string"), "genre": genre.cast("string")}
+    predictions = genres.predict_genres(spark.range(3000).withColumns(audio | labels))
+    assert genres.held_out_accuracy(predictions).first().accuracy == 1
+
+
 def test_a_prediction_never_sees_its_own_label(spark, small_dir):
     tracks = current_tracks(InputTables(spark, small_dir)["raw_tracks"])
     predictions = genres.predict_genres(tracks.withColumn("genre", F.col("track_id")))
@@ -94,7 +104,7 @@ def test_genres_are_null_only_with_nothing_to_learn_from(spark):
 
 
 def test_a_stopped_daily_run_resumes_and_publishes_every_table(
-    spark, awkward_dir, out, monkeypatch
+    spark, awkward_dir, empty_dir, out, monkeypatch
 ):
     def published(name: str):
         return VersionedTable(spark, f"{out}/{name}").read()
@@ -131,6 +141,30 @@ def test_a_stopped_daily_run_resumes_and_publishes_every_table(
     assert (False,) in rows_of(published("duplicates"), "passed")
     assert (False,) in rows_of(published("completeness"), "passed")
     assert rows_of(warehouse.daily_elt(spark, awkward_dir, out)) == audit
+    assert rows_of(warehouse.daily_elt(spark, empty_dir, out)) == audit
+
+
+def test_play_facts_are_rebuilt_only_on_the_dates_that_changed(spark, out):
+    def refresh(tracks: list[tuple], plays: list[tuple]) -> set[str]:
+        catalogue = [{"track_id": t, "track_name": name, "artists": ["Ann"]} for t, name in tracks]
+        records = [
+            {"history_id": n, "user_id": n, "track_id": t, "track_name": name, "artist_name": "ann"}
+            | {"played_at": datetime(2025, 1, day)}
+            for n, day, t, name in plays
+        ]
+        inputs = table(spark, "user_history", records), table(spark, "raw_tracks", catalogue)
+        refresh_play_facts(facts, *inputs)
+        assert rows_of(facts.read()) == rows_of(star_schema.play_facts(*inputs))
+        return set(facts.read().inputFiles())
+
+    facts = VersionedTable(spark, out, "play_date")
+    plays = [(1, 1, "a", "A"), (2, 2, "a", "A"), (3, 3, "c", "?")]
+    plays += [(4, 4, None, "C"), (5, 5, None, "B")]
+    first = refresh([("a", "A"), ("b", "B")], [*plays, (6, 6, "a", "A")])
+    tracks, plays = [("a", "A"), ("b", "Renamed"), ("c", "C")], [*plays, (7, 2, "a", "A")]
+    second = refresh(tracks, plays)
+    assert ["2025-01-01" in path for path in first & second] == [True]
+    assert refresh(tracks, plays) == second
 
 
 @pytest.mark.parametrize("replacement", [None, pa.array([], pa.string())])
