@@ -77,7 +77,8 @@ class PracticePages:
         draw = self._random
         inner = draw.choice(["", "", "", self._wrapper(), self._landmark("content")])
         prose = "".join(self._prose() for _ in range(draw.randint(1, 4)))
-        body = draw.choice([self._links(), self._text(1, 60), f"<h1>{self._text(1, 8)}", prose, prose])
+        heading = f"<h1>{self._text(1, 8)}"
+        body = draw.choice([self._links(), self._text(1, 60), heading, prose, prose])
         return self._landmark(draw.choice(_BOILERPLATE_KINDS)) + inner + body
 
     def _boilerplate(self) -> str:

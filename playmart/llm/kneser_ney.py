@@ -293,7 +293,8 @@ def _questions(block: pa.RecordBatch, hashing: Hashing, shared: dict) -> Batches
 
     def batch(shards: np.ndarray, **filled: pa.Array) -> pa.RecordBatch:
         blank = dict.fromkeys(["lookups", "texts"], pa.nulls(len(shards), pa.binary()))
-        return pa.record_batch({"shard": shards, "block": np.full(len(shards), name)} | blank | filled)
+        address = {"shard": shards, "block": np.full(len(shards), name)}
+        return pa.record_batch(address | blank | filled)
 
     yield batch(shards, lookups=varints.pack_ascending(lookups, runs))
     yield batch(np.array([name % hashing.shards], np.int32), texts=texts)
@@ -323,7 +324,7 @@ def _answers(questions: pa.Table, shard: pa.Table, hashing: Hashing, shared: dic
 
 
 def _scores(answers: pa.Table) -> pa.Table:
-    """The perplexities of one block. Blocks of the very same texts share a name and arrive as one."""
+    """The perplexities of one block. Identical blocks share a name, and so arrive as one."""
     copies = answers["texts"].drop_null()
     described = varints.unpack(copies[:1])[0]
     if not len(copies) or answers["asked"].to_numpy().sum() != len(copies) * described[0]:

@@ -35,8 +35,9 @@ _FEWEST_TEXTS = 3
 def _byte_shapes() -> np.ndarray:
     """Capitals, digits and all other letters each look alike; any other sign stands for itself."""
     shapes = np.arange(256, dtype=np.uint64)
-    for first, last, shape in (("A", "Z", "A"), ("0", "9", "0"), ("a", "z", "a"), ("\x80", "ÿ", "a")):
-        shapes[ord(first) : ord(last) + 1] = ord(shape)
+    for first, last in ("AZ", "09", "az"):
+        shapes[ord(first) : ord(last) + 1] = ord(first)
+    shapes[128:] = ord("a")
     return shapes
 
 
@@ -138,7 +139,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFr
 def _class_counts(rows: DataFrame) -> np.ndarray:
     """In how many bad and how many good texts each feature occurs."""
     occurrences = rows.select("sign", F.explode("features").alias("feature"))
-    tallies = F.count_if(F.col("sign") < 0).alias("bad"), F.count_if(F.col("sign") > 0).alias("good")
+    is_good = F.col("sign") > 0
+    tallies = F.count_if(~is_good).alias("bad"), F.count_if(is_good).alias("good")
     found = occurrences.groupBy("feature").agg(*tallies).toArrow()
     counts = np.zeros((2, FEATURES))
     counts[:, found["feature"].to_numpy()] = found["bad"].to_numpy(), found["good"].to_numpy()

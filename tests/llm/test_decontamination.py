@@ -67,7 +67,8 @@ def test_the_query_matches_a_scan_and_shuffles_no_document(spark, mixed_dir):
 
 
 def test_spans_merge_alike_in_one_benchmark_block_or_many(spark):
-    items = [(10, "b c d e"), (9, "D, E, F"), (9, "D, E, F"), (None, "zed"), (2, "x y"), (3, "b c d")]
+    items = [(10, "b c d e"), (9, "D, E, F"), (9, "D, E, F"), (None, "zed")]
+    items += [(2, "x y"), (3, "b c d")]
     benchmark = frame(spark, "item_id BIGINT, text STRING", items)
     texts = ["é😀 a B-c d e f! g", "zed x", "y zed " + "w " * 18, "zed " + "w " * 20, None]
     docs = documents(spark, enumerate(texts))

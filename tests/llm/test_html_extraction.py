@@ -80,7 +80,8 @@ LAYOUTS = [
     <section id="comments"><h2>Replies</h2><article><p>{other}</article></section></article></main>
     <aside><p>{other}</aside><form><label>Name</label><input></form><footer>{other}</footer>""",
     """<body class="has-sidebar"><div class=x1><a href=/>Home</a> | <a href=/a>About us</a></div>
-    <div class=x2><h2>Title</h2><p>{first}</p><p>{second}</p></div><div class=x3>© 2020 Site</div>""",
+    <div class=x2><h2>Title</h2><p>{first}</p><p>{second}</p></div>
+    <div class=x3>© 2020 Site</div>""",
     """<table><tr><td><ul><li><a href=/>One</a><li><a href=/>Two</a></ul>
     <td><h1>Title</h1>{first}<p>{second}<td class=rightSidebar>{other}</table>""",
 ]

@@ -56,7 +56,8 @@ def test_stages_keep_odd_rows_and_clashing_columns_as_they_are(spark, tmp_path,
 
 def test_the_length_follows_a_changed_text(spark, tmp_path):
     data = write_corpus(tmp_path, [(1, "é token=made-up-value")])
-    redacted = corpus_pipeline.redact_secrets(spark, queries.read_table(spark, data, "documents"), data)
+    docs = queries.read_table(spark, data, "documents")
+    redacted = corpus_pipeline.redact_secrets(spark, docs, data)
     assert rows_of(redacted, "text", "n_chars") == [("é [SECRET]", 10)]
 
 
@@ -64,4 +65,5 @@ def test_the_length_follows_a_changed_text(spark, tmp_path):
 def test_empty_tables_give_no_rows_and_a_null_text_gives_one(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path / "empty"))) == []
     nulls = [(None, None)]
-    assert len(rows_of(query(spark, write_corpus(tmp_path / "null", nulls, nulls, nulls, nulls)))) == 1
+    data = write_corpus(tmp_path / "null", nulls, nulls, nulls, nulls)
+    assert len(rows_of(query(spark, data))) == 1

@@ -78,7 +78,8 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, prune, common
     assert sum(probability(0, word) for word in range(2**12)) == pytest.approx(1)
     asked = documents(spark, enumerate([*texts, "words never seen", prose(99, 99)]))
     scores = kneser_ney.perplexities(asked.union(asked), model)
-    found = rows_of(asked.join(scores, F.xxhash64("text") == scores.text_hash), "text", "perplexity")
+    scored = asked.join(scores, F.xxhash64("text") == scores.text_hash)
+    found = rows_of(scored, "text", "perplexity")
     assert len(found) == len(texts) + 2
     for text, perplexity in found:
         logs = [math.log(probability(*pair)) for pair in pairs_of(text, 12)]

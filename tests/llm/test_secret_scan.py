@@ -11,7 +11,7 @@ from playmart.llm.secret_scan import find_secrets
 from tests.llm.corpus import documents, odd_rows, sha256, stored, write_corpus
 from tests.support import evaluate, plan_of, rows_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 BY_PATTERN = {
     "assign": (ASSIGNMENT, 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
@@ -31,11 +31,13 @@ def expected_row(doc_id, text):
 
 
 def test_the_report_matches_the_patterns_with_built_in_functions_only(spark, small_dir, tmp_path):
-    fragments = [*" =:'\"😀\n", "Token", "API_KEY", "paſſwd", "AKIA", "ABCD0123", "0123456789abcdef"]
+    fragments = [*" =:'\"😀\n", "Token", "API_KEY", "paſſwd", "AKIA", "ABCD0123"]
+    fragments += ["0123456789abcdef"]
     draw = random.Random(1)
     rows = [(at, "".join(draw.choices(fragments, k=120))) for at in range(400)]
     rows += stored(small_dir, "documents", "doc_id", "text") + odd_rows()
-    rows += [(1, "token=" + "a" * 32), (2, "é token=abcdefgh " * 20_000), (3, "token=token =12345678")]
+    rows += [(1, "token=" + "a" * 32), (2, "é token=abcdefgh " * 20_000)]
+    rows += [(3, "token=token =12345678")]
     report = queries.secret_report(spark, write_corpus(tmp_path, rows))
     assert Counter(rows_of(report.drop("spans"))) == Counter(expected_row(*row) for row in rows)
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(report))
@@ -105,7 +107,8 @@ def test_false_discovery_control_steps_up_and_weighs_by_length(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
-    texts = [f'😀 token = "{"c0ffee" * 6}" and AKIAAAAABBBBCCCC', "secret=12345678", "plain", "", None]
+    digest = "c0ffee" * 6
+    texts = [f'😀 token = "{digest}" and AKIAAAAABBBBCCCC', "secret=12345678", "plain", "", None]
     found = find_secrets(documents(spark, enumerate(texts)))
     assert [row[1] for row in rows_of(found, "doc_id", "redacted_text")] == [
         '😀 [SECRET]" and [SECRET]',

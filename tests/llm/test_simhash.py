@@ -70,7 +70,8 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark):
 
 
 def test_the_query_matches_comparing_every_pair(spark, mixed_dir):
-    rows = [(key, fingerprint(text)) for key, text in stored(mixed_dir, "documents", "doc_id", "text")]
+    texts = stored(mixed_dir, "documents", "doc_id", "text")
+    rows = [(key, fingerprint(text)) for key, text in texts]
     values = {value for _, value in rows}
     members = groups(values, within(values, 4))
 

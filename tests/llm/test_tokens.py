@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from playmart.llm import bpe, queries, token_counts
 from playmart.llm.merges import RankQueue, merged_ids
@@ -130,6 +129,6 @@ def test_redaction_counts_equal_counting_both_texts_afresh(spark, mixed_dir, lib
         (doc_id, len(library_encoder(before or "")), len(library_encoder(after or "")))
         for doc_id, before, after in rows_of(redacted, "doc_id", "text", "redacted_text")
     ]
-    counts = queries.redaction_token_counts(spark, mixed_dir).withColumn("any", F.col("n_edits") > 0)
-    found = rows_of(counts, "doc_id", "n_tokens", "n_tokens_redacted", "any")
+    counts = queries.redaction_token_counts(spark, mixed_dir)
+    found = rows_of(counts, "doc_id", "n_tokens", "n_tokens_redacted", "n_edits")
     assert Counter(row[:3] for row in found) == Counter(expected) and any(row[3] for row in found)
