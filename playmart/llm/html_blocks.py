@@ -81,8 +81,15 @@ class _OpenElements:
         while self.names[-1] == "p" or (self.names[-1] == name and name in _CLOSED_BY_SIBLING):
             self._pop()
         if name not in _EMPTY:
+            inherited, own = self.paths[-1], _element_bits(name, attributes)
+            if name == "main":
+                # Whatever surrounds it is layout, even if it is a form or is named "sidebar-page".
+                inherited &= ~BOILERPLATE
+            if self._counts["article"]:
+                # An article's own header holds its title, not the site's.
+                own &= ~_CUE_BITS["header"]
             self.names.append(name)
-            self.paths.append(self.paths[-1] | _element_bits(name, attributes))
+            self.paths.append(inherited | own)
             self._counts[name] += 1
 
     def close(self, name: str) -> None:

@@ -166,3 +166,20 @@ def token_round_trip(
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     coded = bpe.round_trip(docs, bpe.read_ranks(vocabulary))
     return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_texts,
+        quality_verdicts,
+        quality_scores,
+        near_duplicates,
+        benchmark_overlap,
+        personal_data_report,
+        secret_report,
+        redaction_token_counts,
+        token_round_trip,
+        training_shards,
+    )
+}

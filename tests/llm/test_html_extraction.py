@@ -84,10 +84,13 @@ LAYOUTS = [
     <div class=x3>© 2020 Site</div>""",
     """<table><tr><td><ul><li><a href=/>One</a><li><a href=/>Two</a></ul>
     <td><h1>Title</h1>{first}<p>{second}<td class=rightSidebar>{other}</table>""",
+    """<form><div class=sidebar-layout><header>{other}</header><main><article><header><h1>Title</h1>
+    </header><div>{first}</div><div>{second}</div><footer>{other}</footer></article>
+    </main>{other}""",
 ]
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["landmarks", "plain divs", "table"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=["landmarks", "plain divs", "table", "wrapped"])
 def test_layouts_that_the_sample_lacks_are_understood(labeller, layout):
     first, second, other = (" ".join(prose(40, seed).split()) for seed in range(3))
     page = layout.format(first=first, second=second, other=other)

@@ -5,25 +5,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from playmart import cli
 from playmart.llm import queries
 from playmart.session import scratch_table
 from tests.llm.corpus import odd_rows, prose, sha256, write_corpus
 from tests.support import rows_of
 
-QUERIES = (
-    queries.personal_data_report,
-    queries.quality_verdicts,
-    queries.secret_report,
-    queries.redaction_token_counts,
-    queries.near_duplicates,
-    queries.benchmark_overlap,
-    queries.training_shards,
-    queries.quality_scores,
-    queries.page_texts,
-    queries.token_round_trip,
-    corpus_pipeline.run,
-)
-
 
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, library_encoder):
     item = " ".join(f"quiz{at}" for at in range(15))
@@ -61,9 +48,17 @@ def test_the_length_follows_a_changed_text(spark, tmp_path):
     assert rows_of(redacted, "text", "n_chars") == [("é [SECRET]", 10)]
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows_and_a_null_text_gives_one(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path / "empty"))) == []
     nulls = [(None, None)]
     data = write_corpus(tmp_path / "null", nulls, nulls, nulls, nulls)
     assert len(rows_of(query(spark, data))) == 1
+
+
+def test_the_queries_run_as_commands(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _cores: spark)
+    data = write_corpus(tmp_path / "in", [(1, "a b c")], benchmark=[(1, "x b c")])
+    options = ["--data-dir", data, "--window-words", "2", "--save", out]
+    assert cli.main(["benchmark_overlap", *options], queries.QUERIES) == 0
+    assert rows_of(spark.read.parquet(out), "n_hit") == [(2,)]

@@ -90,7 +90,7 @@ def test_stored_ids_decode_in_a_job_of_their_own(spark, ranks):
 
 @settings(max_examples=700, deadline=None)
 @given(text=TEXTS, data=st.data())
-def test_counts_stay_exact_over_rounds_of_edits(codec, library_encoder, text, data):
+def test_counts_stay_exact_over_successive_edits(codec, library_encoder, text, data):
     (leaves,) = token_counts.text_leaves(codec, Texts(pa.array([text])))
     short = st.lists(st.sampled_from(FRAGMENTS), max_size=3).map("".join)
     for _ in range(3):
