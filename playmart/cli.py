@@ -10,7 +10,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from playmart.streaming.live import LIVE_JOBS, watch
 
 logger = logging.getLogger(__name__)
 
+Query = Callable[..., DataFrame]
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _HELP = {
     "output_dir": "where the job stores its output; default: a new folder in spark.checkpoint.dir",
@@ -32,9 +34,9 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES) -> int:
     """Run one command and return its exit status."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(queries).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     command, spark = options.pop("command"), build_session(options.pop("local_cores"))
@@ -42,15 +44,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         if command == "watch":
             _watch(spark, **options)
         else:
-            _run_query(spark, command, **options)
+            _run_query(spark, queries[command], **options)
     except DataCheckError as error:
         logger.error("%s", error)
         return 1
     return 0
 
 
-def _run_query(spark: SparkSession, name: str, show: int, save: str | None, **settings) -> None:
-    result = QUERIES[name](spark, **settings)
+def _run_query(spark: SparkSession, query: Query, show: int, save: str | None, **settings) -> None:
+    result = query(spark, **settings)
     is_report = "passed" in result.columns
     if save:
         result.write.parquet(save)
@@ -59,7 +61,7 @@ def _run_query(spark: SparkSession, name: str, show: int, save: str | None, **se
         result = checkpoint(result)
     result.show(show, truncate=40)
     if is_report:
-        _require_passed(name, result)
+        _require_passed(query.__name__, result)
 
 
 def _require_passed(name: str, report: DataFrame) -> None:
@@ -74,7 +76,7 @@ def _watch(spark: SparkSession, interval: str, once: bool, **settings) -> None:
     watch(spark, interval=None if once else interval, **settings).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("playmart", description="A music analytics warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -84,9 +86,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--local-cores", type=int, help="run here instead of on a cluster")
         return command
 
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         _add_query_options(add_command(name, inspect.getdoc(query)), query)
-    _add_watch_options(add_command("watch", "Run a streaming job on newly landed files."))
+    if queries is QUERIES:
+        _add_watch_options(add_command("watch", "Run a streaming job on newly landed files."))
     return parser
 
 
@@ -100,7 +103,7 @@ def _add_watch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--max-bytes-per-batch", type=int)
 
 
-def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
     command.add_argument("--data-dir", default=".", help="the folder of input tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")

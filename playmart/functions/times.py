@@ -2,7 +2,7 @@
 
 import itertools
 from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,27 @@ def spans(time: ColumnOrName, cuts: Iterable[date]) -> list[Column]:
     ]
 
 
+def hour_number(time: ColumnOrName) -> Column:
+    """The whole hours from the Unix epoch to a timestamp."""
+    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+
+
+def within_hours(time: ColumnOrName, hours: Iterable[int], most_ranges: int = 32) -> Column:
+    """A condition that holds for all times whose ``hour_number`` is among ``hours``.
+
+    It is at most ``most_ranges`` plain ranges, which leave out the longest gaps between the hours,
+    so a scan can use it to skip files and row groups.
+    """
+    hours, time, condition = sorted(hours), as_column(time), F.lit(False)
+    gaps = [(last + 1, first) for last, first in itertools.pairwise(hours) if first > last + 1]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most_ranges - 1]
+    edges = sorted([hours[0], hours[-1] + 1, *itertools.chain(*longest)] if hours else [])
+    moments = [moment(_UNIX_EPOCH) + timedelta(hours=edge) for edge in edges]
+    for start, end in zip(moments[::2], moments[1::2], strict=True):
+        condition |= (time >= start) & (time < end)
+    return condition
+
+
 def in_utc(instant: ColumnOrName) -> Column:
     """An instant as a zoneless UTC timestamp."""
     seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000

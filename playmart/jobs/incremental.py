@@ -88,6 +88,7 @@ class PlayLoader:
                play_date DATE""",
             keys=["user_id", "track_id", "played_at"],
             partition_by=["play_date"],
+            time="played_at",
         )
         self._progress = VersionedTable(spark, f"{folder}/progress", "batch_no")
 

@@ -16,7 +16,7 @@ from playmart.sources.filesystem import FileSystem
 from playmart.sources.insert_only import InsertOnlyTable
 from playmart.sources.jdbc import MAX_CONNECTIONS, split_options
 from playmart.sources.versioned import VersionedTable
-from tests.support import Stopped, frame, rows_of, stop
+from tests.support import Stopped, frame, plan_of, rows_of, stop
 
 
 def _numbers(spark, *values: int):
@@ -76,6 +76,17 @@ def test_insert_only_table_holds_each_key_once_and_reads_few_partitions(spark, o
     assert read and all(str(friday) in path for path in read)
 
 
+def test_an_insert_scans_only_the_hours_that_it_touches(spark, out, configure):
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    schema, day = "at timestamp_ntz, day date", date(2024, 3, 10)
+    rows = [(datetime(2024, 3, 10, hour, 30), day) for hour in range(24)]
+    table = InsertOnlyTable(spark, out, schema, ["at"], ["day"], time="at")
+    table.insert(frame(spark, schema, rows))
+    near = table.read_near(frame(spark, schema, [rows[2], rows[23]]))
+    assert rows_of(near) == [rows[2], rows[23]]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(at,2024-03-10T02:00)" in plan_of(near)
+
+
 def test_the_task_files_of_a_killed_insert_never_join_the_table(spark, out):
     schema = "id int, day date"
     rows = frame(spark, schema, [(1, date(2025, 1, 6))])

@@ -80,7 +80,8 @@ def test_genres_are_predicted_far_better_than_by_the_commonest(spark, medium_dir
 def test_every_one_of_600_separable_genres_is_predicted(spark):
     genre = F.col("id") % 600
     shares = [name for name in AUDIO_COLUMNS if name not in ("loudness", "tempo")]
-    audio = {name: F.floor(genre / 3**at) % 3 / 2 for at, name in enumerate(shares)}
+    audio = dict.fromkeys(AUDIO_COLUMNS, F.lit(0.0))
+    audio |= {name: F.floor(genre / 3**at) % 3 / 2 for at, name in enumerate(shares)}
     labels = {"track_id": F.col("id").cast("string"), "genre": genre.cast("string")}
     predictions = genres.predict_genres(spark.range(3000).withColumns(audio | labels))
     assert genres.held_out_accuracy(predictions).first().accuracy == 1
