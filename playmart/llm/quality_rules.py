@@ -24,6 +24,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # Keeps the band of a language with few or very similar texts from shrinking to a point, in nats.
 _LEAST_SPREAD = 0.25
+# About two standard deviations of one word's log-probability. The mean over a short text is noisy.
+_WORD_NOISE = 8.0
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -74,41 +76,49 @@ def with_measures(docs: DataFrame) -> DataFrame:
 def perplexity_bands(scored: DataFrame, fence: float, lowest_share: float) -> DataFrame:
     """The ``lower`` and ``upper`` perplexity of each ``lang``.
 
-    They lie ``fence`` interquartile ranges of log-perplexity outside the quartiles. The model knows
-    any text with many copies by heart, so no more than ``lowest_share`` fall below the lower one.
+    Both lie ``fence`` spreads of log-perplexity from the median of the distinct texts. The model
+    half knows any text that has near copies, which stretches the lower side. So the spread is the
+    distance to the upper quartile, and at most ``lowest_share`` of the rows fall below ``lower``.
     """
     nats = F.round(F.log("perplexity"), 2).alias("nats")
-    histogram = scored.groupBy("lang", nats).count()
-    points = F.percentile("nats", [lowest_share, 0.25, 0.75], F.col("count")).alias("points")
-    lowest, first, third = (F.col("points")[at] for at in range(3))
-    reach = fence * F.greatest(third - first, F.lit(_LEAST_SPREAD))
-    return (
-        histogram.groupBy("lang")
-        .agg(points)
-        .select(
-            "lang",
-            F.exp(F.least(first - reach, lowest - 0.01)).alias("lower"),
-            F.exp(third + reach).alias("upper"),
-        )
+    histogram = (
+        scored.groupBy("lang", nats, "text_hash")
+        .count()
+        .groupBy("lang", "nats")
+        .agg(F.count("*").alias("texts"), F.sum("count").alias("rows"))
+    )
+    median, quartile = (F.percentile("nats", share, F.col("texts")) for share in (0.5, 0.75))
+    lowest = F.percentile("nats", lowest_share, F.col("rows")) - 0.01
+    reach = fence * F.greatest(quartile - median, F.lit(_LEAST_SPREAD))
+    return histogram.groupBy("lang").agg(
+        F.exp(F.least(median - reach, lowest)).alias("lower"), F.exp(median + reach).alias("upper")
     )
 
 
 def judge_quality(docs: DataFrame, fence: float = 4.0, lowest_share: float = 0.005) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the measures, the perplexity, its band and ``kept``.
 
-    The language model is counted over all of ``docs``, and the bands over all that pass the
-    measures. A document is kept if it passes those and lies in its language's band. Documents
-    without a ``lang`` share a band. One without words fails, and has no perplexity.
+    The language model is counted over all of ``docs``, and the ``perplexity_bands`` over all that
+    pass the measures. A document is kept if it passes those and lies in its language's band, which
+    is widened for short texts. Documents without a ``lang`` share a band. One without words fails,
+    and has no perplexity.
     """
     measured = with_measures(docs.select("doc_id", "lang", "text"))
     measured = measured.withColumn("text_hash", F.xxhash64("text")).drop("text")
     measured = scratch_table(measured.fillna({"lang": ""}))
     model = kneser_ney.fit(docs, measured.agg(F.sum("n_words")).first()[0] or 0)
-    scored = lookup(measured, kneser_ney.perplexities(docs, model), ["text_hash", "n_words"])
-    scored = scratch_table(scored.drop("text_hash"))
+    scores = kneser_ney.perplexities(docs, model)
+    scored = scratch_table(lookup(measured, scores, ["text_hash", "n_words"]))
 
     bands = perplexity_bands(scored.where(~F.col("base_failed")), fence, lowest_share)
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("lower"), F.col("upper"))
+    leeway = F.exp(F.try_divide(F.lit(_WORD_NOISE), F.sqrt("n_words")))
+    lower, upper = F.col("lower") / leeway, F.col("upper") * leeway
     return lookup(scored, bands, ["lang"]).select(
-        "doc_id", *MEASURES, "base_failed", kept.alias("kept"), "perplexity", "lower", "upper"
+        "doc_id",
+        *MEASURES,
+        "base_failed",
+        (~F.col("base_failed") & F.col("perplexity").between(lower, upper)).alias("kept"),
+        "perplexity",
+        lower.alias("lower"),
+        upper.alias("upper"),
     )
