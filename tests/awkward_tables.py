@@ -161,6 +161,31 @@ class _Drawer(random.Random):
             "payload": self.payload(method),
         }
 
+    def full_response(self, response_id: int) -> dict:
+        """A good response whose records have all the fields that the typed load reads."""
+
+        def record() -> dict:
+            artist = self.choice([*ARTISTS, None, 1])
+            return {
+                "id": self.choice(["a1", "", None, 1]),
+                "name": self.choice([*TITLES, None]),
+                "artist": {"#text": artist, "name": artist},
+                "date": {"uts": self.choice(["7", "007", "9" * 10, "9" * 11, 7])},
+                "stats": {"listeners": self.choice(COUNTS)},
+                "playcount": self.choice([*COUNTS, 3]),
+                "popularity": self.choice([5, 2**31, 1.5, "5"]),
+                "followers": {"total": self.choice([-1, 2**31, 2**63, "5"])},
+                "genres": self.choice([["", "pop", 1, None, "pop"], [], "pop"]),
+            }
+
+        methods = ["user.getrecenttracks", "catalog.artists", "artist.getinfo", "tag.gettoptracks"]
+        method, body = self.choice(methods + methods[:1]), [record() for _ in range(4)]
+        for step in reversed(RECORD_PATHS[method].split(".")):
+            body = {step: body}
+        subject = self.choice(["7", "007", "7 ", None])
+        good = {"api_method": method, "subject": subject, "http_status": 200}
+        return self.response(response_id) | good | {"payload": json.dumps(body)}
+
     def page(self, page_id: int) -> dict:
         records = [{"id": 1, "title": "é"}, {"id": "2", "title": 2}, {"id": 2**40}, None, [1]]
         full = json.dumps(self.choices(records, k=self.choice([0, 3, 10, 10, 10, 45, 60])))
@@ -248,7 +273,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     files = {path: text for folder in folders for path, text in draw.files(folder).items()}
     vectors = [[draw.gauss(0, 1) for _ in range(64)] for _ in range(12)]
     broken = [None, [0.0] * 64, [1.0] * 63, [1.0] * 63 + [None], [1.0] * 63 + [float("nan")]]
-    return {
+    tables = {
         "user_history": draw.redelivered([draw.play(number) for number in range(600)]),
         "raw_tracks": [draw.track(number) for number in range(70)],
         "artist_profiles": [draw.profile(number) for number in range(40)],
@@ -321,3 +346,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "documents": [{"doc_id": number, "text": draw.text(["a", "b"])} for number in range(19)],
     }
+    tables["api_responses"] += [draw.full_response(number) for number in range(150, 200)]
+    return tables
