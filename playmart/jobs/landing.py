@@ -17,7 +17,7 @@ from playmart.operators.file_records import (
     in_file_layout,
     judged_csv_rows,
 )
-from playmart.operators.joins import union_all
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.pages import Paging, collected_records, failed_runs, readable_pages
 from playmart.session import checkpoint
 from playmart.sources.exports import write_csv, write_json, write_snapshot
@@ -97,15 +97,19 @@ def _row_counts(outputs: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     )
 
 
-def load_track_catalog(files: DataFrame, folder: str) -> DataFrame:
+def load_track_catalog(records: DataFrame, folder: str) -> DataFrame:
     """Publish the records of catalogue CSV files as ``track_catalog`` and return that table.
 
     Records that do not fit go to ``track_catalog_quarantine`` with their file and the reason.
     """
-    judged = checkpoint(judged_csv_rows(files, CATALOG_FIELDS))
-    rejected = judged.where(F.isnotnull("rejection")).select("file_path", "rejection.*")
+    judged = checkpoint(judged_csv_rows(records, CATALOG_FIELDS))
+    firsts = judged.groupBy("file_path").agg(F.min("place").cast("long").alias("first"))
+    rejected = lookup(judged.where(F.isnotnull("rejection")), firsts, ["file_path"]).select(
+        "file_path", (F.col("place") - F.col("first") + 1).alias("record_pos"), "rejection.*"
+    )
     publish(rejected, f"{folder}/track_catalog_quarantine")
-    return publish(judged.where(F.isnull("rejection")).drop("rejection"), f"{folder}/track_catalog")
+    accepted = judged.where(F.isnull("rejection")).drop("place", "rejection")
+    return publish(accepted, f"{folder}/track_catalog")
 
 
 def export_track_catalog(tracks: DataFrame, folder: str) -> None:

@@ -120,27 +120,29 @@ def unreadable_json(files: DataFrame) -> DataFrame:
     return files.select("file_path", reasons)
 
 
-def _parsed_csv(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    records = files.select(
-        "file_path", F.posexplode(csv_records("content")).alias("record_pos", "record_text")
-    )
-    data = records.where(F.col("record_pos") > 0)
+def split_csv(files: DataFrame) -> DataFrame:
+    """The ``record_text`` and ``place`` of every CSV record after its file's header."""
+    records = F.posexplode(csv_records("content")).alias("place", "record_text")
+    return files.select("file_path", records).where(F.col("place") > 0)
+
+
+def _parsed_csv(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     # Typing a record costs far more than shuffling it, and one file may hold most of the records.
-    spread = data.repartition("file_path", "record_pos")
+    spread = records.repartition("file_path", "place")
     return spread.withColumn("values", csv_fields("record_text")).withColumns(
         {field.column: field.parse(F.get("values", at)) for at, field in enumerate(fields)}
     )
 
 
-def csv_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Every record after the header. Missing and bad values are null; surplus ones are dropped."""
-    return _parsed_csv(files, fields).select("file_path", *[field.column for field in fields])
+def csv_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Every record of ``split_csv``. Missing and bad values are null; surplus ones are dropped."""
+    return _parsed_csv(records, fields).select("file_path", *[field.column for field in fields])
 
 
-def judged_csv_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def judged_csv_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Like ``csv_rows``, with a ``rejection`` for each record that does not fit ``fields``.
 
-    The rejection holds the record's place and text, and the first reason found.
+    The rejection holds the record's text and the first reason found. Every row keeps its ``place``.
     """
     found = F.size("values")
     reason = F.when(found != len(fields), F.format_string(f"%d fields, not {len(fields)}", found))
@@ -149,9 +151,10 @@ def judged_csv_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if field.required:
             reason = reason.when(is_empty, f"missing {field.name}")
         reason = reason.when(~is_empty & F.isnull(field.column), f"unparsable {field.name}")
-    rejection = F.when(F.isnotnull("reason"), F.struct("record_pos", "record_text", "reason"))
+    rejection = F.when(F.isnotnull("reason"), F.struct("record_text", "reason"))
     return (
-        _parsed_csv(files, fields)
+        _parsed_csv(records, fields)
         .withColumn("reason", reason)
-        .select("file_path", *[field.column for field in fields], rejection.alias("rejection"))
+        .withColumn("rejection", rejection)
+        .select("file_path", *[field.column for field in fields], "place", "rejection")
     )

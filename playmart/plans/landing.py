@@ -3,6 +3,7 @@
 Queries on landed files read the ``landed_files`` table, or the real folder ``landing_dir``.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,11 @@ from playmart.functions.text import joined
 from playmart.functions.times import epoch_of
 from playmart.jobs import landing
 from playmart.operators import file_checks, file_records, snapshots
+from playmart.operators.file_records import CATALOG_FIELDS, TRANSACTION_FIELDS, USER_FIELDS, Field
 from playmart.operators.pages import Paging
 from playmart.plans.defaults import RUN_TIME, SEED, output_folder
 from playmart.schemas import AUDIO_COLUMNS
+from playmart.sources.landing import read_csv_records
 from playmart.sources.tables import InputTables
 from playmart.sources.versioned import publish
 
@@ -84,7 +87,7 @@ def read_json_landing(
     files = _landed(spark, data_dir, landing_dir, "/users.json")
     report = f"{output_folder(spark, output_dir)}/unreadable_files"
     publish(file_records.unreadable_json(files), report)
-    return file_records.json_rows(files, file_records.USER_FIELDS)
+    return file_records.json_rows(files, USER_FIELDS)
 
 
 def read_csv_landing(
@@ -94,8 +97,8 @@ def read_csv_landing(
 
     Payments must not go missing, so a short record or a bad value gives nulls and keeps its row.
     """
-    files = _landed(spark, data_dir, landing_dir, "/transactions.csv")
-    return file_records.csv_rows(files, file_records.TRANSACTION_FIELDS)
+    records = _csv_records(spark, data_dir, landing_dir, "/transactions.csv", TRANSACTION_FIELDS)
+    return file_records.csv_rows(records, TRANSACTION_FIELDS)
 
 
 def load_track_catalog(
@@ -110,8 +113,8 @@ def load_track_catalog(
     A record with the wrong width, no id or a value that does not parse goes to a quarantine with
     the reason. The result shows the stored list of artists joined by ``|``.
     """
-    files = _landed(spark, data_dir, landing_dir, "/tracks.csv")
-    return landing.load_track_catalog(files, output_folder(spark, output_dir)).select(
+    records = _csv_records(spark, data_dir, landing_dir, "/tracks.csv", CATALOG_FIELDS)
+    return landing.load_track_catalog(records, output_folder(spark, output_dir)).select(
         "file_path",
         "track_id",
         "track_name",
@@ -172,6 +175,18 @@ def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None, ending:
     return InputTables(spark, data_dir).landed(landing_dir, ending)
 
 
+def _csv_records(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None,
+    ending: str,
+    fields: Sequence[Field],
+) -> DataFrame:
+    if landing_dir:
+        return read_csv_records(spark, landing_dir, ending, [field.name for field in fields])
+    return file_records.split_csv(_landed(spark, data_dir, None, ending))
+
+
 def _required(
     spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str
 ) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Real landing folders, read into the same rows as the ``landed_files`` table."""
+"""Real landing folders, read as whole files like those of ``landed_files`` or as CSV records."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.csv_text import csv_line
 from playmart.functions.text import trimmed
 from playmart.functions.times import in_utc
 from playmart.session import prepare
@@ -27,9 +28,7 @@ def read_landing_folder(spark: SparkSession, folder: str, ending: str = "") -> D
     named so get a null ``content``, so that checks report them. Files are read whole, and one of
     more than 2 GB fails the job.
     """
-    names = f"{{*{ending.rpartition('/')[2]},part-*}}"
-    reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=names)
-    scan = reader.format("binaryFile").load(folder)
+    scan = _reader(spark, ending).format("binaryFile").load(folder)
     files = _with_paths(scan, _decoded(F.col("_metadata.file_path"))).select(
         "file_path",
         "logical_path",
@@ -46,6 +45,41 @@ def read_landing_folder(spark: SparkSession, folder: str, ending: str = "") -> D
     return files.where(F.col("logical_path").endswith(ending))
 
 
+def read_csv_records(
+    spark: SparkSession, folder: str, ending: str, header: Sequence[str]
+) -> DataFrame:
+    """The ``record_text`` of all CSV records after the headers, streamed from files of any size.
+
+    ``header`` declares the fields. ``place`` rises by one from record to record within a file.
+    """
+    columns = [f"field_{at}" for at in range(len(header))]
+    schema = ", ".join(f"{name} STRING" for name in [*columns, "misfit"])
+    # Splitting at LF keeps a CRLF inside quotes as it is, but leaves the CR of a record's end.
+    scan = _reader(spark, ending).csv(
+        folder,
+        schema,
+        header=True,
+        multiLine=True,
+        lineSep="\n",
+        escape='"',
+        columnNameOfCorruptRecord="misfit",
+    )
+    values = [*map(F.col, columns[:-1]), F.regexp_replace(columns[-1], r"\r\z", "")]
+    text = F.coalesce(F.regexp_replace("misfit", r"\A\n+|\r?\n?\z", ""), csv_line(values))
+    return (
+        _with_paths(scan, _decoded(F.col("_metadata.file_path")))
+        .where(F.col("logical_path").endswith(ending))
+        .select("file_path", text.alias("record_text"))
+        .where(~F.col("record_text").isin("", ",".join(header)))
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+
+
+def _reader(spark: SparkSession, ending: str) -> DataFrameReader:
+    names = f"{{*{ending.rpartition('/')[2]},part-*}}"
+    return prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=names)
+
+
 def _listing(scan: DataFrame) -> DataFrame:
     """The URIs that Spark has listed for ``scan``, as a ``value`` column that stays in the JVM."""
     spark = scan.sparkSession

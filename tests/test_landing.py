@@ -18,7 +18,7 @@ from playmart.plans import landing
 from playmart.plans.defaults import RUN_TIME, SEED
 from playmart.sources import exports
 from playmart.sources.versioned import VersionedTable
-from tests.support import Stopped, evaluate, rows_of, stop, write_tables
+from tests.support import Stopped, evaluate, rows_of, sql_rows, stop, write_tables
 
 CATALOG_HEADER = ",".join(field.name for field in CATALOG_FIELDS)
 
@@ -236,3 +236,18 @@ def test_a_valid_array_of_150_megabytes_is_ok_and_gives_its_records(spark):
     files = spark.range(14_999, 15_000, numPartitions=1).select(*paths, content.alias("content"))
     assert rows_of(file_checks.check_json_files(files)) == [("big.json", "ok", 15_000, True)]
     assert json_rows(files, [Field("name")]).where(F.length("name") == 10_000).count() == 15_000
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
+def test_streamed_csv_files_read_like_those_held_in_the_table(spark, request, tmp_path, tables):
+    data = request.getfixturevalue(tables)
+    listed = "SELECT file_path, content FROM landed_files WHERE contains(file_path, '/')"
+    folder = _write_files(tmp_path / "in", dict(sql_rows(listed, data)))
+
+    def results(landing_dir: str | None, out: Path) -> list[list[tuple]]:
+        payments = landing.read_csv_landing(spark, data, landing_dir=landing_dir)
+        tracks = landing.load_track_catalog(spark, data, str(out), landing_dir=landing_dir)
+        rejected = VersionedTable(spark, f"{out}/track_catalog_quarantine").read()
+        return [rows_of(t.drop("file_path", "record_text")) for t in (payments, tracks, rejected)]
+
+    assert results(folder, tmp_path / "streamed") == results(None, tmp_path / "held")
