@@ -5,7 +5,7 @@ import hashlib
 import os
 from array import array
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -56,7 +56,8 @@ class Codec:
         pieces = arrays.binary_array(texts.data, offsets).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         if len(self._known) > _REMEMBERED:
-            self._known.clear()
+            # Frequent pre-tokens tend to be met early, so the older half is the one to keep.
+            self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
         known, queue = self._known.get, RankQueue(len(self._tokens))
         packed = [known(piece) or self._learn(piece, queue) for piece in distinct]
         data, starts = arrays.binary_parts(pa.array(packed, pa.large_binary()).take(pieces.indices))

@@ -1,55 +1,56 @@
 """The merges of byte-level BPE within one pre-token, driven by a hierarchical-bitmap rank queue.
 
 The parts of a pre-token form a linked list. Each adjacent pair that the vocabulary knows waits in
-the bucket of its rank, and three find-first-set steps lead to the lowest waiting rank. Nothing is
+the bucket of its rank, and two find-first-set steps lead to the lowest waiting rank. Nothing is
 rescanned after a merge, so a pre-token of megabytes costs about as much per byte as a short one.
 """
 
 from collections.abc import Mapping
 from heapq import heappop, heappush
 
+# Earlier places take higher bits, so that ``bit_length`` finds the first one that is set.
+_BITS = [1 << 255 - place for place in range(256)]
+
 
 class RankQueue:
     """Positions by rank, popped lowest rank first and then leftmost first.
 
-    A bit of ``_ranks`` marks a bucket in use, a bit of ``_words`` a non-zero word of ``_ranks``,
-    and a bit of ``top`` a non-zero word of ``_words``. The queue is empty when ``top`` is zero.
+    Each 256-bit word marks the buckets in use among 256 ranks, and ``top`` marks the words that are
+    not zero. The queue is empty when ``top`` is zero.
     """
 
+    __slots__ = ("_buckets", "_word_bits", "_words", "top")
+
     def __init__(self, size: int):
         self._buckets: dict[int, list[int]] = {}
-        self._ranks = [0] * ((size >> 6) + 1)
-        self._words = [0] * ((size >> 12) + 1)
+        self._words = [0] * ((size >> 8) + 1)
+        self._word_bits = [1 << place for place in reversed(range(len(self._words)))]
         self.top = 0
 
     def push(self, rank: int, position: int) -> None:
         """Let ``position`` wait under ``rank``."""
         if rank in self._buckets:
             heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        word = rank >> 6
-        self._ranks[word] |= 1 << (rank & 63)
-        self._words[word >> 6] |= 1 << (word & 63)
-        self.top |= 1 << (word >> 6)
+        else:
+            self._buckets[rank] = [position]
+            word = rank >> 8
+            self._words[word] |= _BITS[rank & 255]
+            self.top |= self._word_bits[word]
 
     def pop(self) -> tuple[int, int]:
         """Take out the next rank and position."""
-        top = self.top
-        group = (top & -top).bit_length() - 1
-        words = self._words[group]
-        word = (group << 6) + (words & -words).bit_length() - 1
-        ranks = self._ranks[word]
-        rank = (word << 6) + (ranks & -ranks).bit_length() - 1
+        words = self._words
+        word = len(words) - self.top.bit_length()
+        place = 256 - words[word].bit_length()
+        rank = word * 256 + place
         bucket = self._buckets[rank]
-        if len(bucket) == 1:
-            del self._buckets[rank]
-            self._ranks[word] = ranks = ranks & (ranks - 1)
-            if not ranks:
-                self._words[group] = words = words & (words - 1)
-                if not words:
-                    self.top = top & (top - 1)
-        return rank, heappop(bucket)
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self._buckets[rank]
+        words[word] ^= _BITS[place]
+        if not words[word]:
+            self.top ^= self._word_bits[word]
+        return rank, bucket[0]
 
 
 def merged_ids(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
