@@ -1,4 +1,4 @@
-"""Bit-sliced Hamming search among the 64-bit fingerprints that share a tile.
+"""Bit-sliced Hamming search among the 64-bit fingerprints that share a bucket.
 
 Fingerprints are stored vertically: word ``w`` of plane ``b`` holds bit ``b`` of 64 fingerprints,
 one per lane. A few bitwise operations then advance 64 distances at once, in counters that are
@@ -55,11 +55,11 @@ def lanes_within(
 
 
 def close_pairs(
-    tiles: np.ndarray, fingerprints: np.ndarray, radius: int
+    buckets: np.ndarray, fingerprints: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded batches of the rows that share a tile and are close. ``tiles`` is sorted."""
-    planes, bounds = bit_planes(fingerprints), arrays.run_offsets(tiles)
-    firsts, ends = np.arange(1, len(tiles) + 1), np.repeat(bounds[1:], np.diff(bounds))
+    """Bounded batches of the rows that share a bucket and are close. ``buckets`` is sorted."""
+    planes, bounds = bit_planes(fingerprints), arrays.run_offsets(buckets)
+    firsts, ends = np.arange(1, len(buckets) + 1), np.repeat(bounds[1:], np.diff(bounds))
     block_counts = np.where(firsts < ends, (ends - 1) // 64 - firsts // 64 + 1, 0)
     for low, high in pairwise(arrays.run_offsets(np.cumsum(block_counts) // _COMPARISONS)):
         rows = np.repeat(np.arange(low, high), block_counts[low:high])
@@ -73,12 +73,12 @@ def close_pairs(
 
 
 def spanning_links(
-    tiles: np.ndarray, fingerprints: np.ndarray, radius: int
+    buckets: np.ndarray, fingerprints: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fewer links than fingerprints, which connect just what the ``close_pairs`` connect."""
     distinct, nodes = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(distinct))
-    for left, right in close_pairs(tiles, fingerprints.view(np.uint64), radius):
+    for left, right in close_pairs(buckets, fingerprints.view(np.uint64), radius):
         left, right = roots[nodes[left]], roots[nodes[right]]
         while (apart := left != right).any():
             left, right = left[apart], right[apart]

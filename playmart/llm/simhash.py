@@ -2,7 +2,8 @@
 
 Copies collapse into one fingerprint first. Two fingerprints within the radius agree in all but that
 many of their pieces, so they meet in a bucket keyed by the other pieces (Manku et al., 2007).
-Buckets are scanned bit-sliced, and tasks send on only links enough to connect what they found.
+A crowded bucket is divided again in the same way. Buckets are scanned bit-sliced, and tasks send on
+only links enough to connect what they found.
 """
 
 from itertools import combinations
@@ -10,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays
@@ -18,14 +19,14 @@ from playmart.llm.bit_slices import spanning_links
 from playmart.llm.blocks import Batches, map_blocks, whole_groups
 from playmart.llm.texts import Texts, Words, xxh64
 from playmart.operators.components import component_roots
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, union_all
 from playmart.session import scratch_table, task_count
 
 SEED = 42
 
-# The mean bucket that keys are made long enough for, and the pieces that a crowded one is cut in.
-_BUCKET_SIZE = 256
-TILE_SIZE = 4096
+# The mean bucket that the first keys are made long enough for, and the largest that is scanned.
+_MEAN_BUCKET = 256
+LARGEST_BUCKET = 4096
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -72,51 +73,64 @@ def key_masks(count: int, radius: int) -> list[int]:
     More pieces make more masks but longer keys, which keeps buckets small for ``count`` values.
     """
     pieces = radius + 1
-    while count > _BUCKET_SIZE * 2 ** (64 * (pieces - radius) / pieces):
+    while count > _MEAN_BUCKET * 2 ** (64 * (pieces - radius) / pieces):
         pieces += 1
     bits = [sum(1 << bit for bit in range(piece, 64, pieces)) for piece in range(pieces)]
     masks = [sum(chosen) for chosen in combinations(bits, pieces - radius)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def fingerprint_links(distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs of ``fingerprint`` values that connect all those within ``radius`` bits of each other.
+def _longer_masks(mask: Column, radius: int) -> Column:
+    """Extensions of ``mask`` such that close fingerprints that agree under it agree under one."""
+    bits = F.lit(np.left_shift(1, np.arange(64)).tolist()).cast("array<bigint>")
+    free = F.filter(bits, lambda bit: bit.bitwiseAND(mask) == 0)
 
-    A bucket of more than ``tile_size`` values is cut into parts, and every two parts form a tile
-    that any task can take. No value and no link is left out.
+    def with_piece(piece: Column) -> Column:
+        own = F.filter(free, lambda _, at: at % (radius + 1) == piece)
+        return F.aggregate(own, mask, lambda longer, bit: longer.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(radius)), with_piece)
+
+
+def buckets(distinct: DataFrame, radius: int, largest: int = LARGEST_BUCKET) -> DataFrame:
+    """Each ``fingerprint`` with its buckets. Any two within ``radius`` share a ``bucket``.
+
+    None holds more than ``largest``: a fuller one is keyed by more bits until it has come apart.
     """
-    if not 0 <= radius < 32:
-        raise ValueError("the radius must be from 0 to 31 bits")
-    masks = F.lit(key_masks(distinct.count(), radius)).cast("array<bigint>")
-    entries = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    entries = entries.select(bucket.alias("bucket"), "fingerprint")
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    crowded = scratch_table(sizes.where(F.col("parts") > 1))
-
-    parts = F.coalesce("parts", F.lit(1))
-    entries = lookup(entries, crowded, ["bucket"]).select(
-        "bucket",
-        "fingerprint",
-        F.pmod(F.xxhash64("fingerprint"), parts).alias("own"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
-    )
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = entries.select(tile.alias("tile"), "fingerprint")
-    tiles = tiles.repartition(task_count(distinct.sparkSession), "tile")
+    if radius < 0 or 2**radius > largest:
+        raise ValueError(f"buckets of {largest} do not suit a radius of {radius}")
+
+    def keyed(rows: DataFrame, masks: Column) -> DataFrame:
+        key = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        return rows.select("fingerprint", F.explode(masks).alias("mask")).withColumn("bucket", key)
+
+    settled = []
+    entries = keyed(distinct, F.lit(key_masks(distinct.count(), radius)).cast("array<bigint>"))
+    while True:
+        crowded = scratch_table(entries.groupBy("bucket").count().where(F.col("count") > largest))
+        if crowded.isEmpty():
+            return union_all([*settled, entries]).select("bucket", "fingerprint")
+        settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
+        unsettled = lookup(entries, crowded, ["bucket"], "left_semi")
+        entries = scratch_table(keyed(unsettled, _longer_masks(F.col("mask"), radius)).distinct())
+
+
+def fingerprint_links(entries: DataFrame, radius: int) -> DataFrame:
+    """Pairs of fingerprints that connect all those within ``radius`` bits in any of ``buckets``."""
 
     def scan(batches: Batches) -> Batches:
         for batch in whole_groups(batches):
             ends = spanning_links(*(column.to_numpy() for column in batch.columns), radius)
             yield pa.record_batch(list(ends), ["one", "other"])
 
-    return tiles.sortWithinPartitions("tile").mapInArrow(scan, "one BIGINT, other BIGINT")
+    spread = entries.repartition(task_count(entries.sparkSession), "bucket")
+    return spread.sortWithinPartitions("bucket").mapInArrow(scan, "one BIGINT, other BIGINT")
 
 
 def _grouped(prints: DataFrame, radius: int) -> DataFrame:
     """A stored table of fingerprints with the ``root`` that all of a connected group share."""
     distinct = scratch_table(prints.select("fingerprint").distinct())
-    roots = component_roots(fingerprint_links(distinct, radius))
+    roots = component_roots(fingerprint_links(buckets(distinct, radius), radius))
     rooted = lookup(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 

@@ -44,14 +44,14 @@ def clustered(count, seed):
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 31])
-def test_the_bit_sliced_scan_finds_exactly_the_close_pairs_of_each_tile(radius):
+def test_the_bit_sliced_scan_finds_exactly_the_close_pairs_of_each_bucket(radius):
     values = np.random.default_rng(1).choice(clustered(300, radius).view(np.uint64), 2200)
-    tiles = np.repeat(np.arange(6), [1, 63, 64, 65, 2, 2005])
+    buckets = np.repeat(np.arange(6), [1, 63, 64, 65, 2, 2005])
     found = np.zeros((len(values), len(values)), int)
-    for left, right in close_pairs(tiles, values, radius):
+    for left, right in close_pairs(buckets, values, radius):
         np.add.at(found, (left, right), 1)
     close = np.bitwise_count(values[:, None] ^ values) <= radius
-    assert (found == np.triu(close & (tiles[:, None] == tiles), 1)).all()
+    assert (found == np.triu(close & (buckets[:, None] == buckets), 1)).all()
 
 
 @pytest.mark.parametrize("count", [10, 10**7, 10**10])
@@ -62,10 +62,14 @@ def test_close_fingerprints_share_a_key_at_every_corpus_size(count):
         assert any(flipped & mask == 0 for mask in masks)
 
 
-def test_crowded_buckets_are_tiled_without_losing_a_link(spark):
-    values = clustered(500, 2).tolist()
+def test_crowded_buckets_are_divided_without_losing_a_link(spark):
+    draw = random.Random(2)
+    crowd = {sum(1 << bit for bit in draw.sample(range(63), 5)) for _ in range(400)}
+    values = sorted(crowd.union(clustered(500, 2).tolist()))
     distinct = frame(spark, "fingerprint BIGINT", [(value,) for value in values])
-    links = rows_of(simhash.fingerprint_links(distinct, 4, tile_size=5))
+    entries = simhash.buckets(distinct, 4, largest=24)
+    assert max(Counter(rows_of(entries, "bucket")).values()) <= 24
+    links = rows_of(simhash.fingerprint_links(entries, 4))
     assert groups(values, links) == groups(values, within(values, 4))
 
 
