@@ -63,9 +63,12 @@ def fit(
     It is fitted on at most ``most_pages`` pages of up to ``largest_page_bytes``, picked by hash,
     and on practice layouts of their wording. The layouts alone suffice if there are no pages.
     """
-    fitting = pages.select("html").where(F.octet_length("html") <= largest_page_bytes)
-    sample = fitting.orderBy(F.xxhash64("html"), "html").limit(most_pages).collect()
-    parsed = [leaf_blocks(page) for page in dict.fromkeys(row.html for row in sample)]
+    # Thinning first keeps every task from sending its own ``most_pages`` candidates.
+    lottery = F.abs(F.xxhash64("html") / 2.0**63)
+    is_drawn = lottery * pages.count() <= 2 * most_pages
+    drawn = pages.select("html").where(is_drawn & (F.octet_length("html") <= largest_page_bytes))
+    sample = drawn.distinct().orderBy(lottery, "html").limit(most_pages).collect()
+    parsed = [leaf_blocks(row.html) for row in sample]
     marked = [(blocks, labels) for blocks in parsed if any(labels := landmark_labels(blocks))]
     wording = [word for block in chain(*parsed) for word in block.text.split()]
     practice = PracticePages(wording, seed)
