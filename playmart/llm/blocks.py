@@ -1,6 +1,6 @@
 """Running a function over a DataFrame in blocks of whole rows that fit in a task's memory."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,29 +32,27 @@ def map_blocks(
     """
     added = StructType.fromDDL(results)
     kept = rows.drop(*added.names).columns
-    sent = by_position(rows, [*inputs, *kept])
-    schema = StructType([*sent.schema.fields[len(inputs) :], *added.fields])
+    # Numbered names cannot clash with the results, and need no quoting.
+    aliases = {name: f"_{at}" for at, name in enumerate([*inputs, *kept])}
+    sent = rows.select([_literal_column(name).alias(alias) for name, alias in aliases.items()])
+    given, passed = ([aliases[name] for name in names] for names in (inputs, kept))
+    schema = StructType([*sent.select(passed).schema, *added])
     names, types = schema.names, to_arrow_schema(added).types
 
     def run(batches: Batches) -> Batches:
         for block in blocks_of(batches, block_bytes):
-            columns = zip(compute(*block.columns[: len(inputs)]), types, strict=True)
+            columns = zip(compute(*block.select(given).columns), types, strict=True)
             computed = [pa.array(column, kind) for column, kind in columns]
-            yield pa.record_batch([*block.columns[len(inputs) :], *computed], names)
+            yield pa.record_batch([*block.select(passed).columns, *computed], names)
 
     return sent.mapInArrow(run, schema).toDF(*kept, *added.names)
 
 
-def literal_column(name: str) -> Column:
+def _literal_column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def by_position(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The named columns as ``_0``, ``_1`` and so on, which cannot clash with anything."""
-    return rows.select([literal_column(name).alias(f"_{at}") for at, name in enumerate(names)])
-
-
 def blocks_of(batches: Batches, size: int) -> Batches:
     """Slices whose first column has a total length up to ``size``; a longer row stands alone."""
     for batch in batches:
