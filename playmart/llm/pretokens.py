@@ -9,7 +9,8 @@ import re
 import sys
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from playmart.llm.texts import Texts
 
@@ -18,15 +19,23 @@ LOOKAHEAD = 2
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+_SURROGATES = slice(0xD800, 0xE000)
+# Arrow takes these four control characters for white space; the split pattern does not.
+_INFORMATION_SEPARATORS = slice(0x1C, 0x20)
 
 
 def character_classes() -> np.ndarray:
-    """For every code point, whether it is a letter, a number, white space or something else."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
-    classes = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = kind
+    """For every code point, whether it is a letter, a number, white space or something else.
+
+    The answer comes from Arrow's Unicode tables, so a character newer than those is no letter.
+    """
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    points = np.delete(np.arange(len(classes)), _SURROGATES)
+    characters = pa.array(map(chr, points), pa.string(), size=len(points))
+    tests = {_LETTER: pc.utf8_is_alpha, _NUMBER: pc.utf8_is_numeric, _SPACE: pc.utf8_is_space}
+    for kind, test in tests.items():
+        classes[points[test(characters).to_numpy(zero_copy_only=False)]] = kind
+    classes[_INFORMATION_SEPARATORS] = _OTHER
     return classes
 
 

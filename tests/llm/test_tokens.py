@@ -1,7 +1,6 @@
 """Byte-level BPE and edit-aware counts, against the tiktoken library."""
 
 import random
-import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -51,9 +50,8 @@ def test_blocks_encode_like_the_library_and_decode_again(codec, library_encoder,
 
 
 def test_every_kind_of_character_is_split_like_the_library(codec, library_encoder):
-    points = [*range(0x3100), *range(0x3100, 0x20000, 13)]
-    known = [chr(point) for point in points if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
-    texts = [f"a{c}'s {c}1  {c}" for c in known]
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 101)]
+    texts = [f"a{c}'s {c}1  {c}" for c in map(chr, points)]
     assert codec.encode(Texts(pa.array(texts))).to_pylist() == list(map(library_encoder, texts))
 
 
