@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import union_all
 from playmart.operators.ranking import numbered, running_total
 from playmart.session import scratch_table
 
@@ -31,9 +32,7 @@ def shuffled(
     records = docs.drop("shard", "slot").select(
         F.struct("*").alias("record"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
     )
-    scattered = _scatter(records, bucket_bytes)
-
-    sizes = scratch_table(scattered.groupBy("bucket").agg(F.count("*").alias("size")))
+    scattered, sizes = _scatter(records, bucket_bytes)
     layout = running_total(sizes, [], ["bucket"], "size", "end")
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key")) - 1
     arrived = scattered.withColumn("arrival", arrival.cast("long")).join(layout, "bucket")
@@ -71,21 +70,30 @@ def fisher_yates_place(index: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(index, size - 1), index, swap)
 
 
-def _scatter(records: DataFrame, bucket_bytes: int) -> DataFrame:
-    """``records`` with their ``bucket``."""
+def _scatter(records: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """``records`` with their ``bucket``, and the ``size`` of each bucket.
+
+    One tally of the keys gives both the number of buckets and their sizes, so the texts are read
+    once before they are shuffled, and once more only if some have too many copies for a bucket.
+    """
     text_bytes = F.sum(F.octet_length("record.text")).alias("bytes")
     tallies = scratch_table(records.groupBy("key").agg(F.count("*").alias("copies"), text_bytes))
     rows, size, most_copies = tallies.agg(F.sum("copies"), F.sum("bytes"), F.max("copies")).first()
     if rows and most_copies > BUCKET_ROWS:
-        crowded = scratch_table(tallies.where(F.col("copies") > BUCKET_ROWS).select("key"))
-        records = _spread_copies(records, crowded)
+        is_crowded = F.col("copies") > BUCKET_ROWS
+        crowded = scratch_table(tallies.where(is_crowded).select("key"))
+        spread = _spread_copies(records.join(crowded, "key", "semi"))
+        records = records.join(crowded, "key", "anti").unionByName(spread)
+        singles = spread.select("key", F.lit(1).alias("copies"))
+        tallies = union_all([tallies.where(~is_crowded), singles])
     buckets = math.ceil(max(1, (rows or 0) / BUCKET_ROWS, (size or 0) / bucket_bytes))
-    return records.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    bucket = F.pmod("key", F.lit(buckets)).alias("bucket")
+    sizes = tallies.groupBy(bucket).agg(F.sum("copies").alias("size"))
+    return records.select("*", bucket), scratch_table(sizes)
 
 
-def _spread_copies(records: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Give each copy of the ``crowded`` keys a key of its own, as they would overfill a bucket."""
-    copies = records.join(crowded, "key", "semi").withColumn("row", F.monotonically_increasing_id())
-    spread = numbered(copies, ["key"], ["row"], "copy")
-    spread = spread.select("record", F.xxhash64("key", "copy").alias("key"))
-    return records.join(crowded, "key", "anti").unionByName(spread)
+def _spread_copies(copies: DataFrame) -> DataFrame:
+    """Give each of the records that share a key a key of its own."""
+    rows = copies.withColumn("row", F.monotonically_increasing_id())
+    spread = numbered(rows, ["key"], ["row"], "copy")
+    return spread.select("record", F.xxhash64("key", "copy").alias("key"))
