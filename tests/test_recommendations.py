@@ -68,6 +68,20 @@ def test_fifty_long_histories_travel_as_lists_and_not_as_pairs(spark, monkeypatc
         track_neighbours(spark.range(50 * 5000).select(user, track).toDF("user_id", "track_id"))
 
 
+def test_a_large_catalogue_does_not_cut_histories_into_pairs(spark, monkeypatch):
+    def count_rows(tiles, _min_common):
+        assert tiles.count() <= 200 * 36
+        raise Stopped
+
+    user = F.col("id") % 200
+    track = ((F.floor(F.col("id") / 200) + 50 * user) % 10_000).cast("string")
+    listens = spark.range(200 * 100).select(user, track).toDF("user_id", "track_id")
+    monkeypatch.setattr(colistening, "task_count", lambda _: 8)
+    monkeypatch.setattr(colistening, "_similarities", count_rows)
+    with pytest.raises(Stopped):
+        track_neighbours(listens, block_size=20)
+
+
 def test_first_unplayed_is_exact_however_much_has_been_played(spark):
     draw, tracks = random.Random(5), [f"t{number:03}" for number in range(100)]
     histories = [[], tracks, tracks[:97], tracks[:40], tracks[1::2], tracks[3:]]
