@@ -117,9 +117,10 @@ def _around_at_sign(domain: re.Pattern) -> Parser:
     """A parser for a mailbox before the anchor and a domain after it."""
 
     def parse(text: str, start: int, end: int, floor: int) -> Reading:
-        first = _left_edge(text, start, floor, _MAILBOX)
-        found = domain.match(text, end) if first < start else None
-        return found and (first, found.end(), True)
+        # The domain comes first: a mailbox can hold further anchors, which would each walk it anew.
+        found = domain.match(text, end)
+        first = _left_edge(text, start, floor, _MAILBOX) if found else start
+        return (first, found.end(), True) if first < start else None
 
     return parse
 

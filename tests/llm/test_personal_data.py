@@ -105,3 +105,10 @@ def test_the_report_matches_the_patterns_without_a_shuffle(spark, mixed_dir):
     rows = stored(mixed_dir, "documents", "doc_id", "text")
     assert Counter(rows_of(report)) == Counter(expected(*row) for row in rows)
     assert "Exchange" not in plan_of(report)
+
+
+def test_a_megabyte_of_encoded_at_signs_is_not_walked_again_for_each():
+    # The address is made up for this test.
+    noise = "a%40" * 250_000 + " "
+    found = personal_spans(noise + "ann%40example.org")
+    assert found == [("spelled_email", len(noise), len(noise) + 17)]
