@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from playmart.llm import arrays, queries
 from playmart.llm.decontamination import find_contamination
 from playmart.llm.fm_index import FmIndex, suffix_array
+from playmart.llm.queries_sql import BENCHMARK_OVERLAP
 from tests.llm.corpus import documents, sha256, stored
 from tests.support import frame, plan_of, rows_of
 
@@ -67,6 +69,16 @@ def test_the_query_matches_a_scan_and_shuffles_no_document(spark, mixed_dir):
     assert "Exchange" not in plan_of(result)
 
 
+def test_the_query_matches_its_sql(spark, mixed_dir):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{mixed_dir}/{name}.parquet'")
+        stated = connection.sql(BENCHMARK_OVERLAP)
+        result = queries.benchmark_overlap(spark, mixed_dir)
+        assert result.columns == stated.columns
+        assert Counter(rows_of(result)) == Counter(stated.fetchall())
+
+
 def test_spans_merge_alike_in_one_benchmark_block_or_many(spark):
     items = [(10, "b c d e"), (9, "D, E, F"), (9, "D, E, F"), (None, "zed")]
     items += [(2, "x y"), (3, "b c d")]
