@@ -95,18 +95,22 @@ def perplexity_bands(scored: DataFrame, fence: float, lowest_share: float) -> Da
     )
 
 
-def judge_quality(docs: DataFrame, fence: float = 4.0, lowest_share: float = 0.005) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, fence: float = 4.0, lowest_share: float = 0.005, word_bits: int = 20
+) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the measures, the perplexity, its band and ``kept``.
 
     The language model is counted over all of ``docs``, and the ``perplexity_bands`` over all that
     pass the measures. A document is kept if it passes those and lies in its language's band, which
     is widened for short texts. Documents without a ``lang`` share a band. One without words fails,
     and has no perplexity.
+
+    Words are hashed to ``2 ** word_bits`` slots, and those that share a slot count as one word.
     """
     measured = with_measures(docs.select("doc_id", "lang", "text"))
     measured = measured.withColumn("text_hash", F.xxhash64("text")).drop("text")
     measured = scratch_table(measured.fillna({"lang": ""}))
-    model = kneser_ney.fit(docs, measured.agg(F.sum("n_words")).first()[0] or 0)
+    model = kneser_ney.fit(docs, measured.agg(F.sum("n_words")).first()[0] or 0, word_bits)
     scores = kneser_ney.perplexities(docs, model)
     scored = scratch_table(lookup(measured, scores, ["text_hash", "n_words"]))
 
