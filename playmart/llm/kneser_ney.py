@@ -9,6 +9,7 @@ bigrams, whose lookups would otherwise crowd single shards.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ _SCRAMBLE = 0x9E3779B97F4A7C15
 # What is tallied for each word: the bigrams that it starts, how many distinct ones of those occur
 # once, twice and more often, and the distinct bigrams that it ends.
 _TALLIES = 5
-_FINAL_TALLIES = 4
+# Tallies are added up in this many slabs, each by one task.
+_SLABS = 20
 
 
 @dataclass(frozen=True)
@@ -173,10 +175,11 @@ def _sparse(cells: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _total_tallies(shards: DataFrame, hashing: Hashing) -> np.ndarray:
-    """The sum of the shards' tallies, taken in two steps on executors and a last small one here."""
+    """The sum of the shards' tallies. Executors finish it, so each cell is collected only once."""
+    size = (_TALLIES << hashing.word_bits) + 4
 
     def total(batches: Batches) -> np.ndarray:
-        tallies = np.zeros((_TALLIES << hashing.word_bits) + 4, np.int64)
+        tallies = np.zeros(size, np.int64)
         for row in blocks_of(batches, 0):
             steps, values = varints.unpack(row.column(0))[0].reshape(2, -1)
             tallies[np.cumsum(steps)] += values
@@ -184,11 +187,14 @@ def _total_tallies(shards: DataFrame, hashing: Hashing) -> np.ndarray:
 
     def add_up(batches: Batches) -> Batches:
         cells = np.flatnonzero((tallies := total(batches)) != 0)
-        yield pa.record_batch([_sparse(cells, tallies[cells])], ["tallies"])
-
-    partial = shards.select("tallies").mapInArrow(add_up, "tallies BINARY")
-    partial = partial.repartition(_FINAL_TALLIES).mapInArrow(add_up, "tallies BINARY")
-    return total(partial.toArrow().to_batches())
+        slabs = cells * _SLABS // size
+        for start, end in pairwise(arrays.run_offsets(slabs)):
+            own = cells[start:end]
+            yield pa.record_batch({"tallies": _sparse(own, tallies[own]), "slab": [slabs[start]]})
+
+    layout = "tallies BINARY, slab BIGINT"
+    partial = shards.select("tallies").mapInArrow(add_up, layout)
+    return total(partial.repartition("slab").mapInArrow(add_up, layout).toArrow().to_batches())
 
 
 def _word_weights(tallies: np.ndarray, prune: bool) -> dict[str, np.ndarray]:
