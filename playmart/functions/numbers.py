@@ -56,3 +56,8 @@ def has_direction(vector: ColumnOrName) -> Column:
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     # Not finding a value gives null, rather than false, exactly when the list holds a null.
     return is_finite(largest) & (largest > 0) & ~F.array_contains(vector, float("nan"))
+
+
+def sum_of_all(value: ColumnOrName) -> Column:
+    """The sum over a group, or null if any of its values is null."""
+    return F.when(F.count(value) == F.count("*"), F.sum(value))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
-from playmart.operators.file_checks import lacks_data
+from playmart.operators.file_checks import lacks_data, record_count
 from playmart.operators.staging import (
     MAX_FILE_NAME_LENGTH,
     STAGING_COLUMNS,
@@ -185,7 +185,8 @@ def stage_files(
     already staged is read from the table itself, so a rerun stages nothing twice.
     """
     known = table.read().select(F.col("file_name").alias("file_path"), F.lit(True).alias("known"))
-    verdict = F.when(name_too_long("file_path"), "long_name").when(lacks_data(), "invalid")
+    is_invalid = lacks_data(record_count())
+    verdict = F.when(name_too_long("file_path"), "long_name").when(is_invalid, "invalid")
     outcome = F.coalesce(F.when(F.col("known"), "already_staged"), "verdict", F.lit("staged"))
     judged = scratch_table(
         files.select("file_path", verdict.alias("verdict"))

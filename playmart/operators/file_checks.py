@@ -50,25 +50,38 @@ def check_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def lacks_data() -> Column:
-    """Whether a JSON or CSV file fails its check. Files of other kinds never do."""
+def record_count() -> Column:
+    """The elements of a JSON list or the records of CSV, header included; otherwise null."""
+    path = F.col("logical_path")
+    is_list = path.endswith(".json") & opens_with("content", "[")
+    return F.when(is_list, item_count("content")).when(
+        path.endswith(".csv"), F.array_size(csv_records("content"))
+    )
+
+
+def lacks_data(records: Column) -> Column:
+    """Whether a JSON or CSV file with that ``record_count`` fails. Other files never do."""
     path = F.col("logical_path")
-    elements = F.when(opens_with("content", "["), item_count("content"))
     return (
-        F.when(path.endswith(".json"), or_zero(elements) == 0)
-        .when(path.endswith(".csv"), or_zero(F.size(csv_records("content"))) < 2)
+        F.when(path.endswith(".json"), or_zero(records) == 0)
+        .when(path.endswith(".csv"), or_zero(records) < 2)
         .otherwise(False)
     )
 
 
 def check_folders(files: DataFrame) -> DataFrame:
     """Whether each folder has both JSON and CSV files, and all of them hold data."""
+    return folder_report(files, record_count())
+
+
+def folder_report(files: DataFrame, records: Column) -> DataFrame:
+    """``check_folders`` for files whose ``record_count`` is ``records``."""
     path = F.col("logical_path")
     judged = files.select(
         F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder"),
         path.endswith(".json").alias("is_json"),
         path.endswith(".csv").alias("is_csv"),
-        lacks_data().alias("is_bad"),
+        lacks_data(records).alias("is_bad"),
     )
     counts = judged.groupBy("folder").agg(
         F.count_if("is_json").alias("json_files"),

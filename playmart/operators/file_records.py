@@ -92,15 +92,16 @@ def ending_in(files: DataFrame, ending: str) -> DataFrame:
     return files.where(F.col("logical_path").endswith(ending))
 
 
-def json_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def json_rows(files: DataFrame, fields: Sequence[Field], before: Column | int = 0) -> DataFrame:
     """The objects of JSON files that hold an array or one object, with their place in the file.
 
-    A value that is absent or does not parse is null, and its record stays.
+    A value that is absent or does not parse is null, and its record stays. ``before`` counts the
+    file's elements that precede ``content``.
     """
-    found = files.select("file_path", F.posexplode(parse_items("content")).alias("place", "record"))
+    found = files.select("*", F.posexplode(parse_items("content")).alias("at", "record"))
     texts = found.where(is_object("record")).select(
         "file_path",
-        from_one("place").alias("record_pos"),
+        (from_one("at") + before).alias("record_pos"),
         *[string_at("record", f"$['{field.name}']").alias(field.column) for field in fields],
     )
     return texts.withColumns({field.column: field.parse(F.col(field.column)) for field in fields})

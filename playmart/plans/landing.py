@@ -1,6 +1,7 @@
 """Landing files, reading them, and checking that they hold data.
 
 Queries on landed files read the ``landed_files`` table, or the real folder ``landing_dir``.
+The CSV and JSON Lines files of a real folder are streamed record by record.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,12 @@ from playmart.errors import DataCheckError
 from playmart.functions.text import joined
 from playmart.functions.times import epoch_of
 from playmart.jobs import landing
-from playmart.operators import file_checks, file_records, snapshots
+from playmart.operators import file_checks, file_pieces, file_records, snapshots
 from playmart.operators.file_records import CATALOG_FIELDS, TRANSACTION_FIELDS, USER_FIELDS, Field
 from playmart.operators.pages import Paging
 from playmart.plans.defaults import RUN_TIME, SEED, output_folder
 from playmart.schemas import AUDIO_COLUMNS
-from playmart.sources.landing import read_csv_records
+from playmart.sources.landing import read_csv_records, read_landing_pieces
 from playmart.sources.tables import InputTables
 from playmart.sources.versioned import publish
 
@@ -86,6 +87,9 @@ def read_json_landing(
     """
     files = _landed(spark, data_dir, landing_dir, "/users.json")
     report = f"{output_folder(spark, output_dir)}/unreadable_files"
+    if landing_dir:
+        unreadable = publish(file_pieces.unreadable_json(files), report)
+        return file_pieces.json_rows(files, unreadable, USER_FIELDS)
     publish(file_records.unreadable_json(files), report)
     return file_records.json_rows(files, USER_FIELDS)
 
@@ -148,7 +152,8 @@ def check_json_files(
 
     Raises ``DataCheckError`` if there is no JSON file, as an empty report would look like success.
     """
-    return file_checks.check_json_files(_required(spark, data_dir, landing_dir, ".json"))
+    checks = file_pieces if landing_dir else file_checks
+    return checks.check_json_files(_required(spark, data_dir, landing_dir, ".json"))
 
 
 def check_csv_files(
@@ -158,7 +163,8 @@ def check_csv_files(
 
     Raises ``DataCheckError`` if there is no CSV file, as an empty report would look like success.
     """
-    return file_checks.check_csv_files(_required(spark, data_dir, landing_dir, ".csv"))
+    checks = file_pieces if landing_dir else file_checks
+    return checks.check_csv_files(_required(spark, data_dir, landing_dir, ".csv"))
 
 
 def check_landing_folders(
@@ -168,11 +174,15 @@ def check_landing_folders(
 
     A folder passes if it has both JSON and CSV files and none of them is empty or damaged.
     """
-    return file_checks.check_folders(_landed(spark, data_dir, landing_dir, ""))
+    checks = file_pieces if landing_dir else file_checks
+    return checks.check_folders(_landed(spark, data_dir, landing_dir, ""))
 
 
 def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None, ending: str) -> DataFrame:
-    return InputTables(spark, data_dir).landed(landing_dir, ending)
+    """The pieces of the files in a real folder, or else the whole files of the table."""
+    if landing_dir:
+        return read_landing_pieces(spark, landing_dir, ending)
+    return InputTables(spark, data_dir).landed(ending=ending)
 
 
 def _csv_records(

@@ -1,4 +1,4 @@
-"""Real landing folders, read as whole files like those of ``landed_files`` or as CSV records."""
+"""Real landing folders, read as whole files like those of ``landed_files`` or record by record."""
 
 from collections.abc import Iterator, Sequence
 
@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.csv_text import csv_line
-from playmart.functions.text import trimmed
+from playmart.functions.text import has_text, trimmed
 from playmart.functions.times import in_utc
+from playmart.operators.joins import union_all
 from playmart.session import prepare
 from playmart.sources.filesystem import FileSystem
 
 # A part file of an export or snapshot: the output's name, and its format or else its epoch.
 _OUTPUT_PART = r"\A(.+?)(?:\.(json|csv)|/snapshot_epoch=(\d+))/part-[^/]*\z"
 _HIDDEN_FILES = "[._]*.{json,csv}"
+# The CSV reader reserves room for this many fields, and fails the job at a record with more.
+_MOST_FIELDS = 1 << 18
 
 
 def read_landing_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
@@ -28,21 +31,35 @@ def read_landing_folder(spark: SparkSession, folder: str, ending: str = "") -> D
     named so get a null ``content``, so that checks report them. Files are read whole, and one of
     more than 2 GB fails the job.
     """
-    scan = _reader(spark, ending).format("binaryFile").load(folder)
-    files = _with_paths(scan, _decoded(F.col("_metadata.file_path"))).select(
-        "file_path",
-        "logical_path",
-        in_utc("modificationTime").alias("landed_at"),
-        _plain_text(F.col("content")).alias("content"),
-    )
-    # The scan skips zero-byte files. An empty part counts only if its output has no other.
-    listed = _with_paths(_listing(scan), _decoded(F.col("value"))).drop("value")
-    empty = listed.join(files, "logical_path", "left_anti").withColumn("content", F.lit(""))
-    skipped = pa.table({"file_path": pa.array(_hidden_files(spark, folder), pa.string())})
-    hidden = _with_paths(spark.createDataFrame(skipped), F.col("file_path"))
-    for more in (empty, hidden):
-        files = files.unionByName(more, allowMissingColumns=True)
-    return files.where(F.col("logical_path").endswith(ending))
+    files, unread = _files(spark, folder, ending)
+    return union_all([files.withColumn("content", _plain_text(F.col("content"))), unread])
+
+
+def read_landing_pieces(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """Like ``read_landing_folder``, but with a row for each piece of a file that can be cut up.
+
+    A piece's ``content`` is one CSV record, or one line of JSON Lines as an array, so such files
+    may have any size. ``block`` and ``place`` order them. Every file also has one row without a
+    place. That holds the whole of a JSON document, whose validity depends on all of it, and nothing
+    of any other file.
+    """
+    files, unread = _files(spark, folder, ending)
+    logical = F.col("logical_path")
+    is_json = logical.endswith(".json")
+    is_document = is_json & (logical == F.col("file_path"))
+    pieces = [
+        files.where(is_document).withColumn("content", _plain_text(F.col("content"))),
+        files.where(~is_document).withColumn("content", F.when(is_json, "[]").otherwise("")),
+        unread,
+    ]
+    if not ending.endswith(".csv"):
+        lines = _located(_reader(spark, ending).text(folder, lineSep="\n"), ending)
+        lines = lines.where(is_json & ~is_document & has_text("value"))
+        pieces.append(_placed(lines, F.concat(F.lit("["), "value", F.lit("]"))))
+    if not ending.endswith(".json"):
+        records = _record_texts(spark, folder, ending, width=1, header=False)
+        pieces.append(_placed(records.where(logical.endswith(".csv")), F.col("record_text")))
+    return union_all(pieces).drop("landed_at")
 
 
 def read_csv_records(
@@ -52,26 +69,63 @@ def read_csv_records(
 
     ``header`` declares the fields. ``place`` rises by one from record to record within a file.
     """
-    columns = [f"field_{at}" for at in range(len(header))]
+    return (
+        _record_texts(spark, folder, ending, len(header), header=True)
+        .select("file_path", "record_text")
+        .where(~F.col("record_text").isin("", ",".join(header)))
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+
+
+def _files(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame, DataFrame]:
+    """The files that Spark reads, with their bytes, and the empty and hidden ones that it skips."""
+    scan = _reader(spark, ending).format("binaryFile").load(folder)
+    files = _located(scan, ending).select(
+        "file_path", "logical_path", in_utc("modificationTime").alias("landed_at"), "content"
+    )
+    # An empty part counts only if its output has no other.
+    listed = _with_paths(_listing(scan), _decoded(F.col("value"))).drop("value")
+    empty = listed.join(files, "logical_path", "left_anti").withColumn("content", F.lit(""))
+    skipped = pa.table({"file_path": pa.array(_hidden_files(spark, folder), pa.string())})
+    hidden = _with_paths(spark.createDataFrame(skipped), F.col("file_path"))
+    return files, union_all([empty, hidden]).where(F.col("logical_path").endswith(ending))
+
+
+def _record_texts(
+    spark: SparkSession, folder: str, ending: str, width: int, header: bool
+) -> DataFrame:
+    """The ``record_text`` of CSV records, whether or not they have ``width`` fields."""
+    columns = [f"field_{at}" for at in range(width)]
     schema = ", ".join(f"{name} STRING" for name in [*columns, "misfit"])
     # Splitting at LF keeps a CRLF inside quotes as it is, but leaves the CR of a record's end.
     scan = _reader(spark, ending).csv(
         folder,
         schema,
-        header=True,
+        header=header,
         multiLine=True,
         lineSep="\n",
         escape='"',
+        maxColumns=_MOST_FIELDS,
         columnNameOfCorruptRecord="misfit",
     )
     values = [*map(F.col, columns[:-1]), F.regexp_replace(columns[-1], r"\r\z", "")]
-    text = F.coalesce(F.regexp_replace("misfit", r"\A\n+|\r?\n?\z", ""), csv_line(values))
-    return (
-        _with_paths(scan, _decoded(F.col("_metadata.file_path")))
-        .where(F.col("logical_path").endswith(ending))
-        .select("file_path", text.alias("record_text"))
-        .where(~F.col("record_text").isin("", ",".join(header)))
-        .withColumn("place", F.monotonically_increasing_id())
+    is_empty_line = (F.col("field_0") == "\r") & F.lit(width == 1)
+    fitting = F.when(is_empty_line, "").otherwise(csv_line(values))
+    text = F.coalesce(F.regexp_replace("misfit", r"\A\n+|\r?\n?\z", ""), fitting)
+    return _located(scan, ending).withColumn("record_text", text)
+
+
+def _located(scan: DataFrame, ending: str) -> DataFrame:
+    """The rows of the files with that ``ending``, with their paths and their ``block``'s start."""
+    rows = scan.withColumn("block", F.col("_metadata.file_block_start"))
+    rows = _with_paths(rows, _decoded(F.col("_metadata.file_path")))
+    return rows.where(F.col("logical_path").endswith(ending))
+
+
+def _placed(rows: DataFrame, text: Column) -> DataFrame:
+    content, place = F.make_valid_utf8(text), F.monotonically_increasing_id()
+    return rows.select(
+        "file_path", "logical_path", content.alias("content"), "block", place.alias("place")
     )
 
 

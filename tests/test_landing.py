@@ -17,6 +17,7 @@ from playmart.operators.pages import Paging
 from playmart.plans import landing
 from playmart.plans.defaults import RUN_TIME, SEED
 from playmart.sources import exports
+from playmart.sources.landing import read_landing_folder, read_landing_pieces
 from playmart.sources.versioned import VersionedTable
 from tests.support import Stopped, evaluate, rows_of, sql_rows, stop, write_tables
 
@@ -251,3 +252,42 @@ def test_streamed_csv_files_read_like_those_held_in_the_table(spark, request, tm
         return [rows_of(t.drop("file_path", "record_text")) for t in (payments, tracks, rejected)]
 
     assert results(folder, tmp_path / "streamed") == results(None, tmp_path / "held")
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
+def test_files_in_pieces_get_the_verdicts_of_whole_files(spark, request, tmp_path, tables):
+    listed = "SELECT file_path, content FROM landed_files WHERE contains(file_path, '/')"
+    # These files and their damage are made up for this test.
+    odd = {
+        "odd/blank.csv": "\r\n\n\r\n",
+        "odd/narrow.csv": '\r\nh\r\n""\r\n\r\n \r\n"a\r\nb",c\r\n,',
+        "odd/wide.csv": "a,b\n" + "x," * 30_000 + '\n"' + "y\n" * 800_000 + '",z',
+        "odd/lines.json/part-0": '{"a": 1}\n{"a": 2}\n',
+        "odd/lines.json/part-1": '{"a": 1}\n{"a":\n',
+        "odd/lines.json/part-2": "\n",
+    }
+    files = dict(sql_rows(listed, request.getfixturevalue(tables))) | odd
+    folder = _write_files(tmp_path, files)
+    whole = read_landing_folder(spark, folder)
+    for query, check in [
+        (landing.check_json_files, file_checks.check_json_files),
+        (landing.check_csv_files, file_checks.check_csv_files),
+        (landing.check_landing_folders, file_checks.check_folders),
+    ]:
+        assert rows_of(query(spark, "", landing_dir=folder)) == rows_of(check(whole))
+
+
+def test_one_part_is_read_by_many_tasks_and_numbered_throughout(spark, tmp_path, out, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4000")
+    lines = "".join(f'{{"name": "{at}"}}\n' for at in range(1, 1001))
+    # The damage is made up for this test.
+    parts = {"users.json/part-0": lines, "users.json/part-1": f"{{\n{lines}{{"}
+    folder = _write_files(tmp_path / "in", parts)
+    pieces = read_landing_pieces(spark, folder, ".json")
+    longest, blocks = pieces.agg(F.max(F.length("content")), F.count_distinct("block")).first()
+    assert longest < 20 and blocks > 3
+
+    users = landing.read_json_landing(spark, "", out, landing_dir=folder)
+    assert rows_of(users, "record_pos", "full_name") == [(at, str(at)) for at in range(1, 1001)]
+    report = VersionedTable(spark, f"{out}/unreadable_files").read()
+    assert rows_of(report) == [(f"file:{folder}/users.json/part-1", "invalid_json")]
