@@ -129,7 +129,9 @@ def recommend_hybrid(
     as ``strategy`` shows.
     """
     tables = InputTables(spark, data_dir)
-    lists = hybrid_recommendations(tables, _features(tables), k)
+    counts = _counts(tables["user_history"])
+    neighbours = scratch_table(colistening.track_neighbours(counts))
+    lists = hybrid_recommendations(tables, counts, neighbours, _features(tables), k)
     return publish(lists, f"{output_folder(spark, output_dir)}/recommend_hybrid")
 
 

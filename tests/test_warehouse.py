@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
+from playmart.jobs import quality_suite
 from playmart.jobs.play_facts import refresh_play_facts
+from playmart.jobs.warehouse import INPUTS
 from playmart.operators import genres, star_schema
 from playmart.operators.features import track_features
 from playmart.operators.tracks import current_tracks
@@ -145,6 +147,16 @@ def test_a_stopped_daily_run_resumes_and_publishes_every_table(
     assert rows_of(warehouse.daily_elt(spark, empty_dir, out)) == audit
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_one_pass_over_the_inputs_gives_the_separate_reports(spark, request, folder):
+    tables, day = InputTables(spark, request.getfixturevalue(folder)), date(2025, 1, 20)
+    profile = quality_suite.InputProfile(tables, day, INPUTS)
+    freshness = quality_suite.freshness_report(tables, day, INPUTS)
+    completeness = quality_suite.completeness_report(tables, INPUTS)
+    assert rows_of(profile.freshness) == rows_of(freshness)
+    assert rows_of(profile.completeness) == rows_of(completeness)
+
+
 def test_play_facts_are_rebuilt_only_on_the_dates_that_changed(spark, out):
     def refresh(tracks: list[tuple], plays: list[tuple]) -> set[str]:
         catalogue = [{"track_id": t, "track_name": name, "artists": ["Ann"]} for t, name in tracks]
