@@ -117,7 +117,7 @@ def recommend_collaborative(
     A track scores the sum of its similarities to everything in the user's history.
     """
     heard = checkpoint(listens(InputTables(spark, data_dir)["user_history"]))
-    return recommend.collaborative(heard, colistening.track_neighbours(heard), k)
+    return recommend.by_colistening(heard, k)
 
 
 def recommend_hybrid(

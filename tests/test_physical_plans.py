@@ -75,3 +75,10 @@ def test_live_charts_count_only_the_touched_windows(spark, small_dir, out, monke
     monkeypatch.setattr(VersionedTable, "replace", lambda _, rows, __: plans.append(plan_of(rows)))
     LiveChart.of_tracks(spark, out)(InputTables(spark, small_dir)["user_history"].limit(20))
     assert plans[0].index("partial_count") < plans[0].index("LeftSemi")
+
+
+def test_pairs_of_tracks_are_counted_where_their_tile_is(spark, small_dir):
+    plan = plan_of(recommendations.recommend_collaborative(spark, small_dir))
+    assert "direct_shuffle_partition_id(task" in plan
+    assert not re.search(r"hashpartitioning\([^)]*second", plan)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, track_id#\d+L", plan)
