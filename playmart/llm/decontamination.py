@@ -2,6 +2,9 @@
 
 A task indexes the shard that it has read, searches it for every window of the benchmark, locates
 the occurrences and merges them into spans to remove. The documents are never shuffled.
+
+Neighbouring windows share a *seed* of half their length. Seeds are searched first, and one that is
+absent rules out all its windows, so a large benchmark costs a fraction of a search per window.
 """
 
 import math
@@ -78,16 +81,23 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _windows(items: pa.Table, window_words: int) -> dict:
-    """The items' words, and the start, length and item of every window."""
+    """The items' words and seeds, and the start, length, item and seed of every window."""
     words = Words(Texts(items["text"].combine_chunks(), lower=True), _SEPARATORS)
     numbers, vocabulary = words.numbered()
-    lengths = np.minimum(words.counts, window_words)
-    starts = arrays.ranges(words.offsets[:-1], np.where(lengths, words.counts - lengths + 1, 0))
+    widths = np.minimum(words.counts, window_words)
+    starts = arrays.ranges(words.offsets[:-1], np.where(widths, words.counts - widths + 1, 0))
+    lengths = widths[words.owners[starts]]
+    halves = (lengths + 1) // 2
+    aligned = starts + -starts % halves
+    seed_starts, firsts, seeds = np.unique(aligned, return_index=True, return_inverse=True)
     return {
         "vocabulary": vocabulary,
         "words": numbers,
+        "seed_starts": seed_starts,
+        "seed_lengths": halves[firsts],
         "starts": starts,
-        "lengths": lengths[words.owners[starts]],
+        "lengths": lengths,
+        "seeds": seeds,
         "items": words.owners[starts],
         "item_ids": items["item_id"].to_pylist(),
     }
@@ -110,16 +120,24 @@ def _searched(rows: DataFrame, windows: Broadcast) -> DataFrame:
     return map_blocks(rows, ["text", "hit_spans", "item_ids"], search, _RESULTS, SHARD_BYTES)
 
 
+def _found_windows(index: FmIndex, asked: np.ndarray, windows: dict) -> tuple[np.ndarray, ...]:
+    """The windows of the ``asked`` words that occur, with their first and end rows in the index."""
+    lows, highs = index.search(asked, windows["seed_starts"], windows["seed_lengths"])
+    seeded = np.flatnonzero((lows < highs)[windows["seeds"]])
+    lows, highs = index.search(asked, windows["starts"][seeded], windows["lengths"][seeded])
+    occurs = lows < highs
+    return seeded[occurs], lows[occurs], highs[occurs]
+
+
 def _occurrences(words: Words, windows: dict) -> tuple[np.ndarray, list[set[str | None]]]:
     """Whether each word of a shard is hit, and the items that each text holds."""
     numbers, vocabulary = words.numbered()
     index = FmIndex(numbers, words.offsets)
     in_shard = pc.index_in(windows["vocabulary"], vocabulary).fill_null(-1).to_numpy()
-    lows, highs = index.search(in_shard[windows["words"]], windows["starts"], windows["lengths"])
+    found, lows, highs = _found_windows(index, in_shard[windows["words"]], windows)
 
     # Items can share a phrase, which is then located only once.
-    found = np.flatnonzero(lows < highs)
-    matches = np.column_stack([lows[found], highs[found] - lows[found], windows["lengths"][found]])
+    matches = np.column_stack([lows, highs - lows, windows["lengths"][found]])
     phrases, phrase_numbers = np.unique(matches, axis=0, return_inverse=True)
     first_rows, counts, lengths = phrases.T
     starts = index.locate(arrays.ranges(first_rows, counts))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -79,6 +80,16 @@ def test_the_query_matches_its_sql(spark, mixed_dir):
         assert Counter(rows_of(result)) == Counter(stated.fetchall())
 
 
+@pytest.mark.parametrize("width", [1, 4, 13])
+def test_a_lone_window_is_found_wherever_it_lies_in_its_item(spark, width):
+    words = [f"w{at}" for at in range(40)]
+    benchmark = frame(spark, "item_id BIGINT, text STRING", [(1, " ".join(words))])
+    windows = [words[at : at + width] for at in range(len(words) - width + 1)]
+    texts = [" ".join(part) for window in windows for part in (window, window[1:], window[:-1])]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark, width)
+    assert rows_of(found, "doc_id", "n_hit") == list(enumerate([width, 0, 0] * len(windows)))
+
+
 def test_spans_merge_alike_in_one_benchmark_block_or_many(spark):
     items = [(10, "b c d e"), (9, "D, E, F"), (9, "D, E, F"), (None, "zed")]
     items += [(2, "x y"), (3, "b c d")]
