@@ -3,7 +3,6 @@
 import re
 from collections import Counter, defaultdict
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -14,7 +13,7 @@ from playmart.llm.decontamination import find_contamination
 from playmart.llm.fm_index import FmIndex, suffix_array
 from playmart.llm.queries_sql import BENCHMARK_OVERLAP
 from tests.llm.corpus import documents, sha256, stored
-from tests.support import frame, plan_of, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, rows_of
 
 WORDS = st.lists(st.integers(0, 2), max_size=80)
 
@@ -70,14 +69,10 @@ def test_the_query_matches_a_scan_and_shuffles_no_document(spark, mixed_dir):
     assert "Exchange" not in plan_of(result)
 
 
-def test_the_query_matches_its_sql(spark, mixed_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{mixed_dir}/{name}.parquet'")
-        stated = connection.sql(BENCHMARK_OVERLAP)
-        result = queries.benchmark_overlap(spark, mixed_dir)
-        assert result.columns == stated.columns
-        assert Counter(rows_of(result)) == Counter(stated.fetchall())
+@pytest.mark.parametrize("tables", ["mixed_dir", "medium_dir"])
+def test_the_query_matches_its_sql(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    assert_matches_sql(queries.benchmark_overlap(spark, data), BENCHMARK_OVERLAP, data)
 
 
 @pytest.mark.parametrize("width", [1, 4, 13])
