@@ -1,15 +1,14 @@
 """A word bigram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The model is counted over a whole corpus and grows with it, so it is kept in shards, each a sorted
-array of bigram hashes with their counts. To score texts, a task sends each shard the bigrams that
-it needs from it, and gets back one sum per text. Texts are never shuffled. Only two things are
-broadcast, both of bounded size: three numbers per slot of the hashed vocabulary, and the commonest
-bigrams, whose lookups would otherwise crowd single shards.
+The model is counted over a whole corpus and grows with it, so its bigrams and its words are both
+kept in shards, each a sorted array of 63-bit hashes with their tallies. To score a block of texts,
+a task sends each shard the keys that it needs from it, and the answers are gathered with the block.
+Only the commonest words and bigrams are broadcast, whose lookups would otherwise crowd single
+shards.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays, varints
-from playmart.llm.blocks import BLOCK_ROWS, Batches, blocks_of
+from playmart.llm.blocks import Batches, blocks_of
 from playmart.llm.texts import Texts, Words
 from playmart.session import new_folder, task_count, with_setting
 
@@ -27,62 +26,65 @@ SHARD_WORDS = 1 << 22
 
 # A bigram is common if at least one in this many words ends it, so no more than this many are.
 COMMON_BIGRAMS = 1 << 23
+# The same for words. Neither changes a score, only where its numbers are looked up.
+COMMON_WORDS = 1 << 20
 
 # Log-probabilities are added up as integers of this many steps per nat, in any order alike.
 _STEPS = 1024
-_ROW_BITS = (BLOCK_ROWS - 1).bit_length()
-_SCRAMBLE = 0x9E3779B97F4A7C15
 # What is tallied for each word: the bigrams that it starts, how many distinct ones of those occur
-# once, twice and more often, and the distinct bigrams that it ends.
+# once, twice and more often, and the distinct bigrams that it ends. A bigram has only its count.
 _TALLIES = 5
-# Tallies are added up in this many slabs, each by one task.
-_SLABS = 20
+# Shards of bigrams are numbered from 0 upwards, and shards of words from -1 downwards.
+_LAYOUT = "shard INT, keys BINARY, tallies BINARY"
 
 
-@dataclass(frozen=True)
-class Hashing:
-    """Maps words to slots, pairs of slots one to one to evenly spread keys, and keys to shards."""
+class Bigrams:
+    """The sorted distinct hashes of a block's ``words``, and those of its bigrams as ``keys``.
 
-    word_bits: int
-    shards: int
+    ``before`` and ``after`` are the places of each key's words; word 0 starts a text. Text ``i``
+    consists of the keys at the places ``numbers[offsets[i]:offsets[i + 1]]``.
+    """
 
-    def bigrams(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slot before each word, its own slot, and the texts' offsets. Slot 0 starts a text."""
-        slots, counts = [], []
+    def __init__(self, strings: pa.Array):
+        hashes, counts = [np.zeros(1, np.int64)], []
         for part in blocks_of([pa.record_batch([strings], ["text"])], BLOCK_BYTES // 8):
             words = Words(Texts(part.column(0)))
-            slots.append((words.hashes() >> 64 - self.word_bits).astype(np.int32).clip(1))
+            hashes.append((words.hashes() >> 1).view(np.int64).clip(1))
             counts.append(words.counts)
-        slots, offsets = np.concatenate(slots), arrays.offsets_of(np.concatenate(counts))
-        before = np.insert(slots, 0, 0)
-        before[offsets] = 0
-        return before[:-1], slots, offsets
+        self.offsets = arrays.offsets_of(np.concatenate(counts))
+        self.words, places = _numbered(np.concatenate(hashes))
+        before = places.copy()
+        before[self.offsets] = 0
+        before, after = before[:-1], places[1:]
+        keys = _pair_keys(self.words[before], self.words[after])
+        self.keys, self.numbers = np.unique(keys, return_inverse=True)
+        self.before, self.after = np.empty((2, len(self.keys)), np.int32)
+        self.before[self.numbers], self.after[self.numbers] = before, after
+
 
-    def keys(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """The key of each pair of slots."""
-        return self._multiplied(before.astype(np.int64) << self.word_bits | after, _SCRAMBLE)
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and each one's place among them. Repeats are not sorted."""
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.astype(np.int32)[encoded.indices.to_numpy()]
 
-    def slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The reverse of ``keys``."""
-        pairs = self._multiplied(keys, pow(_SCRAMBLE, -1, 2**64))
-        return pairs >> self.word_bits, pairs & (1 << self.word_bits) - 1
 
-    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shards that sorted ``keys`` belong to, and the offsets of their runs."""
-        shards = (keys * (self.shards / 4**self.word_bits)).astype(np.int32)
-        offsets = arrays.run_offsets(shards)
-        return shards[offsets[:-1]], offsets
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (arrays.mix(before.view(np.uint64), after.view(np.uint64)) >> 1).view(np.int64)
 
-    def _multiplied(self, values: np.ndarray, factor: int) -> np.ndarray:
-        mask = 4**self.word_bits - 1
-        return values * (factor & mask) & mask
+
+def _split(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted ``keys`` belong to, and the offsets of their runs."""
+    shards = ((keys >> 32) * shard_count >> 31).astype(np.int32)
+    offsets = arrays.run_offsets(shards)
+    return shards[offsets[:-1]], offsets
 
 
 @dataclass(frozen=True)
 class BigramModel:
     """``shards`` has the sorted arrays; ``shared`` what every scoring task needs."""
 
-    hashing: Hashing
+    shard_count: int
     shards: DataFrame
     shared: dict[str, np.ndarray]
 
@@ -100,152 +102,139 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.insert(k / 2, 0, 0)
 
 
-def fit(docs: DataFrame, words: int, word_bits: int = 20, prune: bool = True) -> BigramModel:
+def fit(docs: DataFrame, words: int, prune: bool = True) -> BigramModel:
     """Count the bigrams of every ``text``. ``words`` is about their number, and sizes the shards.
 
-    Words are hashed to ``2 ** word_bits`` slots. With ``prune``, bigrams seen once are counted but
-    not stored, and their probability goes to the back-off. That suits scoring the counted corpus
-    itself, in which gibberish would otherwise be recognised from its own only occurrence.
+    With ``prune``, bigrams seen once are counted but not stored, and their probability goes to the
+    back-off. The vocabulary is every word seen, and one more that stands for any other.
     """
-    if not 1 <= word_bits <= 24:
-        raise ValueError("word_bits must be from 1 to 24")
-    spark = docs.sparkSession
-    hashing = Hashing(word_bits, max(task_count(spark), math.ceil(words / SHARD_WORDS)))
+    shard_count = max(task_count(docs.sparkSession), math.ceil(words / SHARD_WORDS))
 
     def count_blocks(batches: Batches) -> Batches:
         for block in blocks_of(batches, BLOCK_BYTES):
-            keys = np.sort(hashing.keys(*hashing.bigrams(block.column(0))[:2]))
-            runs = arrays.run_offsets(keys)
-            shards, offsets = hashing.split(keys := keys[runs[:-1]])
-            packed = varints.pack_ascending(keys, offsets), varints.pack(np.diff(runs), offsets)
-            yield pa.record_batch([shards, *packed], ["shard", "keys", "counts"])
-
-    layout = "shard INT, keys BINARY, counts BINARY"
-    shards = (
+            found = Bigrams(block.column(0))
+            shards, offsets = _split(found.keys, shard_count)
+            pairs = np.column_stack([found.words[found.before], found.words[found.after]])
+            pairs = arrays.binary_array(pairs.ravel().view(np.uint8), 2 * pairs.itemsize * offsets)
+            packed = pairs.cast(pa.binary()), varints.pack(np.bincount(found.numbers), offsets)
+            yield pa.record_batch([shards, *packed], ["shard", "pairs", "counts"])
+
+    layout = f"{_LAYOUT}, spectrum ARRAY<BIGINT>"
+    merged = _stored(
         docs.select("text")
-        .mapInArrow(count_blocks, layout)
+        .mapInArrow(count_blocks, "shard INT, pairs BINARY, counts BINARY")
         .groupBy("shard")
-        .applyInArrow(lambda parts: _merged(parts, hashing, prune), f"{layout}, tallies BINARY")
+        .applyInArrow(lambda parts: _merged_bigrams(parts, shard_count, prune), layout)
     )
+    bigrams, word_parts = merged.where("shard >= 0"), merged.where("shard < 0")
+    vocabulary = _stored(word_parts.groupBy("shard").applyInArrow(_merged_words, layout))
+
+    total, *of_bigrams = _total_spectrum(bigrams)
+    distinct, *of_words = _total_spectrum(vocabulary)
+    taken, unigram_taken = discounts(np.array(of_bigrams[:4])), discounts(np.array(of_words[:4]))
+    if prune:
+        taken[1] = 1
+    shared = {
+        "discounts": taken,
+        "unigram_discounts": unigram_taken,
+        "unigram_floor": (unigram_taken[[1, 2, 3, 3, 3]] @ of_words or 1) / (sum(of_words) + 1),
+        "distinct_bigrams": max(distinct, 1),
+    }
+    shared["common_keys"], shared["common_counts"] = _at_least(bigrams, 1, total / COMMON_BIGRAMS)
+    common_words = _at_least(vocabulary, _TALLIES, total / COMMON_WORDS)
+    shared["common_words"], shared["common_tallies"] = common_words
+    return BigramModel(shard_count, bigrams.union(vocabulary).drop("spectrum"), shared)
+
+
+def _stored(shards: DataFrame) -> DataFrame:
+    spark = shards.sparkSession
     folder = new_folder(spark, "bigrams")
+    # Rows hold megabytes. Small row groups keep writers and readers from buffering hundreds.
+    small_groups = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
     with with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        shards.write.parquet(folder, compression="zstd")
-    shards = spark.read.schema(shards.schema).parquet(folder)
-
-    shared = _word_weights(_total_tallies(shards, hashing), prune)
-    keys, counts = _at_least(shards, shared["totals"].sum(dtype=float) / COMMON_BIGRAMS)
-    shared |= {"common_keys": keys, "common_gains": _gains(keys, counts, hashing, shared)}
-    return BigramModel(hashing, shards.drop("tallies"), shared)
+        shards.write.options(**small_groups).parquet(folder, compression="zstd")
+    return spark.read.schema(shards.schema).parquet(folder)
 
 
-def _merged(parts: pa.Table, hashing: Hashing, prune: bool) -> pa.Table:
-    """One shard, from the counts that the blocks have sent it."""
-    keys = varints.unpack_ascending(parts["keys"])[0]
-    order = np.argsort(keys)
+def _merged_bigrams(parts: pa.Table, shard_count: int, prune: bool) -> pa.Table:
+    """One shard from the counts that the blocks have sent it, and its part of each word shard."""
+    pairs = arrays.binary_parts(parts["pairs"].combine_chunks())[0].view(np.int64).reshape(-1, 2)
+    order = np.argsort(keys := _pair_keys(*pairs.T))
     runs = arrays.run_offsets(keys := keys[order])
     keys, counts = keys[runs[:-1]], arrays.sums(varints.unpack(parts["counts"])[0][order], runs)
-
-    (before, after), size = hashing.slots(keys), 1 << hashing.word_bits
-    tallies = np.concatenate(
-        [
-            np.bincount(before, counts, size).astype(np.int64),
-            np.bincount((counts.clip(max=3) - 1) * size + before, minlength=3 * size),
-            np.bincount(after, minlength=size),
-            _counts_of_counts(counts),
-        ]
-    )
-    cells = np.flatnonzero(tallies != 0)
     stored = counts > (1 if prune else 0)
+    own = _shard_row(parts, keys[stored], counts[stored], counts)
+
+    words, places = _numbered(pairs[order[runs[:-1]]].ravel())
+    tallies = _word_tallies(places[::2], places[1::2], counts, len(words)).ravel()
+    shards, offsets = _split(words, shard_count)
+    packed = varints.pack_ascending(words, offsets), varints.pack(tallies, _TALLIES * offsets)
+    blank = pa.nulls(len(shards), own["spectrum"].type)
+    return pa.concat_tables([own, pa.table([~shards, *packed, blank], own.column_names)])
+
+
+def _word_tallies(
+    before: np.ndarray, after: np.ndarray, counts: np.ndarray, size: int
+) -> np.ndarray:
+    """The ``_TALLIES`` of ``size`` words, given the counts of distinct bigrams of them."""
+    cells = before.astype(np.int64) * _TALLIES + counts.clip(max=3)
+    tallies = np.bincount(cells, minlength=size * _TALLIES).reshape(size, _TALLIES)
+    tallies[:, 0] = np.bincount(before, counts, size)
+    tallies[:, -1] = np.bincount(after[counts > 0], minlength=size)
+    return tallies
+
+
+def _merged_words(parts: pa.Table) -> pa.Table:
+    """One shard of words, from the parts that the shards of bigrams have sent it."""
+    words, places = _numbered(varints.unpack_ascending(parts["keys"])[0])
+    tallies, done = np.zeros((len(words), _TALLIES), np.int64), 0
+    for block in blocks_of(parts.select(["tallies"]).to_batches(), BLOCK_BYTES // 8):
+        more = varints.unpack(block["tallies"])[0].reshape(-1, _TALLIES)
+        for total, column in zip(tallies.T, more.T, strict=True):
+            np.add.at(total, places[done : done + len(more)], column)
+        done += len(more)
+    return _shard_row(parts, words, tallies, tallies[:, -1])
+
+
+def _shard_row(
+    parts: pa.Table, keys: np.ndarray, tallies: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """The ``spectrum`` is the sum of ``counts``, and how many are 1, 2, 3, 4 and more."""
     return pa.table(
         {
             "shard": parts["shard"][:1],
-            "keys": varints.pack_ascending(keys[stored]),
-            "counts": varints.pack(counts[stored]),
-            "tallies": _sparse(cells, tallies[cells]),
+            "keys": varints.pack_ascending(keys),
+            "tallies": varints.pack(tallies.ravel()),
+            "spectrum": [np.append(counts.sum(), np.bincount(counts.clip(max=5), minlength=6)[1:])],
         }
     )
 
 
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(counts.clip(max=5), minlength=6)[1:5]
-
-
-def _sparse(cells: np.ndarray, values: np.ndarray) -> pa.Array:
-    return varints.pack(np.concatenate([np.diff(cells, prepend=0), values]))
-
-
-def _total_tallies(shards: DataFrame, hashing: Hashing) -> np.ndarray:
-    """The sum of the shards' tallies. Executors finish it, so each cell is collected only once."""
-    size = (_TALLIES << hashing.word_bits) + 4
-
-    def total(batches: Batches) -> np.ndarray:
-        tallies = np.zeros(size, np.int64)
-        for row in blocks_of(batches, 0):
-            steps, values = varints.unpack(row.column(0))[0].reshape(2, -1)
-            tallies[np.cumsum(steps)] += values
-        return tallies
-
-    def add_up(batches: Batches) -> Batches:
-        cells = np.flatnonzero((tallies := total(batches)) != 0)
-        slabs = cells * _SLABS // size
-        for start, end in pairwise(arrays.run_offsets(slabs)):
-            own = cells[start:end]
-            yield pa.record_batch({"tallies": _sparse(own, tallies[own]), "slab": [slabs[start]]})
-
-    layout = "tallies BINARY, slab BIGINT"
-    partial = shards.select("tallies").mapInArrow(add_up, layout)
-    return total(partial.repartition("slab").mapInArrow(add_up, layout).toArrow().to_batches())
-
+def _total_spectrum(shards: DataFrame) -> list[int]:
+    totals = shards.agg(*[F.sum(F.col("spectrum")[at]) for at in range(6)]).first()
+    return [total or 0 for total in totals]
 
-def _word_weights(tallies: np.ndarray, prune: bool) -> dict[str, np.ndarray]:
-    """The bigram discounts, and each slot's count, back-off weight and lower-order probability."""
-    totals, *followers, continuations = tallies[:-4].reshape(_TALLIES, -1)
-    taken = discounts(tallies[-4:])
-    if prune:
-        taken[1] = 1
-    backoff = np.where(totals > 0, taken[1:] @ followers / totals.clip(1), 1)
 
-    unigram_taken = discounts(_counts_of_counts(continuations))[continuations.clip(max=3)]
-    unigram = continuations - unigram_taken + (unigram_taken.mean() or 1)
-    return {
-        "discounts": taken,
-        "totals": totals.astype(np.float32),
-        "log_backoff": np.log(backoff).astype(np.float32),
-        "log_unigram": np.log(unigram / unigram.sum()).astype(np.float32),
-    }
+def _unpacked(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some shards, and ``width`` tallies for each."""
+    tallies = varints.unpack(rows["tallies"])[0].reshape(-1, width)
+    return varints.unpack_ascending(rows["keys"])[0], tallies
 
 
-def _at_least(shards: DataFrame, count: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and the counts of the stored bigrams that reach ``count``."""
+def _at_least(shards: DataFrame, width: int, count: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and the tallies of the stored entries that reach ``count``."""
 
     def pick(batches: Batches) -> Batches:
         for row in blocks_of(batches, 0):
-            counts = varints.unpack(row["counts"])[0]
-            keys = varints.unpack_ascending(row["keys"])[0][counts >= count]
-            if len(keys):
-                packed = varints.pack_ascending(keys), varints.pack(counts[counts >= count])
-                yield pa.record_batch(list(packed), ["keys", "counts"])
-
-    found = shards.select("keys", "counts").mapInArrow(pick, "keys BINARY, counts BINARY").toArrow()
-    keys = varints.unpack_ascending(found["keys"])[0]
-    order = np.argsort(keys)
-    return keys[order], varints.unpack(found["counts"])[0][order]
-
-
-def _backed_off(before: np.ndarray, after: np.ndarray, shared: dict) -> np.ndarray:
-    """The log-probability that a bigram has if it is not stored."""
-    return shared["log_backoff"][before] + shared["log_unigram"][after]
-
-
-def _gains(keys: np.ndarray, counts: np.ndarray, hashing: Hashing, shared: dict) -> np.ndarray:
-    """What being stored adds to a bigram's log-probability, in ``_STEPS``."""
-    before, after = hashing.slots(keys)
-    own = (counts - shared["discounts"][counts.clip(max=3)]) / shared["totals"][before]
-    return _in_steps(np.log1p(own / np.exp(_backed_off(before, after, shared), dtype=float)))
-
+            keys, tallies = _unpacked(row, width)
+            if (common := tallies[:, 0] >= count).any():
+                packed = varints.pack_ascending(keys[common]), varints.pack(tallies[common].ravel())
+                yield pa.record_batch(list(packed), ["keys", "tallies"])
 
-def _in_steps(nats: np.ndarray) -> np.ndarray:
-    return np.rint(nats * _STEPS).astype(np.int32)
+    found = shards.select("keys", "tallies").mapInArrow(pick, "keys BINARY, tallies BINARY")
+    keys, tallies = _unpacked(found.toArrow(), width)
+    order = np.argsort(keys)
+    return keys[order], tallies[order]
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,6 +244,14 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, places[found]
 
 
+def _looked_up(sorted_keys: np.ndarray, tallies: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The tallies of each key; zeros for one that is not in the sorted array."""
+    found, places = _find(sorted_keys, keys)
+    result = np.zeros((len(keys), *tallies.shape[1:]), np.int64)
+    result[found] = tallies[places]
+    return result
+
+
 def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
     """``text_hash`` (its ``xxhash64``), ``n_words`` and ``perplexity`` of each distinct ``text``.
 
@@ -262,81 +259,94 @@ def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
     must give a retried task its rows in the same order, as any stored table does; otherwise a
     retry fails the job rather than mixing up texts.
     """
-    hashing, shared = model.hashing, docs.sparkSession.sparkContext.broadcast(model.shared)
+    shard_count, shared = model.shard_count, docs.sparkSession.sparkContext.broadcast(model.shared)
 
     def ask(batches: Batches) -> Batches:
         for block in blocks_of(batches, BLOCK_BYTES):
-            yield from _questions(block, hashing, shared.value)
+            yield from _questions(block, shard_count, shared.value)
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        return _answers(questions, shard, hashing, shared.value)
+    def score(answers: pa.Table) -> pa.Table:
+        return _scores(answers, shared.value)
 
     return (
         docs.select("text", F.xxhash64("text").alias("text_hash"))
-        .mapInArrow(ask, "shard INT, block BIGINT, lookups BINARY, texts BINARY")
+        .mapInArrow(ask, "shard INT, block BIGINT, keys BINARY, texts BINARY")
         .groupBy("shard")
         .cogroup(model.shards.groupBy("shard"))
-        .applyInArrow(answer, "block BIGINT, asked BIGINT, rows BINARY, gains BINARY, texts BINARY")
+        .applyInArrow(_answers, "shard INT, block BIGINT, tallies BINARY, texts BINARY")
         .groupBy("block")
-        .applyInArrow(_scores, "text_hash BIGINT, n_words BIGINT, perplexity DOUBLE")
+        .applyInArrow(score, "text_hash BIGINT, n_words BIGINT, perplexity DOUBLE")
         .distinct()
     )
 
 
-def _questions(block: pa.RecordBatch, hashing: Hashing, shared: dict) -> Batches:
-    """A block's lookups for each shard, and one row with what is known of its texts already."""
-    before, after, offsets = hashing.bigrams(block["text"])
-    known = arrays.sums(_in_steps(_backed_off(before, after, shared)), offsets)
-    lookups = np.sort(hashing.keys(before, after) << _ROW_BITS | arrays.owners_of(offsets))
-    common, places = _find(shared["common_keys"], lookups >> _ROW_BITS)
-    rows = lookups[common] % BLOCK_ROWS
-    known += np.bincount(rows, shared["common_gains"][places], len(known)).astype(np.int64)
-    shards, runs = hashing.split((lookups := lookups[~common]) >> _ROW_BITS)
-
-    hashes = block["text_hash"].to_numpy()
-    name = xxhash.xxh64_intdigest(hashes.tobytes()) >> 1
-    texts = varints.pack(np.concatenate([[len(lookups)], hashes, np.diff(offsets), -known]))
+def _questions(block: pa.RecordBatch, shard_count: int, shared: dict) -> Batches:
+    """A block's lookups for each shard, and one row with the block itself."""
+    found = Bigrams(block["text"])
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_batch(block)
+    texts = sink.getvalue().to_pybytes()
+    name = xxhash.xxh64_intdigest(texts) >> 1
 
     def batch(shards: np.ndarray, **filled: pa.Array) -> pa.RecordBatch:
-        blank = dict.fromkeys(["lookups", "texts"], pa.nulls(len(shards), pa.binary()))
+        blank = dict.fromkeys(["keys", "texts"], pa.nulls(len(shards), pa.binary()))
         address = {"shard": shards, "block": np.full(len(shards), name)}
         return pa.record_batch(address | blank | filled)
 
-    yield batch(shards, lookups=varints.pack_ascending(lookups, runs))
-    yield batch(np.array([name % hashing.shards], np.int32), texts=texts)
+    keys = found.keys[~_find(shared["common_keys"], found.keys)[0]]
+    shards, runs = _split(keys, shard_count)
+    yield batch(shards, keys=varints.pack_ascending(keys, runs))
+    words = found.words[~_find(shared["common_words"], found.words)[0]]
+    shards, runs = _split(words, shard_count)
+    yield batch(~shards, keys=varints.pack_ascending(words, runs))
+    # A number beyond the shards lets each block pass on its own.
+    yield batch(np.array([shard_count + name % 2**30], np.int32), texts=pa.array([texts]))
 
 
-def _answers(questions: pa.Table, shard: pa.Table, hashing: Hashing, shared: dict) -> pa.Table:
-    """For each question, the rows of its block that have bigrams in the shard, and their gains."""
-    keys = varints.unpack_ascending(shard["keys"])[0]
-    gains = _gains(keys, varints.unpack(shard["counts"])[0], hashing, shared)
-    lookups, offsets = varints.unpack_ascending(questions["lookups"])
-    found, places = _find(keys, lookups >> _ROW_BITS)
-
-    cells = (arrays.owners_of(offsets) * BLOCK_ROWS + lookups % BLOCK_ROWS)[found]
-    order = np.argsort(cells)
-    runs = arrays.run_offsets(cells := cells[order])
-    cells = cells[runs[:-1]]
-    bounds = np.searchsorted(cells, np.arange(len(offsets)) * BLOCK_ROWS)
-    return pa.table(
-        {
-            "block": questions["block"],
-            "asked": np.diff(offsets),
-            "rows": varints.pack_ascending(cells % BLOCK_ROWS, bounds),
-            "gains": varints.pack(arrays.sums(gains[places[order]], runs), bounds),
-            "texts": questions["texts"],
-        }
-    )
+def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """The questions to one shard, each with the tallies of its keys in place of those."""
+    number = (questions if len(questions) else shard)["shard"][0].as_py()
+    width = _TALLIES if number < 0 else 1
+    keys, offsets = varints.unpack_ascending(questions["keys"])
+    tallies = varints.pack(_looked_up(*_unpacked(shard, width), keys).ravel(), width * offsets)
+    return questions.set_column(2, "tallies", tallies)
 
 
-def _scores(answers: pa.Table) -> pa.Table:
+def _scores(answers: pa.Table, shared: dict) -> pa.Table:
     """The perplexities of one block. Identical blocks share a name, and so arrive as one."""
-    copies = answers["texts"].drop_null()
-    described = varints.unpack(copies[:1])[0]
-    if not len(copies) or answers["asked"].to_numpy().sum() != len(copies) * described[0]:
-        raise RuntimeError("a retried task got its rows in another order; store the texts first")
-    hashes, words, surprise = described[1:].reshape(3, -1)
-    rows, gains = varints.unpack_ascending(answers["rows"])[0], varints.unpack(answers["gains"])[0]
-    nats = (surprise - np.bincount(rows, gains, len(words)) / len(copies)) / _STEPS
-    perplexity = pa.array(np.exp(nats / words.clip(1)), mask=words == 0)
-    return pa.table({"text_hash": hashes, "n_words": words, "perplexity": perplexity})
+    mixed_up = RuntimeError("a retried task got its rows in another order; store the texts first")
+    if not len(copies := answers["texts"].drop_null()):
+        raise mixed_up
+    block = pa.ipc.open_stream(copies[0].as_py()).read_next_batch()
+    found = Bigrams(block["text"])
+
+    def gathered(keys: np.ndarray, common: np.ndarray, known: np.ndarray, rows: np.ndarray):
+        is_common, places = _find(common, keys)
+        answered = varints.unpack(answers["tallies"].take(rows))[0].reshape(-1, known.shape[1])
+        if len(answered) + len(places) != len(keys):
+            raise mixed_up
+        tallies = np.empty((len(keys), known.shape[1]), np.int64)
+        tallies[is_common], tallies[~is_common] = known[places], answered
+        return tallies
+
+    shards, rows = np.unique(answers["shard"].to_numpy(), return_index=True)
+    of_bigrams, of_words = rows[shards >= 0], rows[shards < 0][::-1]
+    counts = gathered(found.keys, shared["common_keys"], shared["common_counts"], of_bigrams)[:, 0]
+    tallies = gathered(found.words, shared["common_words"], shared["common_tallies"], of_words)
+    steps = _surprise(counts, tallies[found.before, :-1], tallies[found.after, -1], shared)
+    surprise, words = arrays.sums(steps[found.numbers], found.offsets), np.diff(found.offsets)
+    perplexity = pa.array(np.exp(surprise / _STEPS / words.clip(1)), mask=words == 0)
+    return pa.table({"text_hash": block["text_hash"], "n_words": words, "perplexity": perplexity})
+
+
+def _surprise(
+    counts: np.ndarray, contexts: np.ndarray, ended: np.ndarray, shared: dict
+) -> np.ndarray:
+    """Minus the log-probability of bigrams in ``_STEPS``, given the tallies of their two words."""
+    taken, totals = shared["discounts"], contexts[:, 0]
+    unigram = ended - shared["unigram_discounts"][ended.clip(max=3)] + shared["unigram_floor"]
+    unigram /= shared["distinct_bigrams"]
+    freed = sum(taken[count] * contexts[:, count] for count in (1, 2, 3))
+    interpolated = (counts - taken[counts.clip(max=3)] + freed * unigram) / totals.clip(1)
+    return np.rint(-_STEPS * np.log(np.where(totals > 0, interpolated, unigram))).astype(np.int32)

@@ -55,15 +55,10 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, "personal_spans", ["email", "ip", "card", "phone"])
 
 
-def quality_verdicts(
-    spark: SparkSession, data_dir: str, fence: float = 4.0, word_bits: int = 20
-) -> DataFrame:
-    """Which documents are worth keeping, by length, repetition and their language's perplexity.
-
-    Raise ``word_bits``, up to 24, for a corpus with many millions of different words.
-    """
+def quality_verdicts(spark: SparkSession, data_dir: str, fence: float = 4.0) -> DataFrame:
+    """Which documents are worth keeping, by length, repetition and their language's perplexity."""
     docs = read_table(spark, data_dir, "documents")
-    return quality_rules.judge_quality(docs, fence, word_bits=word_bits)
+    return quality_rules.judge_quality(docs, fence)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

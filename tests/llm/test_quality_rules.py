@@ -4,9 +4,9 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,20 +34,18 @@ def test_discounts_follow_the_published_estimates():
     assert kneser_ney.discounts(np.array([5, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
 
 
-def pairs_of(text, bits):
-    before, after, _ = kneser_ney.Hashing(bits, 1).bigrams(pa.array([text], pa.string()))
-    assert before.tolist() == [0, *after][:-1]
-    return list(zip(before.tolist(), after.tolist(), strict=True))
+def pairs_of(text):
+    return list(pairwise(["", *re.findall(r"[^ \t-\r]+", text or "")]))
 
 
-def textbook_model(texts, bits, prune):
+def textbook_model(texts, prune):
     """Interpolated modified Kneser-Ney, written out over dictionaries."""
 
     def discounts_for(counts):
         seen = Counter(counts.values())
         return kneser_ney.discounts(np.array([seen[count] for count in (1, 2, 3, 4)]))
 
-    counts = Counter(pair for text in texts for pair in pairs_of(text, bits))
+    counts = Counter(pair for text in texts for pair in pairs_of(text))
     continuations = Counter(word for _, word in counts)
     upper, lower = discounts_for(counts), discounts_for(continuations)
     upper[1] = 1 if prune else upper[1]
@@ -59,7 +57,7 @@ def textbook_model(texts, bits, prune):
 
     def probability(context, word):
         seen, count = continuations[word], counts[context, word]
-        unigram = (seen - lower[min(seen, 3)] + spare / 2**bits) / len(counts)
+        unigram = (seen - lower[min(seen, 3)] + spare / (len(continuations) + 1)) / len(counts)
         if not totals[context]:
             return unigram
         return (count - upper[min(count, 3)] + freed[context] * unigram) / totals[context]
@@ -70,23 +68,34 @@ def textbook_model(texts, bits, prune):
 @pytest.mark.parametrize(("prune", "common"), [(True, 1 << 23), (False, 500)])
 def test_perplexities_equal_the_textbook_model(spark, monkeypatch, prune, common):
     monkeypatch.setattr(kneser_ney, "COMMON_BIGRAMS", common)
+    monkeypatch.setattr(kneser_ney, "COMMON_WORDS", common)
     monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 4000)
     texts = [prose(20 + 7 * at, at) for at in range(50)] + [prose(30, 1)] * 3 + ["", None]
-    model = kneser_ney.fit(documents(spark, enumerate(texts)), 0, word_bits=12, prune=prune)
+    model = kneser_ney.fit(documents(spark, enumerate(texts)), 0, prune=prune)
     assert len(model.shared["common_keys"]) <= common
+    assert len(model.shared["common_words"]) <= common
 
-    probability = textbook_model(texts, 12, prune)
-    assert sum(probability(0, word) for word in range(2**12)) == pytest.approx(1)
+    probability = textbook_model(texts, prune)
+    vocabulary = {word for text in texts for _, word in pairs_of(text)} | {"unseen"}
+    assert sum(probability("", word) for word in vocabulary) == pytest.approx(1)
     asked = documents(spark, enumerate([*texts, "words never seen", prose(99, 99)]))
     scores = kneser_ney.perplexities(asked.union(asked), model)
     scored = asked.join(scores, F.xxhash64("text") == scores.text_hash)
     found = rows_of(scored, "text", "perplexity")
     assert len(found) == len(texts) + 2
     for text, perplexity in found:
-        logs = [math.log(probability(*pair)) for pair in pairs_of(text, 12)]
+        logs = [math.log(probability(*pair)) for pair in pairs_of(text)]
         assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
 
 
+def test_unseen_words_never_take_the_counts_of_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{row}x{at}" for at in range(1000)) for row in range(1200)]
+    model = kneser_ney.fit(documents(spark, enumerate(texts)), 1_200_000)
+    unseen = documents(spark, [(at, f"new{at} other{at}") for at in range(200)])
+    found = rows_of(kneser_ney.perplexities(unseen, model), "perplexity")
+    assert len(found) == 200 and len(set(found)) == 1
+
+
 def measures(text):
     words = re.findall(r"[^ \t-\r]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line)]
