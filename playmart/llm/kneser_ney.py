@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -252,9 +253,13 @@ def _looked_up(sorted_keys: np.ndarray, tallies: np.ndarray, keys: np.ndarray) -
     return result
 
 
-def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
+def perplexities(docs: DataFrame, model: BigramModel, without: str | None = None) -> DataFrame:
     """``text_hash`` (its ``xxhash64``), ``n_words`` and ``perplexity`` of each distinct ``text``.
 
+    ``without`` names a column of texts that the model has counted. Each row is then scored with
+    that text's bigrams taken out of all counts and word tallies. Only the constants of the whole
+    corpus, such as the discounts, stay as they are.
+
     A text without words has a null perplexity. Answers are addressed to blocks of rows, so ``docs``
     must give a retried task its rows in the same order, as any stored table does; otherwise a
     retry fails the job rather than mixing up texts.
@@ -262,14 +267,21 @@ def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
     shard_count, shared = model.shard_count, docs.sparkSession.sparkContext.broadcast(model.shared)
 
     def ask(batches: Batches) -> Batches:
-        for block in blocks_of(batches, BLOCK_BYTES):
-            yield from _questions(block, shard_count, shared.value)
+        for batch in batches:
+            both = pc.binary_join_element_wise(
+                batch["text"], batch["other"], "", null_handling="replace"
+            )
+            for block in blocks_of([batch.add_column(0, "both", both)], BLOCK_BYTES):
+                yield from _questions(block.drop_columns("both"), shard_count, shared.value)
 
     def score(answers: pa.Table) -> pa.Table:
         return _scores(answers, shared.value)
 
+    left_out = F.col(without) if without else F.lit(None).cast("string")
+    itself = left_out.eqNullSafe(F.col("text"))
+    other = F.when(~itself, left_out).alias("other")
     return (
-        docs.select("text", F.xxhash64("text").alias("text_hash"))
+        docs.select("text", other, itself.alias("itself"), F.xxhash64("text").alias("text_hash"))
         .mapInArrow(ask, "shard INT, block BIGINT, keys BINARY, texts BINARY")
         .groupBy("shard")
         .cogroup(model.shards.groupBy("shard"))
@@ -280,9 +292,13 @@ def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
     )
 
 
+def _bigrams_of(block: pa.RecordBatch) -> Bigrams:
+    return Bigrams(pa.concat_arrays([block["text"], block["other"]]))
+
+
 def _questions(block: pa.RecordBatch, shard_count: int, shared: dict) -> Batches:
     """A block's lookups for each shard, and one row with the block itself."""
-    found = Bigrams(block["text"])
+    found = _bigrams_of(block)
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
     with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_batch(block)
@@ -319,7 +335,7 @@ def _scores(answers: pa.Table, shared: dict) -> pa.Table:
     if not len(copies := answers["texts"].drop_null()):
         raise mixed_up
     block = pa.ipc.open_stream(copies[0].as_py()).read_next_batch()
-    found = Bigrams(block["text"])
+    found = _bigrams_of(block)
 
     def gathered(keys: np.ndarray, common: np.ndarray, known: np.ndarray, rows: np.ndarray):
         is_common, places = _find(common, keys)
@@ -334,12 +350,40 @@ def _scores(answers: pa.Table, shared: dict) -> pa.Table:
     of_bigrams, of_words = rows[shards >= 0], rows[shards < 0][::-1]
     counts = gathered(found.keys, shared["common_keys"], shared["common_counts"], of_bigrams)[:, 0]
     tallies = gathered(found.words, shared["common_words"], shared["common_tallies"], of_words)
-    steps = _surprise(counts, tallies[found.before, :-1], tallies[found.after, -1], shared)
-    surprise, words = arrays.sums(steps[found.numbers], found.offsets), np.diff(found.offsets)
+    is_other = ~block["itself"].to_numpy(zero_copy_only=False)
+    left_out = np.arange(len(block)) + len(block) * is_other
+    steps = _surprise(*_without(found, counts, tallies, left_out), shared)
+    offsets = found.offsets[: len(block) + 1]
+    surprise, words = arrays.sums(steps, offsets), np.diff(offsets)
     perplexity = pa.array(np.exp(surprise / _STEPS / words.clip(1)), mask=words == 0)
     return pa.table({"text_hash": block["text_hash"], "n_words": words, "perplexity": perplexity})
 
 
+def _without(
+    found: Bigrams, counts: np.ndarray, tallies: np.ndarray, left_out: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_surprise`` needs for each word of text ``i``, less what text ``left_out[i]`` gave."""
+    owners, keys, words = arrays.owners_of(found.offsets), len(found.keys), len(found.words)
+    cells, own = np.unique(owners * keys + found.numbers, return_counts=True)
+    texts, bigrams = np.divmod(cells, keys)
+    ends = [texts * words + side[bigrams] for side in (found.before, found.after)]
+    word_cells, places = np.unique(np.concatenate(ends), return_inverse=True)
+    before, after = np.split(places, 2)
+    # A pruned bigram is not stored, though the tallies of its words hold it.
+    whole = np.maximum(counts[bigrams], own)
+    given = _word_tallies(before, after, whole, len(word_cells))
+    given -= _word_tallies(before, after, whole - own, len(word_cells))
+
+    numbers = found.numbers[: found.offsets[len(left_out)]]
+    texts = left_out[owners[: len(numbers)]]
+    before, after = found.before[numbers], found.after[numbers]
+    return (
+        (counts[numbers] - _looked_up(cells, own, texts * keys + numbers)).clip(0),
+        tallies[before, :-1] - _looked_up(word_cells, given[:, :-1], texts * words + before),
+        tallies[after, -1] - _looked_up(word_cells, given[:, -1], texts * words + after),
+    )
+
+
 def _surprise(
     counts: np.ndarray, contexts: np.ndarray, ended: np.ndarray, shared: dict
 ) -> np.ndarray:

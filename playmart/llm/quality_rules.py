@@ -1,15 +1,18 @@
 """Quality rules: counts of words and repetition, and a band of perplexity for each language.
 
-Far above its language's usual perplexity a text is noise; far below, it is a template or a loop.
+A text is scored by the rest of the corpus, without its own copies. Far above its language's usual
+perplexity it is noise; far below, it is made of stock phrases.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, kneser_ney
+from playmart.llm import arrays, families, kneser_ney
 from playmart.llm.blocks import map_blocks
 from playmart.llm.texts import Texts, Words
 from playmart.operators.joins import lookup
@@ -47,7 +50,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     return arrays.sums(new_words, np.searchsorted(starts, words.offsets))
 
 
-def _measures(strings: pa.Array) -> list:
+def _measures(strings: pa.Array, signed: bool) -> list:
     texts = Texts(strings)
     words = Words(texts)
     return [
@@ -56,61 +59,77 @@ def _measures(strings: pa.Array) -> list:
         arrays.sums(texts.among(SYMBOLS), texts.offsets),
         [_repeated_lines(text) for text in texts.byte_strings()],
         _repeated_words(words),
+        *([families.signatures(words)] if signed else []),
     ]
 
 
-def with_measures(docs: DataFrame) -> DataFrame:
+def with_measures(docs: DataFrame, signed: bool = False) -> DataFrame:
     """``docs`` with the ``MEASURES`` of their text, and ``base_failed``.
 
     Words lie between ASCII white space, and a null text has none. ``word_chars`` counts their code
     points, ``n_symbols`` the ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an
     earlier one, and ``n_repeat_words`` the words in any ``REPEAT_WINDOW`` words that occur twice.
     A text fails with under ``FEWEST_WORDS`` words or over ``MOST_REPEATED_PERCENT`` repeated.
+    ``signed`` adds the ``signature`` by which ``families`` finds near copies.
     """
-    measured = map_blocks(docs, ["text"], _measures, ", ".join(f"{m} BIGINT" for m in MEASURES))
+    results = [f"{m} BIGINT" for m in MEASURES] + ["signature ARRAY<SMALLINT>"] * signed
+    measured = map_blocks(docs, ["text"], partial(_measures, signed=signed), ", ".join(results))
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words
     return measured.withColumn("base_failed", (words < FEWEST_WORDS) | repetitive)
 
 
-def perplexity_bands(scored: DataFrame, fence: float, lowest_share: float) -> DataFrame:
+def perplexity_bands(scored: DataFrame, fence: float) -> DataFrame:
     """The ``lower`` and ``upper`` perplexity of each ``lang``.
 
-    Both lie ``fence`` spreads of log-perplexity from the median of the distinct texts. The model
-    half knows any text that has near copies, which stretches the lower side. So the spread is the
-    distance to the upper quartile, and at most ``lowest_share`` of the rows fall below ``lower``.
+    Both lie ``fence`` spreads of log-perplexity from the median, in which each ``family`` counts
+    once. Passages that many texts share stretch the lower side, so the spread is the distance to
+    the upper quartile.
     """
-    nats = F.round(F.log("perplexity"), 2).alias("nats")
-    histogram = (
-        scored.groupBy("lang", nats, "text_hash")
-        .count()
-        .groupBy("lang", "nats")
-        .agg(F.count("*").alias("texts"), F.sum("count").alias("rows"))
-    )
-    median, quartile = (F.percentile("nats", share, F.col("texts")) for share in (0.5, 0.75))
-    lowest = F.percentile("nats", lowest_share, F.col("rows")) - 0.01
+    nats = F.round(F.log(F.min_by("perplexity", "text_hash")), 2).alias("nats")
+    histogram = scored.groupBy("lang", "family").agg(nats).groupBy("lang", "nats").count()
+    median, quartile = (F.percentile("nats", share, F.col("count")) for share in (0.5, 0.75))
     reach = fence * F.greatest(quartile - median, F.lit(_LEAST_SPREAD))
     return histogram.groupBy("lang").agg(
-        F.exp(F.least(median - reach, lowest)).alias("lower"), F.exp(median + reach).alias("upper")
+        F.exp(median - reach).alias("lower"), F.exp(median + reach).alias("upper")
     )
 
 
-def judge_quality(docs: DataFrame, fence: float = 4.0, lowest_share: float = 0.005) -> DataFrame:
+def _perplexities(docs: DataFrame, measured: DataFrame) -> DataFrame:
+    """Count one ``original`` of each family, and score each distinct text without its original."""
+    copied = measured.groupBy("family").count().where(F.col("count") > 1)
+    members = lookup(measured, copied, ["family"], "left_semi").select("text_hash", "family")
+    members = scratch_table(members.distinct())
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    singles = lookup(texts, members, ["text_hash"], "left_anti").select("text")
+    copies = scratch_table(lookup(texts, members, ["text_hash"], "inner").distinct())
+    originals = copies.where("text_hash = family").select("family", F.col("text").alias("original"))
+
+    words = measured.agg(F.sum("n_words")).first()[0] or 0
+    model = kneser_ney.fit(singles.union(originals.select("original")), words)
+    asked = singles.withColumn("original", F.col("text"))
+    asked = asked.union(lookup(copies, originals, ["family"]).select("text", "original"))
+    # The joins may shuffle, and a retried task must get its rows in the same order.
+    return kneser_ney.perplexities(asked.sortWithinPartitions("text"), model, without="original")
+
+
+def judge_quality(docs: DataFrame, fence: float = 4.0) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the measures, the perplexity, its band and ``kept``.
 
-    The language model is counted over all of ``docs``, and the ``perplexity_bands`` over all that
-    pass the measures. A document is kept if it passes those and lies in its language's band, which
-    is widened for short texts. Documents without a ``lang`` share a band. One without words fails,
+    The language model counts each family of copies and near copies in ``docs`` once, and a text is
+    scored without its own family. The ``perplexity_bands`` are over all texts that pass the
+    measures. A document is kept if it passes those and lies in its language's band, which is
+    widened for short texts. Documents without a ``lang`` share a band. One without words fails,
     and has no perplexity.
     """
-    measured = with_measures(docs.select("doc_id", "lang", "text"))
+    measured = with_measures(docs.select("doc_id", "lang", "text"), signed=True)
     measured = measured.withColumn("text_hash", F.xxhash64("text")).drop("text")
     measured = scratch_table(measured.fillna({"lang": ""}))
-    model = kneser_ney.fit(docs, measured.agg(F.sum("n_words")).first()[0] or 0)
-    scores = kneser_ney.perplexities(docs, model)
+    measured = families.with_families(measured).drop("signature")
+    scores = _perplexities(docs, measured)
     scored = scratch_table(lookup(measured, scores, ["text_hash", "n_words"]))
 
-    bands = perplexity_bands(scored.where(~F.col("base_failed")), fence, lowest_share)
+    bands = perplexity_bands(scored.where(~F.col("base_failed")), fence)
     leeway = F.exp(F.try_divide(F.lit(_WORD_NOISE), F.sqrt("n_words")))
     lower, upper = F.col("lower") / leeway, F.col("upper") * leeway
     return lookup(scored, bands, ["lang"]).select(

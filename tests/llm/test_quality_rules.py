@@ -38,7 +38,7 @@ def pairs_of(text):
     return list(pairwise(["", *re.findall(r"[^ \t-\r]+", text or "")]))
 
 
-def textbook_model(texts, prune):
+def textbook_model(texts, prune, without=None):
     """Interpolated modified Kneser-Ney, written out over dictionaries."""
 
     def discounts_for(counts):
@@ -50,6 +50,9 @@ def textbook_model(texts, prune):
     upper, lower = discounts_for(counts), discounts_for(continuations)
     upper[1] = 1 if prune else upper[1]
     spare = sum(lower[min(count, 3)] for count in continuations.values())
+    floor, distinct = spare / (len(continuations) + 1), len(counts)
+    counts -= Counter(pairs_of(without))
+    continuations = Counter(word for _, word in counts)
     totals, freed = Counter(), defaultdict(float)
     for (context, _), count in counts.items():
         totals[context] += count
@@ -57,7 +60,7 @@ def textbook_model(texts, prune):
 
     def probability(context, word):
         seen, count = continuations[word], counts[context, word]
-        unigram = (seen - lower[min(seen, 3)] + spare / (len(continuations) + 1)) / len(counts)
+        unigram = (seen - lower[min(seen, 3)] + floor) / distinct
         if not totals[context]:
             return unigram
         return (count - upper[min(count, 3)] + freed[context] * unigram) / totals[context]
@@ -88,6 +91,21 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, prune, common
         assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
 
 
+def test_a_text_that_is_left_out_adds_nothing_to_any_count(spark):
+    texts = [prose(40 + 9 * at, at) for at in range(30)] + ["odd pair odd pair odd", "", None]
+    model = kneser_ney.fit(documents(spark, enumerate(texts)), 0)
+    rows = [(text, text) for text in texts] + [(f"{text} ka new", text) for text in texts[25:]]
+    asked = frame(spark, "text STRING, original STRING", rows)
+    scores = kneser_ney.perplexities(asked, model, without="original")
+    scored = asked.join(scores, F.xxhash64("text") == scores.text_hash)
+    found = rows_of(scored, "text", "original", "perplexity")
+    assert len(found) == len(rows)
+    for text, original, perplexity in found:
+        probability = textbook_model(texts, True, original)
+        logs = [math.log(probability(*pair)) for pair in pairs_of(text)]
+        assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
+
+
 def test_unseen_words_never_take_the_counts_of_a_large_vocabulary(spark):
     texts = [" ".join(f"w{row}x{at}" for at in range(1000)) for row in range(1200)]
     model = kneser_ney.fit(documents(spark, enumerate(texts)), 1_200_000)
@@ -129,3 +147,21 @@ def test_each_language_has_its_own_band_on_both_sides(spark):
     rows += [(-1, noise(), "prose")] + [(-2, template, "prose")] * 10
     verdicts = judge_quality(frame(spark, "doc_id BIGINT, text STRING, lang STRING", rows))
     assert rows_of(verdicts.where(~F.col("kept")), "doc_id") == [(-2,)] * 10 + [(-1,)]
+
+
+def test_copies_neither_save_junk_and_templates_nor_condemn_prose(spark):
+    # The junk and the template are made up for the test.
+    draw = random.Random(2)
+    junk, edited = (" ".join(f"{draw.getrandbits(40):x}" for _ in range(80)) for _ in range(2))
+    good = [prose(80, at) for at in range(1500)]
+    commonest = [word for word, _ in Counter(" ".join(good).split()).most_common(8)]
+    template = " ".join(draw.choices(commonest, k=80))
+    good += [good[0]] * 100 + [f"{good[1]} {at}" for at in range(100)]
+    bad = [junk] * 30 + [f"{edited} {at}" for at in range(30)]
+    bad += [template] * 440 + [f"{template} {at}" for at in range(440)]
+    rows = [(at, text, "prose") for at, text in enumerate(good + bad)]
+    verdicts = judge_quality(frame(spark, "doc_id BIGINT, text STRING, lang STRING", rows))
+    verdicts = verdicts.withColumn("low", F.col("perplexity") < F.col("lower"))
+    expected = [(True, False)] * 1700 + [(False, False)] * 60 + [(False, True)] * 880
+    found = rows_of(verdicts, "doc_id", "base_failed", "kept", "low")
+    assert found == [(at, False, *verdict) for at, verdict in enumerate(expected)]
