@@ -31,8 +31,6 @@ _MAX_BLOCKS = 500
 # Popularity is one more factor, which every user has this much of. Keeping it about as large as
 # the learned factors keeps the length bounds of the search tight.
 _USER_POPULARITY_FACTOR = 0.25
-# The share of the exact search radius within which directions are searched for recommendations.
-FACTOR_REACH = 0.5
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,6 @@ class FactorModel:
             self.users.select("user_id", "vector"),
             self.tracks.select("track_id", "vector"),
             k,
-            reach=FACTOR_REACH,
             excluded=listens.select("user_id", "track_id"),
         )
         best = best.withColumn("score", rounded("score"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from playmart.operators import cell_tree
+from playmart.operators.factors import FactorModel
 from playmart.operators.nearest import largest_products, most_similar
 from playmart.operators.vector_cells import NO_FLOOR, DirectionCells
 from playmart.plans.recommendations import AUDIO_REACH
@@ -76,6 +77,20 @@ def test_largest_products_are_exact(spark):
     assert_same_rows(rows_of(found), _best(scores, 5))
 
 
+def test_a_factor_model_recommends_the_exact_best_with_several_cells_to_a_band(spark):
+    draw = np.random.default_rng(5)
+    users, tracks = draw.standard_normal((300, 4)), draw.standard_normal((400, 4))
+    tracks *= draw.uniform(0.95, 1, (400, 1)) / np.linalg.norm(tracks, axis=1, keepdims=True)
+    scores = users @ tracks.T
+    listens = _exclude(spark, scores, draw).toDF("user_id", "track_id")
+    model = FactorModel(
+        _vectors(spark, users).toDF("user_id", "vector"),
+        _vectors(spark, tracks).toDF("track_id", "vector"),
+    )
+    found = rows_of(model.recommend(listens, 10), "user_id", "rec_rank", "track_id")
+    assert found == [row[:3] for row in _best(scores, 10)]
+
+
 @pytest.mark.parametrize(
     ("floor", "reached"),
     [(0.99, [0]), (0.6, [0, 1, 3]), (0.5, [0, 1, 2, 3]), (NO_FLOOR, [0, 1, 2, 3])],
