@@ -18,6 +18,8 @@ _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX_DIGEST = "[0-9a-f]{32,}"
 
 _TOKEN_SYMBOL = r"[\w+/-]"
+# A key in a path or a name is only a piece of a token: in base64, URL-safe base64 or base62.
+_PIECE_SYMBOLS = ("[A-Za-z0-9+/]", "[A-Za-z0-9_-]", "[A-Za-z0-9]")
 # A number, or words in one case. Such a token is not written in any of the encodings.
 _PLAIN = "^([^A-Za-z]+|[A-Z]?[^A-Z0-9]+|[^a-z0-9]+)$"
 
@@ -31,7 +33,8 @@ def find_secrets(
     access key), ``hex`` (a long digest) and ``random``. For the last, every token of at least
     ``shortest_token`` symbols goes through the randomness battery in its inferred encoding, and
     counts as a secret unless the tests show it to be structured. ``false_discovery_rate`` bounds
-    the share of real keys among the tokens that a document is cleared of.
+    the share of real keys among the tokens that a document is cleared of. Pieces of that length
+    between a token's separators are tested too, and those that pass and overlap make one span.
 
     Spans are listed by start and then in the order of ``KINDS``; those of different kinds may
     overlap. A null or empty text has no spans and is left as it is.
@@ -66,7 +69,40 @@ def _random_tokens(text: Column, shortest: int, rate: float) -> Column:
         return F.struct(*bounds, F.length(value).alias("length"), p_value.alias("p_value"))
 
     tokens = spans.matches(text, f"{_TOKEN_SYMBOL}{{{shortest},}}")
-    return randomness.not_rejected(F.transform(F.filter(tokens, is_encoded), tested), rate)
+    pieces = F.flatten(F.transform(tokens, lambda token: _pieces(token, shortest)))
+    return _joined(randomness.not_rejected(F.transform(F.filter(pieces, is_encoded), tested), rate))
+
+
+def _pieces(token: Column, shortest: int) -> Column:
+    """The longest runs of each of ``_PIECE_SYMBOLS``, among them the token if it is one."""
+
+    def placed(piece: Column) -> Column:
+        bounds = [(token["start"] + piece[side]).alias(side) for side in ("start", "end")]
+        return F.struct(*bounds, piece["value"].alias("value"))
+
+    found = [spans.matches(token["value"], f"{s}{{{shortest},}}") for s in _PIECE_SYMBOLS]
+    pieces = F.transform(F.sort_array(F.concat(*found)), placed)
+    return bind(pieces, lambda p: F.filter(p, lambda own, at: ~own.eqNullSafe(F.get(p, at - 1))))
+
+
+def _joined(found: Column) -> Column:
+    """The ``start`` and ``end`` of each stretch of overlapping spans, given sorted by start."""
+
+    def join(starts: Column, reached: Column) -> Column:
+        def parted(at: Column) -> Column:
+            return F.coalesce(F.get(starts, at) >= F.get(reached, at - 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(starts, lambda _, at: parted(at)),
+            F.filter(reached, lambda _, at: parted(at + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    def edges(found: Column) -> Column:
+        reached = spans.running(found["end"], F.greatest)
+        return F.struct(found["start"].alias("starts"), reached.alias("reached"))
+
+    return bind(bind(found, edges), lambda both: join(both["starts"], both["reached"]))
 
 
 def _in_order(*by_kind: Column) -> Column:

@@ -58,6 +58,24 @@ def test_generated_keys_of_every_encoding_are_found(spark):
     assert _flagged(spark, [f"use {key} here" for key in keys]) >= 0.96 * len(keys)
 
 
+def test_keys_inside_paths_and_names_are_redacted_whole(spark):
+    # These keys are made up for the test. Short neighbours that could belong to one go with it.
+    key = "q7ZkT2mXv9LbR4wNc8HdY3pFs6JgA1eU"
+    url_safe, base64 = (f"{key[:12]}{a}{key[12:22]}{b}{key[22:]}" for a, b in ("-_", "/+"))
+    cases = {
+        f"😀 example.com/api-v1/{key} ok": "😀 example.com/api-[SECRET] ok",
+        f"example.com/hooks/{url_safe}/send": "example.[SECRET]/send",
+        f"my_key-{base64}_old": "my_key-[SECRET]_old",
+        f"{'docs/' * 12}{key}": f"{'docs/' * 12}[SECRET]",
+        f"a/b_{key}_c/d_{key}": "a/[SECRET]/[SECRET]",
+        "example.com/how-to/bake_bread/in-2024": "example.com/how-to/bake_bread/in-2024",
+    }
+    found = find_secrets(documents(spark, enumerate(cases)))
+    assert rows_of(found.select("doc_id", "redacted_text", F.size("secret_spans"))) == [
+        (at, text, text.count("[SECRET]")) for at, text in enumerate(cases.values())
+    ]
+
+
 def test_words_identifiers_and_counters_are_not_secrets(spark):
     texts = [
         "Donaudampfschifffahrtsgesellschaft",
