@@ -6,10 +6,11 @@ descent (Hsieh et al., 2008). There are two families of n-grams: words, and the
 carry over to words and languages that the labels do not cover.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from playmart.session import scratch_table
 FAMILY_BITS = 17
 FEATURES = 2 << FAMILY_BITS
 
-# The indicators that one fitting task holds. A larger sample is fitted in parts and averaged.
+# The indicators that the fitting task holds in memory. It reads a larger sample from its own disk.
 TASK_INDICATORS = 1 << 23
 
 # An n-gram in fewer training texts than this would only memorise them.
@@ -169,20 +170,20 @@ def fit(
     rows = _training_rows(docs, labels, most_rows)
     counts = _class_counts(rows)
     ratios = log_count_ratios(counts)
-    parts = max(math.ceil(counts.sum() / TASK_INDICATORS), 1)
+    # An indicator is a feature and a value of four bytes each.
+    memory_bytes = 8 * TASK_INDICATORS
 
-    def fit_part(part: pa.Table) -> pa.Table:
-        part = part.sort_by("doc_id")
-        examples = _examples(part.select(["features"]).to_batches(), ratios)
-        weights = dual_coordinate_descent(examples, part["sign"].to_numpy(), FEATURES, cost)
-        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+    def solve(batches: Batches) -> Batches:
+        with SpooledTemporaryFile(memory_bytes) as file:
+            examples = _Examples(batches, ratios, file)
+            weights = dual_coordinate_descent(examples, np.array(examples.signs), FEATURES, cost)
+        yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     fitted = (
-        rows.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(parts)))
-        .groupBy("part")
-        .applyInArrow(fit_part, "feature BIGINT, weight DOUBLE")
-        .groupBy("feature")
-        .agg((F.sum("weight") / parts).alias("weight"))
+        rows.repartition(1)
+        .sortWithinPartitions("doc_id")
+        .select("features", "sign")
+        .mapInArrow(solve, "feature BIGINT, weight DOUBLE")
         .toArrow()
     )
     weights = np.zeros(FEATURES + 1, np.float32)
@@ -190,14 +191,28 @@ def fit(
     return QualityModel(ratios, weights)
 
 
-def _examples(batches: Batches, ratios: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    examples = []
-    for block in blocks_of(batches, 1 << 20):
-        features = block["features"].flatten().to_numpy()
-        offsets = arrays.offsets_of(block["features"].value_lengths().to_numpy())
-        values = _scaled(features, offsets, ratios)
-        examples += [(features[start:end], values[start:end]) for start, end in pairwise(offsets)]
-    return examples
+class _Examples(Sequence):
+    """The features and scaled values of training rows, kept in ``file`` and read one at a time."""
+
+    def __init__(self, batches: Batches, ratios: np.ndarray, file: IO[bytes]):
+        self._file, self._offsets, self.signs = file, [0], []
+        for block in blocks_of(batches, 1 << 20):
+            features = block["features"].flatten().to_numpy()
+            offsets = arrays.offsets_of(block["features"].value_lengths().to_numpy())
+            values = _scaled(features, offsets, ratios)
+            for start, end in pairwise(offsets):
+                file.write(features[start:end].tobytes() + values[start:end].tobytes())
+                self._offsets.append(file.tell())
+            self.signs += block["sign"].to_pylist()
+
+    def __len__(self) -> int:
+        return len(self.signs)
+
+    def __getitem__(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+        self._file.seek(self._offsets[at])
+        data = self._file.read(self._offsets[at + 1] - self._offsets[at])
+        features, values = np.frombuffer(data, np.int32).reshape(2, -1)
+        return features, values.view(np.float32)
 
 
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -42,6 +42,15 @@ def test_both_classes_are_recognised_when_held_out(spark, medium_dir, monkeypatc
     assert held_out_accuracy(rows_of(queries.quality_scores(spark, medium_dir)), medium_dir) > 0.9
 
 
+def test_the_weights_are_the_same_when_the_sample_outgrows_memory(spark, monkeypatch):
+    docs = documents(spark, [(at, prose(60, at)) for at in range(90)] + [(90, None)])
+    labels = frame(spark, "doc_id BIGINT, quality INT", [(at, at % 2) for at in range(91)])
+    in_memory = quality_classifier.fit(docs, labels).weights
+    monkeypatch.setattr(quality_classifier, "TASK_INDICATORS", 1000)
+    assert in_memory.any()
+    assert np.array_equal(quality_classifier.fit(docs, labels).weights, in_memory)
+
+
 def test_odd_rows_are_scored_and_held_out_labels_have_no_effect(spark, mixed_dir, tmp_path):
     def is_held_out(key):
         return key is not None and zlib.crc32(str(key).encode()) % 3 == 1
