@@ -34,6 +34,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -105,12 +107,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that the planner sees the true size.
+def scratch_table(rows: DataFrame, **options: object) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet with ``options``, so that the planner sees the true size.
 
     Use it where that size decides whether a join may broadcast, and in loops, where the size
     estimates that checkpoints inherit would multiply without end.
     """
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def finished_step(rows: DataFrame) -> DataFrame:
+    """A compact ``scratch_table`` for a step of a long job, whose shuffle files are then freed.
+
+    Spark otherwise keeps them until it next collects garbage, so the steps' files would add up.
+    Row groups are small, so that single rows may hold megabytes.
+    """
+    layout = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+    with with_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        return scratch_table(rows, compression="zstd", **layout)
