@@ -56,6 +56,20 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Arrow byte strings copied from stretches of ``data``, which may overlap."""
+    # Strings over alternating bounds are the stretches, and between them ones that are never read.
+    bounds = np.append(np.column_stack([starts, starts + lengths]), len(data))
+    buffers = [None, pa.py_buffer(np.insert(bounds, 0, 0).astype(np.int64)), pa.py_buffer(data)]
+    strings = pa.Array.from_buffers(pa.large_binary(), len(bounds), buffers)
+    return strings.take(np.arange(1, len(bounds), 2))
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, lowest first, with zeros past the end."""
+    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1).copy()
+
+
 def binary_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of Arrow texts or byte strings. A null is empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")

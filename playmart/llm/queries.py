@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from playmart.llm import (
     bpe,
+    collocations,
     decontamination,
     html_extraction,
+    importance,
     personal_data,
     quality_classifier,
     quality_rules,
+    repeats,
     secret_scan,
     sharding,
     simhash,
@@ -169,6 +172,41 @@ def token_round_trip(
     return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def importance_sample(
+    spark: SparkSession,
+    data_dir: str,
+    with_pairs: bool = False,
+    percent: int = 10,
+    seed: int = 2024,
+) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is drawn for a training set."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = importance.with_weights(docs, read_table(spark, data_dir, "benchmark"), with_pairs)
+    return importance.draw(weighted, percent, seed=seed).drop("n_words")
+
+
+def top_collocations(
+    spark: SparkSession, data_dir: str, longest: int = 3, least_count: int = 10, limit: int = 2000
+) -> DataFrame:
+    """The phrases of each language whose words occur together most faithfully, ranked."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations.collocations(docs, longest, least_count, limit=limit)
+
+
+def repeated_strings(
+    spark: SparkSession, data_dir: str, window: int = repeats.WINDOW_BYTES
+) -> DataFrame:
+    """How much of each document lies in long strings that recur, and a digest of what is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, window).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -176,11 +214,14 @@ QUERIES = {
         quality_verdicts,
         quality_scores,
         near_duplicates,
+        repeated_strings,
         benchmark_overlap,
         personal_data_report,
         secret_report,
         redaction_token_counts,
         token_round_trip,
+        importance_sample,
+        top_collocations,
         training_shards,
     )
 }

@@ -10,6 +10,8 @@ import xxhash
 from playmart.llm import arrays
 
 WHITE_SPACE = b" \t\n\v\f\r"
+# Every ASCII character but letters and digits.
+ASCII_SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 class Texts:

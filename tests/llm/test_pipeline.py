@@ -53,7 +53,8 @@ def test_empty_tables_give_no_rows_and_a_null_text_gives_one(spark, tmp_path, qu
     assert rows_of(query(spark, write_corpus(tmp_path / "empty"))) == []
     nulls = [(None, None)]
     data = write_corpus(tmp_path / "null", nulls, nulls, nulls, nulls)
-    assert len(rows_of(query(spark, data))) == 1
+    lists_phrases = query is queries.top_collocations
+    assert len(rows_of(query(spark, data))) == (0 if lists_phrases else 1)
 
 
 def test_the_queries_run_as_commands(spark, tmp_path, out, monkeypatch):
