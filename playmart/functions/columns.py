@@ -1,6 +1,6 @@
 """Small helpers for composing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def hash_bucket(value: ColumnOrName, buckets: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(value), as_column(buckets)).cast("int")
 
 
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of some columns which, unlike ``xxhash64``, also tells where the nulls are."""
+    return F.xxhash64(F.lit(seed), *map(F.isnull, names), *names)
+
+
 def each_below(count: ColumnOrName) -> Column:
     """One row for each number from 0 to a positive ``count - 1``, to meet every ``hash_bucket``."""
     return F.explode(F.sequence(F.lit(0), as_column(count).cast("int") - 1))

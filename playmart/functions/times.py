@@ -55,6 +55,12 @@ def hour_number(time: ColumnOrName) -> Column:
     return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
 
 
+def hours_of_days(days: Iterable[str]) -> list[int]:
+    """The ``hour_number`` of every hour of some yyyy-MM-dd dates."""
+    midnights = [epoch_of(date.fromisoformat(day)) // 3600 for day in days]
+    return [midnight + hour for midnight in midnights for hour in range(24)]
+
+
 def within_hours(time: ColumnOrName, hours: Iterable[int], most_ranges: int = 32) -> Column:
     """A condition that holds for all times whose ``hour_number`` is among ``hours``.
 

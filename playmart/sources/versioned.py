@@ -3,7 +3,7 @@
 import json
 import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -37,12 +37,23 @@ class VersionedTable:
     a change may read the table that it replaces. Nothing is ever deleted.
 
     ``part_by`` is a SQL expression giving each row a non-null date or small integer. Parts can be
-    read and replaced singly. A table keeps the expression that it was created with.
+    read and replaced singly. A table keeps the expression that it was created with. The files of
+    parts are sorted by ``sort_by`` and written with the Parquet ``options``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        part_by: str | None = None,
+        *,
+        sort_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self._sort_by = sort_by
+        self._options = options or {}
         self._files = FileSystem(spark, path)
         published = [name for name in self._files.names(f"{path}/versions") if name[0].isdigit()]
         self._known = _Version(part_by=part_by)
@@ -63,16 +74,20 @@ class VersionedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current version, or some of its parts. Later changes do not affect the result."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for part, folders in version.folders.items()
-            if parts is None or part in parts
-            for folder in folders
-        ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._read(self._current(), parts)
+
+    def version(self) -> int:
+        """The number of the current version, from 1; 0 before the first."""
+        return self._current().number
+
+    def at(self, number: int) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows of a version, and the properties that were published with them."""
+        version = self._load(self._version_path(number)) if number else _Version()
+        return self._read(version, None), version.properties
+
+    def parts(self) -> list[str]:
+        """The parts that hold rows."""
+        return list(self._current().folders)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts in which ``rows`` belong."""
@@ -117,6 +132,17 @@ class VersionedTable:
         written = self._files.names(f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def _read(self, version: _Version, parts: Collection[str] | None) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        paths = [
+            f"{self.path}/{folder}"
+            for part, folders in version.folders.items()
+            if parts is None or part in parts
+            for folder in folders
+        ]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
     def _part(self) -> Column:
         return F.expr(self._current().part_by or f"'{_WHOLE_TABLE}'")
 
@@ -128,7 +154,8 @@ class VersionedTable:
             return {_WHOLE_TABLE: folder}
         # Rebalancing gives a small part one file and spreads a large one over many tasks.
         parted = rows.withColumn(_PART, F.expr(part_by)).hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(path)
+        files = parted.sortWithinPartitions(_PART, *self._sort_by)
+        files.write.options(**self._options).partitionBy(_PART).parquet(path)
         return {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in self._files.names(path)

@@ -1,7 +1,7 @@
 """Building small input tables, and comparing results with plain rows or with SQL."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
@@ -126,3 +126,20 @@ def assert_approximates(actual: list[tuple], exact: list[tuple], recall: float)
     shared = found.keys() & wanted.keys()
     assert len(found) == len(actual) and len(shared) >= recall * len(wanted)
     assert_same_rows([found[pair] for pair in shared], [wanted[pair] for pair in shared])
+
+
+def output_rows(result: DataFrame, node: str) -> list[int]:
+    """Run ``result``, and list the rows made by each step of its plan whose text holds ``node``."""
+
+    def walk(plan) -> Iterator[int]:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from walk(plan.plan())
+        elif node in plan.simpleString(100) and plan.metrics().contains("numOutputRows"):
+            yield plan.metrics().apply("numOutputRows").value()
+        for at in range(plan.children().size()):
+            yield from walk(plan.children().apply(at))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
