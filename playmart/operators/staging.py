@@ -62,6 +62,14 @@ def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
     )
 
 
+def contents_after(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``data_content`` and ``file_name`` of each row that ``table`` has after ``changes``."""
+    content = ["data_content", "file_name"]
+    inserts = changes.where((F.col("change_type") == "insert") & ~name_too_long("file_name"))
+    inserted = inserts.select("change_id", *content).distinct().drop("change_id")
+    return apply_changes(table, net_changes(changes)).select(*content).union(inserted)
+
+
 def scan(table: DataFrame, preview_length: int = PREVIEW_LENGTH) -> DataFrame:
     """Every row with a ``preview`` of its content, which always ends in three dots."""
     preview = F.concat(F.substring("data_content", 1, preview_length), F.lit("..."))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.jobs.staging import StagingTable, copy_to_raw, mirror_to_raw, stage_files, stored_rows
-from playmart.operators.staging import PREVIEW_LENGTH, scan
+from playmart.operators.snapshots import multiset_changes
+from playmart.operators.staging import PREVIEW_LENGTH, contents_after, scan
 from playmart.plans.defaults import RUN_TIME, output_folder
 from playmart.sources.exports import write_csv
 from playmart.sources.jdbc import read_database_table
@@ -96,6 +97,17 @@ def staging_apply_changes(
     return table.read().join(changed, "id", "left").fillna({"was_updated": False})
 
 
+def staging_content_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the pending changes without relying on ids: which contents would come and go.
+
+    One row per content and file name whose number of copies in the staging table changes. Nothing
+    is applied or stored.
+    """
+    tables = InputTables(spark, data_dir)
+    after = contents_after(tables["raw_data"], tables["staging_changes"])
+    return multiset_changes(tables["raw_data"].select(*after.columns), after)
+
+
 def staging_scan(
     spark: SparkSession,
     data_dir: str,

@@ -23,6 +23,22 @@ WHERE NOT EXISTS (
     SELECT 1 FROM staging_changes d WHERE d.change_type = 'delete' AND d.target_id = r.id)
 """
 
+STAGING_CONTENT_DIFF = f"""
+WITH sides AS (
+    SELECT data_content, file_name, false AS is_new FROM raw_data
+    UNION ALL SELECT data_content, file_name, true FROM ({STAGING_APPLY_CHANGES})
+    UNION ALL SELECT data_content, file_name, true FROM ({STAGING_APPEND})
+),
+counted AS (
+    SELECT data_content, file_name, count(*) FILTER (NOT is_new) AS old_count,
+           count(*) FILTER (is_new) AS new_count
+    FROM sides GROUP BY ALL
+)
+SELECT data_content, file_name, if(new_count > old_count, 'added', 'removed') AS change_type,
+       abs(new_count - old_count) AS copies, old_count, new_count
+FROM counted WHERE old_count <> new_count
+"""
+
 STAGING_SCAN = """
 SELECT id, file_name, loaded_at, left(data_content, 30) || '...' AS preview FROM raw_data
 """
