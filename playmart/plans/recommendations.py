@@ -1,5 +1,6 @@
 """Recommendations, the models behind them, and their evaluation."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import moment
+from playmart.jobs.similarity_index import SimilarityIndex
 from playmart.jobs.training import ModelRelease, retrain
 from playmart.jobs.warehouse import hybrid_recommendations
 from playmart.operators import colistening, recommend
@@ -16,12 +18,13 @@ from playmart.operators.features import as_vectors, track_features
 from playmart.operators.joins import lookup
 from playmart.operators.nearest import most_similar
 from playmart.operators.plays import listens, track_plays, user_counts
+from playmart.operators.ranking import numbered
 from playmart.operators.recommend import LIST_LENGTH
 from playmart.operators.tracks import current_tracks
 from playmart.plans.defaults import RUN_TIME, SEED, TRAINING_CUTOFF, output_folder
 from playmart.session import checkpoint, scratch_table
 from playmart.sources.tables import InputTables
-from playmart.sources.versioned import publish
+from playmart.sources.versioned import VersionedTable, publish
 
 # The share of the exact search radius that approximate searches among audio vectors cover.
 AUDIO_REACH = 0.5
@@ -47,20 +50,53 @@ def recommend_by_artist(spark: SparkSession, data_dir: str, *, k: int = LIST_LEN
     return recommend.by_artist(tables.requests("artist_recs"), tracks, history, k)
 
 
-def similar_tracks(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def similar_tracks(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, index_dir: str | None = None
+) -> DataFrame:
     """Find, for each request, the tracks that sound most like the one that it names.
 
-    The result is exact, by the cosine of the standardised audio columns.
+    The result is exact, by the cosine of the standardised audio columns. With ``index_dir``, the
+    tracks and their scaling are those of the index stored there.
     """
     tables = InputTables(spark, data_dir)
-    vectors = as_vectors(_features(tables), "track_id")
-    asked = tables.requests("similar").select("request_id", F.col("query_text").alias("start_id"))
-    starts = vectors.toDF("start_id", "vector").join(
-        asked.select("start_id").distinct(), "start_id", "left_semi"
-    )
-    nearest = most_similar(starts, vectors, k, skip_self=True)
-    lists = nearest.toDF("start_id", "sim_rank", "track_id", "similarity")
-    return lookup(asked, lists, ["start_id"], "inner").drop("start_id")
+
+    def search(starts: DataFrame, count: int) -> DataFrame:
+        vectors = as_vectors(_features(tables), "track_id")
+        asked = vectors.join(starts.toDF("track_id").distinct(), "track_id", "left_semi")
+        return most_similar(asked, vectors, count, skip_self=True)
+
+    method = SimilarityIndex(spark, index_dir).most_similar if index_dir else search
+    return _similar_answers(tables, method, k)
+
+
+def similarity_index_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = LIST_LENGTH,
+    first_percent: int = 80,
+) -> DataFrame:
+    """Keep a stored similarity index of the catalogue current, and answer requests from it.
+
+    A new index is built from the oldest ``first_percent`` of the rows as load 1. Load 2 adds and
+    replaces tracks from all newer rows, as does every later run. Returns the answers to the
+    similarity requests after each of the two.
+    """
+    tables, folder = InputTables(spark, data_dir), output_folder(spark, output_dir)
+    index, rows = SimilarityIndex(spark, folder), tables["raw_tracks"]
+    answers = VersionedTable(spark, f"{folder}/similar_answers", "load_no")
+    loads = {2: rows}
+    if not answers.exists():
+        places = numbered(rows.select("row_id"), [], ["row_id"], "place")
+        is_first = 100 * (F.col("place") - 1) < first_percent * rows.count()
+        last_id = places.where(is_first).agg(F.max("row_id")).first()[0]
+        loads = {1: rows.where(F.col("row_id") <= F.lit(last_id))} | loads
+    for load_no, load in loads.items():
+        index.load(load)
+        found = _similar_answers(tables, index.most_similar, k)
+        answers.replace(found.select(F.lit(load_no).alias("load_no"), "*"), [str(load_no)])
+    return answers.read()
 
 
 def similar_tracks_approx(
@@ -98,15 +134,17 @@ def track_neighbours(
     output_dir: str | None = None,
     *,
     k: int = colistening.NEIGHBOURS,
+    run_date: date = RUN_TIME.date(),
 ) -> DataFrame:
     """Publish, for every track, the tracks that are played by the same people.
 
     This model is behind the collaborative and the live recommendations. Neighbours share at least
-    two listeners.
+    two listeners. A running stream takes the model up, and names it by its ``run_date``.
     """
     heard = checkpoint(listens(InputTables(spark, data_dir)["user_history"]))
-    model = colistening.track_neighbours(heard, k)
-    return publish(model, f"{output_folder(spark, output_dir)}/track_neighbours")
+    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/track_neighbours")
+    table.replace(colistening.track_neighbours(heard, k), run_date=str(run_date))
+    return table.read()
 
 
 def recommend_collaborative(
@@ -194,6 +232,15 @@ def evaluate_recommendations(
     return backtest.compare(strategies, current_tracks(tables["raw_tracks"]))
 
 
+def _similar_answers(
+    tables: InputTables, search: Callable[[DataFrame, int], DataFrame], k: int
+) -> DataFrame:
+    asked = tables.requests("similar").select("request_id", F.col("query_text").alias("start_id"))
+    nearest = search(asked.select("start_id"), k)
+    lists = nearest.toDF("start_id", "sim_rank", "track_id", "similarity")
+    return lookup(asked, lists, ["start_id"], "inner").drop("start_id")
+
+
 def _counts(history: DataFrame) -> DataFrame:
     return scratch_table(user_counts(track_plays(history), "track_id"))
 

@@ -67,6 +67,38 @@ SELECT request_id,
 FROM scored QUALIFY sim_rank <= 10
 """
 
+_FIXED_Z_SCORE = """coalesce(CASE
+    WHEN min({0}) FILTER (load_no = 1) OVER () < max({0}) FILTER (load_no = 1) OVER ()
+    THEN ({0} - avg({0}) FILTER (load_no = 1) OVER ())
+         / stddev_pop({0}) FILTER (load_no = 1) OVER () END, 0)"""
+
+SIMILARITY_INDEX_UPKEEP = f"""
+WITH loaded AS (
+    SELECT 1 AS load_no, * FROM raw_tracks
+    QUALIFY row_number() OVER (ORDER BY row_id) <= (4 * count(*) OVER () + 4) // 5
+    UNION ALL SELECT 2, * FROM raw_tracks
+),
+audio AS (
+    SELECT load_no, track_id, {each_audio("if(isfinite({0}), {0}, NULL) AS {0}")}
+    FROM loaded WHERE track_id IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY load_no, track_id)
+),
+vectors AS (
+    FROM (SELECT load_no, track_id, [{each_audio(_FIXED_Z_SCORE)}] AS v FROM audio)
+    WHERE list_dot_product(v, v) > 0
+),
+scored AS (
+    SELECT a.load_no, request_id, b.track_id, list_cosine_similarity(a.v, b.v) AS similarity
+    FROM user_requests JOIN vectors a ON a.track_id = query_text
+    JOIN vectors b ON b.load_no = a.load_no AND b.track_id <> a.track_id WHERE kind = 'similar'
+)
+SELECT load_no, request_id,
+       row_number() OVER (PARTITION BY load_no, request_id
+                          ORDER BY round(similarity, 9) DESC, track_id) AS sim_rank,
+       track_id, similarity
+FROM scored QUALIFY sim_rank <= 10
+"""
+
 # The lists that similar_tracks_approx approximates.
 EXACT_SIMILAR_TRACKS = f"""
 WITH {TRACKS}, {FEATURES},

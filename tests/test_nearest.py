@@ -8,27 +8,8 @@ from playmart.operators.factors import FactorModel
 from playmart.operators.nearest import largest_products, most_similar
 from playmart.operators.vector_cells import NO_FLOOR, DirectionCells
 from playmart.plans.recommendations import AUDIO_REACH
-from playmart.plans.retrieval import EMBEDDING_REACH
 from tests.support import assert_approximates, assert_same_rows, frame, rows_of
-
-
-def _vectors(spark, rows: np.ndarray):
-    return frame(spark, "id long, v array<double>", enumerate(rows.tolist()))
-
-
-def _best(scores: np.ndarray, k: int) -> list[tuple]:
-    ranked = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k]
-    return [
-        (query, rank, int(item), float(scores[query, item]))
-        for query, items in enumerate(ranked)
-        for rank, item in enumerate(items, 1)
-        if np.isfinite(scores[query, item])
-    ]
-
-
-def _cosines(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-    lengths = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(items, axis=1))
-    return np.where(lengths > 0, queries @ items.T / np.maximum(lengths, 1e-300), -np.inf)
+from tests.vectors import best, cosines, vector_table
 
 
 def _exclude(spark, scores: np.ndarray, draw: np.random.Generator):
@@ -45,23 +26,23 @@ def test_full_reach_is_exact_when_a_third_of_the_vectors_are_copies(spark, monke
     vectors = np.random.default_rng(1).standard_normal((600, 4))
     vectors[::3] = vectors[0]
     vectors[7] = 0
-    scores = _cosines(vectors, vectors)
+    scores = cosines(vectors, vectors)
     np.fill_diagonal(scores, -np.inf)
-    table = _vectors(spark, vectors)
+    table = vector_table(spark, vectors)
     found = most_similar(table, table, 10, skip_self=True, cell_size=16)
-    assert_same_rows(rows_of(found), _best(scores, 10))
+    assert_same_rows(rows_of(found), best(scores, 10))
 
 
 def test_excluded_pairs_are_replaced_by_the_next_best(spark):
     draw = np.random.default_rng(2)
     queries, items = draw.standard_normal((150, 3)), draw.standard_normal((400, 3))
     items[::3] = items[0]
-    scores = _cosines(queries, items)
+    scores = cosines(queries, items)
     excluded = _exclude(spark, scores, draw)
     found = most_similar(
-        _vectors(spark, queries), _vectors(spark, items), 5, excluded=excluded, cell_size=8
+        vector_table(spark, queries), vector_table(spark, items), 5, excluded=excluded, cell_size=8
     )
-    assert_same_rows(rows_of(found), _best(scores, 5))
+    assert_same_rows(rows_of(found), best(scores, 5))
 
 
 def test_largest_products_are_exact(spark):
@@ -72,9 +53,9 @@ def test_largest_products_are_exact(spark):
     scores = queries @ items.T
     excluded = _exclude(spark, scores, draw)
     found = largest_products(
-        _vectors(spark, queries), _vectors(spark, items), 5, excluded=excluded, cell_size=8
+        vector_table(spark, queries), vector_table(spark, items), 5, excluded=excluded, cell_size=8
     )
-    assert_same_rows(rows_of(found), _best(scores, 5))
+    assert_same_rows(rows_of(found), best(scores, 5))
 
 
 def test_a_factor_model_recommends_the_exact_best_with_several_cells_to_a_band(spark):
@@ -84,11 +65,11 @@ def test_a_factor_model_recommends_the_exact_best_with_several_cells_to_a_band(s
     scores = users @ tracks.T
     listens = _exclude(spark, scores, draw).toDF("user_id", "track_id")
     model = FactorModel(
-        _vectors(spark, users).toDF("user_id", "vector"),
-        _vectors(spark, tracks).toDF("track_id", "vector"),
+        vector_table(spark, users).toDF("user_id", "vector"),
+        vector_table(spark, tracks).toDF("track_id", "vector"),
     )
     found = rows_of(model.recommend(listens, 10), "user_id", "rec_rank", "track_id")
-    assert found == [row[:3] for row in _best(scores, 10)]
+    assert found == [row[:3] for row in best(scores, 10)]
 
 
 @pytest.mark.parametrize(
@@ -102,11 +83,11 @@ def test_a_higher_floor_rules_out_more_cells(floor, reached):
     ).tolist() == reached
 
 
-@pytest.mark.parametrize(("dimensions", "reach"), [(9, AUDIO_REACH), (64, EMBEDDING_REACH)])
-def test_the_default_reaches_find_nine_in_ten_even_without_clusters(spark, dimensions, reach):
+@pytest.mark.parametrize(("dimensions", "reach"), [(9, AUDIO_REACH), (64, 0.25)])
+def test_short_reaches_find_nine_in_ten_even_without_clusters(spark, dimensions, reach):
     vectors = np.random.default_rng(4).standard_normal((2000, dimensions))
-    scores = _cosines(vectors, vectors)
+    scores = cosines(vectors, vectors)
     np.fill_diagonal(scores, -np.inf)
-    table = _vectors(spark, vectors)
+    table = vector_table(spark, vectors)
     found = most_similar(table, table, 5, reach=reach, skip_self=True, cell_size=64)
-    assert_approximates(rows_of(found), _best(scores, 5), recall=0.9)
+    assert_approximates(rows_of(found), best(scores, 5), recall=0.9)
