@@ -5,20 +5,19 @@ kept as one row: the matrix, then the right-hand side, then the number of rating
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from playmart.operators.sparse_rows import as_lists
+from playmart.operators.sparse_rows import Rows, as_lists, summed
 from playmart.operators.vector_cells import matrix
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
-_Rows = tuple[np.ndarray, np.ndarray]
 
 
 def gram_matrix(batches: Batches) -> Batches:
@@ -30,37 +29,21 @@ def gram_matrix(batches: Batches) -> Batches:
 def partial_equations(batches: Batches) -> Batches:
     """The ``equations`` of each ``id``, from sorted rows of ``confidence`` and ``vector``."""
 
-    def terms(batch: pa.RecordBatch) -> _Rows:
+    def terms(batch: pa.RecordBatch) -> Rows:
         vectors, confidence = matrix(batch["vector"]), np.asarray(batch["confidence"])[:, None]
         products = np.einsum("ni,nj->nij", confidence * vectors, vectors).reshape(len(batch), -1)
         sides = (1 + confidence) * vectors
         return np.asarray(batch["id"]), np.hstack([products, sides, np.ones_like(confidence)])
 
-    for ids, sums in _summed(map(terms, batches)):
+    for ids, sums in summed(map(terms, batches)):
         yield pa.record_batch({"id": ids, "equations": as_lists(sums)})
 
 
 def solutions(batches: Batches, gram: np.ndarray, regularisation: float) -> Batches:
     """The ``vector`` that solves the sum of each ``id``'s sorted partial equations."""
     rank = len(gram)
-    for ids, sums in _summed((np.asarray(b["id"]), matrix(b["equations"])) for b in batches):
+    for ids, sums in summed((np.asarray(b["id"]), matrix(b["equations"])) for b in batches):
         products, sides, ratings = np.hsplit(sums, [rank * rank, -1])
         ridge = regularisation * ratings[:, None] * np.eye(rank)
         solved = np.linalg.solve(gram + products.reshape(-1, rank, rank) + ridge, sides[..., None])
         yield pa.record_batch({"id": ids, "vector": as_lists(solved[..., 0])})
-
-
-def _summed(batches: Iterable[_Rows]) -> Iterator[_Rows]:
-    """One row for each run of equal ids, also where a run goes on into the next batch."""
-    ids = sums = None
-    for more_ids, rows in batches:
-        starts = np.flatnonzero(np.r_[True, more_ids[1:] != more_ids[:-1]])
-        more_sums = np.add.reduceat(rows, starts)
-        if ids is not None and ids[-1] == more_ids[0]:
-            more_sums[0] += sums[-1]
-            ids, sums = ids[:-1], sums[:-1]
-        if ids is not None and len(ids):
-            yield ids, sums
-        ids, sums = more_ids[starts], more_sums
-    if ids is not None:
-        yield ids, sums
