@@ -1,33 +1,30 @@
 """An implicit-feedback factor model of play counts.
 
 The method is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
-Datasets" (2008), as Spark's ALS implements it.
+Datasets" (2008): least squares that alternate between tracks and users.
 
-That solves each user and track in one task, so one with very many ratings must go into it as
-several parts, which is a slightly different model. The last iteration is therefore done here: tasks
-sum the normal equations of the parts, and each id is solved once from all of its ratings.
+An id's normal equations are a sum over its ratings. One with very many is divided into parts that
+different tasks sum, and is then solved once, so the model does not depend on the division.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import each_below, hash_bucket
+from playmart.functions.columns import hash_bucket
 from playmart.functions.numbers import rounded
 from playmart.operators import least_squares
 from playmart.operators.joins import lookup
 from playmart.operators.nearest import largest_products
-from playmart.operators.ranking import running_total
 from playmart.operators.recommend import LIST_LENGTH
+from playmart.operators.sparse_rows import as_lists, hashed_noise
 from playmart.session import checkpoint, scratch_table, task_count
 
-_FEWEST_RATINGS_PER_BLOCK = 50_000
-# Every task that reads ratings keeps a buffer for each pair of a user block and a track block.
-_MAX_BLOCKS = 500
 # Popularity is one more factor, which every user has this much of. Keeping it about as large as
 # the learned factors keeps the length bounds of the search tight.
 _USER_POPULARITY_FACTOR = 0.25
@@ -74,42 +71,30 @@ class FactorModel:
 
 def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     """Fit the model to ``user_counts`` by track, given as a stored table or a checkpoint."""
-    users = _index_ranges(counts, "user_id", settings.max_partners)
-    tracks = _index_ranges(counts, "track_id", settings.max_partners)
+    users = _numbered(counts, "user_id", settings.max_partners)
+    tracks = _numbered(counts, "track_id", settings.max_partners)
+    (user_count, user_parts), (_, track_parts) = (
+        ids.agg(F.count("*"), F.max("parts")).first() for ids in (users, tracks)
+    )
+    if not user_count:
+        no_vector = F.lit(None).cast("array<double>").alias("vector")
+        return FactorModel(users.select("user_id", no_vector), tracks.select("track_id", no_vector))
 
-    def indexed(rows: DataFrame, ranges: DataFrame, id_column: str, side: str) -> DataFrame:
-        part = F.col("id") - hash_bucket(F.struct("user_id", "track_id"), "parts")
-        return lookup(rows, ranges, [id_column], "inner").select(
-            *rows.columns, F.col("id").alias(side), part.cast("int").alias(f"{side}_part")
+    def indexed(rows: DataFrame, ids: DataFrame, id_column: str, side: str) -> DataFrame:
+        part = F.xxhash64("id", hash_bucket(F.struct("user_id", "track_id"), "parts"))
+        return lookup(rows, ids, [id_column], "inner").select(
+            *rows.columns, F.col("id").alias(side), part.alias(f"{side}_part")
         )
 
     ratings = indexed(indexed(counts, users, "user_id", "user"), tracks, "track_id", "item")
-    ratings = ratings.withColumn("rating", F.log1p("playcount")).drop(*counts.columns)
-    rating_count = counts.count()
-    if not rating_count:
-        no_vector = F.lit(None).cast("array<double>").alias("vector")
-        return FactorModel(users.select("user_id", no_vector), tracks.select("track_id", no_vector))
-
-    ratings = scratch_table(ratings)
-    useful_blocks = rating_count // _FEWEST_RATINGS_PER_BLOCK + 1
-    blocks = min(useful_blocks, task_count(counts.sparkSession), _MAX_BLOCKS)
-    fitted = ALS(
-        userCol="user_part",
-        itemCol="item_part",
-        implicitPrefs=True,
-        rank=settings.rank,
-        maxIter=settings.iterations - 1,
-        regParam=settings.regularisation,
-        alpha=settings.confidence,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(ratings)
-    start = _mean_of_parts(fitted.userFactors, users, settings.rank)
-    track_factors = solve_side(ratings, "item", "user", start, settings)
-    user_factors = solve_side(ratings, "user", "item", track_factors, settings)
-
-    share = F.col("partners") / users.count()
+    ratings = ratings.withColumn("rating", F.log1p("playcount"))
+    ratings = scratch_table(ratings.drop(*counts.columns))
+    user_factors = _starting_factors(users, settings)
+    for _ in range(settings.iterations):
+        track_factors = solve_side(ratings, "item", "user", user_factors, settings, track_parts > 1)
+        user_factors = solve_side(ratings, "user", "item", track_factors, settings, user_parts > 1)
+
+    share = F.col("partners") / user_count
     popularity = share * settings.popularity / _USER_POPULARITY_FACTOR
     return FactorModel(
         _vectors(user_factors, users, "user_id", F.lit(_USER_POPULARITY_FACTOR)),
@@ -118,11 +103,17 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
 
 
 def solve_side(
-    ratings: DataFrame, side: str, other: str, fixed: DataFrame, settings: FactorSettings
+    ratings: DataFrame,
+    side: str,
+    other: str,
+    fixed: DataFrame,
+    settings: FactorSettings,
+    is_divided: bool = True,
 ) -> DataFrame:
     """The best ``vector`` for each ``id`` of one side, given the ``fixed`` ones of the other.
 
-    The result does not depend on how the column ``<side>_part`` divides an id's ratings.
+    The result does not depend on how the column ``<side>_part`` divides an id's ratings. Unless
+    some id ``is_divided``, the sums need no shuffle to be put together.
     """
     cells = fixed.select("vector").mapInArrow(least_squares.gram_matrix, "place LONG, value DOUBLE")
     gram = np.array(sorted(cells.groupBy("place").sum("value").collect()))[:, 1]
@@ -137,34 +128,38 @@ def solve_side(
         (settings.confidence * F.col("rating")).alias("confidence"),
         "vector",
     )
-    tasks = task_count(ratings.sparkSession)
-    return scratch_table(
-        terms.repartition(tasks, "part")
-        .sortWithinPartitions("id")
-        .mapInArrow(least_squares.partial_equations, "id LONG, equations ARRAY<DOUBLE>")
-        .repartition(tasks, "id")
-        .sortWithinPartitions("id")
-        .mapInArrow(solve, "id LONG, vector ARRAY<DOUBLE>")
-    )
-
-
-def _index_ranges(counts: DataFrame, id_column: str, max_partners: int) -> DataFrame:
-    """Each user's or track's ``partners``, and its ``parts``, numbered up to its ``id``."""
+    tasks, solved = task_count(ratings.sparkSession), "id LONG, vector ARRAY<DOUBLE>"
+    parts = terms.repartition(tasks, "part").sortWithinPartitions("id").drop("part")
+    if not is_divided:
+        equations = least_squares.partial_equations
+        return scratch_table(parts.mapInArrow(lambda batches: solve(equations(batches)), solved))
+    sums = parts.mapInArrow(least_squares.partial_equations, "id LONG, equations ARRAY<DOUBLE>")
+    by_id = sums.repartition(tasks, "id").sortWithinPartitions("id")
+    return scratch_table(by_id.mapInArrow(solve, solved))
+
+
+def _numbered(counts: DataFrame, id_column: str, max_partners: int) -> DataFrame:
+    """Each user or track with a number as its ``id``, its ``partners`` and its ``parts``."""
     sizes = counts.groupBy(id_column).agg(F.count("*").alias("partners"))
     parts = sizes.withColumn("parts", F.ceil(F.col("partners") / max_partners))
-    return scratch_table(running_total(parts, [], [id_column], "parts", "id"))
+    return scratch_table(parts.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _mean_of_parts(factors: DataFrame, ranges: DataFrame, rank: int) -> DataFrame:
-    parts = ranges.select("id", each_below("parts").alias("back"))
-    parts = parts.withColumn("part", F.col("id") - F.col("back"))
-    mean = F.array(*[F.avg(F.col("vector")[at]) for at in range(rank)]).alias("vector")
-    return scratch_table(parts.join(factors.toDF("part", "vector"), "part").groupBy("id").agg(mean))
+def _starting_factors(users: DataFrame, settings: FactorSettings) -> DataFrame:
+    """A unit vector for each user that depends only on the user and the seed."""
+    rank = settings.rank
 
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            noise = hashed_noise(batch["hash"], rank)
+            units = noise / np.linalg.norm(noise, axis=1, keepdims=True)
+            yield pa.record_batch({"id": batch["id"], "vector": as_lists(units)})
 
-def _vectors(
-    factors: DataFrame, ranges: DataFrame, id_column: str, last_factor: Column
-) -> DataFrame:
+    hashed = users.select("id", F.xxhash64("user_id", F.lit(settings.seed)).alias("hash"))
+    return scratch_table(hashed.mapInArrow(draw, "id LONG, vector ARRAY<DOUBLE>"))
+
+
+def _vectors(factors: DataFrame, ids: DataFrame, id_column: str, last_factor: Column) -> DataFrame:
     """For each user or track, the learned factors followed by ``last_factor``."""
     vector = F.array_append("vector", last_factor).alias("vector")
-    return checkpoint(ranges.join(factors, "id").select(id_column, vector))
+    return checkpoint(ids.join(factors, "id").select(id_column, vector))

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from playmart.jobs.training import ModelRelease
 from playmart.operators import colistening, factors, recommend
-from playmart.operators.colistening import track_neighbours
+from playmart.operators.colistening import revised_neighbours, track_neighbours
 from playmart.plans import recommendations, recommendations_sql
 from playmart.plans.common_sql import PLAYS
 from playmart.plans.defaults import TRAINING_CUTOFF
+from playmart.session import checkpoint
 from playmart.sources.filesystem import FileSystem
 from tests.support import (
     Stopped,
     assert_approximates,
     assert_same_rows,
     frame,
+    output_rows,
     rows_of,
     sql_rows,
     stop,
@@ -56,6 +58,45 @@ def test_neighbours_are_exact_however_many_histories_are_long(spark, long_histor
     assert_same_rows(rows_of(found), _brute_force_neighbours(listens, 4))
 
 
+def _skewed_listens(seed: int) -> set[tuple]:
+    draw, tracks = random.Random(seed), [f"t{number}" for number in range(600)]
+    weights = [rank**-0.7 for rank in range(1, 601)]
+    histories = [draw.choices(tracks, weights, k=3 + 300 // rank) for rank in range(1, 400)]
+    return {(user, track) for user, history in enumerate(histories) for track in history}
+
+
+def test_each_filter_counts_fewer_pairs_and_changes_no_neighbour(spark, monkeypatch):
+    def pairs_counted(floors: dict | None = None) -> int:
+        rows = floors and [(t, floors.get(t, 0.0), True) for t in {t for _, t in listens}]
+        bounds = rows and frame(spark, "track_id string, floor double, is_open boolean", rows)
+        heard = frame(spark, LISTENS, listens)
+        ids, best = colistening.numbered_neighbours(heard, 3, bounds=bounds)
+        assert_same_rows(rows_of(colistening._named(ids, best)), expected)
+        return output_rows(best, "functions=[sum(users")[0]
+
+    listens = _skewed_listens(1)
+    expected = _brute_force_neighbours(listens, 3)
+    by_size = pairs_counted({track: floor for track, rank, *_, floor in expected if rank == 3})
+    by_prefix = pairs_counted()
+    monkeypatch.setattr(colistening, "MARKED_HISTORIES", 1)
+    assert by_size < 0.95 * by_prefix and by_prefix < 0.6 * pairs_counted()
+
+
+def test_revised_neighbours_are_exact_after_listens_come_and_go(spark):
+    draw, before = random.Random(3), _skewed_listens(2)
+    gone = {*draw.sample(sorted(before), 15), *[pair for pair in before if pair[1] == "t30"]}
+    come = {(1000 + user, "t40") for user in range(40)} | {(0, "new"), (1, "new"), (300, "t99")}
+    lost = Counter(track for _, track in gone)
+    changed = [(track, lost[track]) for track in {track for _, track in gone | come}]
+    revised = revised_neighbours(
+        frame(spark, LISTENS, before - gone | come),
+        checkpoint(track_neighbours(frame(spark, LISTENS, before), k=3)),
+        frame(spark, "track_id string, lost long", changed),
+        k=3,
+    )
+    assert_same_rows(rows_of(revised), _brute_force_neighbours(before - gone | come, 3))
+
+
 def test_fifty_long_histories_travel_as_lists_and_not_as_pairs(spark, monkeypatch):
     def count_rows(tiles, _min_common):
         assert tiles.count() <= 50 * 15
@@ -186,18 +227,17 @@ def test_a_half_step_solves_the_normal_equations_however_ids_are_split(spark, co
         assert np.allclose([vector for _, vector in solved], expected, rtol=1e-9, atol=1e-12)
 
 
-def test_splitting_a_star_track_moves_its_factors_by_under_a_tenth(spark):
+def test_factors_do_not_depend_on_how_users_and_a_star_track_are_split(spark):
     draw = random.Random(7)
     scenes = [[f"{scene}{number:02}" for number in range(40)] for scene in "ab"]
     listens = [(u, t) for u in range(200) for t in [*draw.sample(scenes[u % 2], 10), "star"]]
     counts = frame(spark, LISTENS, listens).withColumn("playcount", F.lit(3))
 
-    def star(max_partners: int) -> np.ndarray:
+    def vectors(max_partners: int) -> list[list[float]]:
         model = factors.train(counts, factors.FactorSettings(rank=2, max_partners=max_partners))
-        return np.array(model.tracks.where("track_id = 'star'").first().vector[:2])
+        return [vector for side in (model.users, model.tracks) for _, vector in rows_of(side)]
 
-    whole, in_five_parts = star(200), star(40)
-    assert np.linalg.norm(in_five_parts - whole) < 0.1 * np.linalg.norm(whole)
+    assert np.allclose(vectors(200), vectors(4), rtol=0, atol=1e-9)
 
 
 def test_retraining_measures_refits_and_releases(spark, medium_dir, out, monkeypatch):
