@@ -1,6 +1,6 @@
 """What the queries of ``changes`` return, in DuckDB's SQL."""
 
-from playmart.plans.common_sql import key
+from playmart.plans.common_sql import key, neighbours_of
 
 INCREMENTAL_MERGE = """
 WITH batched AS (
@@ -34,6 +34,29 @@ SELECT *, CAST(sum(inserted) OVER (PARTITION BY play_date ORDER BY batch_no) AS
 FROM counted
 """
 
+
+def _model_after(batch_no: int, fetched_before: str) -> str:
+    return f"""(
+WITH plays AS (
+    SELECT DISTINCT user_id, track_id, played_at FROM user_history
+    WHERE track_id IS NOT NULL AND played_at IS NOT NULL AND fetched_at < '{fetched_before}'
+), {neighbours_of("plays")}
+SELECT {batch_no} AS batch_no, track_id, count(*) AS playcount,
+       count(DISTINCT user_id) AS listeners, coalesce(ids, '') AS neighbours, top_similarity
+FROM plays LEFT JOIN (
+    SELECT track_id, string_agg(neighbour_id, '|' ORDER BY sim_rank) AS ids,
+           arg_min(similarity, sim_rank) AS top_similarity
+    FROM neighbours GROUP BY ALL) USING (track_id)
+GROUP BY track_id, ids, top_similarity)"""
+
+
+INCREMENTAL_MODEL_UPDATE = f"""
+SELECT * FROM ({_model_after(1, "2025-02-01")} UNION ALL {_model_after(2, "2025-02-02")}
+               UNION ALL {_model_after(3, "infinity")})
+QUALIFY (playcount, listeners, neighbours) IS DISTINCT FROM
+        lag((playcount, listeners, neighbours)) OVER (PARTITION BY track_id ORDER BY batch_no)
+"""
+
 SNAPSHOT_DIFF = f"""
 WITH items AS (
     SELECT *, coalesce({key("artist_name")}, '') AS artist_key,

@@ -63,3 +63,24 @@ lists AS (
 SELECT plays.*, coalesce(ids, '') AS suggestions, coalesce(n, 0) AS suggestion_count
 FROM plays LEFT JOIN lists USING (track_id) WHERE played_at >= '2025-01-01'
 """
+
+
+def _answers_of_model(model_date: str, replaced_on: str) -> str:
+    return f"""(
+WITH known AS (FROM arrivals WHERE arrival < '{model_date}'), {neighbours_of("known")}
+SELECT user_id, a.track_id, played_at, DATE '{model_date}' AS model_date,
+       coalesce(string_agg(neighbour_id, '|' ORDER BY sim_rank), '') AS suggestions,
+       count(neighbour_id) AS suggestion_count
+FROM arrivals a LEFT JOIN neighbours n ON n.track_id = a.track_id AND sim_rank <= 10
+WHERE arrival >= '{model_date}' AND arrival < '{replaced_on}'
+GROUP BY user_id, a.track_id, played_at)"""
+
+
+STREAM_MODEL_REFRESH = f"""
+WITH arrivals AS (
+    SELECT user_id, track_id, played_at, min(fetched_at) AS arrival FROM user_history
+    WHERE track_id IS NOT NULL AND played_at IS NOT NULL GROUP BY ALL
+)
+FROM {_answers_of_model("2025-02-01", "2025-02-02")}
+UNION ALL FROM {_answers_of_model("2025-02-02", "infinity")}
+"""

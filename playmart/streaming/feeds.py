@@ -1,6 +1,9 @@
 """Reading a folder of newly landed files as a stream, and running a sink on it."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from playmart.functions.times import spans
 from playmart.session import new_folder, prepare
+from playmart.sources.filesystem import FileSystem
 
 # Stores one micro-batch. Offering it the same rows again must change nothing.
 Sink = Callable[[DataFrame], None]
@@ -16,6 +20,14 @@ Sink = Callable[[DataFrame], None]
 POLL_INTERVAL = "5 minutes"
 
 
+@runtime_checkable
+class StatefulSink(Protocol):
+    """A sink whose stream first passes through a step that uses Spark's state store."""
+
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches the sink takes."""
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,
@@ -39,6 +51,8 @@ def start(
     sinks ignore what they already hold, every row takes effect exactly once.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    if isinstance(sink, StatefulSink):
+        stream = sink.with_state(stream)
     return (
         stream.writeStream.foreachBatch(lambda batch, _: sink(batch))
         .option("checkpointLocation", checkpoint_path)
@@ -61,3 +75,29 @@ def replay(table: DataFrame, arrival: str, sink: Sink, deliveries: int) -> None:
         table.where(in_delivery).write.mode("append").parquet(f"{folder}/inbox")
         stream = watch_folder(spark, f"{folder}/inbox", table.schema)
         start(stream, sink, f"{folder}/checkpoint", interval=None).awaitTermination()
+
+
+@contextmanager
+def running(spark: SparkSession, schema: StructType, sink: Sink) -> Iterator[Sink]:
+    """Keep one stream into ``sink`` going for the length of a ``with`` block.
+
+    The block gets a function that lands some rows and waits until the stream has stored them.
+    """
+    folder = new_folder(spark, "feed")
+    FileSystem(spark, folder).make_folder(f"{folder}/inbox")
+    stream = watch_folder(spark, f"{folder}/inbox/*", schema)
+    query = start(stream, sink, f"{folder}/checkpoint", interval="200 milliseconds")
+
+    def deliver(rows: DataFrame) -> None:
+        # The files of a delivery appear together, so that they make one batch.
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{folder}/{name}")
+        FileSystem(spark, folder).rename(f"{folder}/{name}", f"{folder}/inbox/{name}")
+        # The first wait can end on a look at the folder that was taken before the files appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    try:
+        yield deliver
+    finally:
+        query.stop()

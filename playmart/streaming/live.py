@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import TABLE_SCHEMAS
-from playmart.sources.versioned import VersionedTable
 from playmart.streaming import feeds, sinks
 
 
@@ -19,19 +18,13 @@ class LiveJob:
     sink: Callable[[SparkSession, str], feeds.Sink]
 
 
-def _suggestions(spark: SparkSession, folder: str) -> feeds.Sink:
-    """Suggestions from the model that the ``track_neighbours`` query published in ``folder``."""
-    model = VersionedTable(spark, f"{folder}/track_neighbours").read()
-    return sinks.NextTrackSuggestions(model, folder)
-
-
 LIVE_JOBS = {
     "ingest": LiveJob("api_responses", sinks.ResponseIngest),
     "dedup": LiveJob("user_history", sinks.PlayDedup),
     "track_charts": LiveJob("user_history", sinks.LiveChart.of_tracks),
     "artist_charts": LiveJob("user_history", sinks.LiveChart.of_artists),
     "upsert": LiveJob("catalog_artists", sinks.ArtistUpsert),
-    "recommend": LiveJob("user_history", _suggestions),
+    "recommend": LiveJob("user_history", sinks.NextTrackSuggestions),
 }
 
 

@@ -1,15 +1,19 @@
 """Incremental loads under late, repeated and interrupted batches."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.jobs import incremental
-from playmart.jobs.incremental import PlayLoader, UpsertTable
+from playmart.jobs.incremental import PlayLoader
+from playmart.sources import key_filters
 from playmart.sources.filesystem import FileSystem
-from tests.support import Stopped, frame, rows_of, stop, table
+from playmart.sources.upserts import UpsertTable
+from playmart.sources.versioned import VersionedTable
+from tests.support import Stopped, frame, output_rows, rows_of, stop, table
 
 VERSIONS = "k string, version int, v string, seen int"
 
@@ -37,8 +41,7 @@ def test_a_merge_only_adds_its_changes_until_a_compaction(spark, out, monkeypatc
     def files() -> set[str]:
         return set(stored.read().inputFiles())
 
-    monkeypatch.setattr(incremental, "MERGES_PER_COMPACTION", 3)
-    stored = UpsertTable(spark, out, "k", ["version"])
+    stored = UpsertTable(spark, out, "k", ["version"], cycle_merges=3)
     first = frame(spark, VERSIONS, [(str(key), 1, "old", 1) for key in range(40)])
     stored.merge(first)
     before, update = files(), frame(spark, VERSIONS, [("7", 2, "new", 2)])
@@ -57,6 +60,43 @@ def test_a_merge_only_adds_its_changes_until_a_compaction(spark, out, monkeypatc
     assert rows_of(stored.read().groupBy("v").count()) == [("new", 1), ("newer", 1), ("old", 38)]
 
 
+def test_a_small_batch_skips_most_row_groups_of_a_large_table(spark, out, monkeypatch):
+    def versions(ids, version: int):
+        key = F.md5(F.col("id").cast("string")).alias("k")
+        return ids.select(key, F.lit(version).alias("version"), "id")
+
+    stored = UpsertTable(spark, out, "k", ["version"], part_rows=100_000, row_group_rows=500)
+    stored.merge(versions(spark.range(200_000), 1))
+    for path in stored.read().inputFiles():
+        keys = pq.read_table(path.removeprefix("file://"), columns=["k"])["k"].to_pylist()
+        assert keys == sorted(keys)
+
+    batch = versions(spark.range(0, 240_000, 6000), 2)
+    assert sum(output_rows(stored.find(batch), "FileScan")) < 200_000 / 10
+    stored.merge(batch)
+    assert rows_of(stored.read().groupBy("version").count()) == [(1, 199_966), (2, 40)]
+    assert rows_of(stored.find(batch)) == rows_of(batch)
+    monkeypatch.setattr(key_filters, "MOST_LISTED_KEYS", 39)
+    assert rows_of(stored.find(batch)) == rows_of(batch)
+    assert sum(output_rows(stored.find(batch), "FileScan")) > 200_000
+
+
+def test_parts_take_turns_and_divide_as_the_table_grows(spark, out):
+    draw, expected = random.Random(1), {}
+    keys = ["", "it's", "\\", "${x}", "🎶", *map(str, range(60))]
+    stored = UpsertTable(spark, out, "k", ["version"], cycle_merges=4, part_rows=12)
+    for number in range(10):
+        batch = [(key, draw.randrange(9), str(number), 0) for key in draw.sample(keys, 14)]
+        before = set(stored.read().inputFiles()) if number else set()
+        stored.merge(frame(spark, VERSIONS, batch))
+        expected |= {row[0]: row for row in batch if row[1] > expected.get(row[0], (0, -1))[1]}
+        assert rows_of(stored.read()) == sorted(expected.values())
+        settled = {path for path in before if "=-" not in path}
+        assert len(settled - set(stored.read().inputFiles())) <= len(settled) / 2
+    parts = [int(part) for part in VersionedTable(spark, out).parts()]
+    assert max(parts) > 2 and not {-2, -3, -4, -5} & set(parts)
+
+
 def test_a_batch_that_has_grown_adds_its_new_plays_and_keeps_its_counts_right(spark, out):
     loader = PlayLoader(spark, out)
     loader.load(_history(spark, 5), 1)

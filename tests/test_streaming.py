@@ -1,6 +1,6 @@
 """Streams under restarts, failed batches, late plays and other batch boundaries."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from playmart.operators.plays import track_records
 from playmart.plans import recommendations, streams, streams_sql
 from playmart.schemas import TABLE_SCHEMAS
+from playmart.sources.insert_only import InsertOnlyTable
 from playmart.sources.versioned import VersionedTable
 from playmart.streaming import feeds, live, sinks
-from tests.support import assert_matches_sql, rows_of, sql_rows, stop, table
+from tests.support import assert_matches_sql, frame, rows_of, sql_rows, stop, table
 
 
 def _history(spark, *plays: tuple[int, str, datetime]):
@@ -42,6 +43,57 @@ def test_repeats_after_a_restart_are_dropped_and_late_plays_are_kept(spark, out,
     assert rows_of(stored, "track_id", "played_at") == [("a", long_ago), ("a", today)]
 
 
+def test_bounded_state_drops_recent_repeats_and_the_table_the_rest(spark, tmp_path, monkeypatch):
+    def run(*polls: tuple[int, range]) -> int:
+        rows = [
+            {"user_id": user, "track_id": "a", "played_at": start}
+            | {"fetched_at": start + timedelta(hours=hour)}
+            for hour, users in polls
+            for user in users
+        ]
+        offered.clear()
+        table(spark, "user_history", rows).write.mode("append").parquet(f"{tmp_path}/in")
+        query = live.watch(spark, "dedup", f"{tmp_path}/in", f"{tmp_path}/out", interval=None)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    def watched(plays, rows, insert=InsertOnlyTable.insert):
+        offered.update(user for (user,) in rows_of(rows, "user_id"))
+        insert(plays, rows)
+
+    start, offered = datetime(2025, 1, 1), set()
+    monkeypatch.setattr(InsertOnlyTable, "insert", watched)
+    assert run((0, range(100)), (48, range(100, 105))) == 5
+    behind_the_watermark = (42, range(200, 202)), (0, range(9, 10))
+    assert run((49, range(100, 107)), (49, range(3)), *behind_the_watermark) == 10
+    assert offered == {105, 106, 0, 1, 2, 200, 201, 9}
+    assert run((99, range(300, 301)), (43, range(301, 302))) == 1
+    stored = rows_of(sinks.PlayDedup(spark, f"{tmp_path}/out").read(), "user_id")
+    assert stored == [(user,) for user in [*range(107), 200, 201, 300, 301]]
+
+
+def test_a_running_stream_takes_up_a_new_model_and_answers_stay(spark, out):
+    def publish(day: str, neighbour: str) -> None:
+        layout = "track_id string, sim_rank long, neighbour_id string, similarity double"
+        model = frame(spark, layout, [("a", 1, neighbour, 1.0)])
+        VersionedTable(spark, f"{out}/track_neighbours").replace(model, run_date=day)
+
+    first, second = [(user, "a", datetime(2025, 2, 1)) for user in (1, 2)]
+    publish("2025-02-01", "old")
+    sink = sinks.NextTrackSuggestions(spark, out)
+    with feeds.running(spark, _history(spark).schema, sink) as land:
+        land(_history(spark, first))
+        publish("2025-02-02", "new")
+        land(_history(spark, first, second))
+    publish("2025-02-03", "newer")
+    restarted = sinks.NextTrackSuggestions(spark, out)
+    restarted(_history(spark, first, second))
+    assert rows_of(restarted.read(), "user_id", "model_date", "suggestions") == [
+        (1, date(2025, 2, 1), "old"),
+        (2, date(2025, 2, 2), "new"),
+    ]
+
+
 def test_a_chart_is_repaired_after_a_stop_between_its_two_writes(spark, out, deliver, monkeypatch):
     def chart() -> sinks.LiveChart:
         return sinks.LiveChart(spark, out, "track_id", track_records, "5 minutes", "5 minutes", 1)
