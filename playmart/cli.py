@@ -30,7 +30,8 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _HELP = {
     "output_dir": "where the job stores its output; default: a new folder in spark.checkpoint.dir",
     "landing_dir": "a folder of files to read in place of the landed_files table",
-    "typed_dir": "the output of the responses_to_* jobs, to read in place of those input tables",
+    "typed_dir": "the output of the responses_to_* and releases_to_catalog jobs, to use as input",
+    "index_dir": "the output of similarity_index_upkeep, to answer from without fitting anything",
 }
 
 

@@ -15,6 +15,7 @@ from playmart.jobs.typed_layer import TypedLayer
 from playmart.operators import payloads
 from playmart.operators.payloads import once_each
 from playmart.operators.tracks import current_tracks
+from playmart.operators.typed_records import PLAY_NAMES, SOURCE
 from playmart.plans.defaults import RUN_TIME, output_folder
 from playmart.sources.exports import write_snapshot
 from playmart.sources.tables import InputTables
@@ -109,15 +110,16 @@ def responses_to_plays(
     """Turn the listening responses of the raw layer into typed history and into plays.
 
     One row per play, from the first response that had it, with the catalogue id that its names lead
-    to. ``daily_elt`` reads the history if given this ``output_dir`` as its ``typed_dir``.
-    ``earlier_loads`` are as in ``raw_layer_load``, and do not affect the result.
+    to. ``daily_elt`` adds them to the polled history if given this ``output_dir`` as its
+    ``typed_dir``. ``earlier_loads`` are as in ``raw_layer_load``, and do not affect the result.
     """
     tables = InputTables(spark, data_dir)
     typed = TypedLayer(spark, output_folder(spark, output_dir))
     for responses in _loads(tables, earlier_loads):
         typed.raw_layer.load_responses(responses)
         typed.load_plays(current_tracks(tables["raw_tracks"]))
-    return typed.table("response_plays").read()
+    plays = typed.table("response_plays").read()
+    return plays.select(*SOURCE, "user_id", "played_at", "track_id", *PLAY_NAMES, "fetched_at")
 
 
 def responses_to_artists(

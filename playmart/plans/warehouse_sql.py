@@ -13,6 +13,8 @@ from playmart.plans.common_sql import (
     partial_date,
     trimmed,
 )
+from playmart.plans.recommendations_sql import RECOMMEND_HYBRID
+from playmart.plans.responses_sql import RESPONSES_TO_PLAYS
 
 _TITLE = f"coalesce({trimmed('track_name')}, 'Unknown Track') AS track_name"
 _ALBUM = f"coalesce({trimmed('album')}, 'Unknown Album') AS album"
@@ -26,6 +28,17 @@ named_credits AS (
     WHERE name IS NOT NULL GROUP BY ALL
 )"""
 
+RESPONSES_TO_RECOMMENDATIONS = f"""
+WITH polled AS (SELECT user_id, track_id, played_at FROM main.user_history),
+collected AS MATERIALIZED (SELECT user_id, track_id, played_at FROM ({RESPONSES_TO_PLAYS})),
+user_history AS (FROM polled UNION ALL FROM collected),
+added AS (
+    SELECT user_id, count(track_id) AS n FROM (FROM collected EXCEPT FROM polled) GROUP BY ALL
+)
+SELECT lists.*, coalesce(n, 0) AS added_plays
+FROM ({RECOMMEND_HYBRID}) lists LEFT JOIN added USING (user_id)
+"""
+
 CLEAN_TRACKS = f"""
 WITH {TRACKS}, {_NAMED_CREDITS},
 billing AS (

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from playmart.errors import DataCheckError
 from playmart.schemas import TABLE_SCHEMAS
 from playmart.session import prepare
+from playmart.sources.filesystem import FileSystem
 from playmart.sources.landing import read_landing_folder
 from playmart.sources.versioned import VersionedTable
 
@@ -33,7 +34,8 @@ class SchemaDifference:
 class InputTables:
     """The tables in ``folder``, read with their declared schemas: ``tables["raw_tracks"]``.
 
-    A table that the typed load has stored in ``typed_folder`` is read from there instead.
+    A table that the typed load has stored in ``typed_folder`` is read from there instead. The plays
+    collected there are the exception: they are added to any polled ``user_history``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, typed_folder: str | None = None):
@@ -42,9 +44,16 @@ class InputTables:
         self.typed_folder = typed_folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        if (typed := self._typed(name)) is not None:
-            return typed.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        reader, typed = self.spark.read.schema(TABLE_SCHEMAS[name]), self._typed(name)
+        if typed is None:
+            return reader.parquet(self._path(name))
+        typed = typed.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
+        return reader.parquet(self._path(name)).union(typed) if self._is_added(name) else typed
+
+    def typed_loads(self, names: Iterable[str]) -> dict[str, int]:
+        """The last id of each named table in ``typed_folder``, which tells how far it is loaded."""
+        stored = {name: self._stored(name) for name in names if self.typed_folder}
+        return {name: table.properties().get("last_id", 0) for name, table in stored.items()}
 
     def landed(self, landing_dir: str | None = None, ending: str = "") -> DataFrame:
         """The files with that ``ending`` in a real folder, or else in ``landed_files``."""
@@ -62,7 +71,8 @@ class InputTables:
         differences = []
         for name in names:
             declared = _column_types(StructType.fromDDL(TABLE_SCHEMAS[name]))
-            table = self._typed(name) or self.spark.read.parquet(self._path(name))
+            if (table := self._typed(name)) is None or self._is_added(name):
+                table = self.spark.read.parquet(self._path(name))
             stored = _column_types(table.schema)
             differences += [
                 SchemaDifference(name, column, declared.get(column), stored.get(column))
@@ -72,9 +82,17 @@ class InputTables:
         return differences
 
     def _typed(self, name: str) -> DataFrame | None:
-        table = self.typed_folder and VersionedTable(self.spark, f"{self.typed_folder}/{name}")
+        table = self.typed_folder and self._stored(name)
         return table.read() if table and table.exists() else None
 
+    def _stored(self, name: str) -> VersionedTable:
+        stored_name = "response_plays" if name == "user_history" else name
+        return VersionedTable(self.spark, f"{self.typed_folder}/{stored_name}")
+
+    def _is_added(self, name: str) -> bool:
+        path = self._path(name)
+        return name == "user_history" and FileSystem(self.spark, path).exists(path)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
