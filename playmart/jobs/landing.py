@@ -16,8 +16,9 @@ from playmart.operators.file_records import (
     USER_FIELDS,
     in_file_layout,
     judged_csv_rows,
+    rejected_records,
 )
-from playmart.operators.joins import lookup, union_all
+from playmart.operators.joins import union_all
 from playmart.operators.pages import Paging, collected_records, failed_runs, readable_pages
 from playmart.session import checkpoint
 from playmart.sources.exports import write_csv, write_json, write_snapshot
@@ -103,11 +104,7 @@ def load_track_catalog(records: DataFrame, folder: str) -> DataFrame:
     Records that do not fit go to ``track_catalog_quarantine`` with their file and the reason.
     """
     judged = checkpoint(judged_csv_rows(records, CATALOG_FIELDS))
-    firsts = judged.groupBy("file_path").agg(F.min("place").cast("long").alias("first"))
-    rejected = lookup(judged.where(F.isnotnull("rejection")), firsts, ["file_path"]).select(
-        "file_path", (F.col("place") - F.col("first") + 1).alias("record_pos"), "rejection.*"
-    )
-    publish(rejected, f"{folder}/track_catalog_quarantine")
+    publish(rejected_records(judged), f"{folder}/track_catalog_quarantine")
     accepted = judged.where(F.isnull("rejection")).drop("place", "rejection")
     return publish(accepted, f"{folder}/track_catalog")
 

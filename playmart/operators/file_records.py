@@ -13,6 +13,7 @@ from playmart.functions import parsing
 from playmart.functions.columns import as_column, from_one
 from playmart.functions.csv_text import csv_fields, csv_records
 from playmart.functions.json_values import is_object, item_count, opens_with, parse_items, string_at
+from playmart.operators.joins import lookup
 from playmart.schemas import MEASURE_RANGES
 
 
@@ -124,7 +125,7 @@ def unreadable_json(files: DataFrame) -> DataFrame:
 def split_csv(files: DataFrame) -> DataFrame:
     """The ``record_text`` and ``place`` of every CSV record after its file's header."""
     records = F.posexplode(csv_records("content")).alias("place", "record_text")
-    return files.select("file_path", records).where(F.col("place") > 0)
+    return files.select("file_path", "landed_at", records).where(F.col("place") > 0)
 
 
 def _parsed_csv(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -140,10 +141,11 @@ def csv_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return _parsed_csv(records, fields).select("file_path", *[field.column for field in fields])
 
 
-def judged_csv_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def judged_csv_rows(records: DataFrame, fields: Sequence[Field], *kept: str) -> DataFrame:
     """Like ``csv_rows``, with a ``rejection`` for each record that does not fit ``fields``.
 
-    The rejection holds the record's text and the first reason found. Every row keeps its ``place``.
+    The rejection holds the record's text and the first reason found. Every row keeps its ``place``
+    and its ``kept`` columns.
     """
     found = F.size("values")
     reason = F.when(found != len(fields), F.format_string(f"%d fields, not {len(fields)}", found))
@@ -157,5 +159,13 @@ def judged_csv_rows(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         _parsed_csv(records, fields)
         .withColumn("reason", reason)
         .withColumn("rejection", rejection)
-        .select("file_path", *[field.column for field in fields], "place", "rejection")
+        .select("file_path", *[field.column for field in fields], "place", "rejection", *kept)
+    )
+
+
+def rejected_records(judged: DataFrame) -> DataFrame:
+    """The rejections among ``judged_csv_rows``, each with its file and its position there."""
+    firsts = judged.groupBy("file_path").agg(F.min("place").cast("long").alias("first"))
+    return lookup(judged.where(F.isnotnull("rejection")), firsts, ["file_path"]).select(
+        "file_path", (F.col("place") - F.col("first") + 1).alias("record_pos"), "rejection.*"
     )

@@ -39,8 +39,11 @@ def standard_genre() -> Column:
     return F.coalesce(name_key("genre"), F.lit(UNKNOWN_GENRE))
 
 
-def clean_tracks(tracks: DataFrame) -> DataFrame:
-    """Current tracks with trimmed text, filled labels, parsed dates and impossible values null."""
+def clean_tracks(tracks: DataFrame, *kept: str) -> DataFrame:
+    """Current tracks with trimmed text, filled labels, parsed dates and impossible values null.
+
+    The ``kept`` columns follow unchanged.
+    """
     names = F.array_distinct(F.transform(F.filter("artists", has_text), trimmed))
     popularity, duration = F.col("popularity"), F.col("duration_ms")
     return tracks.select(
@@ -56,6 +59,7 @@ def clean_tracks(tracks: DataFrame) -> DataFrame:
         "music_key",
         "music_mode",
         *[finite(name).alias(name) for name in AUDIO_COLUMNS],
+        *kept,
     )
 
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
 from playmart.functions.text import joined
-from playmart.functions.times import epoch_of
+from playmart.functions.times import epoch_of, moment
 from playmart.jobs import landing
+from playmart.jobs.catalog import Catalog
 from playmart.operators import file_checks, file_pieces, file_records, snapshots
 from playmart.operators.file_records import CATALOG_FIELDS, TRANSACTION_FIELDS, USER_FIELDS, Field
 from playmart.operators.pages import Paging
+from playmart.operators.tracks import clean_tracks, current_tracks
 from playmart.plans.defaults import RUN_TIME, SEED, output_folder
 from playmart.schemas import AUDIO_COLUMNS
 from playmart.sources.landing import read_csv_records, read_landing_pieces
@@ -135,6 +137,31 @@ def load_track_catalog(
     )
 
 
+def releases_to_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    earlier_loads: Sequence[datetime] = (datetime(2025, 1, 1),),
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Add the new releases in every ``tracks.csv`` to the stored catalogue, and publish it cleaned.
+
+    One row per track, with the ``source_file`` of its newest row if that was landed. ``daily_elt``
+    reads the grown catalogue if given this ``output_dir`` as its ``typed_dir``. The files landed
+    before each of ``earlier_loads`` are loaded first, which does not affect the result.
+    """
+    folder = output_folder(spark, output_dir)
+    catalog = Catalog(spark, folder).create_if_absent(InputTables(spark, data_dir)["raw_tracks"])
+    records = _csv_records(spark, data_dir, landing_dir, "/tracks.csv", CATALOG_FIELDS)
+    for time in sorted(earlier_loads):
+        catalog.load(records.where(F.col("landed_at") < moment(time)))
+    catalog.load(records)
+    cleaned = clean_tracks(current_tracks(catalog.read()), "source_file")
+    published = publish(cleaned, f"{folder}/clean_tracks")
+    return published.drop("music_key", "music_mode", *AUDIO_COLUMNS)
+
+
 def snapshot_manifest(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
@@ -193,7 +220,7 @@ def _csv_records(
     fields: Sequence[Field],
 ) -> DataFrame:
     if landing_dir:
-        return read_csv_records(spark, landing_dir, ending, [field.name for field in fields])
+        return read_csv_records(spark, landing_dir, ending, len(fields))
     return file_records.split_csv(_landed(spark, data_dir, None, ending))
 
 

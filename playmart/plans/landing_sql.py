@@ -11,6 +11,7 @@ from playmart.plans.common_sql import (
     json_string,
     partial_date,
 )
+from playmart.plans.warehouse_sql import CLEAN_TRACKS
 
 
 def _iso_time(text: str) -> str:
@@ -21,9 +22,11 @@ def _iso_time(text: str) -> str:
 def _data_records(file_name: str) -> str:
     return f"""
 data_records AS (
-    SELECT file_path, {csv_fields("record")} AS v
-    FROM (SELECT file_path, unnest({csv_records("content")}[2:]) AS record
-          FROM landed_files WHERE ends_with(file_path, '/{file_name}'))
+    SELECT file_path, (landed_at, file_path, place) AS turn, {csv_fields("record")} AS v
+    FROM (SELECT file_path, landed_at, unnest(found) AS record,
+                 generate_subscripts(found, 1) AS place
+          FROM (SELECT *, {csv_records("content")}[2:] AS found
+                FROM landed_files WHERE ends_with(file_path, '/{file_name}')))
 )"""
 
 
@@ -86,10 +89,10 @@ FROM data_records
 
 _NAME = """(?:''[^'']*''|"[^"]*")"""
 
-LOAD_TRACK_CATALOG = rf"""
-WITH {_data_records("tracks.csv")},
+_ACCEPTED_TRACKS = rf"""{_data_records("tracks.csv")},
 typed AS (
-    SELECT file_path, v, [TRY_CAST(regexp_extract(x, '^[+-]?\d+$') AS BIGINT) FOR x IN v] AS whole,
+    SELECT file_path, turn, v,
+           [TRY_CAST(regexp_extract(x, '^[+-]?\d+$') AS BIGINT) FOR x IN v] AS whole,
            [TRY_CAST(regexp_extract(x, '^[-+.eE0-9]+$') AS DOUBLE) FOR x IN v] AS number,
            v[1] AS track_id, v[2] AS track_name,
            CASE WHEN regexp_full_match(v[3], '\[ *({_NAME}( *, *{_NAME})*)? *\]') THEN coalesce(
@@ -104,12 +107,33 @@ typed AS (
            number[16] AS acousticness, number[17] AS instrumentalness, number[18] AS liveness,
            number[19] AS valence, number[20] AS tempo
     FROM data_records WHERE len(v) = 20 AND v[1] IS NOT NULL
-)
+),
+accepted AS (
+    FROM typed WHERE list_count(v) = list_count(list_value(
+        UNPACK(CAST(COLUMNS(* EXCLUDE (file_path, turn, v, whole, number)) AS VARCHAR))))
+)"""
+
+LOAD_TRACK_CATALOG = f"""
+WITH {_ACCEPTED_TRACKS}
 SELECT file_path, track_id, track_name, artists, album, release_date, genre, popularity,
        duration_ms, is_explicit, music_key, music_mode, {each_audio("{0}")}
-FROM typed
-WHERE list_count(v) = list_count(
-    list_value(UNPACK(CAST(COLUMNS(* EXCLUDE (file_path, v, whole, number)) AS VARCHAR))))
+FROM accepted
+"""
+
+RELEASES_TO_CATALOG = f"""
+WITH {_ACCEPTED_TRACKS},
+raw_tracks AS MATERIALIZED (
+    FROM main.raw_tracks
+    UNION ALL BY NAME
+    SELECT (SELECT coalesce(max(row_id), 0) FROM main.raw_tracks)
+           + row_number() OVER (ORDER BY turn) AS row_id, track_id, track_name,
+           [n[2:-2] FOR n IN regexp_extract_all(v[3], '{_NAME}')] AS artists, album,
+           CAST(release_date AS VARCHAR) AS release_date, genre, popularity, duration_ms,
+           is_explicit, file_path AS source_file
+    FROM accepted
+)
+SELECT cleaned.*, source_file FROM ({CLEAN_TRACKS}) cleaned JOIN raw_tracks USING (track_id)
+QUALIFY row_id = max(row_id) OVER (PARTITION BY track_id)
 """
 
 SNAPSHOT_MANIFEST = rf"""

@@ -1,6 +1,6 @@
 """Real landing folders, read as whole files like those of ``landed_files`` or record by record."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -10,7 +10,7 @@ from playmart.functions.csv_text import csv_line
 from playmart.functions.text import has_text, trimmed
 from playmart.functions.times import in_utc
 from playmart.operators.joins import union_all
-from playmart.session import prepare
+from playmart.session import prepare, scratch_table
 from playmart.sources.filesystem import FileSystem
 
 # A part file of an export or snapshot: the output's name, and its format or else its epoch.
@@ -57,24 +57,22 @@ def read_landing_pieces(spark: SparkSession, folder: str, ending: str = "") -> D
         lines = lines.where(is_json & ~is_document & has_text("value"))
         pieces.append(_placed(lines, F.concat(F.lit("["), "value", F.lit("]"))))
     if not ending.endswith(".json"):
-        records = _record_texts(spark, folder, ending, width=1, header=False)
+        records = _record_texts(spark, folder, ending, width=1)
         pieces.append(_placed(records.where(logical.endswith(".csv")), F.col("record_text")))
     return union_all(pieces).drop("landed_at")
 
 
-def read_csv_records(
-    spark: SparkSession, folder: str, ending: str, header: Sequence[str]
-) -> DataFrame:
-    """The ``record_text`` of all CSV records after the headers, streamed from files of any size.
+def read_csv_records(spark: SparkSession, folder: str, ending: str, width: int) -> DataFrame:
+    """The ``record_text`` of all CSV records but each file's first, from files of any size.
 
-    ``header`` declares the fields. ``place`` rises by one from record to record within a file.
+    Most records should have ``width`` fields. ``place`` rises by one within a file, and
+    ``landed_at`` is when the file was last written.
     """
-    return (
-        _record_texts(spark, folder, ending, len(header), header=True)
-        .select("file_path", "record_text")
-        .where(~F.col("record_text").isin("", ",".join(header)))
-        .withColumn("place", F.monotonically_increasing_id())
-    )
+    texts = _record_texts(spark, folder, ending, width).where(F.col("record_text") != "")
+    place = F.monotonically_increasing_id().alias("place")
+    records = scratch_table(texts.select("file_path", "landed_at", place, "record_text"))
+    headers = records.groupBy("file_path").agg(F.min("place").alias("place")).select("place")
+    return records.join(headers, "place", "left_anti")
 
 
 def _files(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame, DataFrame]:
@@ -91,9 +89,7 @@ def _files(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame, Da
     return files, union_all([empty, hidden]).where(F.col("logical_path").endswith(ending))
 
 
-def _record_texts(
-    spark: SparkSession, folder: str, ending: str, width: int, header: bool
-) -> DataFrame:
+def _record_texts(spark: SparkSession, folder: str, ending: str, width: int) -> DataFrame:
     """The ``record_text`` of CSV records, whether or not they have ``width`` fields."""
     columns = [f"field_{at}" for at in range(width)]
     schema = ", ".join(f"{name} STRING" for name in [*columns, "misfit"])
@@ -101,7 +97,6 @@ def _record_texts(
     scan = _reader(spark, ending).csv(
         folder,
         schema,
-        header=header,
         multiLine=True,
         lineSep="\n",
         escape='"',
@@ -112,7 +107,8 @@ def _record_texts(
     is_empty_line = (F.col("field_0") == "\r") & F.lit(width == 1)
     fitting = F.when(is_empty_line, "").otherwise(csv_line(values))
     text = F.coalesce(F.regexp_replace("misfit", r"\A\n+|\r?\n?\z", ""), fitting)
-    return _located(scan, ending).withColumn("record_text", text)
+    timed = scan.withColumn("landed_at", in_utc("_metadata.file_modification_time"))
+    return _located(timed, ending).withColumn("record_text", text)
 
 
 def _located(scan: DataFrame, ending: str) -> DataFrame:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
 from playmart.functions.json_values import item_count
+from playmart.jobs import catalog
 from playmart.jobs import landing as landing_jobs
 from playmart.operators import file_checks, synthetic
-from playmart.operators.file_records import CATALOG_FIELDS, Field, json_rows
+from playmart.operators.file_records import CATALOG_FIELDS, TRANSACTION_FIELDS, Field, json_rows
 from playmart.operators.pages import Paging
 from playmart.plans import landing
 from playmart.plans.defaults import RUN_TIME, SEED
 from playmart.sources import exports
 from playmart.sources.landing import read_landing_folder, read_landing_pieces
+from playmart.sources.tables import InputTables
 from playmart.sources.versioned import VersionedTable
 from tests.support import Stopped, evaluate, rows_of, sql_rows, stop, write_tables
 
@@ -183,6 +185,47 @@ def test_catalogue_records_are_typed_or_set_aside_with_a_reason(spark, tmp_path,
     ]
 
 
+def test_a_repeated_header_is_a_record_in_a_folder_as_in_the_table(spark, tmp_path):
+    # The records are made up for this test.
+    header = ",".join(field.name for field in TRANSACTION_FIELDS)
+    files = {
+        "r/transactions.csv": "\r\n".join(["", header, "a,u,1", header, "b,u,2"]),
+        "r/tracks.csv": "\n".join([CATALOG_HEADER, "x" + "," * 19, CATALOG_HEADER]),
+    }
+    landed = [{"file_path": path, "content": text} for path, text in files.items()]
+    data = write_tables(tmp_path / "tables", landed_files=landed)
+    for name, folder in [("held", None), ("streamed", _write_files(tmp_path / "in", files))]:
+        payments = landing.read_csv_landing(spark, data, landing_dir=folder)
+        assert rows_of(payments, "transaction_id") == [("a",), ("b",), ("transaction_id",)]
+        tracks = landing.load_track_catalog(spark, data, f"{tmp_path}/{name}", landing_dir=folder)
+        rejected = VersionedTable(spark, f"{tmp_path}/{name}/track_catalog_quarantine").read()
+        assert rows_of(tracks, "track_id") == [("x",)]
+        assert rows_of(rejected, "record_pos", "record_text") == [(2, CATALOG_HEADER)]
+
+
+def test_releases_in_a_real_folder_are_loaded_once_across_a_stop(spark, tmp_path, out, monkeypatch):
+    def land(run: str, *records: str) -> str:
+        lines = [CATALOG_HEADER, *[record + "," * 18 for record in records]]
+        return _write_files(tmp_path / "in", {f"{run}/tracks.csv": "\n".join(lines)})
+
+    def load(folder: str) -> list[tuple]:
+        tracks = landing.releases_to_catalog(spark, data, out, earlier_loads=[], landing_dir=folder)
+        return rows_of(tracks, "track_id", "track_name")
+
+    old = [{"row_id": n, "track_id": t, "track_name": "old"} for n, t in [(7, "a"), (9, "b")]]
+    data = write_tables(tmp_path / "tables", raw_tracks=old)
+    folder = land("1", "b,1st", ",no id", "b,2nd")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(catalog, "numbered", stop)
+        load(folder)
+    assert load(folder) == [("a", "old"), ("b", "2nd")]
+    assert load(land("0", "b,3rd", "c,new")) == [("a", "old"), ("b", "3rd"), ("c", "new")]
+    grown = rows_of(InputTables(spark, data, out)["raw_tracks"], "row_id", "track_name")
+    assert grown == [(7, "old"), (9, "old"), (10, "1st"), (11, "2nd"), (12, "3rd"), (13, "new")]
+    quarantine = VersionedTable(spark, f"{out}/release_quarantine").read()
+    assert rows_of(quarantine, "record_pos", "reason") == [(2, "missing id")]
+
+
 def test_what_the_landing_job_writes_reads_back_value_for_value(spark, empty_dir, out):
     landing.landing_job(spark, empty_dir, out)
     users = landing.read_json_landing(spark, "", landing_dir=out).drop("file_path", "record_pos")
