@@ -7,22 +7,55 @@ from playmart.functions.columns import ColumnOrName, as_column, bind
 from playmart.functions.parsing import parse_count
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No single quotes outside strings, and no raw control characters inside them.
+_STRICT_QUOTING = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\.)*+")*+\z"""
+# A VARIANT holds 128 MB, and takes a few bytes for each character of its text at most.
+_SURE_TO_FIT = 8 << 20
 
 
 def parse_json(text: ColumnOrName) -> Column:
     """The value of ``text``, or null unless the whole text is exactly one valid JSON value.
 
+    A valid value that is too large for a VARIANT fails the job rather than passing for invalid.
+    """
+    message = "a valid JSON value of %d bytes is too large to read; a VARIANT holds 128 MB"
+    failure = F.raise_error(F.format_string(message, F.octet_length(text)))
+    return F.coalesce(parse_fitting_json(text), F.when(is_large_json(text), failure))
+
+
+def parse_fitting_json(text: ColumnOrName) -> Column:
+    """Like ``parse_json``, but null for a value that is too large.
+
     ``try_parse_json`` stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of a list whose second element is the text's own hash, which the
     parser only reaches in that place if nothing else lies between.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed, seal = _sealed(text)
 
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, value_at(pair, "$[0]"))
 
-    return bind(sealed, unseal)
+    return bind(F.try_parse_json(sealed), unseal)
+
+
+def is_large_json(text: ColumnOrName) -> Column:
+    """Whether ``text`` is valid JSON that may not fit a VARIANT. It is read as a stream."""
+    sealed, seal = _sealed(text)
+    is_valid = F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
+    is_strict = is_valid & as_column(text).rlike(_STRICT_QUOTING)
+    return F.when(F.octet_length(text) > _SURE_TO_FIT, is_strict).otherwise(False)
+
+
+def streamed_string(text: ColumnOrName, key: str) -> Column:
+    """The string under ``key`` of a JSON object of any size; null for any other value."""
+    # Under a wildcard a string keeps its quotes, which tells it from a number.
+    quoted = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), f"$[*].{key}")
+    return F.when(quoted.startswith('"'), F.get_json_object(text, f"$.{key}"))
+
+
+def _sealed(text: ColumnOrName) -> tuple[Column, Column]:
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), seal
 
 
 def opens_with(text: ColumnOrName, bracket: str) -> Column:
