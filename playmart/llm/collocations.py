@@ -4,11 +4,15 @@ The occurrences of the phrases of one length form a relation of piece, position
 stored sorted by piece and position. Its groups are counted, a semi-join keeps the occurrences of
 the frequent ones, and a merge-join of those on adjacent positions gives the next length's relation.
 
-A relation is stored by columns, one row to a block of documents. A block lists each of its groups
-once, with its count, so even the commonest word is one row per block in a shuffle. A group's key is
-exact: the language and the word, or the ids of the phrase without its last and its first word.
+A relation is stored by packed columns, one row to a block of documents. A block lists each of its
+groups once, with its count, and sends it to the shard that its key hashes to. So even the commonest
+word is one entry per block there. Keys are exact: the word and its language, or the ids of the
+phrase without its last and without its first word.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,33 +21,49 @@ from pyspark.sql import functions as F
 
 from playmart.llm import arrays, varints
 from playmart.llm.blocks import Batches, blocks_of
-from playmart.llm.texts import Texts, Words
+from playmart.llm.texts import Texts, Words, xxh64
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import top_k
-from playmart.session import finished_step, scratch_table
+from playmart.session import finished_step, scratch_table, task_count
 
 BLOCK_BYTES = 8 << 20
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 SCORE_SCALE = 1_000_000
 
+# About how many of the blocks' groups one shard adds up.
+_SHARD_GROUPS = 1 << 20
 _OCCURRENCES = ("pieces", "positions", "groups")
+_GROUPS = ("keys", "key_lengths", "counts")
+_RELATION = ", ".join(f"{name} BINARY" for name in _OCCURRENCES + _GROUPS) + ", group_count BIGINT"
+
+
+def _packed_groups(keys: pa.Array, counts: np.ndarray, runs: np.ndarray) -> list[pa.Array]:
+    """The ``_GROUPS`` columns, with one row for each run of groups."""
+    data, offsets = arrays.binary_parts(keys)
+    joined = arrays.binary_array(data, offsets[runs]).cast(pa.binary())
+    return [joined, varints.pack(np.diff(offsets), runs), varints.pack(counts, runs)]
 
 
-def _layout(key_type: str) -> str:
-    return f"""pieces BINARY, positions BINARY, groups BINARY,
-        left ARRAY<{key_type}>, right ARRAY<{key_type}>, count ARRAY<BIGINT>"""
+def _unpacked_groups(rows: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The reverse of ``_packed_groups``."""
+    data, _ = arrays.binary_parts(rows["keys"].combine_chunks())
+    offsets = arrays.offsets_of(varints.unpack(rows["key_lengths"])[0])
+    return arrays.binary_array(data, offsets), *varints.unpack(rows["counts"])
 
 
-def _relation(occurrences: list[np.ndarray], *keys: pa.Array | np.ndarray) -> pa.RecordBatch:
-    """One block's row, from the columns of its occurrences and the keys of their groups."""
-    pieces, positions, groups = occurrences
+def _relation(
+    pieces: np.ndarray, positions: np.ndarray, groups: np.ndarray, keys: pa.Array
+) -> dict[str, pa.Array]:
+    """One block's row, from its sorted occurrences and the key of each of their groups."""
     packed = varints.pack_ascending(pieces), varints.pack_ascending(positions), varints.pack(groups)
-    listed = [arrays.list_array(part, [0, len(part)]) for part in (*keys, np.bincount(groups))]
-    return pa.record_batch([*packed, *listed], [*_OCCURRENCES, "left", "right", "count"])
+    listed = _packed_groups(keys, np.bincount(groups), np.array([0, len(keys)]))
+    return dict(zip(_OCCURRENCES + _GROUPS, [*packed, *listed]), group_count=pa.array([len(keys)]))
 
 
 def _word_relation(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The relation of single words. Each block has ``n`` words of one ``lang``."""
+
     def split(batches: Batches) -> Batches:
         for block in blocks_of(batches, block_bytes):
             for lang in block["lang"].unique():
@@ -51,46 +71,96 @@ def _word_relation(docs: DataFrame, block_bytes: int) -> DataFrame:
                 words = Words(texts, PIECE_ENDS + b" \t")
                 ends_before = np.searchsorted(np.flatnonzero(texts.among(PIECE_ENDS)), words.starts)
                 groups, spellings = words.numbered()
-                occurrences = [words.owners + ends_before, np.arange(len(words)), groups]
-                keys = pa.repeat(lang, len(spellings)), spellings.cast(pa.binary())
-                yield _relation(occurrences, *keys)
+                keys = pc.binary_join_element_wise(spellings.cast(pa.binary()), lang, b" ")
+                row = _relation(words.owners + ends_before, np.arange(len(words)), groups, keys)
+                yield pa.record_batch(row | {"lang": [lang.as_py()], "n": [len(words)]})
 
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).cast("binary").alias("lang")
-    return docs.select("text", lang).mapInArrow(split, _layout("BINARY"))
+    return _stored(docs.select("text", lang).mapInArrow(split, f"{_RELATION}, lang BINARY, n LONG"))
+
 
+def _word_and_language(keys: pa.Array) -> list[pa.Array]:
+    parts = pc.split_pattern(keys.cast(pa.binary()), b" ", max_splits=1)
+    return [pc.list_element(parts, at) for at in range(2)]
 
-def _groups(relation: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``block`` and ``group``, with the named lists' values for it."""
-    listed = F.posexplode(F.arrays_zip(*columns)).alias("group", "values")
-    return relation.select("block", listed).select("block", "group", "values.*")
 
+def _two_ids(keys: pa.Array) -> list[np.ndarray]:
+    return list(varints.unpack(keys)[0].reshape(-1, 2).T)
 
-def _extended(relation: DataFrame, frequent: DataFrame) -> DataFrame:
+
+def _counted(
+    relation: DataFrame, least_count: int, key_parts: Callable[[pa.Array], list], part_type: str
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent groups, and which of its own groups each block keeps for being among them.
+
+    A frequent group has an ``id``, a ``count``, and the ``left`` and ``right`` part of its key.
+    """
+    total = relation.agg(F.sum("group_count")).first()[0] or 0
+    shard_count = max(task_count(relation.sparkSession), math.ceil(total / _SHARD_GROUPS))
+
+    def deal(batches: Batches) -> Batches:
+        for row in blocks_of(batches, 0):
+            keys, counts, _ = _unpacked_groups(pa.table(row))
+            shards = (xxh64(keys) % shard_count).astype(np.min_scalar_type(shard_count))
+            order = np.argsort(shards, kind="stable")
+            runs = arrays.run_offsets(shards[order])
+            address = {
+                "shard": shards[order[runs[:-1]]].astype(np.int32),
+                "owner": pa.repeat(row["block"][0], len(runs) - 1),
+                "numbers": varints.pack_ascending(order, runs),
+            }
+            listed = _packed_groups(keys.take(order), counts[order], runs)
+            yield pa.record_batch(address | dict(zip(_GROUPS, listed)))
+
+    def count(parts: pa.Table) -> pa.Table:
+        keys, counts, runs = _unpacked_groups(parts)
+        distinct = keys.dictionary_encode()
+        totals = np.bincount(places := distinct.indices.to_numpy(), counts).astype(np.int64)
+        is_frequent = totals >= least_count
+        ids = (np.cumsum(is_frequent) - 1) * shard_count + parts["shard"][0].as_py()
+        sides = dict(zip(["left", "right"], key_parts(distinct.dictionary.filter(is_frequent))))
+        frequent = {"id": ids[is_frequent], "count": totals[is_frequent], **sides}
+
+        stays = np.flatnonzero(is_frequent[places])
+        runs = np.searchsorted(stays, runs)
+        numbers = varints.unpack_ascending(parts["numbers"])[0][stays]
+        kept = {"owner": parts["owner"], "numbers": varints.pack_ascending(numbers, runs)}
+        kept["ids"] = varints.pack(ids[places[stays]], runs)
+        return pa.concat_tables(map(pa.table, [frequent, kept]), promote_options="default")
+
+    listed = relation.where(F.col("group_count") > 0).select(*_GROUPS, "block")
+    sent = "shard INT, owner LONG, numbers BINARY, keys BINARY, key_lengths BINARY, counts BINARY"
+    layout = f"""id LONG, count LONG, left {part_type}, right {part_type},
+        owner LONG, numbers BINARY, ids BINARY"""
+    both = finished_step(listed.mapInArrow(deal, sent).groupBy("shard").applyInArrow(count, layout))
+    return both.select(both.columns[:4]).dropna(), both.select(both.columns[4:]).dropna()
+
+
+def _extended(relation: DataFrame, kept: DataFrame) -> DataFrame:
     """The relation of phrases that are one word longer, and frequent without either end."""
 
-    def merge_join(block: pa.Table, kept: pa.Table) -> pa.Table:
+    def merge_join(block: pa.Table, answers: pa.Table) -> pa.Table:
         groups = varints.unpack(block["groups"])[0]
-        ids = np.full(groups.max(initial=0) + 1, -1)
-        ids[kept["group"].to_numpy()] = kept["id"].to_numpy()
+        ids = np.full(groups.max() + 1, -1)
+        ids[varints.unpack_ascending(answers["numbers"])[0]] = varints.unpack(answers["ids"])[0]
         stays = ids[groups] >= 0
         pieces, positions = (varints.unpack_ascending(block[n])[0][stays] for n in _OCCURRENCES[:2])
         groups = groups[stays]
         # Both sides of the join are this sorted relation, so a row's partner can only be the next.
         joined = np.flatnonzero((pieces[1:] == pieces[:-1]) & (positions[1:] == positions[:-1] + 1))
         pairs = pa.array(groups[joined] * len(ids) + groups[joined + 1]).dictionary_encode()
-        keys = (ids[side] for side in np.divmod(pairs.dictionary.to_numpy(), len(ids)))
-        occurrences = [pieces[joined], positions[joined], pairs.indices.to_numpy()]
-        return pa.table(_relation(occurrences, *keys))
+        halves = ids[np.column_stack(np.divmod(pairs.dictionary.to_numpy(), len(ids)))]
+        keys = varints.pack(halves.ravel(), 2 * np.arange(len(halves) + 1))
+        numbers = pairs.indices.to_numpy()
+        return pa.table(_relation(pieces[joined], positions[joined], numbers, keys))
 
-    # Keys are unique among the frequent, so this is a semi-join that also fetches their ids.
-    kept = _groups(relation, "left", "right").join(frequent, ["left", "right"])
-    blocks = relation.select("block", *_OCCURRENCES).groupBy("block")
-    by_block = kept.select(F.col("block").alias("owner"), "group", "id").groupBy("owner")
-    return blocks.cogroup(by_block).applyInArrow(merge_join, _layout("BIGINT"))
+    blocks = relation.where(F.col("group_count") > 0).select("block", *_OCCURRENCES)
+    both = blocks.groupBy("block").cogroup(kept.groupBy("owner"))
+    return _stored(both.applyInArrow(merge_join, _RELATION))
 
 
-def _stored(rows: DataFrame, serial: str) -> DataFrame:
-    return finished_step(rows.withColumn(serial, F.monotonically_increasing_id()))
+def _stored(relation: DataFrame) -> DataFrame:
+    return finished_step(relation.withColumn("block", F.monotonically_increasing_id()))
 
 
 def frequent_phrases(
@@ -102,21 +172,16 @@ def frequent_phrases(
     its words from the first on, from the second on and so on. ``inside`` is the highest count of a
     longer one of these phrases that contains it, or null. ``n`` counts all words of the language.
     """
-
-    def counted(relation: DataFrame) -> DataFrame:
-        groups = _groups(relation, "left", "right", "count").groupBy("left", "right")
-        totals = groups.agg(F.sum("count").alias("count"))
-        return _stored(totals.where(F.col("count") >= least_count), "id")
-
-    relation = _stored(_word_relation(docs, block_bytes), "block")
-    sizes = relation.select(F.get("left", 0).alias("left"), F.explode("count").alias("count"))
-    sizes = scratch_table(sizes.groupBy("left").agg(F.sum("count").alias("n")))
-    frequent = [counted(relation)]
+    relation = _word_relation(docs, block_bytes)
+    sizes = scratch_table(relation.groupBy(F.col("lang").alias("right")).agg(F.sum("n").alias("n")))
+    words, kept = _counted(relation, least_count, _word_and_language, "BINARY")
+    frequent = [words]
     while len(frequent) < longest:
-        relation = _stored(_extended(relation, frequent[-1]), "block")
-        frequent.append(counted(relation))
+        relation = _extended(relation, kept)
+        longer, kept = _counted(relation, least_count, _two_ids, "LONG")
+        frequent.append(longer)
 
-    phrases = [_spelled_words(frequent[0].join(sizes, "left"))]
+    phrases = [_spelled_words(words.join(sizes, "right"))]
     for longer in frequent[1:]:
         phrases.append(finished_step(_spelled(longer, phrases[-1])))
     marked = []
@@ -131,9 +196,9 @@ def frequent_phrases(
 def _spelled_words(frequent: DataFrame) -> DataFrame:
     return frequent.select(
         "id",
-        F.col("left").cast("string").alias("lang"),
+        F.col("right").cast("string").alias("lang"),
         "n",
-        F.array(F.col("right").cast("string")).alias("words"),
+        F.array(F.col("left").cast("string")).alias("words"),
         F.array("count").alias("heads"),
         F.array("count").alias("tails"),
     )
