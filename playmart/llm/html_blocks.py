@@ -2,13 +2,17 @@
 
 import html
 import re
-import zlib
 from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
+from operator import attrgetter, or_
 from typing import NamedTuple
 
 # Tag, class, id and role words that say what a part of a page is for.
 CUES = {
-    "content": "article main content post entry story",
+    "article": "article post entry story",
+    "main": "main content",
     "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination toolbar",
     "header": "header masthead banner topbar logo",
     "footer": "footer contentinfo copyright legal",
@@ -18,17 +22,31 @@ CUES = {
     "form": "form button select label search login newsletter subscribe",
     "comments": "comment comments reply replies discussion",
 }
-# A tag path is a set of bits: one for each kind of cue, then hashed tag names and class words.
-PATH_BITS = 64
-CONTENT = 1
-BOILERPLATE = (1 << len(CUES)) - 1 - CONTENT
+CONTENT_KINDS = ("article", "main")
+# Words that may stand beside a cue in a name without changing what it means.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box column container inner item left links list outer page panel "
+    "primary right section site slot text top wrap wrapper".split()
+)
+
+# An element's marks have one bit for each kind of cue: as its tag or role, then as a whole name,
+# then as part of a name that also says something else, like "binary-search" or "has-sidebar".
+_AS_TAG, _AS_NAME, _AS_PART, MARK_BITS = (len(CUES) * at for at in range(4))
+_TAG_GROUPS = "p, h1, h2 h3 h4 h5 h6, li ul ol, td th tr, div, section, pre blockquote".split(", ")
+# A tag path goes by distance from the leaf: the marks of its nearest marked element, of the next
+# one and of all further out, and then the tag groups of its own element and of that one's parent.
+PATH_MARKS = 3
+PATH_BITS = PATH_MARKS * MARK_BITS + 2 * len(_TAG_GROUPS)
 
 _CUE_BITS = {word: 1 << at for at, words in enumerate(CUES.values()) for word in words.split()}
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+_TAG_BITS = {name: 1 << at for at, names in enumerate(_TAG_GROUPS) for name in names.split()}
+_BLOCK_LEVEL = frozenset(
+    "address article aside blockquote body button caption center dd details dialog div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label "
+    "legend li main menu nav ol option p pre search section select summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
-_EMPTY = frozenset("area base col embed hr input link meta param source track".split())
+_EMPTY = frozenset("area base col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Markup whose inside is never shown, other declarations, and tags. The end of the page ends any.
@@ -39,31 +57,46 @@ _MARKUP = re.compile(
         |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
-# Names such as "has-sidebar" describe an element's surroundings, not the element.
-_NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+_NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """Text between block-level tags, the path to it, and the share of it that lies in links."""
+    """A leaf of text, the path to it, and the share of it that lies in links.
+
+    A leaf is all the text between block-level tags, unless an inline element that is named as
+    boilerplate divides it. Its parts then share their ``number``, and each ``is_part``. ``raw`` is
+    the text with its white space.
+    """
 
     text: str
     path: int
     depth: int
     linked: float
+    is_part: bool
+    number: int
+    raw: str
+
+
+def _marks(tag: str, attributes: str) -> int:
+    marks = _CUE_BITS.get(tag, 0) << _AS_TAG
+    if attributes and tag not in ("html", "body"):
+        for attribute, names in _NAMING.findall(attributes):
+            for name in names.split():
+                words = {word.lower() for word in _NAME_WORD.findall(name)} - LAYOUT_WORDS
+                kinds = {_CUE_BITS.get(word, 0) for word in words}
+                whole = _AS_TAG if attribute.lower() == "role" else _AS_NAME
+                marks |= reduce(or_, kinds, 0) << (whole if len(kinds) == 1 else _AS_PART)
+    return marks
 
 
-def _element_bits(name: str, attributes: str) -> int:
-    words = [name]
-    if attributes and name not in ("html", "body"):
-        names = " ".join(_NAMING.findall(attributes))
-        words += [word.lower() for word in _NAME_WORD.findall(names) if word]
-    bits = 0
-    for word in words:
-        slot = len(CUES) + zlib.crc32(word.encode()) % (PATH_BITS - len(CUES))
-        bits |= _CUE_BITS.get(word, 1 << slot)
-    return bits
+def _names_boilerplate(marks: int) -> bool:
+    return (marks >> _AS_NAME) % (1 << len(CUES)) >> len(CONTENT_KINDS) > 0
+
+
+def _collapsed(text: str) -> str:
+    return b" ".join(text.encode().split()).decode()
 
 
 def _decoded(text: str) -> str:
@@ -71,63 +104,111 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
 
 
+class _Element(NamedTuple):
+    name: str
+    marks_by_distance: tuple[int, int, int]
+    tags: int
+
+
 class _OpenElements:
-    """The block-level elements around the present place, closed as leniently as browsers do."""
+    """The elements around the present place, closed as leniently as browsers do."""
 
     def __init__(self):
-        self.names, self.paths, self._counts = [""], [0], Counter()
+        self._stack, self._counts = [_Element("", (0, 0, 0), 0)], Counter()
 
-    def open(self, name: str, attributes: str) -> None:
-        while self.names[-1] == "p" or (self.names[-1] == name and name in _CLOSED_BY_SIBLING):
+    def open(self, name: str, marks: int) -> None:
+        while name in _BLOCK_LEVEL and (
+            self._stack[-1].name == "p" or self._stack[-1].name == name in _CLOSED_BY_SIBLING
+        ):
             self._pop()
         if name not in _EMPTY:
-            inherited, own = self.paths[-1], _element_bits(name, attributes)
-            if name == "main":
-                # Whatever surrounds it is layout, even if it is a form or is named "sidebar-page".
-                inherited &= ~BOILERPLATE
-            if self._counts["article"]:
-                # An article's own header holds its title, not the site's.
-                own &= ~_CUE_BITS["header"]
-            self.names.append(name)
-            self.paths.append(inherited | own)
+            _, (nearest, second, further), tags = parent = self._stack[-1]
+            around = (marks, nearest, second | further) if marks else parent.marks_by_distance
+            tags = tags % (1 << len(_TAG_GROUPS)) << len(_TAG_GROUPS) | _TAG_BITS.get(name, 0)
+            self._stack.append(_Element(name, around, tags))
             self._counts[name] += 1
 
     def close(self, name: str) -> None:
         while self._counts[name] and self._pop() != name:
             pass
 
+    def path_and_depth(self) -> tuple[int, int]:
+        _, (nearest, second, further), tags = self._stack[-1]
+        path = ((tags << MARK_BITS | further) << MARK_BITS | second) << MARK_BITS | nearest
+        return path, len(self._stack)
+
     def _pop(self) -> str:
-        self.paths.pop()
-        self._counts[self.names[-1]] -= 1
-        return self.names.pop()
+        name = self._stack.pop().name
+        self._counts[name] -= 1
+        return name
+
+
+class _Leaves:
+    """Gathers the texts between a page's tags into ``blocks``."""
+
+    def __init__(self):
+        self.blocks, self._around, self._number = [], _OpenElements(), 0
+        self._pieces, self._linked, self._in_link, self._is_divided = [], 0, False, False
+        # The inline element that divides the present block, and how many of its name are open.
+        self._inline, self._inline_depth = None, 0
+
+    def text(self, text: str) -> None:
+        self._pieces.append(text)
+        self._linked += self._in_link * len(text)
+
+    def block_tag(self, name: str, closing: bool, attributes: str) -> None:
+        self._in_link &= not self._end_leaf()
+        self._around.close(self._inline)
+        self._pieces, self._linked, self._is_divided, self._inline = [], 0, False, None
+        self._number += 1
+        if closing:
+            self._around.close(name)
+        else:
+            self._around.open(name, _marks(name, attributes))
+
+    def inline_tag(self, name: str, closing: bool, attributes: str) -> None:
+        if name == "br":
+            self._pieces.append(" ")
+        elif name == self._inline:
+            self._inline_depth += -1 if closing else 1
+            if not self._inline_depth:
+                self._end_leaf()
+                self._around.close(name)
+                self._inline = None
+        elif not (self._inline or closing or name in _EMPTY or attributes.endswith("/")):
+            if _names_boilerplate(marks := _marks(name, attributes)):
+                self._is_divided, self._inline, self._inline_depth = True, name, 1
+                self._end_leaf()
+                self._around.open(name, marks)
+        if name == "a":
+            self._in_link = not closing
+
+    def _end_leaf(self) -> bool:
+        """Make a leaf of the gathered text unless it is blank, and say whether it was made."""
+        if not (raw := "".join(self._pieces)).strip():
+            return False
+        build = self._linked / len(raw), self._is_divided, self._number, raw
+        self.blocks.append(Block(_collapsed(raw), *self._around.path_and_depth(), *build))
+        self._pieces, self._linked = [], 0
+        return True
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of ``page`` that have text, with references decoded and white space collapsed."""
-    blocks, around = [], _OpenElements()
-    pieces, linked, in_link = [], 0, False
+    leaves = _Leaves()
     # Each text comes with the four groups of the markup after it; a last end tag closes the page.
     parts = iter([*_MARKUP.split(page), None, "/", "html", ""])
     for text, _, closing, name, attributes in zip(*[parts] * 5):
         if text:
-            pieces.append(_decoded(text))
-            linked += in_link * len(pieces[-1])
-        if name is None:
-            continue
-        name = name.lower()
-        if name == "a":
-            in_link = not closing
-        elif name == "br":
-            pieces.append(" ")
-        elif name not in _INLINE:
-            if pieces and (whole := "".join(pieces)).strip():
-                collapsed = b" ".join(whole.encode().split()).decode()
-                place = around.paths[-1], len(around.paths)
-                blocks.append(Block(collapsed, *place, linked / len(whole)))
-                in_link = False
-            pieces, linked = [], 0
-            if closing:
-                around.close(name)
-            else:
-                around.open(name, attributes)
-    return blocks
+            leaves.text(_decoded(text))
+        if name is not None:
+            # Custom elements, whose names have a hyphen, nearly always lay out blocks.
+            is_block = (name := name.lower()) in _BLOCK_LEVEL or "-" in name
+            (leaves.block_tag if is_block else leaves.inline_tag)(name, bool(closing), attributes)
+    return leaves.blocks
+
+
+def joined_text(blocks: Iterable[Block]) -> str:
+    """Some leaves of a page, a blank line apart unless they are parts of one block."""
+    wholes = groupby(blocks, attrgetter("number"))
+    return "\n\n".join(_collapsed("".join(leaf.raw for leaf in leaves)) for _, leaves in wholes)

@@ -15,20 +15,44 @@ from pyspark.sql import functions as F
 
 from playmart.llm import arrays, lstm
 from playmart.llm.blocks import map_blocks
-from playmart.llm.html_blocks import BOILERPLATE, CONTENT, PATH_BITS, Block, leaf_blocks
+from playmart.llm.html_blocks import (
+    CONTENT_KINDS,
+    CUES,
+    MARK_BITS,
+    PATH_BITS,
+    PATH_MARKS,
+    Block,
+    joined_text,
+    leaf_blocks,
+)
 from playmart.llm.html_layouts import PracticePages
 from playmart.llm.texts import Texts, Words
 
 WORD_SLOTS = 32
-PRACTICE_PAGES = 800
+PRACTICE_PAGES = 2500
+HIDDEN_UNITS = 24
+UPDATES = 700
 
 LabelledPage = tuple[Sequence[Block], Sequence[bool]]
 
 
-def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """A row for each block: its tag path, the share of its words in each slot, and its build."""
-    paths = np.array([block.path for block in blocks], "<u8")
-    path_bits = np.unpackbits(paths.view(np.uint8), bitorder="little").reshape(-1, PATH_BITS)
+def _path_bits(blocks: Sequence[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's path, and the cues at any distance in it by their strength and kind."""
+    paths = b"".join(block.path.to_bytes(16, "little") for block in blocks)
+    bits = np.unpackbits(np.frombuffer(paths, np.uint8), bitorder="little").reshape(-1, 128)
+    shape = len(bits), PATH_MARKS, MARK_BITS // len(CUES), len(CUES)
+    return bits[:, :PATH_BITS], bits[:, : PATH_MARKS * MARK_BITS].reshape(shape).max(axis=1)
+
+
+def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """A row for each block: its tag path, the share of its words in each slot, and its build.
+
+    It also says which landmarks of content the block is in, and which its page has anywhere.
+    """
+    blocks, sizes = list(chain(*pages)), np.array([len(page) for page in pages if page], int)
+    path_bits, cues = _path_bits(blocks)
+    inside = cues[:, :-1, : len(CONTENT_KINDS)].max(axis=1)
+    anywhere = np.maximum.reduceat(inside, arrays.offsets_of(sizes)[:-1]).repeat(sizes, axis=0)
     words = Words(Texts(pa.array([block.text for block in blocks], pa.large_string()), lower=True))
     cells = words.owners * WORD_SLOTS + (words.hashes() % WORD_SLOTS).astype(np.int64)
     bags = np.bincount(cells, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
@@ -38,21 +62,26 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         np.tanh([block.depth / 10 for block in blocks]),
         [block.linked for block in blocks],
         [block.text.startswith("©") for block in blocks],
+        [block.is_part for block in blocks],
     ]
-    return np.column_stack([path_bits, bags / (words.counts[:, None] + 4), *build])
+    shares = bags / (words.counts[:, None] + 4)
+    return np.column_stack([path_bits, inside, anywhere - inside, shares, *build])
 
 
 def landmark_labels(blocks: Sequence[Block]) -> list[bool]:
-    """Whether the markup itself places each block in the article and in nothing else."""
-    return [block.path & (CONTENT | BOILERPLATE) == CONTENT for block in blocks]
+    """Whether the markup places each block in the article; no labels where it leaves any doubt."""
+    cues = _path_bits(blocks)[1]
+    in_article, in_other = cues[:, :-1, 0].any(axis=1), cues[:, :, len(CONTENT_KINDS) :].any((1, 2))
+    return in_article.tolist() if (in_article != in_other).all() else []
 
 
 def fit_labelled(pages: Sequence[LabelledPage], seed: int = 0) -> lstm.Weights:
     """A labeller learnt from pages whose blocks are marked as article or not."""
-    vectors = block_vectors([block for blocks, _ in pages for block in blocks])
+    vectors = block_vectors([blocks for blocks, _ in pages])
     labels = np.array([label for _, labels in pages for label in labels], float)
     bounds = pairwise(arrays.offsets_of([len(blocks) for blocks, _ in pages]))
-    return lstm.fit([(vectors[a:b], labels[a:b]) for a, b in bounds if a < b], seed=seed)
+    sequences = [(vectors[start:end], labels[start:end]) for start, end in bounds if start < end]
+    return lstm.fit(sequences, HIDDEN_UNITS, UPDATES, seed=seed)
 
 
 def fit(
@@ -68,7 +97,12 @@ def fit(
     is_drawn = lottery * pages.count() <= 2 * most_pages
     drawn = pages.select("html").where(is_drawn & (F.octet_length("html") <= largest_page_bytes))
     sample = drawn.distinct().orderBy(lottery, "html").limit(most_pages).collect()
-    parsed = [leaf_blocks(row.html) for row in sample]
+    return fit_sample([row.html for row in sample], seed)
+
+
+def fit_sample(pages: Sequence[str], seed: int = 0) -> lstm.Weights:
+    """A labeller learnt from those ``pages`` whose landmarks are plain, and from practice pages."""
+    parsed = [leaf_blocks(page) for page in pages]
     marked = [(blocks, labels) for blocks in parsed if any(labels := landmark_labels(blocks))]
     wording = [word for block in chain(*parsed) for word in block.text.split()]
     practice = PracticePages(wording, seed)
@@ -79,9 +113,9 @@ def main_texts(pages: Sequence[str], labeller: lstm.Weights) -> list[str]:
     """The blocks of each page that the labeller puts in the article, a blank line apart."""
     parsed = [leaf_blocks(page) for page in pages]
     offsets = arrays.offsets_of([len(blocks) for blocks in parsed])
-    kept = lstm.probabilities(labeller, block_vectors(list(chain(*parsed))), offsets) >= 0.5
+    kept = lstm.probabilities(labeller, block_vectors(parsed), offsets) >= 0.5
     return [
-        "\n\n".join(block.text for block in compress(blocks, kept[start:end]))
+        joined_text(compress(blocks, kept[start:end]))
         for blocks, (start, end) in zip(parsed, pairwise(offsets))
     ]
 
@@ -91,6 +125,7 @@ def extract_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:
 
     Character references are decoded and ASCII white space within a block becomes one space. A page
     that is null, empty or all boilerplate gets an empty text. Broken markup is read leniently.
+    Repeated rows stay repeated, other columns are kept, and an empty table gives no rows.
     """
 
     def extract(strings: pa.Array) -> list[list[str]]:

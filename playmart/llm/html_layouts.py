@@ -1,87 +1,164 @@
 """Labelled practice pages, made by laying sampled wording out in many different ways.
 
-A crawl's own markup labels only the layouts that have landmarks. These pages add the others:
-comments and forms inside the article, unfamiliar class names, and pages with no landmark at all,
-where only links, lengths and the order of blocks tell the article from the rest.
+A crawl's own markup labels only the layouts whose landmarks are plain. These pages add the others:
+wrappers with misleading names, adverts and comments inside the article, unmarked prose outside it,
+and pages with no landmark at all, where only links, lengths and order tell what the article is.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from playmart.llm.html_blocks import CUES, Block, leaf_blocks
+from playmart.llm.html_blocks import CONTENT_KINDS, CUES, LAYOUT_WORDS, Block, leaf_blocks
 
 _LANDMARK_TAGS = frozenset("article main nav header footer aside form dialog".split())
-_BOILERPLATE_KINDS = [kind for kind in CUES if kind != "content"]
+_BOILERPLATE_KINDS = [kind for kind in CUES if kind not in CONTENT_KINDS]
+# The kinds whose cues are also everyday words, and so turn up in the names of sections.
+_EVERYDAY_KINDS = ["menu", "header", "footer", "sidebar", "notice", "form"]
+# Begins each text of the article until the page has been parsed. No wording holds it.
+_MARK = "\ue000"
 
 
 class PracticePages:
     """Draws pages whose wording comes from ``words``."""
 
     def __init__(self, words: Sequence[str], seed: int):
-        self._words = [word for word in words if "<" not in word] or ["text"]
+        self._words = [word for word in words if "<" not in word and _MARK not in word] or ["text"]
         self._random = random.Random(seed)
 
     def draw(self) -> tuple[list[Block], list[bool]]:
         """A page's blocks, and whether each belongs to the article."""
         draw = self._random
-        frame = draw.choice(["", "<html><body>", "<html><body>", f"<html><body>{self._wrapper()}"])
-        article = draw.choice([self._landmark("content")] * 2 + [self._wrapper(), ""])
-        sections = [(self._boilerplate(), False) for _ in range(draw.choice([0, 1, 2, 3]))]
-        if length := draw.choice([0, 1, 1, 2, 3, 5, 8, 12, 30]):
-            sections += [(f"{article}<h1>{self._text(2, 12)}", True)] * draw.choice([0, 1, 1])
-        for _ in range(length):
-            sections.append((article + self._prose(), True))
-            if draw.random() < 0.1:
-                sections.append((article + self._marked_boilerplate(), False))
-        sections += [(self._boilerplate(), False) for _ in range(draw.choice([0, 1, 2, 4]))]
+        kinds = draw.choice([["article"], ["article"], ["article", "main"], ["main"], []])
+        if not (length := draw.choice([0, 1, 1, 2, 2, 3, 3, 5, 8, 20])):
+            kinds = []
+        page = self._article(length, kinds[:1] == ["article"]) if length else ""
+        if not kinds:
+            page = self._maybe(self._wrapper, page)
+        for kind in kinds:
+            page = self._landmark(kind, page, draw.choice(["", "", self._misleading_name()]))
+            page = self._unmarked(0.15) + self._maybe(self._frame, page) + self._unmarked(0.4)
+        page = self._some(self._boilerplate, 0, 3) + page + self._some(self._boilerplate, 0, 3)
         if draw.random() < 0.3:
-            sections.append((f"{self._wrapper()}© {self._text(2, 12)}", False))
-
-        labelled = [(b, label) for part, label in sections for b in leaf_blocks(frame + part)]
-        return [block for block, _ in labelled], [label for _, label in labelled]
-
-    def _text(self, fewest: int, most: int) -> str:
+            page += self._wrapper(f"© {self._text(2, 12)}")
+        page = self._maybe(self._frame if kinds else self._wrapper, page)
+        blocks = leaf_blocks(draw.choice(["", "<html><body>"]) + page)
+        unmarked = [block._replace(text=block.text.replace(_MARK, "")) for block in blocks]
+        return unmarked, [_MARK in block.text for block in blocks]
+
+    def _article(self, length: int, is_landmark: bool) -> str:
+        draw, level = self._random, self._random.choice("1112")
+        title = f"<h{level}>{self._text(1, 12, _MARK)}</h{level}>"
+        parts = [draw.choice(["", title, title, f"<header>{title}</header>" * is_landmark])]
+        for _ in range(length):
+            part, roll = self._prose(_MARK), draw.random()
+            if roll < 0.15:
+                kinds = [kind for kind in _BOILERPLATE_KINDS if kind != "header"]
+                part += self._marked_boilerplate(draw.choice([*kinds, "advert", "comments"]))
+            elif roll < 0.27:
+                heading = f"<h2>{self._text(1, 6, _MARK)}</h2>" * draw.choice([0, 1, 1])
+                name = f"{self._name()}-{self._cue(draw.choice(_EVERYDAY_KINDS))}"
+                part = _element(draw.choice(["section", "section", "div"]), name, heading + part)
+            elif roll < 0.35:
+                tag = draw.choice(["ins", "span"])
+                advert = _element(tag, self._cue("advert"), self._text(1, 50))
+                around = f"<p>{self._text(2, 60, _MARK)} {advert} {self._text(2, 60, _MARK)}</p>"
+                part += draw.choice([advert, around])
+            elif roll < 0.39:
+                cue = self._cue(draw.choice(["form", "notice", "comments"]))
+                phrase = _element("span", cue, self._text(1, 6, _MARK))
+                part += f"<p>{self._text(2, 60, _MARK)} {phrase} {self._text(2, 60, _MARK)}</p>"
+            parts.append(part)
+        body, is_wrapped = "".join(parts), is_landmark and draw.random() < 0.3
+        return _element("div", "entry-content", body) if is_wrapped else body
+
+    def _text(self, fewest: int, most: int, mark: str = "") -> str:
         count = round(fewest * (most / fewest) ** self._random.random())
         start = self._random.randrange(len(self._words))
-        return " ".join(self._words[(start + at) % len(self._words)] for at in range(count))
+        return mark + " ".join(self._words[(start + at) % len(self._words)] for at in range(count))
+
+    def _some(self, part: Callable[[], str], fewest: int, most: int) -> str:
+        return "".join(part() for _ in range(self._random.randint(fewest, most)))
+
+    def _maybe(self, wrap: Callable[[str], str], inside: str) -> str:
+        for _ in range(self._random.choice([0, 0, 1, 1, 2])):
+            inside = wrap(inside)
+        return inside
 
-    def _wrapper(self) -> str:
-        name = "".join(self._random.choices("bcdfghklpqvwxz", k=5))
-        return self._random.choice(["<div>", "<section>", "<table><tr><td>", f'<div id="{name}">'])
+    def _name(self) -> str:
+        return "".join(self._random.choices("bcdfghklpqvwxz", k=5))
 
-    def _landmark(self, kind: str) -> str:
+    def _cue(self, kind: str) -> str:
         cues = CUES[kind].split()
-        cue = self._random.choice([cues[0], self._random.choice(cues)])
-        return f"<{cue}>" if cue in _LANDMARK_TAGS else f'<div class="{cue}">'
+        return self._random.choice([cues[0], self._random.choice(cues)])
+
+    def _misleading_name(self) -> str:
+        other = self._random.choice([self._name(), self._name(), self._cue("main")])
+        return f"{other}-{self._cue(self._random.choice(_BOILERPLATE_KINDS))}"
+
+    def _wrapper(self, inside: str) -> str:
+        plain = _element(self._random.choice(["div", "div", "section"]), self._name(), inside)
+        return self._random.choice([plain, plain, plain, f"<table><tr><td>{inside}</table>"])
+
+    def _frame(self, inside: str) -> str:
+        """A wrapper whose tag or name may suggest boilerplate, though it holds the article."""
+        misnamed = _element("div", self._misleading_name(), inside)
+        form = _element("form", self._random.choice(["", f"{self._name()}Form"]), inside)
+        return self._random.choice([self._wrapper(inside), misnamed, misnamed, form])
+
+    def _landmark(self, kind: str, inside: str, more_names: str = "") -> str:
+        draw, cue = self._random, self._cue(kind)
+        name = draw.choice([cue, f"{cue}-{draw.choice(sorted(LAYOUT_WORDS))}"])
+        if cue in _LANDMARK_TAGS and draw.random() < 0.85:
+            return _element(cue, f"{draw.choice(['', name])} {more_names}", inside)
+        tag = draw.choice(["div", "div", "section", "td"])
+        marked = _element(tag, f"{name} {more_names}", inside)
+        return f"<table><tr>{marked}</table>" if tag == "td" else marked
+
+    def _prose(self, mark: str = "") -> str:
+        def text(fewest: int, most: int) -> str:
+            return self._text(fewest, most, mark)
 
-    def _prose(self) -> str:
-        text, draw = self._text, self._random
-        if draw.random() < 0.6:
-            return f"<p>{text(1, 200) if draw.random() < 0.4 else text(15, 200)}"
+        draw = self._random
+        if draw.random() < 0.55:
+            return f"<p>{text(1, 200) if draw.random() < 0.4 else text(15, 200)}</p>"
         others = [
-            f"<h{draw.choice('234')}>{text(1, 9)}",
-            f"<p>{text(5, 40)} <a>{text(1, 4)}</a> {text(5, 40)}",
-            f"<{draw.choice(['ul', 'ol'])}><li>{text(1, 25)}<li>{text(1, 25)}",
-            f"<table><tr><td>{text(1, 5)}<td>{text(1, 5)}",
-            f"<{draw.choice(['blockquote', 'pre', 'div', 'figcaption'])}>{text(3, 80)}",
-            text(1, 100),
+            lambda: _element(f"h{draw.choice('234')}", "", text(1, 9)),
+            lambda: f"<p>{text(5, 40)} <a>{text(1, 4)}</a> {text(5, 40)}</p>",
+            lambda: _element(draw.choice(["ul", "ol"]), "", f"<li>{text(1, 25)}<li>{text(1, 25)}"),
+            lambda: f"<table><tr><td>{text(1, 5)}<td>{text(1, 5)}</table>",
+            lambda: _element(draw.choice(["blockquote", "pre", "figcaption"]), "", text(3, 80)),
+            lambda: f"<div>{text(3, 120)}</div>",
+            lambda: f"<hr>{text(1, 100)}<hr>",
         ]
-        return draw.choice(others)
+        return draw.choice(others)()
 
     def _links(self) -> str:
-        item = self._random.choice(["<li>", "<li>", "<div>", " | "])
-        links = [f"{item}<a>{self._text(1, 4)}</a>" for _ in range(self._random.randint(2, 7))]
-        return ("<ul>" if item == "<li>" else "") + "".join(links)
-
-    def _marked_boilerplate(self) -> str:
-        draw = self._random
-        inner = draw.choice(["", "", "", self._wrapper(), self._landmark("content")])
-        prose = "".join(self._prose() for _ in range(draw.randint(1, 4)))
-        heading = f"<h1>{self._text(1, 8)}"
-        body = draw.choice([self._links(), self._text(1, 60), heading, prose, prose])
-        return self._landmark(draw.choice(_BOILERPLATE_KINDS)) + inner + body
+        item = self._random.choice(["<li>{}", "<li>{}", "<div>{}</div>", " | {}"])
+        links = self._some(lambda: item.format(f"<a>{self._text(1, 4)}</a>"), 1, 6)
+        return f"<ul>{links}</ul>" if item.startswith("<li>") else links
+
+    def _unmarked(self, chance: float) -> str:
+        """Prose such as reader comments, which only its place outside the article gives away."""
+        if self._random.random() >= chance:
+            return ""
+        return self._wrapper(self._some(lambda: self._maybe(self._wrapper, self._prose()), 1, 4))
+
+    def _marked_boilerplate(self, kind: str) -> str:
+        draw, prose = self._random, self._some(self._prose, 1, 3)
+        heading = f"<h1>{self._text(1, 8)}</h1>"
+        body = draw.choice([self._links(), self._text(1, 60), heading, heading + prose, prose])
+        if kind in ("comments", "sidebar") and draw.random() < 0.5:
+            body = draw.choice(["", self._prose()]) + self._landmark("article", body)
+        if kind in ("comments", "advert") and draw.random() < 0.2:
+            other = draw.choice([self._name(), self._cue("article")])
+            return _element("div", f"{other}-{self._cue(kind)}", prose)
+        return self._landmark(kind, draw.choice([body, body, self._wrapper(body)]))
 
     def _boilerplate(self) -> str:
         if self._random.random() < 0.25:
-            return self._wrapper() + self._links()
-        return self._marked_boilerplate()
+            return self._wrapper(self._links())
+        return self._marked_boilerplate(self._random.choice(_BOILERPLATE_KINDS))
+
+
+def _element(tag: str, names: str, inside: str) -> str:
+    return f'<{tag} class="{names}">{inside}</{tag}>'

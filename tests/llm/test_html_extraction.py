@@ -13,8 +13,8 @@ from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
-def labeller(spark, small_dir):
-    return html_extraction.fit(queries.read_table(spark, small_dir, "pages"))
+def labeller(small_dir):
+    return html_extraction.fit_sample([page for (page,) in stored(small_dir, "pages", "html")])
 
 
 @pytest.mark.parametrize(
@@ -24,16 +24,37 @@ def labeller(spark, small_dir):
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; &nosuch; 1 < 2", ["<p> &amp; é😀 &nosuch; 1 < 2"]),
         ('<script>x="</p>"</SCRIPT>a<!-- <p>b --><style>p{}</style><title>t</title>c', ["ac"]),
         ("<div title='a > b' x=\"it's\">a</div></span></div>b<p", ["a", "b"]),
+        ("<p>a <acronym>b</acronym> <svg><path d='M0'/></svg>c<p>d", ["a b c", "d"]),
         ("a<script>never closed", ["a"]),
         ("<p>&nbsp;<p>&#" + "9" * 5000 + ";&#00000000065;", ["�A"]),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_broken_markup_is_split_into_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+def test_the_forward_pass_equals_a_plain_loop():
+    draw = np.random.default_rng(3)
+    weights, rows = lstm.initial_weights(3, 2, draw), draw.normal(size=(9, 3))
+    offsets = [0, 2, 2, 9]
+
+    def states(inputs, matrix):
+        state = cell = np.zeros(2)
+        for row in inputs:
+            admit, keep, show, candidate = (np.r_[row, state, 1] @ matrix).reshape(4, 2)
+            cell = cell / (1 + np.exp(-keep)) + np.tanh(candidate / 2) / (1 + np.exp(-admit))
+            yield (state := np.tanh(cell) / (1 + np.exp(-show)))
+
+    expected = []
+    for dense in np.split(np.tanh(rows @ weights["dense"]), offsets[1:-1]):
+        backward = list(states(dense[::-1], weights["backward"]))[::-1]
+        for seen in zip(dense, states(dense, weights["forward"]), backward, strict=True):
+            expected.append(1 / (1 + np.exp(-np.concatenate(seen) @ weights["output"])))
+    assert lstm.probabilities(weights, rows, np.array(offsets)) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(1)
     weights, rows = lstm.initial_weights(3, 2, draw), draw.normal(size=(9, 3))
@@ -97,6 +118,64 @@ def test_layouts_that_the_sample_lacks_are_understood(labeller, layout):
     assert html_extraction.main_texts([page], labeller) == [f"Title\n\n{first}\n\n{second}"]
 
 
+STORY = "<h1>Title</h1><p>{first}</p><p>{second}</p>"
+MISLEADING = [
+    f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
+    f'<form id="aspnetForm"><article>{STORY}</article></form>',
+    f'<div class="page header-fixed"><article>{STORY}</article></div>',
+    f'<main><article class="post comments-open">{STORY}</article></main>',
+    '<article><h1>Title</h1><p>{first}<section id="binary-search"><p>{second}</section></article>',
+    '<article><h1>Title</h1><p>{first}</p><ins class="ad">{other}</ins><p>{second}</article>',
+    "<article><h1>Title</h1><p>{first} <span class=advertisement>Buy</span><p>{second}</article>",
+    f'<article>{STORY}</article><div id="responses"><h3>Replies</h3><p>{{other}}</div>',
+    f'<main><article>{STORY}</article><div class="kommentare"><p>{{other}}</div></main>',
+]
+
+
+@pytest.mark.parametrize("layout", MISLEADING, ids=range(len(MISLEADING)))
+def test_misleading_and_missing_names_do_not_decide(labeller, layout):
+    first, second, other = (" ".join(prose(40, seed).split()) for seed in range(3))
+    page = layout.format(first=first, second=second, other=other)
+    framed = f"<html><body><nav><a href=/>Home</a></nav>{page}<footer>Imprint</footer>"
+    expected = f"Title\n\n{first}\n\n{second}"
+    assert html_extraction.main_texts([page, framed], labeller) == [expected] * 2
+
+
+# Layouts that no training page has. + stands for a text of the article, and ~ for any other.
+HELD_OUT = {
+    "blog": """<body><div id=page class="site has-right-sidebar"><header id=masthead><p>~<nav><ul>
+        <li><a>Home</a></ul></nav></header><div id=content class=site-content><main id=main>
+        <article class="post-17 post type-post hentry tag-search"><header class=entry-header>
+        <h1>+</h1></header><div class=entry-content><p>+<h2>+</h2><p>+<ul><li>+<li>+</ul></div>
+        </article><div id=comments class=comments-area><ol class=comment-list><li class=comment>
+        <article class=comment-body><div class=comment-content><p>~</div></article></ol></div>
+        </main><aside class=widget-area><section class=widget><p>~</aside></div><footer>~""",
+    "news": """<div class=cookie-banner><p>~</p><button>OK</button></div><div class=l-sticky-nav>
+        <div role=main><div class=story-body><h1>+</h1><figure><figcaption>+</figure><p>+
+        <div class=ad-container>~</div><p>+<blockquote><p>+</blockquote><aside><p>~</aside><p>+
+        </div><section class=most-read><h2>Most read</h2><p>~<p>~</section></div></div>""",
+    "manual": """<div class=docs-with-sidebar><nav><p>~</nav><main><h1>+</h1><p>+
+        <section id=user-login><h2>+</h2><p>+<pre>+</pre></section><section id=error-dialog><p>+
+        <dl><dt>+<dd>+</dl></section></main></div><div role=contentinfo>~</div>""",
+    "portal": """<form id=mainForm><table><tr><td class=leftMenu>~<td><div id=article><h2>+</h2>
+        <div>+</div><div>+</div></div><div id=leserbriefe><div>~</div><div>~</div></div>""",
+}
+
+
+@pytest.mark.parametrize("family", HELD_OUT)
+def test_held_out_layouts_reach_high_block_precision_and_recall(labeller, family):
+    def text(slot: re.Match) -> str:
+        number = len(texts["+"]) + len(texts["~"])
+        written = " ".join([str(number), *prose(4 + number % 50, number).split()])
+        texts[slot[0]].add(written)
+        return written
+
+    texts = {"+": set(), "~": set()}
+    pages = [re.sub("[+~]", text, HELD_OUT[family]) for _ in range(20)]
+    found = set("\n\n".join(html_extraction.main_texts(pages, labeller)).split("\n\n"))
+    assert len(found & texts["+"]) >= 0.95 * max(len(found), len(texts["+"]))
+
+
 def test_odd_pages_get_defined_texts(spark, labeller, tmp_path):
     paragraphs = [f"line {at} of many" for at in range(20_000)]
     long = "<article><p>" + "<p>".join(paragraphs) + "</article><footer>end"
