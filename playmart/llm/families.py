@@ -1,42 +1,20 @@
-"""Families of copies and near copies, by MinHash over word trigrams (Broder, 1997).
+"""Families of copies and near copies, by MinHash over word trigrams.
 
 Texts link when they share about half of their trigrams, which is far looser than a SimHash radius:
 even a much edited copy would let a language model recognise a text.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays
-from playmart.llm.texts import Words
+from playmart.llm import minhash
 from playmart.operators.components import component_roots
 from playmart.operators.joins import lookup
 from playmart.session import scratch_table
 
-_BANDS, _BAND_LENGTH = 24, 4
-_LENGTH = _BANDS * _BAND_LENGTH
+_BAND_LENGTH = 4
 _LEAST_AGREEMENT = 0.5
 
-_SEEDS = np.arange(1, _LENGTH + 1, dtype=np.uint64)
-_MULTIPLIERS = arrays.mix(_SEEDS, _SEEDS).astype(np.uint32) | 1
-
-
-def signatures(words: Words) -> pa.Array:
-    """The MinHash of each text, in 16 bits a value. Texts without words all have zeros."""
-    hashes = trigrams = words.hashes()
-    for _ in range(2):
-        before = np.insert(trigrams, 0, 0)
-        before[words.offsets] = 0
-        trigrams = arrays.mix(before[:-1], hashes)
-    trigrams, filled = trigrams.astype(np.uint32), words.counts > 0
-    starts = words.offsets[:-1][filled]
-    least = np.zeros((len(filled), _LENGTH), np.uint32)
-    for at, multiplier in enumerate(_MULTIPLIERS):
-        least[filled, at] = np.minimum.reduceat(trigrams * multiplier, starts)
-    return arrays.list_array(least.astype(np.int16).ravel(), np.arange(len(least) + 1) * _LENGTH)
-
 
 def with_families(texts: DataFrame) -> DataFrame:
     """A stored table of ``text_hash`` and ``signature`` with each row's ``family``.
@@ -44,9 +22,10 @@ def with_families(texts: DataFrame) -> DataFrame:
     That is the smallest ``text_hash`` that a chain of links reaches. A text is compared with the
     first of each of its buckets, so that a crowded bucket makes no more pairs than it has texts.
     """
-    starts = range(1, _LENGTH, _BAND_LENGTH)
+    starts = range(1, minhash.LENGTH, _BAND_LENGTH)
     bands = [F.xxhash64(F.lit(at), F.slice("signature", at, _BAND_LENGTH)) for at in starts]
-    entries = texts.select("text_hash", F.explode(F.array(*bands)).alias("bucket"))
+    signed = scratch_table(texts.select("text_hash", "signature").distinct())
+    entries = signed.select("text_hash", F.explode(F.array(*bands)).alias("bucket"))
     firsts = entries.groupBy("bucket").agg(
         F.min("text_hash").alias("first"), F.max("text_hash").alias("last")
     )
@@ -54,9 +33,9 @@ def with_families(texts: DataFrame) -> DataFrame:
     pairs = lookup(entries, firsts, ["bucket"], "inner").select("text_hash", "first")
     pairs = pairs.where(F.col("text_hash") != F.col("first")).distinct()
 
-    signed = texts.select("text_hash", "signature").distinct()
     pairs = lookup(pairs.join(signed, "text_hash"), signed.toDF("first", "other"), ["first"])
     agreeing = F.filter(F.zip_with("signature", "other", lambda a, b: a == b), lambda same: same)
-    links = pairs.where(F.size(agreeing) >= _LEAST_AGREEMENT * _LENGTH).select("text_hash", "first")
-    rooted = lookup(texts, component_roots(links).toDF("text_hash", "family"), ["text_hash"])
+    links = pairs.where(F.size(agreeing) >= _LEAST_AGREEMENT * minhash.LENGTH)
+    roots = component_roots(links.select("text_hash", "first")).toDF("text_hash", "family")
+    rooted = lookup(texts, roots, ["text_hash"])
     return rooted.withColumn("family", F.coalesce("family", "text_hash"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays, varints
 from playmart.llm.blocks import Batches, blocks_of
 from playmart.llm.texts import Texts, Words
-from playmart.session import new_folder, task_count, with_setting
+from playmart.session import finished_step, task_count
 
 BLOCK_BYTES = 8 << 20
 SHARD_WORDS = 1 << 22
@@ -103,11 +103,10 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.insert(k / 2, 0, 0)
 
 
-def fit(docs: DataFrame, words: int, prune: bool = True) -> BigramModel:
+def fit(docs: DataFrame, words: int) -> BigramModel:
     """Count the bigrams of every ``text``. ``words`` is about their number, and sizes the shards.
 
-    With ``prune``, bigrams seen once are counted but not stored, and their probability goes to the
-    back-off. The vocabulary is every word seen, and one more that stands for any other.
+    Every bigram is stored. The vocabulary is every word seen, and one more for any other.
     """
     shard_count = max(task_count(docs.sparkSession), math.ceil(words / SHARD_WORDS))
 
@@ -121,20 +120,18 @@ def fit(docs: DataFrame, words: int, prune: bool = True) -> BigramModel:
             yield pa.record_batch([shards, *packed], ["shard", "pairs", "counts"])
 
     layout = f"{_LAYOUT}, spectrum ARRAY<BIGINT>"
-    merged = _stored(
+    merged = finished_step(
         docs.select("text")
         .mapInArrow(count_blocks, "shard INT, pairs BINARY, counts BINARY")
         .groupBy("shard")
-        .applyInArrow(lambda parts: _merged_bigrams(parts, shard_count, prune), layout)
+        .applyInArrow(lambda parts: _merged_bigrams(parts, shard_count), layout)
     )
     bigrams, word_parts = merged.where("shard >= 0"), merged.where("shard < 0")
-    vocabulary = _stored(word_parts.groupBy("shard").applyInArrow(_merged_words, layout))
+    vocabulary = finished_step(word_parts.groupBy("shard").applyInArrow(_merged_words, layout))
 
     total, *of_bigrams = _total_spectrum(bigrams)
     distinct, *of_words = _total_spectrum(vocabulary)
     taken, unigram_taken = discounts(np.array(of_bigrams[:4])), discounts(np.array(of_words[:4]))
-    if prune:
-        taken[1] = 1
     shared = {
         "discounts": taken,
         "unigram_discounts": unigram_taken,
@@ -147,24 +144,13 @@ def fit(docs: DataFrame, words: int, prune: bool = True) -> BigramModel:
     return BigramModel(shard_count, bigrams.union(vocabulary).drop("spectrum"), shared)
 
 
-def _stored(shards: DataFrame) -> DataFrame:
-    spark = shards.sparkSession
-    folder = new_folder(spark, "bigrams")
-    # Rows hold megabytes. Small row groups keep writers and readers from buffering hundreds.
-    small_groups = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-    with with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        shards.write.options(**small_groups).parquet(folder, compression="zstd")
-    return spark.read.schema(shards.schema).parquet(folder)
-
-
-def _merged_bigrams(parts: pa.Table, shard_count: int, prune: bool) -> pa.Table:
+def _merged_bigrams(parts: pa.Table, shard_count: int) -> pa.Table:
     """One shard from the counts that the blocks have sent it, and its part of each word shard."""
     pairs = arrays.binary_parts(parts["pairs"].combine_chunks())[0].view(np.int64).reshape(-1, 2)
     order = np.argsort(keys := _pair_keys(*pairs.T))
     runs = arrays.run_offsets(keys := keys[order])
     keys, counts = keys[runs[:-1]], arrays.sums(varints.unpack(parts["counts"])[0][order], runs)
-    stored = counts > (1 if prune else 0)
-    own = _shard_row(parts, keys[stored], counts[stored], counts)
+    own = _shard_row(parts, keys, counts, counts)
 
     words, places = _numbered(pairs[order[runs[:-1]]].ravel())
     tallies = _word_tallies(places[::2], places[1::2], counts, len(words)).ravel()
@@ -369,8 +355,7 @@ def _without(
     ends = [texts * words + side[bigrams] for side in (found.before, found.after)]
     word_cells, places = np.unique(np.concatenate(ends), return_inverse=True)
     before, after = np.split(places, 2)
-    # A pruned bigram is not stored, though the tallies of its words hold it.
-    whole = np.maximum(counts[bigrams], own)
+    whole = counts[bigrams]
     given = _word_tallies(before, after, whole, len(word_cells))
     given -= _word_tallies(before, after, whole - own, len(word_cells))
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, families, kneser_ney
+from playmart.llm import arrays, families, kneser_ney, minhash
 from playmart.llm.blocks import map_blocks
 from playmart.llm.texts import Texts, Words
 from playmart.operators.joins import lookup
@@ -59,7 +59,7 @@ def _measures(strings: pa.Array, signed: bool) -> list:
         arrays.sums(texts.among(SYMBOLS), texts.offsets),
         [_repeated_lines(text) for text in texts.byte_strings()],
         _repeated_words(words),
-        *([families.signatures(words)] if signed else []),
+        *([minhash.signatures(words)] if signed else []),
     ]
 
 
@@ -120,7 +120,8 @@ def judge_quality(docs: DataFrame, fence: float = 4.0) -> DataFrame:
     scored without its own family. The ``perplexity_bands`` are over all texts that pass the
     measures. A document is kept if it passes those and lies in its language's band, which is
     widened for short texts. Documents without a ``lang`` share a band. One without words fails,
-    and has no perplexity.
+    and has no perplexity. Repeated rows get equal verdicts, other columns are ignored and left out,
+    and an empty table gives no rows.
     """
     measured = with_measures(docs.select("doc_id", "lang", "text"), signed=True)
     measured = measured.withColumn("text_hash", F.xxhash64("text")).drop("text")

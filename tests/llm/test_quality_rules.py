@@ -4,7 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, kneser_ney, queries, varints
-from playmart.llm.quality_rules import MEASURES, judge_quality
+from playmart.llm import arrays, families, kneser_ney, queries, varints
+from playmart.llm.quality_rules import MEASURES, judge_quality, with_measures
+from playmart.session import scratch_table
 from tests.llm.corpus import documents, prose, stored
 from tests.support import frame, rows_of
 
@@ -38,7 +39,7 @@ def pairs_of(text):
     return list(pairwise(["", *re.findall(r"[^ \t-\r]+", text or "")]))
 
 
-def textbook_model(texts, prune, without=None):
+def textbook_model(texts, without=None):
     """Interpolated modified Kneser-Ney, written out over dictionaries."""
 
     def discounts_for(counts):
@@ -48,7 +49,6 @@ def textbook_model(texts, prune, without=None):
     counts = Counter(pair for text in texts for pair in pairs_of(text))
     continuations = Counter(word for _, word in counts)
     upper, lower = discounts_for(counts), discounts_for(continuations)
-    upper[1] = 1 if prune else upper[1]
     spare = sum(lower[min(count, 3)] for count in continuations.values())
     floor, distinct = spare / (len(continuations) + 1), len(counts)
     counts -= Counter(pairs_of(without))
@@ -68,17 +68,17 @@ def textbook_model(texts, prune, without=None):
     return probability
 
 
-@pytest.mark.parametrize(("prune", "common"), [(True, 1 << 23), (False, 500)])
-def test_perplexities_equal_the_textbook_model(spark, monkeypatch, prune, common):
+@pytest.mark.parametrize("common", [1 << 23, 500])
+def test_perplexities_equal_the_textbook_model(spark, monkeypatch, common):
     monkeypatch.setattr(kneser_ney, "COMMON_BIGRAMS", common)
     monkeypatch.setattr(kneser_ney, "COMMON_WORDS", common)
     monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 4000)
     texts = [prose(20 + 7 * at, at) for at in range(50)] + [prose(30, 1)] * 3 + ["", None]
-    model = kneser_ney.fit(documents(spark, enumerate(texts)), 0, prune=prune)
+    model = kneser_ney.fit(documents(spark, enumerate(texts)), 0)
     assert len(model.shared["common_keys"]) <= common
     assert len(model.shared["common_words"]) <= common
 
-    probability = textbook_model(texts, prune)
+    probability = textbook_model(texts)
     vocabulary = {word for text in texts for _, word in pairs_of(text)} | {"unseen"}
     assert sum(probability("", word) for word in vocabulary) == pytest.approx(1)
     asked = documents(spark, enumerate([*texts, "words never seen", prose(99, 99)]))
@@ -101,7 +101,7 @@ def test_a_text_that_is_left_out_adds_nothing_to_any_count(spark):
     found = rows_of(scored, "text", "original", "perplexity")
     assert len(found) == len(rows)
     for text, original, perplexity in found:
-        probability = textbook_model(texts, True, original)
+        probability = textbook_model(texts, original)
         logs = [math.log(probability(*pair)) for pair in pairs_of(text)]
         assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
 
@@ -114,6 +114,23 @@ def test_unseen_words_never_take_the_counts_of_a_large_vocabulary(spark):
     assert len(found) == 200 and len(set(found)) == 1
 
 
+def test_families_join_nine_in_ten_of_all_pairs_that_share_half_their_trigrams(spark):
+    draw, texts = random.Random(4), []
+    for family in range(120):
+        words = prose(draw.randrange(40, 300), family).split()
+        for _ in range(draw.choice([1, 2, 2, 3, 12])):
+            edits = draw.uniform(0, 0.1)
+            texts.append([word if draw.random() > edits else str(draw.random()) for word in words])
+    signed = with_measures(documents(spark, enumerate(map(" ".join, texts))), signed=True)
+    signed = scratch_table(signed.withColumn("text_hash", F.xxhash64("text")))
+    family_of = dict(rows_of(families.with_families(signed), "doc_id", "family"))
+    trigrams = [set(zip(words, words[1:], words[2:])) for words in texts]
+    pairs = combinations(enumerate(trigrams), 2)
+    similar = [(a, b) for (a, one), (b, other) in pairs if 2 * len(one & other) >= len(one | other)]
+    joined = [family_of[a] == family_of[b] for a, b in similar]
+    assert len(joined) > 500 and np.mean(joined) >= 0.9
+
+
 def measures(text):
     words = re.findall(r"[^ \t-\r]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line)]
