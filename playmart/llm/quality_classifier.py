@@ -9,8 +9,6 @@ carry over to words and languages that the labels do not cover.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from tempfile import SpooledTemporaryFile
-from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +24,6 @@ from playmart.session import scratch_table
 FAMILY_BITS = 17
 FEATURES = 2 << FAMILY_BITS
 
-# The indicators that the fitting task holds in memory. It reads a larger sample from its own disk.
-TASK_INDICATORS = 1 << 23
-
 # An n-gram in fewer training texts than this would only memorise them.
 _FEWEST_TEXTS = 3
 
@@ -159,24 +154,37 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, cost: float = 4.0
+    docs: DataFrame,
+    labels: DataFrame,
+    most_rows: int = 10_000,
+    most_indicators: int = 1 << 25,
+    cost: float = 4.0,
 ) -> QualityModel:
     """Learn from the ``text`` of the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
-    At most ``most_rows`` of them are used, picked by a hash of their id. Labels that are null or
-    have no document are ignored; repeated ones vote, and a tie is no label. Of texts that share an
-    id, the greatest is used. Without any label, the model scores everything 0.5.
+    They are taken in the order of a hash of their id, up to ``most_rows`` rows and in all
+    ``most_indicators`` distinct n-grams per text, which one task holds at eight bytes each. Labels
+    that are null or have no document are ignored; repeated ones vote, and a tie is no label. Of
+    texts that share an id, the greatest is used. Unless both classes have an example there is
+    nothing to tell apart, and the model scores everything 0.5, which rejects nothing.
     """
-    rows = _training_rows(docs, labels, most_rows)
-    counts = _class_counts(rows)
-    ratios = log_count_ratios(counts)
-    # An indicator is a feature and a value of four bytes each.
-    memory_bytes = 8 * TASK_INDICATORS
+    rows = _training_rows(docs, labels, most_rows).withColumn("turn", F.xxhash64("doc_id"))
+    listed = rows.select("turn", "sign", F.size("features").alias("size")).toArrow().sort_by("turn")
+    listed = listed.filter(np.cumsum(listed["size"].to_numpy()) <= most_indicators)
+    if len(listed["sign"].unique()) < 2:
+        return QualityModel(np.zeros(FEATURES, np.float32), np.zeros(FEATURES + 1, np.float32))
+    rows = rows.where(F.col("turn") <= listed["turn"][-1].as_py())
+    ratios = log_count_ratios(_class_counts(rows))
 
     def solve(batches: Batches) -> Batches:
-        with SpooledTemporaryFile(memory_bytes) as file:
-            examples = _Examples(batches, ratios, file)
-            weights = dual_coordinate_descent(examples, np.array(examples.signs), FEATURES, cost)
+        examples, signs = [], []
+        for block in blocks_of(batches, 1 << 20):
+            features = block["features"].flatten().to_numpy()
+            offsets = arrays.offsets_of(block["features"].value_lengths().to_numpy())
+            values = _scaled(features, offsets, ratios)
+            examples += [(features[a:b], values[a:b]) for a, b in pairwise(offsets)]
+            signs += block["sign"].to_pylist()
+        weights = dual_coordinate_descent(examples, np.array(signs), FEATURES, cost)
         yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     fitted = (
@@ -191,35 +199,12 @@ def fit(
     return QualityModel(ratios, weights)
 
 
-class _Examples(Sequence):
-    """The features and scaled values of training rows, kept in ``file`` and read one at a time."""
-
-    def __init__(self, batches: Batches, ratios: np.ndarray, file: IO[bytes]):
-        self._file, self._offsets, self.signs = file, [0], []
-        for block in blocks_of(batches, 1 << 20):
-            features = block["features"].flatten().to_numpy()
-            offsets = arrays.offsets_of(block["features"].value_lengths().to_numpy())
-            values = _scaled(features, offsets, ratios)
-            for start, end in pairwise(offsets):
-                file.write(features[start:end].tobytes() + values[start:end].tobytes())
-                self._offsets.append(file.tell())
-            self.signs += block["sign"].to_pylist()
-
-    def __len__(self) -> int:
-        return len(self.signs)
-
-    def __getitem__(self, at: int) -> tuple[np.ndarray, np.ndarray]:
-        self._file.seek(self._offsets[at])
-        data = self._file.read(self._offsets[at + 1] - self._offsets[at])
-        features, values = np.frombuffer(data, np.int32).reshape(2, -1)
-        return features, values.view(np.float32)
-
-
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
     The score depends on the whole text and on nothing else. Null and empty texts get that of the
-    bias alone.
+    bias alone. Repeated rows stay repeated, other columns are kept unless named like a result, and
+    an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights))
 

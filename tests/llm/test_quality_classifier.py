@@ -1,11 +1,13 @@
 """The classifier: an optimal solver, held-out accuracy, and no leak of held-out labels."""
 
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
-from playmart.llm import quality_classifier, queries
+from playmart.llm import arrays, quality_classifier, queries
 from playmart.llm.quality_classifier import dual_coordinate_descent, log_count_ratios
 from tests.llm.corpus import documents, prose, stored, write_corpus
 from tests.support import frame, rows_of
@@ -36,19 +38,63 @@ def held_out_accuracy(scores, data_dir):
     return min(np.mean([guess == own for own, guess in pairs if own == label]) for label in (0, 1))
 
 
-@pytest.mark.parametrize("task_indicators", [1 << 23, 50_000])
-def test_both_classes_are_recognised_when_held_out(spark, medium_dir, monkeypatch, task_indicators):
-    monkeypatch.setattr(quality_classifier, "TASK_INDICATORS", task_indicators)
+def test_both_classes_are_recognised_when_held_out(spark, medium_dir):
     assert held_out_accuracy(rows_of(queries.quality_scores(spark, medium_dir)), medium_dir) > 0.9
 
 
-def test_the_weights_are_the_same_when_the_sample_outgrows_memory(spark, monkeypatch):
-    docs = documents(spark, [(at, prose(60, at)) for at in range(90)] + [(90, None)])
-    labels = frame(spark, "doc_id BIGINT, quality INT", [(at, at % 2) for at in range(91)])
-    in_memory = quality_classifier.fit(docs, labels).weights
-    monkeypatch.setattr(quality_classifier, "TASK_INDICATORS", 1000)
-    assert in_memory.any()
-    assert np.array_equal(quality_classifier.fit(docs, labels).weights, in_memory)
+def plain_features(text):
+    """The hashed n-grams of a text, one at a time."""
+
+    def mixed(first, second):
+        return int(arrays.mix(np.array([first], np.uint64), np.array([second], np.uint64))[0])
+
+    def kind(byte):
+        sign = chr(byte)
+        return ord("a" if byte > 127 or sign.islower() else "A" if sign.isupper() else sign)
+
+    words = text.encode().split()
+    spelled = [xxhash.xxh64_intdigest(word) for word in words]
+    zeroed = [re.sub(rb"[0-9]", b"0", word) for word in words]
+    shapes = [kind(word[0]) << 9 | kind(word[-1]) << 1 for word in zeroed]
+    shapes = [shape | (a == b) for shape, a, b in zip(shapes, words, [None, *words])]
+    of_words = [*spelled, *map(mixed, spelled, spelled[1:])]
+    of_shapes = [mixed(shape, shape << 32) for shape in shapes] + [*map(mixed, shapes, shapes[1:])]
+    of_shapes += [mixed(a << 32 | b, c) for a, b, c in zip(shapes, shapes[1:], shapes[2:])]
+    return {(0, gram >> 47) for gram in of_words} | {(1, gram >> 47) for gram in of_shapes}
+
+
+def test_scores_equal_those_of_a_dense_model(spark):
+    texts = [prose(30, at) + f" Ab{at % 7} 4$ 4$" * (at % 3 == 0) for at in range(60)]
+    signs = np.array([-1 if at % 3 == 0 or at == 1 else 1 for at in range(45)])
+    found = [plain_features(text) for text in texts]
+    columns = sorted(set().union(*found))
+    present = np.array([[column in features for column in columns] for features in found], float)
+    counts = np.array([present[:45][signs == sign].sum(axis=0) for sign in (-1, 1)])
+    sizes = counts.sum(axis=1, keepdims=True) + 1
+    bad, good = (counts + 2 * sizes / sizes.sum()) / sizes
+    vectors = present * np.log(good / bad) * (counts.sum(axis=0) >= 3)
+    for family in np.array(columns)[:, 0] == [[0], [1]]:
+        vectors[:, family] /= np.sqrt(1 + (vectors[:, family] ** 2).sum(axis=1, keepdims=True))
+    vectors = np.column_stack([vectors, np.ones(60)])
+    signed, duals = vectors[:45] * signs[:, None], np.zeros(45)
+    gram = signed @ signed.T
+    for _ in range(20_000):
+        duals = (duals + (1 - gram @ duals) / gram.trace()).clip(0, 4)
+
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, "doc_id BIGINT, quality INT", enumerate((signs.clip(0)).tolist()))
+    scored = quality_classifier.classify(docs, quality_classifier.fit(docs, labels))
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
+    assert scores == pytest.approx((1 + np.tanh(vectors @ (duals @ signed))) / 2, abs=0.02)
+
+
+def test_the_sample_ends_before_it_outgrows_its_bound_on_indicators(spark):
+    docs = documents(spark, [(at, f"{at % 2} same words here") for at in range(60)])
+    labels = frame(spark, "doc_id BIGINT, quality INT", [(at, at % 2) for at in range(60)])
+    bound = 20 * len(plain_features("0 same words here")) + 1
+    bounded = quality_classifier.fit(docs, labels, most_indicators=bound).weights
+    assert bounded.any()
+    assert np.array_equal(bounded, quality_classifier.fit(docs, labels, 20).weights)
 
 
 def test_odd_rows_are_scored_and_held_out_labels_have_no_effect(spark, mixed_dir, tmp_path):
@@ -65,8 +111,10 @@ def test_odd_rows_are_scored_and_held_out_labels_have_no_effect(spark, mixed_dir
         assert held_out == is_held_out(key) and 0 <= score <= 1 and predicted == (score >= 0.5)
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1), (2, 1)], [(0, 0), (0, 1), (77, 0)]])
-def test_nothing_is_rejected_without_a_bad_example(spark, labels):
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 1), (1, 1), (2, 1)], [(0, 0), (0, 1), (77, 0)], [(0, 0)]]
+)
+def test_nothing_is_rejected_without_examples_of_both_classes(spark, labels):
     docs = documents(spark, [(at, prose(30, at)) for at in range(5)] + [(5, None)])
     model = quality_classifier.fit(docs, frame(spark, "doc_id BIGINT, quality INT", labels))
     assert rows_of(quality_classifier.classify(docs, model), "predicted") == [(1,)] * 6
