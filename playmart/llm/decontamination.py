@@ -8,24 +8,23 @@ absent rules out all its windows, so a large benchmark costs a fraction of a sea
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays, spans
 from playmart.llm.blocks import map_blocks
+from playmart.llm.disk_queue import locate
 from playmart.llm.fm_index import FmIndex
-from playmart.llm.texts import Texts, Words
+from playmart.llm.texts import ASCII_SIGNS, Texts, Words
 from playmart.session import scratch_table
 
 SHARD_BYTES = 4 << 20
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT, first_word: INT, end_word: INT>>"
 _RESULTS = f"n_words BIGINT, n_hit BIGINT, hit_spans {_SPANS}, item_ids ARRAY<STRING>"
 
@@ -48,20 +47,32 @@ def find_contamination(
     - ``item_ids``, the distinct items found, as sorted strings;
     - ``contaminated``: some words are hit, and at least ``contaminated_percent`` of all.
 
-    Null and empty texts have no words. An item without an id hits words but is not listed. The
-    benchmark is broadcast in blocks of about ``benchmark_block_bytes``, each of which takes one
-    pass over the documents; the result does not depend on that size.
+    Null and empty texts have no words. An item without an id hits words but is not listed. Repeated
+    rows stay repeated, other columns are kept unless named like a result, and an empty table gives
+    no rows. The benchmark is stored in ``spark.checkpoint.dir`` in blocks of about
+    ``benchmark_block_bytes``, which tasks read in turn through PyArrow; no result depends on that.
     """
-    rows = docs.withColumns(
-        {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    shared = None
-    for items in _blocks(benchmark, benchmark_block_bytes):
-        if shared is not None:
-            rows = scratch_table(rows)
-            shared.destroy()
-        shared = docs.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-        rows = _searched(rows, shared)
+    files, last_read = _block_files(benchmark, benchmark_block_bytes), {}
+
+    def windows_in(file: str) -> dict:
+        if file not in last_read:
+            system, path = locate(file)
+            last_read.clear()
+            last_read[file] = _windows(pq.ParquetFile(path, filesystem=system).read(), window_words)
+        return last_read[file]
+
+    def search(strings: pa.Array) -> list:
+        texts = Texts(strings, lower=True)
+        words = Words(texts, ASCII_SIGNS)
+        numbers, vocabulary = words.numbered()
+        index = FmIndex(numbers, words.offsets)
+        hit, items = np.zeros(len(words), bool), [set() for _ in words.counts]
+        for file in files:
+            hit |= _occurrences(words, vocabulary, index, windows_in(file), items)
+        item_ids = [sorted(found - {None}) for found in items]
+        return [words.counts, arrays.sums(hit, words.offsets), _merged(hit, words, texts), item_ids]
+
+    rows = map_blocks(docs, ["text"], search, _RESULTS, SHARD_BYTES)
     hit = F.col("n_hit")
     return rows.withColumns(
         {
@@ -71,18 +82,16 @@ def find_contamination(
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block."""
+def _block_files(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Parquet files in the shared folder that together hold the distinct items."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    return scratch_table(items.repartition(math.ceil((size or 1) / block_bytes))).inputFiles()
 
 
 def _windows(items: pa.Table, window_words: int) -> dict:
     """The items' words and seeds, and the start, length, item and seed of every window."""
-    words = Words(Texts(items["text"].combine_chunks(), lower=True), _SEPARATORS)
+    words = Words(Texts(items["text"].combine_chunks(), lower=True), ASCII_SIGNS)
     numbers, vocabulary = words.numbered()
     widths = np.minimum(words.counts, window_words)
     starts = arrays.ranges(words.offsets[:-1], np.where(widths, words.counts - widths + 1, 0))
@@ -103,23 +112,6 @@ def _windows(items: pa.Table, window_words: int) -> dict:
     }
 
 
-def _searched(rows: DataFrame, windows: Broadcast) -> DataFrame:
-    """``rows`` with the hits of one block of windows added to those that they have."""
-
-    def search(strings: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> list:
-        texts = Texts(strings, lower=True)
-        words = Words(texts, _SEPARATORS)
-        hit, items = _occurrences(words, windows.value)
-        known = known_spans.flatten()
-        bases = np.repeat(words.offsets[:-1], known_spans.value_lengths().to_numpy())
-        bounds = (bases + known.field(name).to_numpy() for name in ("first_word", "end_word"))
-        hit |= arrays.covered(*bounds, len(words))
-        item_ids = [sorted({*old, *new} - {None}) for old, new in zip(known_items.tolist(), items)]
-        return [words.counts, arrays.sums(hit, words.offsets), _merged(hit, words, texts), item_ids]
-
-    return map_blocks(rows, ["text", "hit_spans", "item_ids"], search, _RESULTS, SHARD_BYTES)
-
-
 def _found_windows(index: FmIndex, asked: np.ndarray, windows: dict) -> tuple[np.ndarray, ...]:
     """The windows of the ``asked`` words that occur, with their first and end rows in the index."""
     lows, highs = index.search(asked, windows["seed_starts"], windows["seed_lengths"])
@@ -129,10 +121,10 @@ def _found_windows(index: FmIndex, asked: np.ndarray, windows: dict) -> tuple[np
     return seeded[occurs], lows[occurs], highs[occurs]
 
 
-def _occurrences(words: Words, windows: dict) -> tuple[np.ndarray, list[set[str | None]]]:
-    """Whether each word of a shard is hit, and the items that each text holds."""
-    numbers, vocabulary = words.numbered()
-    index = FmIndex(numbers, words.offsets)
+def _occurrences(
+    words: Words, vocabulary: pa.Array, index: FmIndex, windows: dict, text_items: list[set]
+) -> np.ndarray:
+    """Whether each word of a shard is hit. The items found are added to each text's set."""
     in_shard = pc.index_in(windows["vocabulary"], vocabulary).fill_null(-1).to_numpy()
     found, lows, highs = _found_windows(index, in_shard[windows["words"]], windows)
 
@@ -143,14 +135,14 @@ def _occurrences(words: Words, windows: dict) -> tuple[np.ndarray, list[set[str
     starts = index.locate(arrays.ranges(first_rows, counts))
     hit = arrays.covered(starts, starts + np.repeat(lengths, counts), len(words))
 
-    phrase_items, text_items = [set() for _ in phrases], [set() for _ in words.counts]
+    phrase_items = [set() for _ in phrases]
     for phrase, item in zip(phrase_numbers.ravel(), windows["items"][found]):
         phrase_items[phrase].add(windows["item_ids"][item])
     located = np.repeat(np.arange(len(phrases)), counts)
     for pair in np.unique(words.owners[starts] * len(phrases) + located).tolist():
         text, phrase = divmod(pair, len(phrases))
         text_items[text] |= phrase_items[phrase]
-    return hit, text_items
+    return hit
 
 
 def _merged(hit: np.ndarray, words: Words, texts: Texts) -> pa.Array:

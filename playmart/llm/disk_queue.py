@@ -20,12 +20,17 @@ _FAN_IN = 32
 _BATCHES_IN_MEMORY = 8
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a place that Spark names."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Disk:
     """A new folder inside ``parent``, for queues that work in batches of about ``batch_bytes``."""
 
     def __init__(self, parent: str, batch_bytes: int):
         self.batch_bytes = batch_bytes
-        self._uri = f"{parent}/{uuid.uuid4().hex}".replace("s3a://", "s3://", 1)
+        self._uri = f"{parent}/{uuid.uuid4().hex}"
         self._files = self._folder = None
 
     def __enter__(self) -> "Disk":
@@ -38,7 +43,7 @@ class Disk:
     def write(self, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> str:
         """Write a new file and return its name."""
         if self._files is None:
-            self._files, self._folder = fs.FileSystem.from_uri(self._uri)
+            self._files, self._folder = locate(self._uri)
             self._files.create_dir(self._folder)
         name = uuid.uuid4().hex
         options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
@@ -187,7 +192,9 @@ def _sorted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows = pa.concat_batches(batches)
     if pa.types.is_integer(rows["key"].type):
         keys, bits = rows["key"].to_numpy(), len(rows).bit_length()
-        if int(np.ptp(keys)).bit_length() + bits < 64:
+        if (span := int(np.ptp(keys)).bit_length()) <= 16:
+            return rows.take(np.argsort((keys - keys.min()).astype(np.uint16), kind="stable"))
+        if span + bits < 64:
             # Keys that hold their own row numbers need no argsort, and this kind merges runs.
             numbered = np.sort((keys - keys.min()) << bits | np.arange(len(rows)), kind="stable")
             return rows.take(numbered & (1 << bits) - 1)

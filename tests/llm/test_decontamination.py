@@ -93,6 +93,7 @@ def test_spans_merge_alike_in_one_benchmark_block_or_many(spark):
     docs = documents(spark, enumerate(texts))
     for block_bytes in (1000, 12):
         found = find_contamination(docs, benchmark, 3, benchmark_block_bytes=block_bytes)
+        assert not found.inputFiles()
         assert rows_of(found, "doc_id", "n_hit", "item_ids", "contaminated", "clean_text") == [
             (0, 5, ["10", "3", "9"], True, "é😀 a ! g"),
             (1, 1, [], True, " x"),
