@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, scrub and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents in the layout that they were given.
+tables. All but the last return documents in the layout that they were given, whatever their extra
+columns are called. Every stage gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +30,29 @@ def _unwrapped(rows: DataFrame, text: str = "text") -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from ``labels`` rejects; none without labels."""
+    """Drop the documents that a classifier learnt from ``labels`` rejects.
+
+    Null and empty texts get the model's bias as their score, and repeated rows share their fate.
+    Nothing is dropped unless the labels have both good and bad examples.
+    """
     model = quality_classifier.fit(docs, training_labels(spark, sf_dir))
     return _unwrapped(quality_classifier.classify(_wrapped(docs), model).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: one with the smallest id."""
+    """Keep one row of each group of near copies: one with the smallest id.
+
+    Repeated rows are copies, and all null, empty and blank texts form one group.
+    """
     prepare(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut the ``benchmark`` passages out of the others."""
+    """Drop contaminated documents, and cut the ``benchmark`` passages out of the others.
+
+    Null and empty texts stay as they are, and repeated rows share their fate.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     searched = decontamination.find_contamination(_wrapped(docs), benchmark)
     return _unwrapped(searched.where(~F.col("contaminated")), "clean_text")
@@ -53,7 +64,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with digests of them and of the bytes that they decode to."""
+    """The token ids of each document, with digests of them and of the bytes that they decode to.
+
+    Null and empty texts have no tokens. Repeated rows stay repeated; other columns are left out.
+    """
     return bpe.round_trip(docs.select("doc_id", "text"), bpe.read_ranks()).drop("text")
 
 

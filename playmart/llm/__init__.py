@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: extraction, filtering, scrubbing, tokens.
 
-Every operator takes a DataFrame and returns it with more columns, row for row: repeated rows stay
-repeated, a null text counts as empty, and an input column named like a result is replaced by it.
+Most operators return their DataFrame with more columns, row for row, and an input column named like
+a result is replaced by it. Those that return columns of their own say so. Everywhere, repeated rows
+count each time, a null text counts as empty, and a table without rows gives none.
 ``queries`` applies the operators to a folder of tables.
 """
 

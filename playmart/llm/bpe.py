@@ -136,6 +136,9 @@ def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     Adds ``token_ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``. The last is the digest
     of the decoded bytes, and so equals that of the text.
+
+    Repeated rows stay repeated, other columns are kept unless named like a result, and an empty
+    table gives no rows.
     """
     codec = shared_codec(docs.sparkSession, ranks)
 

@@ -230,6 +230,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans of one kind never overlap; those of different kinds may. Cards must pass the Luhn check,
     IBANs their checksum, and addresses their ranges. A null or empty text has no spans and is left
     as it is.
+
+    Repeated rows stay repeated, other columns are kept unless named like a result, and an empty
+    table gives no rows.
     """
 
     def scan(strings: pa.Array) -> list[list[list[Span]]]:

@@ -38,6 +38,9 @@ def find_secrets(
 
     Spans are listed by start and then in the order of ``KINDS``; those of different kinds may
     overlap. A null or empty text has no spans and is left as it is.
+
+    Repeated rows stay repeated, other columns are kept unless named like a result, and an empty
+    table gives no rows.
     """
     if shortest_token < 2:
         raise ValueError("the randomness tests need tokens of at least two symbols")

@@ -49,6 +49,9 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0)
     """Write ``shuffled`` docs to a new ``folder`` as ``shard=<n>``, and return what was written.
 
     Each file is in order of slot.
+
+    Repeated rows stay repeated, other columns are kept unless named like a result, and an empty
+    table gives no rows.
     """
     rows = shuffled(docs, shards, seed).sortWithinPartitions("shard", "slot")
     rows.write.partitionBy("shard").parquet(folder, compression="zstd")

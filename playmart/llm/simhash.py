@@ -141,6 +141,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     Fingerprints link at up to ``radius`` differing bits, and ``component_id`` is the smallest id
     that a chain of links reaches. Texts without words form one group. Rows without an id link like
     any other; a group of only such rows has a null ``component_id``.
+
+    Repeated rows stay repeated, other columns are left out, and an empty table gives no rows.
     """
     prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     grouped = _grouped(scratch_table(prints), radius)

@@ -187,6 +187,9 @@ def count_and_edit(
     """``count_tokens`` and ``apply_edits`` in one pass, with the edits that ``propose`` makes.
 
     ``n_tokens_before`` keeps the count of the unedited text.
+
+    Repeated rows stay repeated, other columns are kept unless named like a result, and an empty
+    table gives no rows.
     """
     codec = shared_codec(docs.sparkSession, ranks)
 

@@ -41,6 +41,14 @@ def test_stages_keep_odd_rows_and_clashing_columns_as_they_are(spark, tmp_path,
     assert result.dtypes == docs.dtypes and Counter(rows_of(result)) == Counter(expected), name
 
 
+def test_the_last_stage_encodes_odd_rows_beside_clashing_columns(spark, tmp_path, library_encoder):
+    data = write_corpus(tmp_path, odd_rows())
+    docs = queries.read_table(spark, data, "documents")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, data)
+    found = Counter((key, tuple(ids)) for key, ids in rows_of(encoded, "doc_id", "token_ids"))
+    assert found == Counter((key, tuple(library_encoder(text or ""))) for key, text in odd_rows())
+
+
 def test_the_length_follows_a_changed_text(spark, tmp_path):
     data = write_corpus(tmp_path, [(1, "é token=made-up-value")])
     docs = queries.read_table(spark, data, "documents")
