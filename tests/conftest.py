@@ -14,13 +14,17 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session far from UTC, so that anything that leans on the time zone shows."""
+    """A session far from UTC, so that anything that leans on the time zone shows.
+
+    Its Python workers cannot import from the working folder, like those of a cluster.
+    """
     session = build_session(
         settings={
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         }
