@@ -16,6 +16,8 @@ MOST_LISTED_KEYS = 10_000
 # A row group is read in vain if any listed key passes its filter by chance, so that must be rare.
 _FALSE_POSITIVES = 1e-7
 _FILTER_BYTES_PER_ROW = 16
+# Parquet refuses to size a filter within less than this.
+_LEAST_BYTES = 8 << 10
 
 
 def filtered_layout(key: str, row_group_rows: int = ROW_GROUP_ROWS) -> dict[str, object]:
@@ -23,7 +25,7 @@ def filtered_layout(key: str, row_group_rows: int = ROW_GROUP_ROWS) -> dict[str,
     return {
         "parquet.block.row.count.limit": row_group_rows,
         "parquet.bloom.filter.adaptive.enabled": True,
-        "parquet.bloom.filter.max.bytes": _FILTER_BYTES_PER_ROW * row_group_rows,
+        "parquet.bloom.filter.max.bytes": max(_FILTER_BYTES_PER_ROW * row_group_rows, _LEAST_BYTES),
         f"parquet.bloom.filter.enabled#{key}": True,
         f"parquet.bloom.filter.fpp#{key}": _FALSE_POSITIVES,
         f"parquet.enable.dictionary#{key}": False,

@@ -26,7 +26,8 @@ class UpsertTable:
     Settled rows lie in parts by the hash of their key. A merge finds its keys by ``key_filters``
     and appends only the rows that it changes, as a part of its own with a negative number. In every
     ``cycle_merges`` merges each settled part has one turn to take in the changes, and is divided if
-    the parts have outgrown ``part_rows``. A table keeps the cycle that it was created with.
+    the parts have outgrown ``part_rows``. A table keeps the cycle that it was created with. Its
+    versions record how many settled parts it has before and after this cycle, as its ``homes``.
     """
 
     def __init__(
@@ -48,6 +49,7 @@ class UpsertTable:
         self._earliest = earliest
         self._cycle_merges = cycle_merges
         self._part_rows = part_rows
+        self._row_group_rows = row_group_rows
 
     def read(self) -> DataFrame:
         """The current rows. Only those of recent merges are grouped by key."""
@@ -67,18 +69,21 @@ class UpsertTable:
         state["merges"] = number = state.get("merges", 0) + 1
         rows = batch.withColumn("_merge", F.lit(number))
         if number == 1:
-            parts = self._parts_for(batch.count())
+            state["stored_rows"] = batch.count()
+            parts = self._parts_for(state["stored_rows"])
             state |= {"cycle": self._cycle_merges, "homes": parts, "next_homes": parts}
             settled = self._changes(rows, number).withColumn("_part", self._part_among(parts))
             self._table.append(settled, **state)
             return
         changes = scratch_table(self._changes(rows.unionByName(self._versions_of(batch)), number))
-        if not changes.isEmpty():
+        if changed := changes.count():
+            state["stored_rows"] += changed
             self._publish(changes.withColumn("_part", F.lit(-number)), state)
 
     def _versions_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some keys. Too many to list are found by a join with a whole scan."""
-        if (listed := list_keys(keys, self._key)) is None:
+        """The stored rows of some keys, by a whole scan if they are many or the table is tiny."""
+        has_row_groups = self._table.properties()["stored_rows"] > self._row_group_rows
+        if not (listed := has_row_groups and list_keys(keys, self._key)):
             found = self._table.read().join(keys.select(self._key), self._key, "left_semi")
             return found.drop("_part")
         counts = [self._table.properties()[name] for name in ("homes", "next_homes")]
@@ -104,7 +109,8 @@ class UpsertTable:
         number, cycle = state["merges"], state["cycle"]
         if not (step := (number - 1) % cycle):
             state["homes"] = state["next_homes"]
-            state["next_homes"] = max(state["homes"], self._parts_for(self._table.read().count()))
+            state["stored_rows"] = self._table.read().count()
+            state["next_homes"] = max(state["homes"], self._parts_for(state["stored_rows"]))
         parts = state["homes"]
         due = range(step * parts // cycle, (step + 1) * parts // cycle)
         recent = [part for part in self._table.parts() if int(part) < 0]

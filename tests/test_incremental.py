@@ -84,7 +84,8 @@ def test_a_small_batch_skips_most_row_groups_of_a_large_table(spark, out, monkey
 def test_parts_take_turns_and_divide_as_the_table_grows(spark, out):
     draw, expected = random.Random(1), {}
     keys = ["", "it's", "\\", "${x}", "🎶", *map(str, range(60))]
-    stored = UpsertTable(spark, out, "k", ["version"], cycle_merges=4, part_rows=12)
+    sizes = {"cycle_merges": 4, "part_rows": 12, "row_group_rows": 8}
+    stored = UpsertTable(spark, out, "k", ["version"], **sizes)
     for number in range(10):
         batch = [(key, draw.randrange(9), str(number), 0) for key in draw.sample(keys, 14)]
         before = set(stored.read().inputFiles()) if number else set()
