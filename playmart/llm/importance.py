@@ -125,19 +125,20 @@ def learn_head(docs: DataFrame, buckets: int, with_pairs: bool, size: int = HEAD
     return Head(buckets, with_pairs, words, states, firsts * len(words) + seconds, pair_buckets)
 
 
-def bucket_totals(docs: DataFrame, head: Broadcast) -> np.ndarray:
+def bucket_totals(docs: DataFrame, head_fields: Broadcast) -> np.ndarray:
     """How many features of all texts fall in each bucket. A task sends each bucket's sum once."""
 
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(head.value.buckets, np.int64)
+        head = Head(**head_fields.value)
+        totals = np.zeros(head.buckets, np.int64)
         for block in blocks_of(batches, _BLOCK_BYTES):
-            for buckets, _ in head.value.features(_words(block["text"])):
+            for buckets, _ in head.features(_words(block["text"])):
                 totals += np.bincount(buckets, minlength=len(totals))
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     counts = docs.select("text").mapInArrow(count, "bucket LONG, count LONG")
     found = counts.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    totals = np.zeros(head.value.buckets, np.int64)
+    totals = np.zeros(head_fields.value["buckets"], np.int64)
     totals[found["bucket"].to_numpy()] = found["count"].to_numpy()
     return totals
 
@@ -167,11 +168,12 @@ def with_weights(
     text is shuffled, and an empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
-    head = context.broadcast(learn_head(docs, buckets, with_pairs, head_size))
+    # A broadcast carries no code, so it holds the head's fields rather than the head.
+    head = context.broadcast(vars(learn_head(docs, buckets, with_pairs, head_size)))
     gain = context.broadcast(gains(bucket_totals(docs, head), bucket_totals(target, head)))
 
     def weigh(strings: pa.Array) -> list[np.ndarray]:
-        features = head.value.features(words := _words(strings))
+        features = Head(**head.value).features(words := _words(strings))
         weights = sum(arrays.sums(gain.value[found], offsets) for found, offsets in features)
         return [words.counts, sum(np.diff(offsets) for _, offsets in features), weights]
 
