@@ -355,7 +355,8 @@ def _without(
     ends = [texts * words + side[bigrams] for side in (found.before, found.after)]
     word_cells, places = np.unique(np.concatenate(ends), return_inverse=True)
     before, after = np.split(places, 2)
-    whole = counts[bigrams]
+    # The block also holds texts that the model has not counted, and that are never left out.
+    whole = np.maximum(counts[bigrams], own)
     given = _word_tallies(before, after, whole, len(word_cells))
     given -= _word_tallies(before, after, whole - own, len(word_cells))
 
