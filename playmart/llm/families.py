@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.llm import minhash
 from playmart.operators.components import component_roots
 from playmart.operators.joins import lookup
-from playmart.session import scratch_table
+from playmart.session import finished_step
 
 _BAND_LENGTH = 4
 _LEAST_AGREEMENT = 0.5
@@ -24,18 +24,19 @@ def with_families(texts: DataFrame) -> DataFrame:
     """
     starts = range(1, minhash.LENGTH, _BAND_LENGTH)
     bands = [F.xxhash64(F.lit(at), F.slice("signature", at, _BAND_LENGTH)) for at in starts]
-    signed = scratch_table(texts.select("text_hash", "signature").distinct())
+    signed = texts.select("text_hash", "signature").distinct()
     entries = signed.select("text_hash", F.explode(F.array(*bands)).alias("bucket"))
     firsts = entries.groupBy("bucket").agg(
         F.min("text_hash").alias("first"), F.max("text_hash").alias("last")
     )
-    firsts = scratch_table(firsts.where(F.col("first") != F.col("last")).drop("last"))
+    firsts = finished_step(firsts.where(F.col("first") != F.col("last")).drop("last"))
     pairs = lookup(entries, firsts, ["bucket"], "inner").select("text_hash", "first")
     pairs = pairs.where(F.col("text_hash") != F.col("first")).distinct()
 
     pairs = lookup(pairs.join(signed, "text_hash"), signed.toDF("first", "other"), ["first"])
     agreeing = F.filter(F.zip_with("signature", "other", lambda a, b: a == b), lambda same: same)
     links = pairs.where(F.size(agreeing) >= _LEAST_AGREEMENT * minhash.LENGTH)
-    roots = component_roots(links.select("text_hash", "first")).toDF("text_hash", "family")
+    links = finished_step(links.select("text_hash", "first"))
+    roots = component_roots(links).toDF("text_hash", "family")
     rooted = lookup(texts, roots, ["text_hash"])
     return rooted.withColumn("family", F.coalesce("family", "text_hash"))

@@ -18,8 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays, varints
+from playmart.llm.bigrams import (
+    SCORES,
+    TALLIES,
+    Bigrams,
+    find,
+    looked_up,
+    numbered,
+    pair_keys,
+    scores,
+    spectrum_of,
+    split,
+    tokens_of,
+    word_tallies,
+)
 from playmart.llm.blocks import Batches, blocks_of
-from playmart.llm.texts import Texts, Words
 from playmart.session import finished_step, task_count
 
 BLOCK_BYTES = 8 << 20
@@ -30,57 +43,10 @@ COMMON_BIGRAMS = 1 << 23
 # The same for words. Neither changes a score, only where its numbers are looked up.
 COMMON_WORDS = 1 << 20
 
-# Log-probabilities are added up as integers of this many steps per nat, in any order alike.
-_STEPS = 1024
-# What is tallied for each word: the bigrams that it starts, how many distinct ones of those occur
-# once, twice and more often, and the distinct bigrams that it ends. A bigram has only its count.
-_TALLIES = 5
 # Shards of bigrams are numbered from 0 upwards, and shards of words from -1 downwards.
 _LAYOUT = "shard INT, keys BINARY, tallies BINARY"
 
 
-class Bigrams:
-    """The sorted distinct hashes of a block's ``words``, and those of its bigrams as ``keys``.
-
-    ``before`` and ``after`` are the places of each key's words; word 0 starts a text. Text ``i``
-    consists of the keys at the places ``numbers[offsets[i]:offsets[i + 1]]``.
-    """
-
-    def __init__(self, strings: pa.Array):
-        hashes, counts = [np.zeros(1, np.int64)], []
-        for part in blocks_of([pa.record_batch([strings], ["text"])], BLOCK_BYTES // 8):
-            words = Words(Texts(part.column(0)))
-            hashes.append((words.hashes() >> 1).view(np.int64).clip(1))
-            counts.append(words.counts)
-        self.offsets = arrays.offsets_of(np.concatenate(counts))
-        self.words, places = _numbered(np.concatenate(hashes))
-        before = places.copy()
-        before[self.offsets] = 0
-        before, after = before[:-1], places[1:]
-        keys = _pair_keys(self.words[before], self.words[after])
-        self.keys, self.numbers = np.unique(keys, return_inverse=True)
-        self.before, self.after = np.empty((2, len(self.keys)), np.int32)
-        self.before[self.numbers], self.after[self.numbers] = before, after
-
-
-def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct hashes, and each one's place among them. Repeats are not sorted."""
-    encoded = pa.array(hashes).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places.astype(np.int32)[encoded.indices.to_numpy()]
-
-
-def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return (arrays.mix(before.view(np.uint64), after.view(np.uint64)) >> 1).view(np.int64)
-
-
-def _split(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted ``keys`` belong to, and the offsets of their runs."""
-    shards = ((keys >> 32) * shard_count >> 31).astype(np.int32)
-    offsets = arrays.run_offsets(shards)
-    return shards[offsets[:-1]], offsets
-
-
 @dataclass(frozen=True)
 class BigramModel:
     """``shards`` has the sorted arrays; ``shared`` what every scoring task needs."""
@@ -103,6 +69,20 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.insert(k / 2, 0, 0)
 
 
+def corpus_constants(bigrams: DataFrame, words: DataFrame) -> dict:
+    """The discounts and totals, from each shard's ``spectrum`` of counts or of continuations."""
+    total, *of_bigrams = _total_spectrum(bigrams)
+    distinct, *of_words = _total_spectrum(words)
+    taken, unigram_taken = discounts(np.array(of_bigrams[:4])), discounts(np.array(of_words[:4]))
+    return {
+        "discounts": taken,
+        "unigram_discounts": unigram_taken,
+        "unigram_floor": (unigram_taken[[1, 2, 3, 3, 3]] @ of_words or 1) / (sum(of_words) + 1),
+        "distinct_bigrams": max(distinct, 1),
+        "total_bigrams": total,
+    }
+
+
 def fit(docs: DataFrame, words: int) -> BigramModel:
     """Count the bigrams of every ``text``. ``words`` is about their number, and sizes the shards.
 
@@ -112,8 +92,8 @@ def fit(docs: DataFrame, words: int) -> BigramModel:
 
     def count_blocks(batches: Batches) -> Batches:
         for block in blocks_of(batches, BLOCK_BYTES):
-            found = Bigrams(block.column(0))
-            shards, offsets = _split(found.keys, shard_count)
+            found = Bigrams(tokens_of(block.column(0)))
+            shards, offsets = split(found.keys, shard_count)
             pairs = np.column_stack([found.words[found.before], found.words[found.after]])
             pairs = arrays.binary_array(pairs.ravel().view(np.uint8), 2 * pairs.itemsize * offsets)
             packed = pairs.cast(pa.binary()), varints.pack(np.bincount(found.numbers), offsets)
@@ -129,17 +109,10 @@ def fit(docs: DataFrame, words: int) -> BigramModel:
     bigrams, word_parts = merged.where("shard >= 0"), merged.where("shard < 0")
     vocabulary = finished_step(word_parts.groupBy("shard").applyInArrow(_merged_words, layout))
 
-    total, *of_bigrams = _total_spectrum(bigrams)
-    distinct, *of_words = _total_spectrum(vocabulary)
-    taken, unigram_taken = discounts(np.array(of_bigrams[:4])), discounts(np.array(of_words[:4]))
-    shared = {
-        "discounts": taken,
-        "unigram_discounts": unigram_taken,
-        "unigram_floor": (unigram_taken[[1, 2, 3, 3, 3]] @ of_words or 1) / (sum(of_words) + 1),
-        "distinct_bigrams": max(distinct, 1),
-    }
+    shared = corpus_constants(bigrams, vocabulary)
+    total = shared["total_bigrams"]
     shared["common_keys"], shared["common_counts"] = _at_least(bigrams, 1, total / COMMON_BIGRAMS)
-    common_words = _at_least(vocabulary, _TALLIES, total / COMMON_WORDS)
+    common_words = _at_least(vocabulary, TALLIES, total / COMMON_WORDS)
     shared["common_words"], shared["common_tallies"] = common_words
     return BigramModel(shard_count, bigrams.union(vocabulary).drop("spectrum"), shared)
 
@@ -147,36 +120,25 @@ def fit(docs: DataFrame, words: int) -> BigramModel:
 def _merged_bigrams(parts: pa.Table, shard_count: int) -> pa.Table:
     """One shard from the counts that the blocks have sent it, and its part of each word shard."""
     pairs = arrays.binary_parts(parts["pairs"].combine_chunks())[0].view(np.int64).reshape(-1, 2)
-    order = np.argsort(keys := _pair_keys(*pairs.T))
+    order = np.argsort(keys := pair_keys(*pairs.T))
     runs = arrays.run_offsets(keys := keys[order])
     keys, counts = keys[runs[:-1]], arrays.sums(varints.unpack(parts["counts"])[0][order], runs)
     own = _shard_row(parts, keys, counts, counts)
 
-    words, places = _numbered(pairs[order[runs[:-1]]].ravel())
-    tallies = _word_tallies(places[::2], places[1::2], counts, len(words)).ravel()
-    shards, offsets = _split(words, shard_count)
-    packed = varints.pack_ascending(words, offsets), varints.pack(tallies, _TALLIES * offsets)
+    words, places = numbered(pairs[order[runs[:-1]]].ravel())
+    tallies = word_tallies(places[::2], places[1::2], counts, len(words)).ravel()
+    shards, offsets = split(words, shard_count)
+    packed = varints.pack_ascending(words, offsets), varints.pack(tallies, TALLIES * offsets)
     blank = pa.nulls(len(shards), own["spectrum"].type)
     return pa.concat_tables([own, pa.table([~shards, *packed, blank], own.column_names)])
 
 
-def _word_tallies(
-    before: np.ndarray, after: np.ndarray, counts: np.ndarray, size: int
-) -> np.ndarray:
-    """The ``_TALLIES`` of ``size`` words, given the counts of distinct bigrams of them."""
-    cells = before.astype(np.int64) * _TALLIES + counts.clip(max=3)
-    tallies = np.bincount(cells, minlength=size * _TALLIES).reshape(size, _TALLIES)
-    tallies[:, 0] = np.bincount(before, counts, size)
-    tallies[:, -1] = np.bincount(after[counts > 0], minlength=size)
-    return tallies
-
-
 def _merged_words(parts: pa.Table) -> pa.Table:
     """One shard of words, from the parts that the shards of bigrams have sent it."""
-    words, places = _numbered(varints.unpack_ascending(parts["keys"])[0])
-    tallies, done = np.zeros((len(words), _TALLIES), np.int64), 0
+    words, places = numbered(varints.unpack_ascending(parts["keys"])[0])
+    tallies, done = np.zeros((len(words), TALLIES), np.int64), 0
     for block in blocks_of(parts.select(["tallies"]).to_batches(), BLOCK_BYTES // 8):
-        more = varints.unpack(block["tallies"])[0].reshape(-1, _TALLIES)
+        more = varints.unpack(block["tallies"])[0].reshape(-1, TALLIES)
         for total, column in zip(tallies.T, more.T, strict=True):
             np.add.at(total, places[done : done + len(more)], column)
         done += len(more)
@@ -186,13 +148,13 @@ def _merged_words(parts: pa.Table) -> pa.Table:
 def _shard_row(
     parts: pa.Table, keys: np.ndarray, tallies: np.ndarray, counts: np.ndarray
 ) -> pa.Table:
-    """The ``spectrum`` is the sum of ``counts``, and how many are 1, 2, 3, 4 and more."""
+    """One stored shard, with the spectrum of ``counts``."""
     return pa.table(
         {
             "shard": parts["shard"][:1],
             "keys": varints.pack_ascending(keys),
             "tallies": varints.pack(tallies.ravel()),
-            "spectrum": [np.append(counts.sum(), np.bincount(counts.clip(max=5), minlength=6)[1:])],
+            "spectrum": [spectrum_of(counts)],
         }
     )
 
@@ -224,21 +186,6 @@ def _at_least(shards: DataFrame, width: int, count: float) -> tuple[np.ndarray,
     return keys[order], tallies[order]
 
 
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key is in the sorted array, and the places of those that are."""
-    places = np.searchsorted(sorted_keys, keys)
-    found = np.append(sorted_keys, -1)[places] == keys
-    return found, places[found]
-
-
-def _looked_up(sorted_keys: np.ndarray, tallies: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The tallies of each key; zeros for one that is not in the sorted array."""
-    found, places = _find(sorted_keys, keys)
-    result = np.zeros((len(keys), *tallies.shape[1:]), np.int64)
-    result[found] = tallies[places]
-    return result
-
-
 def perplexities(docs: DataFrame, model: BigramModel, without: str | None = None) -> DataFrame:
     """``text_hash`` (its ``xxhash64``), ``n_words`` and ``perplexity`` of each distinct ``text``.
 
@@ -273,13 +220,13 @@ def perplexities(docs: DataFrame, model: BigramModel, without: str | None = None
         .cogroup(model.shards.groupBy("shard"))
         .applyInArrow(_answers, "shard INT, block BIGINT, tallies BINARY, texts BINARY")
         .groupBy("block")
-        .applyInArrow(score, "text_hash BIGINT, n_words BIGINT, perplexity DOUBLE")
+        .applyInArrow(score, SCORES)
         .distinct()
     )
 
 
 def _bigrams_of(block: pa.RecordBatch) -> Bigrams:
-    return Bigrams(pa.concat_arrays([block["text"], block["other"]]))
+    return Bigrams(tokens_of(pa.concat_arrays([block["text"], block["other"]])))
 
 
 def _questions(block: pa.RecordBatch, shard_count: int, shared: dict) -> Batches:
@@ -296,11 +243,11 @@ def _questions(block: pa.RecordBatch, shard_count: int, shared: dict) -> Batches
         address = {"shard": shards, "block": np.full(len(shards), name)}
         return pa.record_batch(address | blank | filled)
 
-    keys = found.keys[~_find(shared["common_keys"], found.keys)[0]]
-    shards, runs = _split(keys, shard_count)
+    keys = found.keys[~find(shared["common_keys"], found.keys)[0]]
+    shards, runs = split(keys, shard_count)
     yield batch(shards, keys=varints.pack_ascending(keys, runs))
-    words = found.words[~_find(shared["common_words"], found.words)[0]]
-    shards, runs = _split(words, shard_count)
+    words = found.words[~find(shared["common_words"], found.words)[0]]
+    shards, runs = split(words, shard_count)
     yield batch(~shards, keys=varints.pack_ascending(words, runs))
     # A number beyond the shards lets each block pass on its own.
     yield batch(np.array([shard_count + name % 2**30], np.int32), texts=pa.array([texts]))
@@ -309,9 +256,9 @@ def _questions(block: pa.RecordBatch, shard_count: int, shared: dict) -> Batches
 def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
     """The questions to one shard, each with the tallies of its keys in place of those."""
     number = (questions if len(questions) else shard)["shard"][0].as_py()
-    width = _TALLIES if number < 0 else 1
+    width = TALLIES if number < 0 else 1
     keys, offsets = varints.unpack_ascending(questions["keys"])
-    tallies = varints.pack(_looked_up(*_unpacked(shard, width), keys).ravel(), width * offsets)
+    tallies = varints.pack(looked_up(*_unpacked(shard, width), keys).ravel(), width * offsets)
     return questions.set_column(2, "tallies", tallies)
 
 
@@ -324,7 +271,7 @@ def _scores(answers: pa.Table, shared: dict) -> pa.Table:
     found = _bigrams_of(block)
 
     def gathered(keys: np.ndarray, common: np.ndarray, known: np.ndarray, rows: np.ndarray):
-        is_common, places = _find(common, keys)
+        is_common, places = find(common, keys)
         answered = varints.unpack(answers["tallies"].take(rows))[0].reshape(-1, known.shape[1])
         if len(answered) + len(places) != len(keys):
             raise mixed_up
@@ -338,45 +285,4 @@ def _scores(answers: pa.Table, shared: dict) -> pa.Table:
     tallies = gathered(found.words, shared["common_words"], shared["common_tallies"], of_words)
     is_other = ~block["itself"].to_numpy(zero_copy_only=False)
     left_out = np.arange(len(block)) + len(block) * is_other
-    steps = _surprise(*_without(found, counts, tallies, left_out), shared)
-    offsets = found.offsets[: len(block) + 1]
-    surprise, words = arrays.sums(steps, offsets), np.diff(offsets)
-    perplexity = pa.array(np.exp(surprise / _STEPS / words.clip(1)), mask=words == 0)
-    return pa.table({"text_hash": block["text_hash"], "n_words": words, "perplexity": perplexity})
-
-
-def _without(
-    found: Bigrams, counts: np.ndarray, tallies: np.ndarray, left_out: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What ``_surprise`` needs for each word of text ``i``, less what text ``left_out[i]`` gave."""
-    owners, keys, words = arrays.owners_of(found.offsets), len(found.keys), len(found.words)
-    cells, own = np.unique(owners * keys + found.numbers, return_counts=True)
-    texts, bigrams = np.divmod(cells, keys)
-    ends = [texts * words + side[bigrams] for side in (found.before, found.after)]
-    word_cells, places = np.unique(np.concatenate(ends), return_inverse=True)
-    before, after = np.split(places, 2)
-    # The block also holds texts that the model has not counted, and that are never left out.
-    whole = np.maximum(counts[bigrams], own)
-    given = _word_tallies(before, after, whole, len(word_cells))
-    given -= _word_tallies(before, after, whole - own, len(word_cells))
-
-    numbers = found.numbers[: found.offsets[len(left_out)]]
-    texts = left_out[owners[: len(numbers)]]
-    before, after = found.before[numbers], found.after[numbers]
-    return (
-        (counts[numbers] - _looked_up(cells, own, texts * keys + numbers)).clip(0),
-        tallies[before, :-1] - _looked_up(word_cells, given[:, :-1], texts * words + before),
-        tallies[after, -1] - _looked_up(word_cells, given[:, -1], texts * words + after),
-    )
-
-
-def _surprise(
-    counts: np.ndarray, contexts: np.ndarray, ended: np.ndarray, shared: dict
-) -> np.ndarray:
-    """Minus the log-probability of bigrams in ``_STEPS``, given the tallies of their two words."""
-    taken, totals = shared["discounts"], contexts[:, 0]
-    unigram = ended - shared["unigram_discounts"][ended.clip(max=3)] + shared["unigram_floor"]
-    unigram /= shared["distinct_bigrams"]
-    freed = sum(taken[count] * contexts[:, count] for count in (1, 2, 3))
-    interpolated = (counts - taken[counts.clip(max=3)] + freed * unigram) / totals.clip(1)
-    return np.rint(-_STEPS * np.log(np.where(totals > 0, interpolated, unigram))).astype(np.int32)
+    return scores(block["text_hash"], found, counts, tallies, left_out, shared)

@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, families, kneser_ney, minhash
+from playmart.llm import arrays, families, kneser_ney, leave_one_out, minhash
 from playmart.llm.blocks import map_blocks
 from playmart.llm.texts import Texts, Words
 from playmart.operators.joins import lookup
-from playmart.session import scratch_table
+from playmart.session import finished_step
 
 FEWEST_WORDS = 10
 REPEAT_WINDOW = 5
@@ -99,21 +99,22 @@ def _perplexities(docs: DataFrame, measured: DataFrame) -> DataFrame:
     """Count one ``original`` of each family, and score each distinct text without its original."""
     copied = measured.groupBy("family").count().where(F.col("count") > 1)
     members = lookup(measured, copied, ["family"], "left_semi").select("text_hash", "family")
-    members = scratch_table(members.distinct())
+    members = finished_step(members.distinct())
     texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
     singles = lookup(texts, members, ["text_hash"], "left_anti").select("text")
-    copies = scratch_table(lookup(texts, members, ["text_hash"], "inner").distinct())
+    copies = finished_step(lookup(texts, members, ["text_hash"], "inner").distinct())
     originals = copies.where("text_hash = family").select("family", F.col("text").alias("original"))
 
     words = measured.agg(F.sum("n_words")).first()[0] or 0
-    model = kneser_ney.fit(singles.union(originals.select("original")), words)
-    asked = singles.withColumn("original", F.col("text"))
-    asked = asked.union(lookup(copies, originals, ["family"]).select("text", "original"))
-    # The joins may shuffle, and a retried task must get its rows in the same order.
-    return kneser_ney.perplexities(asked.sortWithinPartitions("text"), model, without="original")
+    counted = singles.union(originals.select("original"))
+    edited = lookup(copies.where("text_hash != family"), originals, ["family"])
+    asked = counted.unionByName(edited.select("text", "original"), allowMissingColumns=True)
+    return leave_one_out.perplexities(asked, words)
 
 
-def judge_quality(docs: DataFrame, fence: float = 4.0) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, fence: float = 4.0, model: kneser_ney.BigramModel | None = None
+) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the measures, the perplexity, its band and ``kept``.
 
     The language model counts each family of copies and near copies in ``docs`` once, and a text is
@@ -122,13 +123,15 @@ def judge_quality(docs: DataFrame, fence: float = 4.0) -> DataFrame:
     widened for short texts. Documents without a ``lang`` share a band. One without words fails,
     and has no perplexity. Repeated rows get equal verdicts, other columns are ignored and left out,
     and an empty table gives no rows.
+
+    A ``model`` that was fitted on another corpus, such as a trusted one, scores the texts instead.
     """
     measured = with_measures(docs.select("doc_id", "lang", "text"), signed=True)
     measured = measured.withColumn("text_hash", F.xxhash64("text")).drop("text")
-    measured = scratch_table(measured.fillna({"lang": ""}))
+    measured = finished_step(measured.fillna({"lang": ""}))
     measured = families.with_families(measured).drop("signature")
-    scores = _perplexities(docs, measured)
-    scored = scratch_table(lookup(measured, scores, ["text_hash", "n_words"]))
+    scores = kneser_ney.perplexities(docs, model) if model else _perplexities(docs, measured)
+    scored = finished_step(lookup(measured, scores, ["text_hash", "n_words"]))
 
     bands = perplexity_bands(scored.where(~F.col("base_failed")), fence)
     leeway = F.exp(F.try_divide(F.lit(_WORD_NOISE), F.sqrt("n_words")))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, families, kneser_ney, queries, varints
+from playmart.llm import arrays, families, kneser_ney, leave_one_out, queries, varints
 from playmart.llm.quality_rules import MEASURES, judge_quality, with_measures
 from playmart.session import scratch_table
 from tests.llm.corpus import documents, prose, stored
@@ -106,6 +106,35 @@ def test_a_text_that_is_left_out_adds_nothing_to_any_count(spark):
         assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
 
 
+@pytest.mark.parametrize("block_bytes, rounds", [(8 << 20, 1), (3000, 3)])
+def test_a_corpus_scores_itself_like_the_textbook_model(spark, monkeypatch, block_bytes, rounds):
+    monkeypatch.setattr(leave_one_out, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(leave_one_out, "ROUNDS", rounds)
+    many_words = " ".join(f"w{at}" for at in range(17_000))
+    texts = [prose(40 + 9 * at, at) for at in range(30)] + ["odd pair odd pair odd"] * 2
+    texts += [many_words, "", None]
+    rows = [(text, None) for text in texts]
+    rows += [(f"{text} {end}", text) for text in texts[25:31] for end in ("ka new", texts[0])]
+    asked = frame(spark, "text STRING, original STRING", rows)
+    scores = leave_one_out.perplexities(asked, 0)
+    scored = asked.join(scores, F.xxhash64("text") == scores.text_hash)
+    found = rows_of(scored, "text", "original", "perplexity")
+    assert len(found) == len(rows)
+    for text, original, perplexity in found:
+        probability = textbook_model(texts, original or text)
+        logs = [math.log(probability(*pair)) for pair in pairs_of(text)]
+        assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
+
+
+def test_a_model_of_a_trusted_corpus_judges_other_documents(spark):
+    model = kneser_ney.fit(documents(spark, [(at, prose(80, at)) for at in range(1000)]), 0)
+    rows = [(at, prose(80, at), "prose") for at in range(1000, 1100)]
+    rows += [(-1, " ".join(f"noise{at}" for at in range(80)), "prose"), (-2, None, None)]
+    docs = frame(spark, "doc_id BIGINT, text STRING, lang STRING", rows)
+    verdicts = judge_quality(docs, model=model)
+    assert rows_of(verdicts.where(~F.col("kept")), "doc_id") == [(-2,), (-1,)]
+
+
 def test_unseen_words_never_take_the_counts_of_a_large_vocabulary(spark):
     texts = [" ".join(f"w{row}x{at}" for at in range(1000)) for row in range(1200)]
     model = kneser_ney.fit(documents(spark, enumerate(texts)), 1_200_000)
