@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.sources.filesystem import FileSystem
+
 # What the operators rely on. All of these can be set on a running session.
 REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -113,7 +115,10 @@ def scratch_table(rows: DataFrame, **options: object) -> DataFrame:
     Use it where that size decides whether a join may broadcast, and in loops, where the size
     estimates that checkpoints inherit would multiply without end.
     """
-    path = new_folder(rows.sparkSession, "table")
+    return _written(rows, new_folder(rows.sparkSession, "table"), options)
+
+
+def _written(rows: DataFrame, path: str, options: Mapping[str, object]) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -124,6 +129,18 @@ def finished_step(rows: DataFrame) -> DataFrame:
     Spark otherwise keeps them until it next collects garbage, so the steps' files would add up.
     Row groups are small, so that single rows may hold megabytes.
     """
+    return _written_step(rows, new_folder(rows.sparkSession, "table"))
+
+
+def _written_step(rows: DataFrame, path: str) -> DataFrame:
     layout = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
     with with_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        return scratch_table(rows, compression="zstd", **layout)
+        return _written(rows, path, {"compression": "zstd", **layout})
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``finished_step`` whose tables last only until the ``with`` block ends."""
+    parent = f"{shared_folder(spark)}/playmart"
+    with FileSystem(spark, parent).passing_folder(parent) as folder:
+        yield lambda rows: _written_step(rows, f"{folder}/{uuid.uuid4().hex}")

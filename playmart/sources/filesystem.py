@@ -1,6 +1,8 @@
 """The few file operations that jobs need besides Spark's readers and writers."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,16 @@ class FileSystem:
         """Create ``folder`` and its parents unless they exist."""
         self._client.mkdirs(self._path(folder))
 
+    @contextmanager
+    def passing_folder(self, parent: str) -> Iterator[str]:
+        """A new folder inside ``parent`` that is removed again when the ``with`` block ends."""
+        folder = f"{parent}/passing-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._client.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
         if self.exists(target):

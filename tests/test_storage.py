@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.errors import DataCheckError
-from playmart.session import checkpoint, scratch_table, shared_folder
+from playmart.session import checkpoint, passing_steps, scratch_table, shared_folder
 from playmart.sources import exports
 from playmart.sources.filesystem import FileSystem
 from playmart.sources.insert_only import InsertOnlyTable
@@ -178,3 +178,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_database_reads_are_split_but_not_beyond_the_connection_limit():
     tasks = [split_options("id", 1, highest)["numPartitions"] for highest in (1, 2_500_000, 10**12)]
     assert tasks == [1, 3, MAX_CONNECTIONS]
+
+
+def test_passing_steps_remove_their_own_tables_and_no_other(spark):
+    files = FileSystem(spark, shared_folder(spark))
+    with pytest.raises(Stopped), passing_steps(spark) as passing:
+        step = passing(_numbers(spark, 1, 2))
+        written, kept = step.inputFiles(), scratch_table(step)
+        assert written and all(map(files.exists, written))
+        raise Stopped
+    assert not any(map(files.exists, written))
+    assert rows_of(kept, "id") == [(1,), (2,)]
