@@ -31,13 +31,18 @@ class Tokens(NamedTuple):
 
 def tokens_of(strings: pa.Array) -> Tokens:
     """The words of some texts, which lie between ASCII white space. A null has none."""
-    hashes, counts = [np.zeros(1, np.int64)], []
+    hashes, lengths = [], []
     for part in blocks_of([pa.record_batch([strings], ["text"])], BLOCK_BYTES):
         words = Words(Texts(part.column(0)))
-        hashes.append((words.hashes() >> 1).view(np.int64).clip(1))
-        counts.append(words.counts)
-    distinct, places = numbered(np.concatenate(hashes))
-    return Tokens(distinct, places[1:], arrays.offsets_of(np.concatenate(counts)))
+        hashes.append(words.hashes())
+        lengths.append(words.counts)
+    return tokens_from(np.concatenate(hashes), np.concatenate(lengths))
+
+
+def tokens_from(hashes: np.ndarray, lengths: np.ndarray) -> Tokens:
+    """Texts of ``lengths`` words, given the unsigned 64-bit hash of each word."""
+    words, places = numbered(np.insert((hashes >> 1).view(np.int64).clip(1), 0, 0))
+    return Tokens(words, places[1:], arrays.offsets_of(lengths))
 
 
 def contexts_of(tokens: Tokens) -> np.ndarray:
@@ -58,16 +63,37 @@ class Bigrams:
         self.words, after, self.offsets = tokens
         before = contexts_of(tokens)
         keys = pair_keys(self.words[before], self.words[after])
-        self.keys, self.numbers = np.unique(keys, return_inverse=True)
+        self.keys, self.numbers = ranked(keys)
         self.before, self.after = np.empty((2, len(self.keys)), np.int32)
         self.before[self.numbers], self.after[self.numbers] = before, after
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of non-negative keys.
+
+    Sorting values is several times faster than sorting places, so each key carries its place in its
+    low bits. If that displaces bits of the key, a second sort mends the nearly finished order.
+    """
+    bits = len(keys).bit_length()
+    displaced = max(int(keys.max(initial=0)).bit_length() + bits - 63, 0)
+    order = np.sort(keys >> displaced << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    return order[np.argsort(keys[order], kind="stable")] if displaced else order
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative keys, and each key's place among them."""
+    order = order_of(keys)
+    is_new = np.diff(keys := keys[order], prepend=-1) != 0
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return keys.compress(is_new), places
+
+
 def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct hashes, and each one's place among them. Repeats are not sorted."""
+    """Like ``ranked``, and faster where most hashes are repeats, which are not sorted."""
     encoded = pa.array(hashes).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places.astype(np.int32)[encoded.indices.to_numpy()]
+    distinct, places = ranked(encoded.dictionary.to_numpy())
+    return distinct, places[encoded.indices.to_numpy()]
 
 
 def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -130,8 +156,9 @@ def scores(
 
     ``counts`` and ``tallies`` are those of the whole corpus for the block's keys and words.
     """
-    steps = _surprise(*_without(found, counts, tallies, left_out), shared)
+    cells, *remaining = _without(found, counts, tallies, left_out)
     offsets = found.offsets[: len(left_out) + 1]
+    steps = _surprise(*remaining, shared)[cells[: offsets[-1]]]
     surprise, words = arrays.sums(steps, offsets), np.diff(offsets)
     perplexity = pa.array(np.exp(surprise / _STEPS / words.clip(1)), mask=words == 0)
     return pa.table({"text_hash": text_hashes, "n_words": words, "perplexity": perplexity})
@@ -139,27 +166,28 @@ def scores(
 
 def _without(
     found: Bigrams, counts: np.ndarray, tallies: np.ndarray, left_out: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What ``_surprise`` needs for each word of text ``i``, less what text ``left_out[i]`` gave."""
-    owners, keys, words = arrays.owners_of(found.offsets), len(found.keys), len(found.words)
-    cells, own = np.unique(owners * keys + found.numbers, return_counts=True)
-    texts, bigrams = np.divmod(cells, keys)
-    ends = [texts * words + side[bigrams] for side in (found.before, found.after)]
-    word_cells, places = np.unique(np.concatenate(ends), return_inverse=True)
+) -> tuple[np.ndarray, ...]:
+    """Each token's cell, and what ``_surprise`` needs for each cell.
+
+    A cell is a bigram together with the text that is left out when it is scored.
+    """
+    itself, lengths = np.arange(len(found.offsets) - 1), np.diff(found.offsets)
+    left_out = np.append(left_out, itself[len(left_out) :])
+    cells, numbers = ranked(np.repeat(left_out * len(found.keys), lengths) + found.numbers)
+    own = np.bincount(numbers[np.repeat(left_out == itself, lengths)], minlength=len(cells))
+    texts, bigrams = np.divmod(cells, len(found.keys))
+    first, second = found.before[bigrams], found.after[bigrams]
+    texts *= len(found.words)
+    word_cells, places = ranked(np.concatenate([texts + first, texts + second]))
     before, after = np.split(places, 2)
-    # The block also holds texts that the model has not counted, and that are never left out.
+    # The block may hold texts that the model has not counted, which must take nothing below zero.
     whole = np.maximum(counts[bigrams], own)
     given = word_tallies(before, after, whole, len(word_cells))
     given -= word_tallies(before, after, whole - own, len(word_cells))
-
-    numbers = found.numbers[: found.offsets[len(left_out)]]
-    texts = left_out[owners[: len(numbers)]]
-    before, after = found.before[numbers], found.after[numbers]
-    return (
-        (counts[numbers] - looked_up(cells, own, texts * keys + numbers)).clip(0),
-        tallies[before, :-1] - looked_up(word_cells, given[:, :-1], texts * words + before),
-        tallies[after, -1] - looked_up(word_cells, given[:, -1], texts * words + after),
-    )
+    contexts = tallies.take(first, axis=0)
+    contexts -= given.take(before, axis=0)
+    ended = tallies[:, -1].take(second) - given[:, -1].take(after)
+    return numbers, whole - own, contexts, ended.clip(0)
 
 
 def _surprise(
@@ -171,4 +199,6 @@ def _surprise(
     unigram /= shared["distinct_bigrams"]
     freed = sum(taken[count] * contexts[:, count] for count in (1, 2, 3))
     interpolated = (counts - taken[counts.clip(max=3)] + freed * unigram) / totals.clip(1)
-    return np.rint(-_STEPS * np.log(np.where(totals > 0, interpolated, unigram))).astype(np.int32)
+    # Only a context that was never seen has nothing to interpolate.
+    probabilities = np.where(interpolated > 0, interpolated, unigram)
+    return np.rint(-_STEPS * np.log(probabilities)).astype(np.int32)

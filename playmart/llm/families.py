@@ -22,8 +22,8 @@ def with_families(texts: DataFrame) -> DataFrame:
     That is the smallest ``text_hash`` that a chain of links reaches. A text is compared with the
     first of each of its buckets, so that a crowded bucket makes no more pairs than it has texts.
     """
-    starts = range(1, minhash.LENGTH, _BAND_LENGTH)
-    bands = [F.xxhash64(F.lit(at), F.slice("signature", at, _BAND_LENGTH)) for at in starts]
+    starts = range(1, 2 * minhash.LENGTH, 2 * _BAND_LENGTH)
+    bands = [F.xxhash64(F.lit(at), F.substring("signature", at, 2 * _BAND_LENGTH)) for at in starts]
     signed = texts.select("text_hash", "signature").distinct()
     entries = signed.select("text_hash", F.explode(F.array(*bands)).alias("bucket"))
     firsts = entries.groupBy("bucket").agg(
@@ -34,7 +34,10 @@ def with_families(texts: DataFrame) -> DataFrame:
     pairs = pairs.where(F.col("text_hash") != F.col("first")).distinct()
 
     pairs = lookup(pairs.join(signed, "text_hash"), signed.toDF("first", "other"), ["first"])
-    agreeing = F.filter(F.zip_with("signature", "other", lambda a, b: a == b), lambda same: same)
+    agreeing = F.filter(
+        F.lit(list(range(1, 2 * minhash.LENGTH, 2))),
+        lambda at: F.substring("signature", at, 2) == F.substring("other", at, 2),
+    )
     links = pairs.where(F.size(agreeing) >= _LEAST_AGREEMENT * minhash.LENGTH)
     links = finished_step(links.select("text_hash", "first"))
     roots = component_roots(links).toDF("text_hash", "family")

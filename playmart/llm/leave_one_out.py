@@ -4,7 +4,7 @@ Where the texts to score are the ones counted, counting and looking up are one e
 of texts sends its sorted hashes to the shards. A shard merges them into one sorted hash array and
 replies with the totals in the order asked, so no hash travels twice and no text travels at all:
 
-1. Blocks are stored as word numbers, which fixes their order for any retried task.
+1. Copies are cut out of their blocks into further blocks, whose counts are subtracted.
 2. Shards of bigrams add up counts, and make one block answerable for each bigram.
 3. Blocks tally the words of the bigrams that they answer for.
 4. Shards of words add up those tallies.
@@ -25,106 +25,118 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays, bigrams, varints
 from playmart.llm.blocks import Batches, blocks_of
 from playmart.llm.kneser_ney import corpus_constants
-from playmart.operators.joins import union_all
-from playmart.session import finished_step, task_count
+from playmart.llm.token_blocks import BLOCK_BYTES, LAYOUT, Block, decoded, encoded, single_blocks
+from playmart.operators.joins import lookup, union_all
+from playmart.session import finished_step, passing_steps, task_count
 
-BLOCK_BYTES = 8 << 20
 SHARD_WORDS = 1 << 21
 # Each step runs in this many parts, whose shuffle files are freed in between. No score changes.
-ROUNDS = 4
+ROUNDS = 6
 
-# A block's commonest words get the numbers that pack into one or two bytes.
-_SHORT_CODES = 1 << 14
-_BLOCK = (
-    "codes BINARY, words BINARY, commonest BINARY, lengths BINARY, left_out BINARY, hashes BINARY"
-)
 _PIECE = "shard INT, block BIGINT"
 _REPLY = f"{_PIECE}, totals BINARY, spectrum ARRAY<BIGINT>"
 
-_Block = pa.Table | pa.RecordBatch
 
+def perplexities(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """``text_hash``, ``n_words`` and ``perplexity`` of each text without the text ``family``.
 
-def perplexities(texts: DataFrame, words: int) -> DataFrame:
-    """``text_hash`` (its ``xxhash64``), ``n_words`` and ``perplexity`` of each distinct ``text``.
-
-    A row with a null ``original`` is counted, and scored with its own bigrams taken out again. Any
-    other row is not counted, and is scored without its ``original``, which must be a counted text.
-    ``words`` is about the number of words in all, and sizes the shards. Repeated rows count each
-    time, a text without words has a null perplexity, and an empty table gives no rows.
+    ``blocks`` and ``rows`` are those of a stored corpus. The rows also need ``n_words`` and a
+    ``family``, the ``text_hash`` of the one text that stands for them. That text is counted once,
+    and taken out again when any of its family is scored. Join the result on both hashes, as it has
+    other pairs too. A text without words has a null perplexity, and an empty corpus gives no rows.
     """
-    wanted = max(task_count(texts.sparkSession), words / SHARD_WORDS)
+    words = rows.agg(F.sum("n_words")).first()[0] or 0
+    wanted = max(task_count(rows.sparkSession), words / SHARD_WORDS)
     shard_count = ROUNDS * math.ceil(wanted / ROUNDS)
-    blocks = _stored_blocks(texts)
+    blocks = union_all([blocks, _surplus_blocks(blocks, rows)])
     counts = _bigram_counts(blocks, shard_count)
 
     def tally(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _tallied(block, replies, shard_count)
 
-    own_tallies = _with_replies(blocks, counts, tally, f"{_PIECE}, tallies BINARY")
-    tallies = _word_totals(blocks, own_tallies, shard_count)
+    with passing_steps(rows.sparkSession) as passing:
+        parts = _by_block(blocks, counts, tally, f"{_PIECE}, tallies BINARY")
+        tallies = _word_totals(blocks, union_all(map(passing, parts)), shard_count)
     constants = corpus_constants(counts, tallies)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _scored(block, replies, constants)
 
     replies = counts.union(tallies.withColumn("shard", F.col("shard") + shard_count))
-    return _with_replies(blocks, replies, score, bigrams.SCORES).distinct()
-
+    parts = _by_block(blocks, replies, score, f"{bigrams.SCORES}, family BIGINT")
+    return union_all(map(finished_step, parts)).distinct()
 
-def _in_rounds(part: Callable[[int], DataFrame]) -> DataFrame:
-    return union_all([finished_step(part(turn)) for turn in range(ROUNDS)])
 
+def _by_block(
+    blocks: DataFrame,
+    rows: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    layout: str,
+) -> list[DataFrame]:
+    """What ``compute`` makes of each block and the ``rows`` addressed to it, round by round."""
+    # A block's number has its task in the bits above 33, so each task's blocks take turns.
+    due = F.pmod(F.shiftright("block", 33) + F.col("block"), ROUNDS)
 
-def _single_rows(batches: Batches) -> Batches:
-    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
-
+    def part(turn: int) -> DataFrame:
+        left, right = (side.where(due == turn).groupBy("block") for side in (blocks, rows))
+        return left.cogroup(right).applyInArrow(compute, layout)
 
-def _stored_blocks(texts: DataFrame) -> DataFrame:
-    """One row for each ``block`` of texts."""
+    return [part(turn) for turn in range(ROUNDS)]
 
-    def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            both = pc.binary_join_element_wise(
-                batch["text"], batch["original"], "", null_handling="replace"
-            )
-            yield from map(_encoded, blocks_of([batch.add_column(0, "both", both)], BLOCK_BYTES))
-
-    hashed = texts.select("text", "original", F.xxhash64("text").alias("text_hash"))
-    blocks = hashed.mapInArrow(encode, _BLOCK)
-    return finished_step(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _encoded(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The texts, then their distinct originals. Text ``i`` is scored without ``left_out[i]``."""
-    originals = rows["original"].dictionary_encode()
-    others = originals.indices.fill_null(-1).to_numpy()
-    left_out = np.where(others < 0, np.arange(len(rows)), len(rows) + others)
-    tokens = bigrams.tokens_of(pa.concat_arrays([rows["text"], originals.dictionary]))
-    commonest = np.argsort(-np.bincount(tokens.places))[:_SHORT_CODES]
-    codes = np.arange(len(tokens.words)) + len(commonest)
-    codes[commonest] = np.arange(len(commonest))
-    return pa.record_batch(
-        {
-            "codes": varints.pack(codes[tokens.places]),
-            "words": varints.pack_ascending(tokens.words),
-            "commonest": varints.pack(commonest),
-            "lengths": varints.pack(np.diff(tokens.offsets)),
-            "left_out": varints.pack(left_out),
-            "hashes": [rows["text_hash"].to_numpy().tobytes()],
-        }
-    )
 
+def _surplus_blocks(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """Blocks with negative numbers, of the texts that ``blocks`` have too often.
 
-def _decoded(block: _Block) -> bigrams.Tokens:
-    words = varints.unpack_ascending(block["words"])[0]
-    codes, commonest, lengths = (
-        varints.unpack(block[name])[0] for name in ("codes", "commonest", "lengths")
+    Text ``i`` of one is there ``surplus[i]`` times too often, and is scored without text
+    ``left_out[i]``. Equal texts are cut out once, however many there are.
+    """
+    copied = rows.groupBy("family").count().where(F.col("count") > 1)
+    stays = (F.col("text_hash") == F.col("family")).cast("long")
+    members = lookup(rows, copied, ["family"], "left_semi").groupBy("text_hash", "family")
+    members = members.agg(
+        (F.count("*") - stays).alias("surplus"), F.min(F.struct("block", "place")).alias("first")
     )
-    places = np.append(commonest, np.arange(len(words))).astype(np.int32)
-    return bigrams.Tokens(words, places[codes], arrays.offsets_of(lengths))
+    members = members.select("text_hash", "family", "surplus", "first.*")
 
-
-def _pieces(block: _Block, shards: np.ndarray, **packed: pa.Array) -> pa.RecordBatch:
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            both = pc.binary_join_element_wise(batch["tokens"], batch["original"], b"")
+            for texts in blocks_of([batch.add_column(0, "both", both)], BLOCK_BYTES):
+                yield _surplus_block(texts)
+
+    with passing_steps(rows.sparkSession) as passing:
+        layout = "text_hash BIGINT, family BIGINT, surplus BIGINT, tokens BINARY"
+        texts = union_all(map(passing, _by_block(blocks, passing(members), _cut_out, layout)))
+        originals = texts.where("text_hash = family").selectExpr("family", "tokens AS original")
+        paired = lookup(texts.where("surplus > 0"), originals, ["family"])
+        extra = paired.mapInArrow(encode, f"{LAYOUT}, surplus BINARY, left_out BINARY")
+        return finished_step(extra.withColumn("block", -1 - F.monotonically_increasing_id()))
+
+
+def _cut_out(block: pa.Table, wanted: pa.Table) -> pa.Table:
+    """The ``wanted`` rows, each with the word hashes of the text at its ``place``."""
+    tokens, places = decoded(block), wanted["place"].to_numpy()
+    lengths = np.diff(tokens.offsets)[places]
+    words = tokens.words[tokens.places[arrays.ranges(tokens.offsets[places], lengths)]]
+    hashes = arrays.binary_array((words << 1).view(np.uint8), 8 * arrays.offsets_of(lengths))
+    return wanted.drop_columns(["block", "place"]).append_column("tokens", hashes.cast(pa.binary()))
+
+
+def _surplus_block(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``texts``, followed by those of their originals that are not among them."""
+    hashes, families = texts["text_hash"].to_numpy(), texts["family"].to_numpy()
+    distinct, firsts = np.unique(families, return_index=True)
+    absent = firsts[~np.isin(distinct, hashes)]
+    hashes = np.append(hashes, families[absent])
+    both = pa.concat_arrays([texts["tokens"], texts["original"].take(absent)])
+    data, offsets = arrays.binary_parts(both)
+    block = encoded(bigrams.tokens_from(data.view(np.uint64), np.diff(offsets) // 8), hashes)
+    surplus = varints.pack(np.pad(texts["surplus"].to_numpy(), (0, len(absent))))
+    left_out = varints.pack(pc.index_in(families, pa.array(hashes)).to_numpy())
+    return block.append_column("surplus", surplus).append_column("left_out", left_out)
+
+
+def _pieces(block: Block, shards: np.ndarray, **packed: pa.Array) -> pa.RecordBatch:
     """What one block sends to each of ``shards``."""
     address = {"shard": shards, "block": np.full(len(shards), block["block"][0].as_py())}
     return pa.record_batch(address | packed)
@@ -142,59 +154,39 @@ def _bigram_counts(blocks: DataFrame, shard_count: int) -> DataFrame:
 
     def part(turn: int) -> DataFrame:
         def send(batches: Batches) -> Batches:
-            for block in _single_rows(batches):
-                yield _counted(block, turn, shard_count)
+            return (_counted(block, turn, shard_count) for block in single_blocks(batches))
 
         pieces = blocks.mapInArrow(send, f"{_PIECE}, keys BINARY, counts BINARY")
         return pieces.groupBy("shard").applyInArrow(_merged_counts, _REPLY)
 
-    return _in_rounds(part)
+    return union_all(finished_step(part(turn)) for turn in range(ROUNDS))
 
 
-def _counted(block: _Block, turn: int, shard_count: int) -> pa.RecordBatch:
-    """The block's keys in this round's range, and how often its counted texts have each."""
-    tokens, left_out = _decoded(block), varints.unpack(block["left_out"])[0]
-    lengths = np.diff(tokens.offsets)
-    is_counted = np.pad(left_out == np.arange(len(left_out)), (0, len(lengths) - len(left_out)))
+def _counted(block: Block, turn: int, shard_count: int) -> pa.RecordBatch:
+    """The block's keys in this round's range, and how many of each it adds or takes away."""
+    tokens = decoded(block)
     keys = bigrams.pair_keys(tokens.words[bigrams.contexts_of(tokens)], tokens.words[tokens.places])
     due = np.flatnonzero(bigrams.shards_of(keys, ROUNDS) == turn)
-    flagged = np.sort(keys[due].view(np.uint64) << 1 | np.repeat(is_counted, lengths)[due])
-    runs = arrays.run_offsets(keys := (flagged >> 1).view(np.int64))
-    keys, counts = keys[runs[:-1]], arrays.sums(flagged.view(np.int64) & 1, runs)
+    keys, places = bigrams.ranked(keys[due])
+    surplus = varints.unpack(block["surplus"])[0]
+    weights = np.repeat(surplus, np.diff(tokens.offsets))[due] if len(surplus) else None
     shards, offsets = bigrams.split(keys, shard_count)
-    keys, counts = varints.pack_ascending(keys, offsets), varints.pack(counts, offsets)
-    return _pieces(block, shards, keys=keys, counts=counts)
+    counts = varints.pack(np.bincount(places, weights), offsets)
+    return _pieces(block, shards, keys=varints.pack_ascending(keys, offsets), counts=counts)
 
 
 def _merged_counts(pieces: pa.Table) -> pa.Table:
     keys, offsets = varints.unpack_ascending(pieces["keys"])
-    order = np.argsort(keys)
+    order = bigrams.order_of(keys)
     runs = arrays.run_offsets(keys[order])
-    counts = arrays.sums(varints.unpack(pieces["counts"])[0][order], runs)
+    signs = np.repeat(np.where(pieces["block"].to_numpy() < 0, -1, 1), np.diff(offsets))
+    counts = arrays.sums((signs * varints.unpack(pieces["counts"])[0])[order], runs)
     totals = np.empty(len(keys), np.int64)
     totals[order] = np.repeat(2 * counts, np.diff(runs))
     totals[order[runs[:-1]]] += 1
     return _replies(pieces, varints.pack(totals, offsets), counts)
 
 
-def _with_replies(
-    blocks: DataFrame,
-    replies: DataFrame,
-    compute: Callable[[pa.Table, pa.Table], pa.Table],
-    layout: str,
-) -> DataFrame:
-    """What ``compute`` makes of each block and the replies to it."""
-    # A block's number has its task in the bits above 33, so each task's blocks take turns.
-    due = (F.shiftright("block", 33) + F.col("block")) % ROUNDS
-
-    def part(turn: int) -> DataFrame:
-        sides = blocks, replies.drop("spectrum")
-        left, right = (side.where(due == turn).groupBy("block") for side in sides)
-        return left.cogroup(right).applyInArrow(compute, layout)
-
-    return _in_rounds(part)
-
-
 def _totals(replies: pa.Table) -> np.ndarray:
     """The numbers in the replies to one block, in the order of its sorted hashes."""
     return varints.unpack(replies.sort_by("shard")["totals"])[0]
@@ -202,7 +194,7 @@ def _totals(replies: pa.Table) -> np.ndarray:
 
 def _tallied(block: pa.Table, replies: pa.Table, shard_count: int) -> pa.Table:
     """The tallies of all the block's words, over the bigrams that it answers for."""
-    found, totals = bigrams.Bigrams(_decoded(block)), _totals(replies)
+    found, totals = bigrams.Bigrams(decoded(block)), _totals(replies)
     counts = (totals >> 1) * (totals & 1)
     tallies = bigrams.word_tallies(found.before, found.after, counts, len(found.words))
     shards, offsets = bigrams.split(found.words, shard_count)
@@ -214,7 +206,7 @@ def _word_totals(blocks: DataFrame, tallies: DataFrame, shard_count: int) -> Dat
     """For each word of each block, its tallies in the corpus."""
 
     def send(batches: Batches) -> Batches:
-        for block in _single_rows(batches):
+        for block in single_blocks(batches):
             words = varints.unpack_ascending(block["words"])[0]
             shards, offsets = bigrams.split(words, shard_count)
             yield _pieces(block, shards, keys=varints.pack_ascending(words, offsets))
@@ -226,7 +218,7 @@ def _word_totals(blocks: DataFrame, tallies: DataFrame, shard_count: int) -> Dat
         left, right = (side.where(due).groupBy("shard") for side in (keys, tallies))
         return left.cogroup(right).applyInArrow(_merged_tallies, _REPLY)
 
-    return _in_rounds(part)
+    return union_all(finished_step(part(turn)) for turn in range(ROUNDS))
 
 
 def _merged_tallies(pieces: pa.Table, tallies: pa.Table) -> pa.Table:
@@ -242,9 +234,11 @@ def _merged_tallies(pieces: pa.Table, tallies: pa.Table) -> pa.Table:
 
 def _scored(block: pa.Table, replies: pa.Table, constants: dict) -> pa.Table:
     """The replies are those of the shards of bigrams, followed by those of the shards of words."""
-    found = bigrams.Bigrams(_decoded(block))
+    found = bigrams.Bigrams(decoded(block))
     counts, tallies = np.split(_totals(replies), [len(found.keys)])
-    hashes = pa.array(np.frombuffer(block["hashes"][0].as_py(), np.int64))
-    left_out = varints.unpack(block["left_out"])[0]
-    tallies = tallies.reshape(-1, bigrams.TALLIES)
-    return bigrams.scores(hashes, found, counts >> 1, tallies, left_out, constants)
+    hashes = np.frombuffer(block["text_hashes"][0].as_py(), np.int64)
+    if not len(left_out := varints.unpack(block["left_out"])[0]):
+        left_out = np.arange(len(hashes))
+    tallies, asked = tallies.reshape(-1, bigrams.TALLIES), pa.array(hashes[: len(left_out)])
+    scores = bigrams.scores(asked, found, counts >> 1, tallies, left_out, constants)
+    return scores.append_column("family", pa.array(hashes[left_out]))

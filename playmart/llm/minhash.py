@@ -12,9 +12,9 @@ _SEEDS = np.arange(1, LENGTH + 1, dtype=np.uint64)
 _MULTIPLIERS = arrays.mix(_SEEDS, _SEEDS).astype(np.uint32) | 1
 
 
-def signatures(words: Words) -> pa.Array:
-    """The MinHash of each text, in 16 bits a value. Texts without words all have zeros."""
-    hashes = trigrams = words.hashes()
+def signatures(words: Words, hashes: np.ndarray) -> pa.Array:
+    """Each text's MinHash from its words' ``hashes``, in two bytes a value; zeros without words."""
+    trigrams = hashes
     for _ in range(2):
         before = np.insert(trigrams, 0, 0)
         before[words.offsets] = 0
@@ -24,4 +24,5 @@ def signatures(words: Words) -> pa.Array:
     least = np.zeros((len(filled), LENGTH), np.uint32)
     for at, multiplier in enumerate(_MULTIPLIERS):
         least[filled, at] = np.minimum.reduceat(trigrams * multiplier, starts)
-    return arrays.list_array(least.astype(np.int16).ravel(), np.arange(len(least) + 1) * LENGTH)
+    data = least.astype(np.uint16).ravel().view(np.uint8)
+    return arrays.binary_array(data, np.arange(len(least) + 1) * 2 * LENGTH).cast(pa.binary())

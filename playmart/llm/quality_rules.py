@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays, families, kneser_ney, leave_one_out, minhash
 from playmart.llm.blocks import map_blocks
 from playmart.llm.texts import Texts, Words
+from playmart.llm.token_blocks import store_corpus
 from playmart.operators.joins import lookup
 from playmart.session import finished_step
 
@@ -36,9 +37,9 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _repeated_words(words: Words, word_hashes: np.ndarray) -> np.ndarray:
     """For each text, the words inside windows that it has more than once."""
-    numbers = np.pad(words.numbered()[0].astype(np.uint64), (0, REPEAT_WINDOW))
+    numbers = np.pad(word_hashes, (0, REPEAT_WINDOW))
     hashes = words.owners.astype(np.uint64)
     for step in range(REPEAT_WINDOW):
         hashes = arrays.mix(hashes, numbers[step : step + len(words)])
@@ -50,19 +51,27 @@ def _repeated_words(words: Words) -> np.ndarray:
     return arrays.sums(new_words, np.searchsorted(starts, words.offsets))
 
 
-def _measures(strings: pa.Array, signed: bool) -> list:
-    texts = Texts(strings)
-    words = Words(texts)
+def _measures(texts: Texts, words: Words, hashes: np.ndarray, signed: bool) -> list:
     return [
         words.counts,
         arrays.sums(words.inside & texts.character_starts(), texts.offsets),
         arrays.sums(texts.among(SYMBOLS), texts.offsets),
         [_repeated_lines(text) for text in texts.byte_strings()],
-        _repeated_words(words),
-        *([minhash.signatures(words)] if signed else []),
+        _repeated_words(words, hashes),
+        *([minhash.signatures(words, hashes)] if signed else []),
     ]
 
 
+def _layout(signed: bool) -> str:
+    return ", ".join([f"{name} BIGINT" for name in MEASURES] + ["signature BINARY"] * signed)
+
+
+def _with_base_verdict(measured: DataFrame) -> DataFrame:
+    words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words
+    return measured.withColumn("base_failed", (words < FEWEST_WORDS) | repetitive)
+
+
 def with_measures(docs: DataFrame, signed: bool = False) -> DataFrame:
     """``docs`` with the ``MEASURES`` of their text, and ``base_failed``.
 
@@ -72,11 +81,12 @@ def with_measures(docs: DataFrame, signed: bool = False) -> DataFrame:
     A text fails with under ``FEWEST_WORDS`` words or over ``MOST_REPEATED_PERCENT`` repeated.
     ``signed`` adds the ``signature`` by which ``families`` finds near copies.
     """
-    results = [f"{m} BIGINT" for m in MEASURES] + ["signature ARRAY<SMALLINT>"] * signed
-    measured = map_blocks(docs, ["text"], partial(_measures, signed=signed), ", ".join(results))
-    words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words
-    return measured.withColumn("base_failed", (words < FEWEST_WORDS) | repetitive)
+
+    def measure(strings: pa.Array) -> list:
+        words = Words(texts := Texts(strings))
+        return _measures(texts, words, words.hashes(), signed)
+
+    return _with_base_verdict(map_blocks(docs, ["text"], measure, _layout(signed)))
 
 
 def perplexity_bands(scored: DataFrame, fence: float) -> DataFrame:
@@ -95,23 +105,6 @@ def perplexity_bands(scored: DataFrame, fence: float) -> DataFrame:
     )
 
 
-def _perplexities(docs: DataFrame, measured: DataFrame) -> DataFrame:
-    """Count one ``original`` of each family, and score each distinct text without its original."""
-    copied = measured.groupBy("family").count().where(F.col("count") > 1)
-    members = lookup(measured, copied, ["family"], "left_semi").select("text_hash", "family")
-    members = finished_step(members.distinct())
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
-    singles = lookup(texts, members, ["text_hash"], "left_anti").select("text")
-    copies = finished_step(lookup(texts, members, ["text_hash"], "inner").distinct())
-    originals = copies.where("text_hash = family").select("family", F.col("text").alias("original"))
-
-    words = measured.agg(F.sum("n_words")).first()[0] or 0
-    counted = singles.union(originals.select("original"))
-    edited = lookup(copies.where("text_hash != family"), originals, ["family"])
-    asked = counted.unionByName(edited.select("text", "original"), allowMissingColumns=True)
-    return leave_one_out.perplexities(asked, words)
-
-
 def judge_quality(
     docs: DataFrame, fence: float = 4.0, model: kneser_ney.BigramModel | None = None
 ) -> DataFrame:
@@ -126,12 +119,15 @@ def judge_quality(
 
     A ``model`` that was fitted on another corpus, such as a trusted one, scores the texts instead.
     """
-    measured = with_measures(docs.select("doc_id", "lang", "text"), signed=True)
-    measured = measured.withColumn("text_hash", F.xxhash64("text")).drop("text")
-    measured = finished_step(measured.fillna({"lang": ""}))
-    measured = families.with_families(measured).drop("signature")
-    scores = kneser_ney.perplexities(docs, model) if model else _perplexities(docs, measured)
-    scored = finished_step(lookup(measured, scores, ["text_hash", "n_words"]))
+    docs = docs.select("doc_id", "lang", "text").fillna({"lang": ""})
+    corpus = store_corpus(docs, partial(_measures, signed=True), _layout(signed=True))
+    measured = families.with_families(_with_base_verdict(corpus.rows))
+    measured = finished_step(measured.drop("signature"))
+    if model:
+        scores = kneser_ney.perplexities(docs, model)
+    else:
+        scores = leave_one_out.perplexities(corpus.blocks, measured)
+    scored = finished_step(lookup(measured, scores, scores.drop("perplexity").columns))
 
     bands = perplexity_bands(scored.where(~F.col("base_failed")), fence)
     leeway = F.exp(F.try_divide(F.lit(_WORD_NOISE), F.sqrt("n_words")))

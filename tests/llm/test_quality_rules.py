@@ -12,7 +12,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, families, kneser_ney, leave_one_out, queries, varints
+from playmart.llm import (
+    arrays,
+    bigrams,
+    families,
+    kneser_ney,
+    leave_one_out,
+    queries,
+    token_blocks,
+    varints,
+)
 from playmart.llm.quality_rules import MEASURES, judge_quality, with_measures
 from playmart.session import scratch_table
 from tests.llm.corpus import documents, prose, stored
@@ -30,6 +39,15 @@ def test_packed_integers_come_back(runs):
         assert found.tolist() == values.tolist() and bounds.tolist() == offsets.tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**63 - 9, 2**63 - 1) | st.integers(0, 2**63 - 1)))
+def test_keys_are_ordered_stably_even_if_only_their_low_bits_differ(values):
+    keys = np.array(values, np.int64)
+    assert bigrams.order_of(keys).tolist() == sorted(range(len(values)), key=values.__getitem__)
+    distinct, places = bigrams.ranked(keys)
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
+
+
 def test_discounts_follow_the_published_estimates():
     assert kneser_ney.discounts(np.array([100, 50, 30, 20])) == pytest.approx([0, 0.5, 1.1, 5 / 3])
     assert kneser_ney.discounts(np.array([5, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
@@ -108,20 +126,23 @@ def test_a_text_that_is_left_out_adds_nothing_to_any_count(spark):
 
 @pytest.mark.parametrize("block_bytes, rounds", [(8 << 20, 1), (3000, 3)])
 def test_a_corpus_scores_itself_like_the_textbook_model(spark, monkeypatch, block_bytes, rounds):
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(leave_one_out, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(leave_one_out, "ROUNDS", rounds)
     many_words = " ".join(f"w{at}" for at in range(17_000))
-    texts = [prose(40 + 9 * at, at) for at in range(30)] + ["odd pair odd pair odd"] * 2
-    texts += [many_words, "", None]
-    rows = [(text, None) for text in texts]
-    rows += [(f"{text} {end}", text) for text in texts[25:31] for end in ("ka new", texts[0])]
-    asked = frame(spark, "text STRING, original STRING", rows)
-    scores = leave_one_out.perplexities(asked, 0)
-    scored = asked.join(scores, F.xxhash64("text") == scores.text_hash)
-    found = rows_of(scored, "text", "original", "perplexity")
+    texts = [prose(40 + 9 * at, at) for at in range(30)]
+    texts += ["odd pair odd pair odd", many_words, "", None]
+    rows = [(text, text) for text in texts + texts[20:28] * 2]
+    rows += [(f"{text} {end}", text) for text in texts[25:31] for end in ("ka", "ka", texts[0])]
+    docs = frame(spark, "text STRING, original STRING", rows)
+    docs = docs.withColumns({"shown": F.col("text"), "family": F.xxhash64("original")})
+    corpus = token_blocks.store_corpus(docs, lambda _, words, __: [words.counts], "n_words BIGINT")
+    scores = leave_one_out.perplexities(*corpus)
+    scored = corpus.rows.join(scores, ["text_hash", "family"])
+    found = rows_of(scored, "shown", "original", "perplexity")
     assert len(found) == len(rows)
     for text, original, perplexity in found:
-        probability = textbook_model(texts, original or text)
+        probability = textbook_model(texts, original)
         logs = [math.log(probability(*pair)) for pair in pairs_of(text)]
         assert perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-3) if logs else None)
 
