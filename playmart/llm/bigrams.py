@@ -45,7 +45,7 @@ def tokens_from(hashes: np.ndarray, lengths: np.ndarray) -> Tokens:
     return Tokens(words, places[1:], arrays.offsets_of(lengths))
 
 
-def contexts_of(tokens: Tokens) -> np.ndarray:
+def _contexts_of(tokens: Tokens) -> np.ndarray:
     """The place of the word before each token."""
     before = np.insert(tokens.places, 0, 0)
     before[tokens.offsets] = 0
@@ -61,9 +61,8 @@ class Bigrams:
 
     def __init__(self, tokens: Tokens):
         self.words, after, self.offsets = tokens
-        before = contexts_of(tokens)
-        keys = pair_keys(self.words[before], self.words[after])
-        self.keys, self.numbers = ranked(keys)
+        before = _contexts_of(tokens)
+        self.keys, self.numbers = ranked(keys_of(tokens))
         self.before, self.after = np.empty((2, len(self.keys)), np.int32)
         self.before[self.numbers], self.after[self.numbers] = before, after
 
@@ -96,9 +95,20 @@ def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places[encoded.indices.to_numpy()]
 
 
+def _as_context(words: np.ndarray) -> np.ndarray:
+    """A second hash of each word, so that a bigram's key depends on the order of its words."""
+    return (arrays.mix(words.view(np.uint64), np.ones(1, np.uint64)) >> 1).view(np.int64)
+
+
 def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """The 63-bit hash of each bigram, from the hashes of its two words."""
-    return (arrays.mix(before.view(np.uint64), after.view(np.uint64)) >> 1).view(np.int64)
+    return _as_context(before) ^ after
+
+
+def keys_of(tokens: Tokens) -> np.ndarray:
+    """The ``pair_keys`` of the bigram that each token ends."""
+    contexts = _as_context(tokens.words).take(_contexts_of(tokens))
+    return contexts ^ tokens.words.take(tokens.places)
 
 
 def shards_of(keys: np.ndarray, shard_count: int) -> np.ndarray:

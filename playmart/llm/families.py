@@ -4,33 +4,58 @@ Texts link when they share about half of their trigrams, which is far looser tha
 even a much edited copy would let a language model recognise a text.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import minhash
+from playmart.llm.blocks import Batches
+from playmart.llm.token_blocks import Corpus, decoded, single_blocks, text_hashes
 from playmart.operators.components import component_roots
 from playmart.operators.joins import lookup
-from playmart.session import finished_step
+from playmart.session import passing_steps
 
 _BAND_LENGTH = 4
 _LEAST_AGREEMENT = 0.5
 
 
-def with_families(texts: DataFrame) -> DataFrame:
-    """A stored table of ``text_hash`` and ``signature`` with each row's ``family``.
+def _signed(batches: Batches) -> Batches:
+    for block in single_blocks(batches):
+        words, places, offsets = decoded(block)
+        signatures = minhash.signatures(words.view(np.uint64).take(places), offsets)
+        yield pa.record_batch({"text_hash": text_hashes(block), "signature": signatures})
+
+
+def with_families(corpus: Corpus) -> DataFrame:
+    """The rows of a stored corpus, each with its ``family``.
 
     That is the smallest ``text_hash`` that a chain of links reaches. A text is compared with the
     first of each of its buckets, so that a crowded bucket makes no more pairs than it has texts.
     """
+    with passing_steps(corpus.rows.sparkSession) as passing:
+        signed = corpus.blocks.mapInArrow(_signed, "text_hash BIGINT, signature BINARY")
+        signed = passing(signed.distinct())
+        firsts = passing(_firsts_of_shared_buckets(signed))
+        roots = component_roots(passing(_links(signed, firsts))).toDF("text_hash", "family")
+    rooted = lookup(corpus.rows, roots, ["text_hash"])
+    return rooted.withColumn("family", F.coalesce("family", "text_hash"))
+
+
+def _buckets(signed: DataFrame) -> DataFrame:
     starts = range(1, 2 * minhash.LENGTH, 2 * _BAND_LENGTH)
     bands = [F.xxhash64(F.lit(at), F.substring("signature", at, 2 * _BAND_LENGTH)) for at in starts]
-    signed = texts.select("text_hash", "signature").distinct()
-    entries = signed.select("text_hash", F.explode(F.array(*bands)).alias("bucket"))
-    firsts = entries.groupBy("bucket").agg(
-        F.min("text_hash").alias("first"), F.max("text_hash").alias("last")
-    )
-    firsts = finished_step(firsts.where(F.col("first") != F.col("last")).drop("last"))
-    pairs = lookup(entries, firsts, ["bucket"], "inner").select("text_hash", "first")
+    return signed.select("text_hash", F.explode(F.array(*bands)).alias("bucket"))
+
+
+def _firsts_of_shared_buckets(signed: DataFrame) -> DataFrame:
+    ends = F.min("text_hash").alias("first"), F.max("text_hash").alias("last")
+    buckets = _buckets(signed).groupBy("bucket").agg(*ends)
+    return buckets.where(F.col("first") != F.col("last")).drop("last")
+
+
+def _links(signed: DataFrame, firsts: DataFrame) -> DataFrame:
+    pairs = lookup(_buckets(signed), firsts, ["bucket"], "inner").select("text_hash", "first")
     pairs = pairs.where(F.col("text_hash") != F.col("first")).distinct()
 
     pairs = lookup(pairs.join(signed, "text_hash"), signed.toDF("first", "other"), ["first"])
@@ -39,7 +64,4 @@ def with_families(texts: DataFrame) -> DataFrame:
         lambda at: F.substring("signature", at, 2) == F.substring("other", at, 2),
     )
     links = pairs.where(F.size(agreeing) >= _LEAST_AGREEMENT * minhash.LENGTH)
-    links = finished_step(links.select("text_hash", "first"))
-    roots = component_roots(links).toDF("text_hash", "family")
-    rooted = lookup(texts, roots, ["text_hash"])
-    return rooted.withColumn("family", F.coalesce("family", "text_hash"))
+    return links.select("text_hash", "first")

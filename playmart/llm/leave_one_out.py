@@ -15,6 +15,8 @@ However frequent a word or bigram is, it reaches its shard only once for each bl
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,15 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays, bigrams, varints
 from playmart.llm.blocks import Batches, blocks_of
 from playmart.llm.kneser_ney import corpus_constants
-from playmart.llm.token_blocks import BLOCK_BYTES, LAYOUT, Block, decoded, encoded, single_blocks
+from playmart.llm.token_blocks import (
+    BLOCK_BYTES,
+    LAYOUT,
+    Block,
+    decoded,
+    encoded,
+    single_blocks,
+    text_hashes,
+)
 from playmart.operators.joins import lookup, union_all
 from playmart.session import finished_step, passing_steps, task_count
 
@@ -33,10 +43,28 @@ SHARD_WORDS = 1 << 21
 # Each step runs in this many parts, whose shuffle files are freed in between. No score changes.
 ROUNDS = 6
 
+_LAST_BLOCK = 2**63 - 1
 _PIECE = "shard INT, block BIGINT"
 _REPLY = f"{_PIECE}, totals BINARY, spectrum ARRAY<BIGINT>"
 
 
+class _Division(NamedTuple):
+    """How many ``shards`` there are, how many ``tasks`` read for a round, and where rounds meet."""
+
+    shards: int
+    tasks: int
+    block_bounds: list[int]
+
+
+def _divided(rows: DataFrame) -> _Division:
+    """Rounds take ranges of block numbers, so that each skips the others' files."""
+    shares = [turn / ROUNDS for turn in range(ROUNDS)]
+    words, firsts = rows.agg(F.sum("n_words"), F.percentile_approx("block", shares)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((words or 0) / SHARD_WORDS / ROUNDS))
+    return _Division(tasks * ROUNDS, tasks, sorted({0, *(firsts or [])[1:], _LAST_BLOCK}))
+
+
 def perplexities(blocks: DataFrame, rows: DataFrame) -> DataFrame:
     """``text_hash``, ``n_words`` and ``perplexity`` of each text without the text ``family``.
 
@@ -45,46 +73,45 @@ def perplexities(blocks: DataFrame, rows: DataFrame) -> DataFrame:
     and taken out again when any of its family is scored. Join the result on both hashes, as it has
     other pairs too. A text without words has a null perplexity, and an empty corpus gives no rows.
     """
-    words = rows.agg(F.sum("n_words")).first()[0] or 0
-    wanted = max(task_count(rows.sparkSession), words / SHARD_WORDS)
-    shard_count = ROUNDS * math.ceil(wanted / ROUNDS)
-    blocks = union_all([blocks, _surplus_blocks(blocks, rows)])
-    counts = _bigram_counts(blocks, shard_count)
+    division = _divided(rows)
+    blocks = union_all([blocks, _surplus_blocks(blocks, rows, division)])
+    division = division._replace(block_bounds=[-_LAST_BLOCK, *division.block_bounds])
+    counts, shard_count = _bigram_counts(blocks, division), division.shards
 
     def tally(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _tallied(block, replies, shard_count)
 
     with passing_steps(rows.sparkSession) as passing:
-        parts = _by_block(blocks, counts, tally, f"{_PIECE}, tallies BINARY")
-        tallies = _word_totals(blocks, union_all(map(passing, parts)), shard_count)
+        parts = _by_block(blocks, counts, division, tally, f"{_PIECE}, tallies BINARY")
+        tallies = _word_totals(blocks, union_all(map(passing, parts)), division)
     constants = corpus_constants(counts, tallies)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _scored(block, replies, constants)
 
     replies = counts.union(tallies.withColumn("shard", F.col("shard") + shard_count))
-    parts = _by_block(blocks, replies, score, f"{bigrams.SCORES}, family BIGINT")
+    parts = _by_block(blocks, replies, division, score, f"{bigrams.SCORES}, family BIGINT")
     return union_all(map(finished_step, parts)).distinct()
 
 
 def _by_block(
     blocks: DataFrame,
     rows: DataFrame,
+    division: _Division,
     compute: Callable[[pa.Table, pa.Table], pa.Table],
     layout: str,
 ) -> list[DataFrame]:
     """What ``compute`` makes of each block and the ``rows`` addressed to it, round by round."""
-    # A block's number has its task in the bits above 33, so each task's blocks take turns.
-    due = F.pmod(F.shiftright("block", 33) + F.col("block"), ROUNDS)
 
-    def part(turn: int) -> DataFrame:
-        left, right = (side.where(due == turn).groupBy("block") for side in (blocks, rows))
+    def part(first: int, end: int) -> DataFrame:
+        sides = (side.where(F.col("block").between(first, end - 1)) for side in (blocks, rows))
+        left, right = (side.coalesce(division.tasks).groupBy("block") for side in sides)
         return left.cogroup(right).applyInArrow(compute, layout)
 
-    return [part(turn) for turn in range(ROUNDS)]
+    return [part(*bounds) for bounds in pairwise(division.block_bounds)]
 
 
-def _surplus_blocks(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+def _surplus_blocks(blocks: DataFrame, rows: DataFrame, division: _Division) -> DataFrame:
     """Blocks with negative numbers, of the texts that ``blocks`` have too often.
 
     Text ``i`` of one is there ``surplus[i]`` times too often, and is scored without text
@@ -106,9 +133,10 @@ def _surplus_blocks(blocks: DataFrame, rows: DataFrame) -> DataFrame:
 
     with passing_steps(rows.sparkSession) as passing:
         layout = "text_hash BIGINT, family BIGINT, surplus BIGINT, tokens BINARY"
-        texts = union_all(map(passing, _by_block(blocks, passing(members), _cut_out, layout)))
+        parts = _by_block(blocks, passing(members), division, _cut_out, layout)
+        texts = union_all(map(passing, parts))
         originals = texts.where("text_hash = family").selectExpr("family", "tokens AS original")
-        paired = lookup(texts.where("surplus > 0"), originals, ["family"])
+        paired = lookup(texts.where("surplus > 0"), originals, ["family"]).coalesce(division.tasks)
         extra = paired.mapInArrow(encode, f"{LAYOUT}, surplus BINARY, left_out BINARY")
         return finished_step(extra.withColumn("block", -1 - F.monotonically_increasing_id()))
 
@@ -149,14 +177,15 @@ def _replies(pieces: pa.Table, totals: pa.Array, counts: np.ndarray) -> pa.Table
     return addressed.append_column("spectrum", spectrum)
 
 
-def _bigram_counts(blocks: DataFrame, shard_count: int) -> DataFrame:
+def _bigram_counts(blocks: DataFrame, division: _Division) -> DataFrame:
     """For each key of each block, twice its count in the corpus, plus 1 in the answerable block."""
 
     def part(turn: int) -> DataFrame:
         def send(batches: Batches) -> Batches:
-            return (_counted(block, turn, shard_count) for block in single_blocks(batches))
+            return (_counted(block, turn, division.shards) for block in single_blocks(batches))
 
-        pieces = blocks.mapInArrow(send, f"{_PIECE}, keys BINARY, counts BINARY")
+        layout = f"{_PIECE}, keys BINARY, counts BINARY"
+        pieces = blocks.coalesce(division.tasks).mapInArrow(send, layout)
         return pieces.groupBy("shard").applyInArrow(_merged_counts, _REPLY)
 
     return union_all(finished_step(part(turn)) for turn in range(ROUNDS))
@@ -165,7 +194,7 @@ def _bigram_counts(blocks: DataFrame, shard_count: int) -> DataFrame:
 def _counted(block: Block, turn: int, shard_count: int) -> pa.RecordBatch:
     """The block's keys in this round's range, and how many of each it adds or takes away."""
     tokens = decoded(block)
-    keys = bigrams.pair_keys(tokens.words[bigrams.contexts_of(tokens)], tokens.words[tokens.places])
+    keys = bigrams.keys_of(tokens)
     due = np.flatnonzero(bigrams.shards_of(keys, ROUNDS) == turn)
     keys, places = bigrams.ranked(keys[due])
     surplus = varints.unpack(block["surplus"])[0]
@@ -202,15 +231,16 @@ def _tallied(block: pa.Table, replies: pa.Table, shard_count: int) -> pa.Table:
     return pa.table(_pieces(block, shards, tallies=packed))
 
 
-def _word_totals(blocks: DataFrame, tallies: DataFrame, shard_count: int) -> DataFrame:
+def _word_totals(blocks: DataFrame, tallies: DataFrame, division: _Division) -> DataFrame:
     """For each word of each block, its tallies in the corpus."""
 
     def send(batches: Batches) -> Batches:
         for block in single_blocks(batches):
             words = varints.unpack_ascending(block["words"])[0]
-            shards, offsets = bigrams.split(words, shard_count)
+            shards, offsets = bigrams.split(words, division.shards)
             yield _pieces(block, shards, keys=varints.pack_ascending(words, offsets))
 
+    blocks, tallies = (side.coalesce(division.tasks) for side in (blocks, tallies))
     keys = blocks.select("block", "words").mapInArrow(send, f"{_PIECE}, keys BINARY")
 
     def part(turn: int) -> DataFrame:
@@ -236,7 +266,7 @@ def _scored(block: pa.Table, replies: pa.Table, constants: dict) -> pa.Table:
     """The replies are those of the shards of bigrams, followed by those of the shards of words."""
     found = bigrams.Bigrams(decoded(block))
     counts, tallies = np.split(_totals(replies), [len(found.keys)])
-    hashes = np.frombuffer(block["text_hashes"][0].as_py(), np.int64)
+    hashes = text_hashes(block)
     if not len(left_out := varints.unpack(block["left_out"])[0]):
         left_out = np.arange(len(hashes))
     tallies, asked = tallies.reshape(-1, bigrams.TALLIES), pa.array(hashes[: len(left_out)])

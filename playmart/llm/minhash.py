@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 
 from playmart.llm import arrays
-from playmart.llm.texts import Words
 
 LENGTH = 96
 
@@ -12,17 +11,17 @@ _SEEDS = np.arange(1, LENGTH + 1, dtype=np.uint64)
 _MULTIPLIERS = arrays.mix(_SEEDS, _SEEDS).astype(np.uint32) | 1
 
 
-def signatures(words: Words, hashes: np.ndarray) -> pa.Array:
+def signatures(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each text's MinHash from its words' ``hashes``, in two bytes a value; zeros without words."""
     trigrams = hashes
     for _ in range(2):
         before = np.insert(trigrams, 0, 0)
-        before[words.offsets] = 0
+        before[offsets] = 0
         trigrams = arrays.mix(before[:-1], hashes)
-    trigrams, filled = trigrams.astype(np.uint32), words.counts > 0
-    starts = words.offsets[:-1][filled]
+    trigrams, filled = trigrams.astype(np.uint32), np.diff(offsets) > 0
+    starts, permuted = offsets[:-1][filled], np.empty_like(trigrams)
     least = np.zeros((len(filled), LENGTH), np.uint32)
     for at, multiplier in enumerate(_MULTIPLIERS):
-        least[filled, at] = np.minimum.reduceat(trigrams * multiplier, starts)
+        least[filled, at] = np.minimum.reduceat(np.multiply(trigrams, multiplier, permuted), starts)
     data = least.astype(np.uint16).ravel().view(np.uint8)
     return arrays.binary_array(data, np.arange(len(least) + 1) * 2 * LENGTH).cast(pa.binary())

@@ -4,15 +4,13 @@ A text is scored by the rest of the corpus, without its own copies. Far above it
 perplexity it is noise; far below, it is made of stock phrases.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, families, kneser_ney, leave_one_out, minhash
+from playmart.llm import arrays, families, kneser_ney, leave_one_out
 from playmart.llm.blocks import map_blocks
 from playmart.llm.texts import Texts, Words
 from playmart.llm.token_blocks import store_corpus
@@ -25,6 +23,7 @@ MOST_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURED = ", ".join(f"{name} BIGINT" for name in MEASURES)
 
 # Keeps the band of a language with few or very similar texts from shrinking to a point, in nats.
 _LEAST_SPREAD = 0.25
@@ -51,42 +50,36 @@ def _repeated_words(words: Words, word_hashes: np.ndarray) -> np.ndarray:
     return arrays.sums(new_words, np.searchsorted(starts, words.offsets))
 
 
-def _measures(texts: Texts, words: Words, hashes: np.ndarray, signed: bool) -> list:
+def _measures(texts: Texts, words: Words, hashes: np.ndarray) -> list:
     return [
         words.counts,
         arrays.sums(words.inside & texts.character_starts(), texts.offsets),
         arrays.sums(texts.among(SYMBOLS), texts.offsets),
         [_repeated_lines(text) for text in texts.byte_strings()],
         _repeated_words(words, hashes),
-        *([minhash.signatures(words, hashes)] if signed else []),
     ]
 
 
-def _layout(signed: bool) -> str:
-    return ", ".join([f"{name} BIGINT" for name in MEASURES] + ["signature BINARY"] * signed)
-
-
 def _with_base_verdict(measured: DataFrame) -> DataFrame:
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words
     return measured.withColumn("base_failed", (words < FEWEST_WORDS) | repetitive)
 
 
-def with_measures(docs: DataFrame, signed: bool = False) -> DataFrame:
+def with_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with the ``MEASURES`` of their text, and ``base_failed``.
 
     Words lie between ASCII white space, and a null text has none. ``word_chars`` counts their code
     points, ``n_symbols`` the ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an
     earlier one, and ``n_repeat_words`` the words in any ``REPEAT_WINDOW`` words that occur twice.
     A text fails with under ``FEWEST_WORDS`` words or over ``MOST_REPEATED_PERCENT`` repeated.
-    ``signed`` adds the ``signature`` by which ``families`` finds near copies.
     """
 
     def measure(strings: pa.Array) -> list:
         words = Words(texts := Texts(strings))
-        return _measures(texts, words, words.hashes(), signed)
+        return _measures(texts, words, words.hashes())
 
-    return _with_base_verdict(map_blocks(docs, ["text"], measure, _layout(signed)))
+    return _with_base_verdict(map_blocks(docs, ["text"], measure, _MEASURED))
 
 
 def perplexity_bands(scored: DataFrame, fence: float) -> DataFrame:
@@ -120,9 +113,8 @@ def judge_quality(
     A ``model`` that was fitted on another corpus, such as a trusted one, scores the texts instead.
     """
     docs = docs.select("doc_id", "lang", "text").fillna({"lang": ""})
-    corpus = store_corpus(docs, partial(_measures, signed=True), _layout(signed=True))
-    measured = families.with_families(_with_base_verdict(corpus.rows))
-    measured = finished_step(measured.drop("signature"))
+    corpus = store_corpus(docs, _measures, _MEASURED)
+    measured = finished_step(_with_base_verdict(families.with_families(corpus)))
     if model:
         scores = kneser_ney.perplexities(docs, model)
     else:

@@ -70,8 +70,8 @@ def store_corpus(
     return Corpus(blocks.drop("rows"), rows.select("block", "place", "row.*"))
 
 
-def encoded(tokens: bigrams.Tokens, text_hashes: np.ndarray) -> pa.RecordBatch:
-    """Some texts as one row in the ``LAYOUT``."""
+def encoded(tokens: bigrams.Tokens, hashes: np.ndarray) -> pa.RecordBatch:
+    """Some texts and their ``hashes`` as one row in the ``LAYOUT``."""
     commonest = np.argsort(-np.bincount(tokens.places))[:_SHORT_CODES]
     codes = np.arange(len(tokens.words)) + len(commonest)
     codes[commonest] = np.arange(len(commonest))
@@ -81,7 +81,7 @@ def encoded(tokens: bigrams.Tokens, text_hashes: np.ndarray) -> pa.RecordBatch:
             "words": varints.pack_ascending(tokens.words),
             "commonest": varints.pack(commonest),
             "lengths": varints.pack(np.diff(tokens.offsets)),
-            "text_hashes": [text_hashes.tobytes()],
+            "text_hashes": [hashes.tobytes()],
         }
     )
 
@@ -93,7 +93,12 @@ def decoded(block: Block) -> bigrams.Tokens:
         varints.unpack(block[name])[0] for name in ("codes", "commonest", "lengths")
     )
     places = np.append(commonest, np.arange(len(words))).astype(np.int32)
-    return bigrams.Tokens(words, places[codes], arrays.offsets_of(lengths))
+    return bigrams.Tokens(words, places.take(codes), arrays.offsets_of(lengths))
+
+
+def text_hashes(block: Block) -> np.ndarray:
+    """The hash of each of the block's texts."""
+    return np.frombuffer(block["text_hashes"][0].as_py(), np.int64)
 
 
 def single_blocks(batches: Batches) -> Batches:

@@ -23,7 +23,6 @@ from playmart.llm import (
     varints,
 )
 from playmart.llm.quality_rules import MEASURES, judge_quality, with_measures
-from playmart.session import scratch_table
 from tests.llm.corpus import documents, prose, stored
 from tests.support import frame, rows_of
 
@@ -53,6 +52,10 @@ def test_discounts_follow_the_published_estimates():
     assert kneser_ney.discounts(np.array([5, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
 
 
+def stored_corpus(docs):
+    return token_blocks.store_corpus(docs, lambda _, words, __: [words.counts], "n_words BIGINT")
+
+
 def pairs_of(text):
     return list(pairwise(["", *re.findall(r"[^ \t-\r]+", text or "")]))
 
@@ -136,7 +139,7 @@ def test_a_corpus_scores_itself_like_the_textbook_model(spark, monkeypatch, bloc
     rows += [(f"{text} {end}", text) for text in texts[25:31] for end in ("ka", "ka", texts[0])]
     docs = frame(spark, "text STRING, original STRING", rows)
     docs = docs.withColumns({"shown": F.col("text"), "family": F.xxhash64("original")})
-    corpus = token_blocks.store_corpus(docs, lambda _, words, __: [words.counts], "n_words BIGINT")
+    corpus = stored_corpus(docs)
     scores = leave_one_out.perplexities(*corpus)
     scored = corpus.rows.join(scores, ["text_hash", "family"])
     found = rows_of(scored, "shown", "original", "perplexity")
@@ -171,9 +174,8 @@ def test_families_join_nine_in_ten_of_all_pairs_that_share_half_their_trigrams(s
         for _ in range(draw.choice([1, 2, 2, 3, 12])):
             edits = draw.uniform(0, 0.1)
             texts.append([word if draw.random() > edits else str(draw.random()) for word in words])
-    signed = with_measures(documents(spark, enumerate(map(" ".join, texts))), signed=True)
-    signed = scratch_table(signed.withColumn("text_hash", F.xxhash64("text")))
-    family_of = dict(rows_of(families.with_families(signed), "doc_id", "family"))
+    corpus = stored_corpus(documents(spark, enumerate(map(" ".join, texts))))
+    family_of = dict(rows_of(families.with_families(corpus), "doc_id", "family"))
     trigrams = [set(zip(words, words[1:], words[2:])) for words in texts]
     pairs = combinations(enumerate(trigrams), 2)
     similar = [(a, b) for (a, one), (b, other) in pairs if 2 * len(one & other) >= len(one | other)]
@@ -192,6 +194,13 @@ def measures(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def test_the_measures_alone_need_no_model(spark):
+    texts = [None, "", " \n", "a b c d e\n" * 3, "é #1 <b>", prose(50, 1)]
+    measured = with_measures(documents(spark, enumerate(texts)))
+    found = rows_of(measured, "doc_id", *MEASURES, "base_failed")
+    assert found == [(at, *measures(text)) for at, text in enumerate(texts)]
+
+
 def test_the_query_measures_every_row_and_keeps_clean_documents(spark, mixed_dir):
     verdicts = queries.quality_verdicts(spark, mixed_dir)
     found = rows_of(verdicts, "doc_id", *MEASURES, "base_failed", "kept")
