@@ -1,5 +1,6 @@
 """The bigrams of one block of texts, and their Kneser-Ney scores given a corpus's tallies."""
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 
 from playmart.llm import arrays
 from playmart.llm.blocks import BLOCK_BYTES, blocks_of
-from playmart.llm.texts import Texts, Words
+from playmart.llm.texts import Texts, Words, xxh64
 
 SCORES = "text_hash BIGINT, n_words BIGINT, perplexity DOUBLE"
 
@@ -16,6 +17,10 @@ _STEPS = 1024
 # What is tallied for each word: the bigrams that it starts, how many distinct ones of those occur
 # once, twice and more often, and the distinct bigrams that it ends. A bigram has only its count.
 TALLIES = 5
+# Words of up to this many bytes are hashed side by side, and longer ones one at a time.
+_SHORT_WORD = 32
+# Texts are scored about this many words at a time, so that the working arrays stay in the cache.
+SCORED_WORDS = 1 << 15
 
 
 class Tokens(NamedTuple):
@@ -29,12 +34,31 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """An unsigned 64-bit hash of all the bytes of each word, the same in every block."""
+    data, offsets = arrays.binary_parts(words.strings)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+
+    def chunks(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return eights[starts] << (64 - 8 * lengths.clip(max=8)).view(np.uint64)
+
+    hashes = arrays.mix(np.ones(1, np.uint64), chunks(starts, lengths)) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        rest = lengths[longer] - done
+        hashes[longer] = arrays.mix(hashes[longer], chunks(starts[longer] + done, rest))
+        longer = longer[rest > 8]
+    hashes[longer] = xxh64(words.strings.take(longer))
+    return arrays.mix(hashes, np.ones(1, np.uint64))
+
+
 def tokens_of(strings: pa.Array) -> Tokens:
     """The words of some texts, which lie between ASCII white space. A null has none."""
     hashes, lengths = [], []
     for part in blocks_of([pa.record_batch([strings], ["text"])], BLOCK_BYTES):
         words = Words(Texts(part.column(0)))
-        hashes.append(words.hashes())
+        hashes.append(word_hashes(words))
         lengths.append(words.counts)
     return tokens_from(np.concatenate(hashes), np.concatenate(lengths))
 
@@ -55,16 +79,29 @@ def _contexts_of(tokens: Tokens) -> np.ndarray:
 class Bigrams:
     """The sorted distinct hashes of a block's ``words``, and those of its bigrams as ``keys``.
 
-    ``before`` and ``after`` are the places of each key's words; word 0 starts a text. Text ``i``
-    consists of the keys at the places ``numbers[offsets[i]:offsets[i + 1]]``.
+    Text ``i`` consists of the keys at the places ``numbers[offsets[i]:offsets[i + 1]]``. ``firsts``
+    and ``seconds`` hold the places of their words in the same order; word 0 starts a text.
     """
 
     def __init__(self, tokens: Tokens):
-        self.words, after, self.offsets = tokens
-        before = _contexts_of(tokens)
+        self.words, self.seconds, self.offsets = tokens
+        self.firsts = _contexts_of(tokens)
         self.keys, self.numbers = ranked(keys_of(tokens))
-        self.before, self.after = np.empty((2, len(self.keys)), np.int32)
-        self.before[self.numbers], self.after[self.numbers] = before, after
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        """The place of each key's first word."""
+        return self._by_key(self.firsts)
+
+    @cached_property
+    def after(self) -> np.ndarray:
+        """The place of each key's second word."""
+        return self._by_key(self.seconds)
+
+    def _by_key(self, places: np.ndarray) -> np.ndarray:
+        result = np.empty(len(self.keys), np.int32)
+        result[self.numbers] = places
+        return result
 
 
 def order_of(keys: np.ndarray) -> np.ndarray:
@@ -166,49 +203,84 @@ def scores(
 
     ``counts`` and ``tallies`` are those of the whole corpus for the block's keys and words.
     """
-    cells, *remaining = _without(found, counts, tallies, left_out)
-    offsets = found.offsets[: len(left_out) + 1]
-    steps = _surprise(*remaining, shared)[cells[: offsets[-1]]]
-    surprise, words = arrays.sums(steps, offsets), np.diff(offsets)
+    asked, lengths = len(left_out), np.diff(found.offsets)
+    left_out = np.append(left_out, np.arange(asked, len(lengths)))
+    freed = sum(shared["discounts"][count] * tallies[:, count] for count in (1, 2, 3))
+    model = _Evidence(counts, tallies[:, 0].copy(), freed, tallies[:, -1].copy())
+    surprise = np.zeros(len(lengths), np.int64)
+    for texts in _scored_together(left_out, lengths):
+        evidence = _without(found, model, texts, left_out[texts], shared["discounts"])
+        offsets = arrays.offsets_of(lengths[texts])
+        surprise[texts] = arrays.sums(_surprise(evidence, shared), offsets)
+    surprise, words = surprise[:asked], lengths[:asked]
     perplexity = pa.array(np.exp(surprise / _STEPS / words.clip(1)), mask=words == 0)
     return pa.table({"text_hash": text_hashes, "n_words": words, "perplexity": perplexity})
 
 
-def _without(
-    found: Bigrams, counts: np.ndarray, tallies: np.ndarray, left_out: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each token's cell, and what ``_surprise`` needs for each cell.
+class _Evidence(NamedTuple):
+    """What the probabilities of bigrams rest on.
 
-    A cell is a bigram together with the text that is left out when it is scored.
+    These are their ``counts``, the ``totals`` that first words start and what discounting has
+    ``freed`` of those, and how many distinct bigrams second words have ``ended``.
     """
-    itself, lengths = np.arange(len(found.offsets) - 1), np.diff(found.offsets)
-    left_out = np.append(left_out, itself[len(left_out) :])
-    cells, numbers = ranked(np.repeat(left_out * len(found.keys), lengths) + found.numbers)
-    own = np.bincount(numbers[np.repeat(left_out == itself, lengths)], minlength=len(cells))
-    texts, bigrams = np.divmod(cells, len(found.keys))
-    first, second = found.before[bigrams], found.after[bigrams]
-    texts *= len(found.words)
-    word_cells, places = ranked(np.concatenate([texts + first, texts + second]))
-    before, after = np.split(places, 2)
-    # The block may hold texts that the model has not counted, which must take nothing below zero.
-    whole = np.maximum(counts[bigrams], own)
-    given = word_tallies(before, after, whole, len(word_cells))
-    given -= word_tallies(before, after, whole - own, len(word_cells))
-    contexts = tallies.take(first, axis=0)
-    contexts -= given.take(before, axis=0)
-    ended = tallies[:, -1].take(second) - given[:, -1].take(after)
-    return numbers, whole - own, contexts, ended.clip(0)
 
+    counts: np.ndarray
+    totals: np.ndarray
+    freed: np.ndarray
+    ended: np.ndarray
 
-def _surprise(
-    counts: np.ndarray, contexts: np.ndarray, ended: np.ndarray, shared: dict
-) -> np.ndarray:
-    """Minus the log-probability of bigrams in ``_STEPS``, given the tallies of their two words."""
-    taken, totals = shared["discounts"], contexts[:, 0]
-    unigram = ended - shared["unigram_discounts"][ended.clip(max=3)] + shared["unigram_floor"]
+
+def _scored_together(left_out: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The texts in lots of about ``SCORED_WORDS``. Those that leave out one text share its lot."""
+    order = order_of(left_out)
+    groups = arrays.run_offsets(left_out[order])[:-1]
+    lots = arrays.offsets_of(lengths[order])[groups] // SCORED_WORDS
+    return np.split(order, groups[arrays.run_offsets(lots)[1:-1]])
+
+
+def _without(
+    found: Bigrams, model: _Evidence, texts: np.ndarray, left_out: np.ndarray, taken: np.ndarray
+) -> _Evidence:
+    """The evidence for each token of ``texts``, less what its text's ``left_out`` gave.
+
+    ``model`` is by the block's keys and words, and ``taken`` are its discounts.
+    """
+    lengths = found.offsets[texts + 1] - found.offsets[texts]
+    tokens, groups = arrays.ranges(found.offsets[texts], lengths), np.repeat(left_out, lengths)
+    keys, first, second = found.numbers[tokens], found.firsts[tokens], found.seconds[tokens]
+    gives = np.repeat(left_out == texts, lengths)
+
+    # A cell is a bigram or a word, together with the text that is left out when it is scored.
+    cells = ranked(groups * len(found.keys) + keys)[1]
+    word_cells = ranked(np.append(groups * len(found.words) + second, left_out * len(found.words)))
+    after, openers = np.split(word_cells[1].astype(np.intp), [len(tokens)])
+    before = np.roll(after, 1)
+    before[arrays.offsets_of(lengths)[:-1][lengths > 0]] = openers[lengths > 0]
+
+    def given(cells: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(cells, amounts).take(cells)
+
+    own = given(cells, gives).astype(np.int64)
+    # The block may hold texts that the model has not counted, which must take nothing below zero.
+    counts = (model.counts.take(keys) - own).clip(0)
+    shares = gives / own.clip(1)
+    discounted = taken.take(counts + own, mode="clip") - taken.take(counts, mode="clip")
+    only_here = np.rint(given(after, shares * (counts == 0))).astype(np.int64)
+    return _Evidence(
+        counts,
+        model.totals.take(first) - given(before, gives),
+        model.freed.take(first) - given(before, shares * discounted),
+        (model.ended.take(second) - only_here).clip(0),
+    )
+
+
+def _surprise(evidence: _Evidence, shared: dict) -> np.ndarray:
+    """Minus the log-probability of each token, in ``_STEPS``."""
+    counts, totals, freed, ended = evidence
+    unigram = ended - shared["unigram_discounts"].take(ended, mode="clip") + shared["unigram_floor"]
     unigram /= shared["distinct_bigrams"]
-    freed = sum(taken[count] * contexts[:, count] for count in (1, 2, 3))
-    interpolated = (counts - taken[counts.clip(max=3)] + freed * unigram) / totals.clip(1)
+    kept = counts - shared["discounts"].take(counts, mode="clip")
+    interpolated = (kept + freed * unigram) / totals.clip(1)
     # Only a context that was never seen has nothing to interpolate.
-    probabilities = np.where(interpolated > 0, interpolated, unigram)
+    probabilities = np.where((totals > 0) & (interpolated > 0), interpolated, unigram)
     return np.rint(-_STEPS * np.log(probabilities)).astype(np.int32)

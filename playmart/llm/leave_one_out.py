@@ -35,9 +35,10 @@ from playmart.llm.token_blocks import (
     encoded,
     single_blocks,
     text_hashes,
+    words_of,
 )
 from playmart.operators.joins import lookup, union_all
-from playmart.session import finished_step, passing_steps, task_count
+from playmart.session import finished_step, passing_steps
 
 SHARD_WORDS = 1 << 21
 # Each step runs in this many parts, whose shuffle files are freed in between. No score changes.
@@ -201,11 +202,11 @@ def _counted(block: Block, turn: int, shard_count: int) -> pa.RecordBatch:
     weights = np.repeat(surplus, np.diff(tokens.offsets))[due] if len(surplus) else None
     shards, offsets = bigrams.split(keys, shard_count)
     counts = varints.pack(np.bincount(places, weights), offsets)
-    return _pieces(block, shards, keys=varints.pack_ascending(keys, offsets), counts=counts)
+    return _pieces(block, shards, keys=varints.pack_hashes(keys, offsets), counts=counts)
 
 
 def _merged_counts(pieces: pa.Table) -> pa.Table:
-    keys, offsets = varints.unpack_ascending(pieces["keys"])
+    keys, offsets = varints.unpack_hashes(pieces["keys"])
     order = bigrams.order_of(keys)
     runs = arrays.run_offsets(keys[order])
     signs = np.repeat(np.where(pieces["block"].to_numpy() < 0, -1, 1), np.diff(offsets))
@@ -233,19 +234,19 @@ def _tallied(block: pa.Table, replies: pa.Table, shard_count: int) -> pa.Table:
 
 def _word_totals(blocks: DataFrame, tallies: DataFrame, division: _Division) -> DataFrame:
     """For each word of each block, its tallies in the corpus."""
-
-    def send(batches: Batches) -> Batches:
-        for block in single_blocks(batches):
-            words = varints.unpack_ascending(block["words"])[0]
-            shards, offsets = bigrams.split(words, division.shards)
-            yield _pieces(block, shards, keys=varints.pack_ascending(words, offsets))
-
     blocks, tallies = (side.coalesce(division.tasks) for side in (blocks, tallies))
-    keys = blocks.select("block", "words").mapInArrow(send, f"{_PIECE}, keys BINARY")
 
     def part(turn: int) -> DataFrame:
-        due = F.col("shard") % ROUNDS == turn
-        left, right = (side.where(due).groupBy("shard") for side in (keys, tallies))
+        def send(batches: Batches) -> Batches:
+            for block in single_blocks(batches):
+                words = words_of(block)
+                words = words[bigrams.shards_of(words, ROUNDS) == turn]
+                shards, offsets = bigrams.split(words, division.shards)
+                yield _pieces(block, shards, keys=varints.pack_hashes(words, offsets))
+
+        keys = blocks.select("block", "words").mapInArrow(send, f"{_PIECE}, keys BINARY")
+        due = F.col("shard").between(turn * division.tasks, (turn + 1) * division.tasks - 1)
+        left, right = keys.groupBy("shard"), tallies.where(due).groupBy("shard")
         return left.cogroup(right).applyInArrow(_merged_tallies, _REPLY)
 
     return union_all(finished_step(part(turn)) for turn in range(ROUNDS))
@@ -253,7 +254,7 @@ def _word_totals(blocks: DataFrame, tallies: DataFrame, division: _Division) ->
 
 def _merged_tallies(pieces: pa.Table, tallies: pa.Table) -> pa.Table:
     pieces, tallies = pieces.sort_by("block"), tallies.sort_by("block")
-    keys, offsets = varints.unpack_ascending(pieces["keys"])
+    keys, offsets = varints.unpack_hashes(pieces["keys"])
     words, places = bigrams.numbered(keys)
     given = varints.unpack(tallies["tallies"])[0].reshape(-1, bigrams.TALLIES)
     totals = [np.bincount(places, column, len(words)) for column in given.T]

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, families, kneser_ney, leave_one_out
+from playmart.llm import arrays, bigrams, families, kneser_ney, leave_one_out
 from playmart.llm.blocks import map_blocks
 from playmart.llm.texts import Texts, Words
 from playmart.llm.token_blocks import store_corpus
@@ -29,6 +29,8 @@ _MEASURED = ", ".join(f"{name} BIGINT" for name in MEASURES)
 _LEAST_SPREAD = 0.25
 # About two standard deviations of one word's log-probability. The mean over a short text is noisy.
 _WORD_NOISE = 8.0
+# Word hashes are well mixed already, so a window's hash is their polynomial in this odd number.
+_WINDOW_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -41,7 +43,8 @@ def _repeated_words(words: Words, word_hashes: np.ndarray) -> np.ndarray:
     numbers = np.pad(word_hashes, (0, REPEAT_WINDOW))
     hashes = words.owners.astype(np.uint64)
     for step in range(REPEAT_WINDOW):
-        hashes = arrays.mix(hashes, numbers[step : step + len(words)])
+        hashes *= _WINDOW_BASE
+        hashes += numbers[step : step + len(words)]
     starts = words.windows(REPEAT_WINDOW)
     ordered = np.sort(hashes := hashes[starts])
     recurring = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
@@ -77,7 +80,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
     def measure(strings: pa.Array) -> list:
         words = Words(texts := Texts(strings))
-        return _measures(texts, words, words.hashes())
+        return _measures(texts, words, bigrams.word_hashes(words))
 
     return _with_base_verdict(map_blocks(docs, ["text"], measure, _MEASURED))
 

@@ -22,10 +22,13 @@ from playmart.session import finished_step
 
 BLOCK_BYTES = 8 << 20
 
-LAYOUT = "codes BINARY, words BINARY, commonest BINARY, lengths BINARY, text_hashes BINARY"
+LAYOUT = (
+    "codes BINARY, commonest BINARY, others BINARY, words BINARY, lengths BINARY, "
+    "text_hashes BINARY"
+)
 
-# A block's commonest words get the codes that pack into one or two bytes.
-_SHORT_CODES = 1 << 14
+# This many of a block's commonest words have codes. Code 0 stands for the next of its ``others``.
+_CODED_WORDS = 1 << 14
 
 Block = pa.Table | pa.RecordBatch
 
@@ -56,7 +59,7 @@ def store_corpus(
             hashes, lengths, described = [], [], []
             for part in blocks_of([block], block_bytes // 8):
                 words = Words(texts := Texts(part["text"]))
-                hashes.append(words.hashes())
+                hashes.append(bigrams.word_hashes(words))
                 lengths.append(words.counts)
                 columns = map(pa.array, describe(texts, words, hashes[-1]), types)
                 described.append(pa.StructArray.from_arrays([*part.columns[1:], *columns], names))
@@ -72,14 +75,16 @@ def store_corpus(
 
 def encoded(tokens: bigrams.Tokens, hashes: np.ndarray) -> pa.RecordBatch:
     """Some texts and their ``hashes`` as one row in the ``LAYOUT``."""
-    commonest = np.argsort(-np.bincount(tokens.places))[:_SHORT_CODES]
-    codes = np.arange(len(tokens.words)) + len(commonest)
-    codes[commonest] = np.arange(len(commonest))
+    commonest = np.argsort(-np.bincount(tokens.places))[:_CODED_WORDS]
+    codes = np.zeros(len(tokens.words), "<u2")
+    codes[commonest] = 1 + np.arange(len(commonest))
+    codes = codes.take(tokens.places)
     return pa.record_batch(
         {
-            "codes": varints.pack(codes[tokens.places]),
-            "words": varints.pack_ascending(tokens.words),
+            "codes": [_byte_planes(codes)],
             "commonest": varints.pack(commonest),
+            "others": [_byte_planes(tokens.places.compress(codes == 0).astype("<i4"))],
+            "words": varints.pack_hashes(tokens.words),
             "lengths": varints.pack(np.diff(tokens.offsets)),
             "text_hashes": [hashes.tobytes()],
         }
@@ -88,12 +93,26 @@ def encoded(tokens: bigrams.Tokens, hashes: np.ndarray) -> pa.RecordBatch:
 
 def decoded(block: Block) -> bigrams.Tokens:
     """The tokens that ``encoded`` was given."""
-    words = varints.unpack_ascending(block["words"])[0]
-    codes, commonest, lengths = (
-        varints.unpack(block[name])[0] for name in ("codes", "commonest", "lengths")
-    )
-    places = np.append(commonest, np.arange(len(words))).astype(np.int32)
-    return bigrams.Tokens(words, places.take(codes), arrays.offsets_of(lengths))
+    commonest, lengths = (varints.unpack(block[name])[0] for name in ("commonest", "lengths"))
+    codes = _from_byte_planes(block["codes"][0].as_buffer(), "<u2")
+    places = np.insert(commonest, 0, 0).astype(np.int32)[codes]
+    places[np.flatnonzero(codes == 0)] = _from_byte_planes(block["others"][0].as_buffer(), "<i4")
+    return bigrams.Tokens(words_of(block), places, arrays.offsets_of(lengths))
+
+
+def _byte_planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: these compress well and decode quickly."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
+
+
+def _from_byte_planes(planes: pa.Buffer, dtype: str) -> np.ndarray:
+    columns = np.split(np.frombuffer(planes, np.uint8), np.dtype(dtype).itemsize)
+    return np.column_stack(columns).ravel().view(dtype)
+
+
+def words_of(block: Block) -> np.ndarray:
+    """The block's sorted distinct word hashes."""
+    return varints.unpack_hashes(block["words"])[0]
 
 
 def text_hashes(block: Block) -> np.ndarray:

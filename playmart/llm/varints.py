@@ -5,9 +5,13 @@ An integer takes seven bits to a byte, lowest first; the top bit says that more
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from playmart.llm import arrays
 
+# The low bytes of a hash, which differ at random even between neighbours in a block's sorted run.
+_RANDOM_BYTES = 5
+
 
 def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     """One byte string for each run of non-negative ``values``; by default they are one run."""
@@ -53,3 +57,38 @@ def unpack_ascending(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, n
     steps, offsets = unpack(strings)
     totals = arrays.offsets_of(steps)
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
+
+
+def pack_hashes(hashes: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
+    """Like ``pack_ascending``, and both smaller and faster for runs of sorted 63-bit hashes.
+
+    A run is its length in four bytes, each hash's low bytes as they are, and the steps of the rest.
+    """
+    offsets = np.array([0, len(hashes)]) if offsets is None else offsets
+    lengths = np.diff(offsets).astype("<u4").view(np.uint8)
+    low = _low_bytes(np.ascontiguousarray(hashes, "<i8")).copy().view(np.uint8)
+    return pc.binary_join_element_wise(
+        arrays.binary_array(lengths, 4 * np.arange(len(offsets))).cast(pa.binary()),
+        arrays.binary_array(low, _RANDOM_BYTES * offsets).cast(pa.binary()),
+        pack_ascending(hashes >> 8 * _RANDOM_BYTES, offsets),
+        b"",
+    )
+
+
+def unpack_hashes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``pack_hashes``."""
+    if isinstance(strings, pa.ChunkedArray):
+        strings = strings.combine_chunks()
+    data, bounds = arrays.binary_parts(strings)
+    lengths = data[bounds[:-1, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
+    starts, sizes = bounds[:-1] + 4, _RANDOM_BYTES * lengths
+    steps = arrays.substrings(data, starts + sizes, bounds[1:] - starts - sizes)
+    hashes, offsets = unpack_ascending(steps)
+    hashes <<= 8 * _RANDOM_BYTES
+    low = arrays.binary_parts(arrays.substrings(data, starts, sizes))[0]
+    _low_bytes(hashes)[:] = low.view(f"V{_RANDOM_BYTES}")
+    return hashes, offsets
+
+
+def _low_bytes(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view([("low", f"V{_RANDOM_BYTES}"), ("high", f"V{8 - _RANDOM_BYTES}")])["low"]

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,7 @@ from playmart.llm import (
     varints,
 )
 from playmart.llm.quality_rules import MEASURES, judge_quality, with_measures
+from playmart.llm.texts import Texts, Words
 from tests.llm.corpus import documents, prose, stored
 from tests.support import frame, rows_of
 
@@ -34,7 +36,8 @@ def test_packed_integers_come_back(runs):
     offsets = arrays.offsets_of([len(run) for run in runs])
     plain = varints.unpack(varints.pack(values, offsets))
     ascending = varints.unpack_ascending(varints.pack_ascending(values, offsets))
-    for found, bounds in (plain, ascending):
+    hashes = varints.unpack_hashes(varints.pack_hashes(values, offsets))
+    for found, bounds in (plain, ascending, hashes):
         assert found.tolist() == values.tolist() and bounds.tolist() == offsets.tolist()
 
 
@@ -47,6 +50,23 @@ def test_keys_are_ordered_stably_even_if_only_their_low_bits_differ(values):
     assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
 
 
+def test_a_word_hash_depends_on_every_byte_and_on_no_neighbour():
+    words = {"a" * length + "\0" * zeros for length in range(1, 70) for zeros in range(10)}
+    words |= {"a" * at + "é" + "a" * rest for at in range(40) for rest in range(40)}
+    words = sorted(words)
+    texts = pa.array([" ".join(words), None, "\n\n".join(reversed(words))])
+    forwards, backwards = np.split(bigrams.word_hashes(Words(Texts(texts))), 2)
+    assert len(set(forwards >> 1)) == len(words) and forwards.tolist() == backwards[::-1].tolist()
+
+
+@pytest.mark.parametrize("distinct", [0, 1, 300, 70_000])
+def test_a_stored_block_gives_its_tokens_back(distinct):
+    text = " ".join(f"w{at} w{at % 7}" for at in range(distinct))
+    tokens = bigrams.tokens_of(pa.array([None, text, "", text[:50]]))
+    found = token_blocks.decoded(token_blocks.encoded(tokens, np.arange(4)))
+    assert [part.tolist() for part in found] == [part.tolist() for part in tokens]
+
+
 def test_discounts_follow_the_published_estimates():
     assert kneser_ney.discounts(np.array([100, 50, 30, 20])) == pytest.approx([0, 0.5, 1.1, 5 / 3])
     assert kneser_ney.discounts(np.array([5, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
@@ -132,6 +152,7 @@ def test_a_corpus_scores_itself_like_the_textbook_model(spark, monkeypatch, bloc
     monkeypatch.setattr(token_blocks, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(leave_one_out, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(leave_one_out, "ROUNDS", rounds)
+    monkeypatch.setattr(bigrams, "SCORED_WORDS", block_bytes // 30)
     many_words = " ".join(f"w{at}" for at in range(17_000))
     texts = [prose(40 + 9 * at, at) for at in range(30)]
     texts += ["odd pair odd pair odd", many_words, "", None]
