@@ -65,7 +65,7 @@ def tokens_of(strings: pa.Array) -> Tokens:
 
 def tokens_from(hashes: np.ndarray, lengths: np.ndarray) -> Tokens:
     """Texts of ``lengths`` words, given the unsigned 64-bit hash of each word."""
-    words, places = numbered(np.insert((hashes >> 1).view(np.int64).clip(1), 0, 0))
+    words, places = ranked(np.insert((hashes >> 1).view(np.int64).clip(1), 0, 0))
     return Tokens(words, places[1:], arrays.offsets_of(lengths))
 
 
@@ -105,21 +105,35 @@ class Bigrams:
 
 
 def order_of(keys: np.ndarray) -> np.ndarray:
-    """The stable ``argsort`` of non-negative keys.
+    """The stable ``argsort`` of non-negative keys."""
+    return sorted_with_order(keys)[0]
+
+
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable ``argsort`` of non-negative keys, and the keys in that order.
 
     Sorting values is several times faster than sorting places, so each key carries its place in its
-    low bits. If that displaces bits of the key, a second sort mends the nearly finished order.
+    low bits. If that displaces bits that mattered, a second sort mends the nearly finished order.
     """
     bits = len(keys).bit_length()
     displaced = max(int(keys.max(initial=0)).bit_length() + bits - 63, 0)
-    order = np.sort(keys >> displaced << bits | np.arange(len(keys))) & ((1 << bits) - 1)
-    return order[np.argsort(keys[order], kind="stable")] if displaced else order
+    order = keys >> displaced
+    order <<= bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << bits) - 1
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        return order[mended], keys[mended]
+    return order, keys
 
 
 def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of non-negative keys, and each key's place among them."""
-    order = order_of(keys)
-    is_new = np.diff(keys := keys[order], prepend=-1) != 0
+    order, keys = sorted_with_order(keys)
+    is_new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
     places = np.empty(len(keys), np.int32)
     places[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return keys.compress(is_new), places
@@ -148,6 +162,19 @@ def keys_of(tokens: Tokens) -> np.ndarray:
     return contexts ^ tokens.words.take(tokens.places)
 
 
+def keys_in_range(tokens: Tokens, number: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens whose ``keys_of`` lie in range ``number`` of ``count``, and those keys.
+
+    The upper half of a key decides its range, so the others' keys are never made whole.
+    """
+    contexts, firsts = _as_context(tokens.words), _contexts_of(tokens)
+    halves = (contexts >> 32).astype(np.int32)[firsts]
+    halves ^= (tokens.words >> 32).astype(np.int32)[tokens.places]
+    low, end = (-(-(at << 31) // count) for at in (number, number + 1))
+    due = np.flatnonzero((halves >= low) & (halves <= end - 1))
+    return due, contexts[firsts.take(due)] ^ tokens.words[tokens.places.take(due)]
+
+
 def shards_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     """Which of ``shard_count`` equal ranges each key lies in."""
     return ((keys >> 32) * shard_count >> 31).astype(np.int32)

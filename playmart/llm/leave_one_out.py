@@ -43,6 +43,8 @@ from playmart.session import finished_step, passing_steps
 SHARD_WORDS = 1 << 21
 # Each step runs in this many parts, whose shuffle files are freed in between. No score changes.
 ROUNDS = 6
+# Every round of counting reads all blocks. It comes first, when there is room for larger rounds.
+COUNTING_ROUNDS = 4
 
 _LAST_BLOCK = 2**63 - 1
 _PIECE = "shard INT, block BIGINT"
@@ -63,7 +65,10 @@ def _divided(rows: DataFrame) -> _Division:
     words, firsts = rows.agg(F.sum("n_words"), F.percentile_approx("block", shares)).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil((words or 0) / SHARD_WORDS / ROUNDS))
-    return _Division(tasks * ROUNDS, tasks, sorted({0, *(firsts or [])[1:], _LAST_BLOCK}))
+    # No shard may lie across two rounds of either kind.
+    step = math.lcm(ROUNDS, COUNTING_ROUNDS)
+    shards = step * math.ceil(tasks * ROUNDS / step)
+    return _Division(shards, tasks, sorted({0, *(firsts or [])[1:], _LAST_BLOCK}))
 
 
 def perplexities(blocks: DataFrame, rows: DataFrame) -> DataFrame:
@@ -189,37 +194,36 @@ def _bigram_counts(blocks: DataFrame, division: _Division) -> DataFrame:
         pieces = blocks.coalesce(division.tasks).mapInArrow(send, layout)
         return pieces.groupBy("shard").applyInArrow(_merged_counts, _REPLY)
 
-    return union_all(finished_step(part(turn)) for turn in range(ROUNDS))
+    return union_all(finished_step(part(turn)) for turn in range(COUNTING_ROUNDS))
 
 
 def _counted(block: Block, turn: int, shard_count: int) -> pa.RecordBatch:
     """The block's keys in this round's range, and how many of each it adds or takes away."""
     tokens = decoded(block)
-    keys = bigrams.keys_of(tokens)
-    due = np.flatnonzero(bigrams.shards_of(keys, ROUNDS) == turn)
-    keys, places = bigrams.ranked(keys[due])
+    due, keys = bigrams.keys_in_range(tokens, turn, COUNTING_ROUNDS)
+    keys, places = bigrams.ranked(keys)
     surplus = varints.unpack(block["surplus"])[0]
     weights = np.repeat(surplus, np.diff(tokens.offsets))[due] if len(surplus) else None
     shards, offsets = bigrams.split(keys, shard_count)
-    counts = varints.pack(np.bincount(places, weights), offsets)
+    counts = varints.pack_small(np.bincount(places, weights), offsets)
     return _pieces(block, shards, keys=varints.pack_hashes(keys, offsets), counts=counts)
 
 
 def _merged_counts(pieces: pa.Table) -> pa.Table:
     keys, offsets = varints.unpack_hashes(pieces["keys"])
-    order = bigrams.order_of(keys)
-    runs = arrays.run_offsets(keys[order])
+    order, keys = bigrams.sorted_with_order(keys)
+    runs = arrays.run_offsets(keys)
     signs = np.repeat(np.where(pieces["block"].to_numpy() < 0, -1, 1), np.diff(offsets))
-    counts = arrays.sums((signs * varints.unpack(pieces["counts"])[0])[order], runs)
+    counts = arrays.sums((signs * varints.unpack_small(pieces["counts"])[0])[order], runs)
     totals = np.empty(len(keys), np.int64)
     totals[order] = np.repeat(2 * counts, np.diff(runs))
     totals[order[runs[:-1]]] += 1
-    return _replies(pieces, varints.pack(totals, offsets), counts)
+    return _replies(pieces, varints.pack_small(totals, offsets), counts)
 
 
 def _totals(replies: pa.Table) -> np.ndarray:
     """The numbers in the replies to one block, in the order of its sorted hashes."""
-    return varints.unpack(replies.sort_by("shard")["totals"])[0]
+    return varints.unpack_small(replies.sort_by("shard")["totals"])[0]
 
 
 def _tallied(block: pa.Table, replies: pa.Table, shard_count: int) -> pa.Table:
@@ -228,13 +232,14 @@ def _tallied(block: pa.Table, replies: pa.Table, shard_count: int) -> pa.Table:
     counts = (totals >> 1) * (totals & 1)
     tallies = bigrams.word_tallies(found.before, found.after, counts, len(found.words))
     shards, offsets = bigrams.split(found.words, shard_count)
-    packed = varints.pack(tallies.ravel(), bigrams.TALLIES * offsets)
+    packed = varints.pack_small(tallies.ravel(), bigrams.TALLIES * offsets)
     return pa.table(_pieces(block, shards, tallies=packed))
 
 
 def _word_totals(blocks: DataFrame, tallies: DataFrame, division: _Division) -> DataFrame:
     """For each word of each block, its tallies in the corpus."""
     blocks, tallies = (side.coalesce(division.tasks) for side in (blocks, tallies))
+    per_round = division.shards // ROUNDS
 
     def part(turn: int) -> DataFrame:
         def send(batches: Batches) -> Batches:
@@ -245,7 +250,7 @@ def _word_totals(blocks: DataFrame, tallies: DataFrame, division: _Division) ->
                 yield _pieces(block, shards, keys=varints.pack_hashes(words, offsets))
 
         keys = blocks.select("block", "words").mapInArrow(send, f"{_PIECE}, keys BINARY")
-        due = F.col("shard").between(turn * division.tasks, (turn + 1) * division.tasks - 1)
+        due = F.col("shard").between(turn * per_round, (turn + 1) * per_round - 1)
         left, right = keys.groupBy("shard"), tallies.where(due).groupBy("shard")
         return left.cogroup(right).applyInArrow(_merged_tallies, _REPLY)
 
@@ -256,10 +261,10 @@ def _merged_tallies(pieces: pa.Table, tallies: pa.Table) -> pa.Table:
     pieces, tallies = pieces.sort_by("block"), tallies.sort_by("block")
     keys, offsets = varints.unpack_hashes(pieces["keys"])
     words, places = bigrams.numbered(keys)
-    given = varints.unpack(tallies["tallies"])[0].reshape(-1, bigrams.TALLIES)
+    given = varints.unpack_small(tallies["tallies"])[0].reshape(-1, bigrams.TALLIES)
     totals = [np.bincount(places, column, len(words)) for column in given.T]
     totals = np.column_stack(totals).astype(np.int64)
-    packed = varints.pack(totals[places].ravel(), bigrams.TALLIES * offsets)
+    packed = varints.pack_small(totals[places].ravel(), bigrams.TALLIES * offsets)
     return _replies(pieces, packed, totals[:, -1])
 
 

@@ -1,5 +1,7 @@
 """MinHash signatures of word trigrams (Broder, 1997)."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,10 +11,22 @@ LENGTH = 96
 
 _SEEDS = np.arange(1, LENGTH + 1, dtype=np.uint64)
 _MULTIPLIERS = arrays.mix(_SEEDS, _SEEDS).astype(np.uint32) | 1
+# Texts are signed about this many words at a time, so that their trigrams stay in the cache.
+_LOT_WORDS = 1 << 16
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each text's MinHash from its words' ``hashes``, in two bytes a value; zeros without words."""
+    lots = pairwise(arrays.run_offsets(offsets[:-1] // _LOT_WORDS))
+    least = np.zeros((len(offsets) - 1, LENGTH), np.uint16)
+    for first, end in lots:
+        bounds = offsets[first : end + 1]
+        least[first:end] = _least(hashes[bounds[0] : bounds[-1]], bounds - bounds[0])
+    data = least.ravel().view(np.uint8)
+    return arrays.binary_array(data, np.arange(len(least) + 1) * 2 * LENGTH).cast(pa.binary())
+
+
+def _least(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     trigrams = hashes
     for _ in range(2):
         before = np.insert(trigrams, 0, 0)
@@ -23,5 +37,4 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     least = np.zeros((len(filled), LENGTH), np.uint32)
     for at, multiplier in enumerate(_MULTIPLIERS):
         least[filled, at] = np.minimum.reduceat(np.multiply(trigrams, multiplier, permuted), starts)
-    data = least.astype(np.uint16).ravel().view(np.uint8)
-    return arrays.binary_array(data, np.arange(len(least) + 1) * 2 * LENGTH).cast(pa.binary())
+    return least

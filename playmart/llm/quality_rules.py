@@ -54,10 +54,13 @@ def _repeated_words(words: Words, word_hashes: np.ndarray) -> np.ndarray:
 
 
 def _measures(texts: Texts, words: Words, hashes: np.ndarray) -> list:
+    def counted(marks: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(marks), texts.offsets))
+
     return [
         words.counts,
-        arrays.sums(words.inside & texts.character_starts(), texts.offsets),
-        arrays.sums(texts.among(SYMBOLS), texts.offsets),
+        arrays.sums(words.ends - words.starts, words.offsets) - counted(~texts.character_starts()),
+        counted(texts.among(SYMBOLS)),
         [_repeated_lines(text) for text in texts.byte_strings()],
         _repeated_words(words, hashes),
     ]

@@ -31,9 +31,7 @@ def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
 
 def unpack(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all the runs, and the runs' offsets."""
-    if isinstance(strings, pa.ChunkedArray):
-        strings = strings.combine_chunks()
-    data, bounds = arrays.binary_parts(strings)
+    data, bounds = _bytes_of(strings)
     lasts = np.flatnonzero(data < 128)
     lengths = np.diff(lasts, prepend=-1)
     values = data[lasts].astype(np.int64)
@@ -43,18 +41,70 @@ def unpack(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return values, np.searchsorted(lasts, bounds)
 
 
+def _bytes_of(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    if isinstance(strings, pa.ChunkedArray):
+        strings = strings.combine_chunks()
+    return arrays.binary_parts(strings)
+
+
+def pack_small(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
+    """The same bytes as ``pack``: faster if most values are below 128, and otherwise slower."""
+    values = values.astype(np.uint64)
+    offsets = np.array([0, len(values)]) if offsets is None else offsets
+    # Only values of several bytes are taken apart, into the bytes that lead up to their last.
+    lasts, longer = values.astype(np.uint8), np.flatnonzero(values > 127)
+    rest = values[longer]
+    width = (int(rest.max(initial=1)).bit_length() - 1) // 7
+    digits, used = np.empty((len(rest), width), np.uint8), np.empty((len(rest), width), bool)
+    extra = np.zeros(len(rest), np.uint8)
+    for place in range(width):
+        digits[:, place] = rest >> 7 * place
+        used[:, place] = more = rest >= 128 << 7 * place
+        extra += more
+    lasts[longer] = rest >> 7 * extra
+    added = arrays.offsets_of(extra)
+    data, is_last = (np.ones(len(values) + added[-1], kind) for kind in (np.uint8, bool))
+    leading = np.repeat(longer, extra) + np.arange(added[-1])
+    data[leading], is_last[leading] = digits.compress(used.ravel()) | 128, False
+    data[is_last] = lasts
+    bounds = offsets + added[np.searchsorted(longer, offsets)]
+    return arrays.binary_array(data, bounds).cast(pa.binary())
+
+
+def unpack_small(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The same values as ``unpack``: faster if most are below 128, and otherwise slower."""
+    data, bounds = _bytes_of(strings)
+    leading = np.flatnonzero(data > 127)
+    values = data.compress(data < 128).astype(np.int64)
+    runs = arrays.run_offsets(owners := leading - np.arange(len(leading)))
+    longer, ends, extra = owners[runs[:-1]], runs[1:], np.diff(runs)
+    digits = data[leading] & 127
+    for place in range(1, extra.max(initial=0) + 1):
+        values[longer] = values[longer] << 7 | digits[ends - place]
+        more = np.flatnonzero(extra > place)
+        longer, ends, extra = longer[more], ends[more], extra[more]
+    return values, bounds - np.searchsorted(leading, bounds)
+
+
 def pack_ascending(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     """Like ``pack`` for runs that ascend, of which only the steps are stored."""
+    return pack(_steps(values, offsets), offsets)
+
+
+def unpack_ascending(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``pack_ascending``."""
+    return _climbed(*unpack(strings))
+
+
+def _steps(values: np.ndarray, offsets: np.ndarray | None) -> np.ndarray:
     steps = np.diff(values, prepend=0)
     if offsets is not None:
         firsts = offsets[offsets < len(values)]
         steps[firsts] = values[firsts]
-    return pack(steps, offsets)
+    return steps
 
 
-def unpack_ascending(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of ``pack_ascending``."""
-    steps, offsets = unpack(strings)
+def _climbed(steps: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     totals = arrays.offsets_of(steps)
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
 
@@ -70,20 +120,18 @@ def pack_hashes(hashes: np.ndarray, offsets: np.ndarray | None = None) -> pa.Arr
     return pc.binary_join_element_wise(
         arrays.binary_array(lengths, 4 * np.arange(len(offsets))).cast(pa.binary()),
         arrays.binary_array(low, _RANDOM_BYTES * offsets).cast(pa.binary()),
-        pack_ascending(hashes >> 8 * _RANDOM_BYTES, offsets),
+        pack_small(_steps(hashes >> 8 * _RANDOM_BYTES, offsets), offsets),
         b"",
     )
 
 
 def unpack_hashes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``pack_hashes``."""
-    if isinstance(strings, pa.ChunkedArray):
-        strings = strings.combine_chunks()
-    data, bounds = arrays.binary_parts(strings)
+    data, bounds = _bytes_of(strings)
     lengths = data[bounds[:-1, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
     starts, sizes = bounds[:-1] + 4, _RANDOM_BYTES * lengths
     steps = arrays.substrings(data, starts + sizes, bounds[1:] - starts - sizes)
-    hashes, offsets = unpack_ascending(steps)
+    hashes, offsets = _climbed(*unpack_small(steps))
     hashes <<= 8 * _RANDOM_BYTES
     low = arrays.binary_parts(arrays.substrings(data, starts, sizes))[0]
     _low_bytes(hashes)[:] = low.view(f"V{_RANDOM_BYTES}")

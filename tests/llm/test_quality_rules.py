@@ -37,7 +37,9 @@ def test_packed_integers_come_back(runs):
     plain = varints.unpack(varints.pack(values, offsets))
     ascending = varints.unpack_ascending(varints.pack_ascending(values, offsets))
     hashes = varints.unpack_hashes(varints.pack_hashes(values, offsets))
-    for found, bounds in (plain, ascending, hashes):
+    assert varints.pack_small(values, offsets) == varints.pack(values, offsets)
+    small = varints.unpack_small(varints.pack(values, offsets))
+    for found, bounds in (plain, ascending, hashes, small):
         assert found.tolist() == values.tolist() and bounds.tolist() == offsets.tolist()
 
 
@@ -67,6 +69,16 @@ def test_a_stored_block_gives_its_tokens_back(distinct):
     assert [part.tolist() for part in found] == [part.tolist() for part in tokens]
 
 
+@pytest.mark.parametrize("count", [1, 4, 7])
+def test_the_ranges_of_keys_are_those_of_the_shards(count):
+    tokens = bigrams.tokens_of(pa.array([prose(3000, 1), None, prose(20, 2)]))
+    keys = bigrams.keys_of(tokens)
+    for number in range(count):
+        due, found = bigrams.keys_in_range(tokens, number, count)
+        assert due.tolist() == np.flatnonzero(bigrams.shards_of(keys, count) == number).tolist()
+        assert found.tolist() == keys[due].tolist()
+
+
 def test_discounts_follow_the_published_estimates():
     assert kneser_ney.discounts(np.array([100, 50, 30, 20])) == pytest.approx([0, 0.5, 1.1, 5 / 3])
     assert kneser_ney.discounts(np.array([5, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
@@ -152,6 +164,7 @@ def test_a_corpus_scores_itself_like_the_textbook_model(spark, monkeypatch, bloc
     monkeypatch.setattr(token_blocks, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(leave_one_out, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(leave_one_out, "ROUNDS", rounds)
+    monkeypatch.setattr(leave_one_out, "COUNTING_ROUNDS", 2 * rounds - 1)
     monkeypatch.setattr(bigrams, "SCORED_WORDS", block_bytes // 30)
     many_words = " ".join(f"w{at}" for at in range(17_000))
     texts = [prose(40 + 9 * at, at) for at in range(30)]
