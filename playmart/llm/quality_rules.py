@@ -4,6 +4,8 @@ A text is scored by the rest of the corpus, without its own copies. Far above it
 perplexity it is noise; far below, it is made of stock phrases.
 """
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,8 @@ _MEASURED = ", ".join(f"{name} BIGINT" for name in MEASURES)
 
 # Keeps the band of a language with few or very similar texts from shrinking to a point, in nats.
 _LEAST_SPREAD = 0.25
+_LOWER_TAIL = 0.05
+_TAIL_TO_QUARTILE = NormalDist().inv_cdf(0.25) / NormalDist().inv_cdf(_LOWER_TAIL)
 # About two standard deviations of one word's log-probability. The mean over a short text is noisy.
 _WORD_NOISE = 8.0
 # Word hashes are well mixed already, so a window's hash is their polynomial in this odd number.
@@ -92,15 +96,19 @@ def perplexity_bands(scored: DataFrame, fence: float) -> DataFrame:
     """The ``lower`` and ``upper`` perplexity of each ``lang``.
 
     Both lie ``fence`` spreads of log-perplexity from the median, in which each ``family`` counts
-    once. Passages that many texts share stretch the lower side, so the spread is the distance to
-    the upper quartile.
+    once. Each side has its own spread. Above, it is the distance to the quartile. Below, good texts
+    that quote a shared passage form a long tail, so it is taken from the ``_LOWER_TAIL`` quantile,
+    and scaled so that the two agree on a normal distribution. If more than that share of a
+    language's families are stock phrases, they count as usual for it.
     """
     nats = F.round(F.log(F.min_by("perplexity", "text_hash")), 2).alias("nats")
     histogram = scored.groupBy("lang", "family").agg(nats).groupBy("lang", "nats").count()
-    median, quartile = (F.percentile("nats", share, F.col("count")) for share in (0.5, 0.75))
-    reach = fence * F.greatest(quartile - median, F.lit(_LEAST_SPREAD))
+    shares = _LOWER_TAIL, 0.5, 0.75
+    tail, median, quartile = (F.percentile("nats", share, F.col("count")) for share in shares)
+    spreads = (median - tail) * _TAIL_TO_QUARTILE, quartile - median
+    below, above = (fence * F.greatest(spread, F.lit(_LEAST_SPREAD)) for spread in spreads)
     return histogram.groupBy("lang").agg(
-        F.exp(median - reach).alias("lower"), F.exp(median + reach).alias("upper")
+        F.exp(median - below).alias("lower"), F.exp(median + above).alias("upper")
     )
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from playmart.llm import (
     token_blocks,
     varints,
 )
-from playmart.llm.quality_rules import MEASURES, judge_quality, with_measures
+from playmart.llm.quality_rules import MEASURES, judge_quality, perplexity_bands, with_measures
 from playmart.llm.texts import Texts, Words
 from tests.llm.corpus import documents, prose, stored
 from tests.support import frame, rows_of
@@ -259,6 +260,21 @@ def test_each_language_has_its_own_band_on_both_sides(spark):
     assert rows_of(verdicts.where(~F.col("kept")), "doc_id") == [(-2,)] * 10 + [(-1,)]
 
 
+def test_a_long_lower_tail_widens_only_the_lower_side_of_its_language(spark):
+    normal = [NormalDist(9, 0.5).inv_cdf((at + 0.5) / 1000) for at in range(1000)]
+    tailed = [*np.linspace(6, 8, 100).tolist(), *normal[100:]]
+    rows = [
+        (lang, at, at, math.exp(nats))
+        for lang, values in (("normal", normal), ("tailed", tailed))
+        for at, nats in enumerate(values)
+    ]
+    scored = frame(spark, "lang STRING, family BIGINT, text_hash BIGINT, perplexity DOUBLE", rows)
+    bands = rows_of(perplexity_bands(scored, 4), "lang", "lower", "upper")
+    (low, high), (tailed_low, tailed_high) = np.log([band[1:] for band in bands])
+    assert 9 - low == pytest.approx(high - 9, abs=0.05) and tailed_high == pytest.approx(high)
+    assert 5 < tailed_low < min(tailed)
+
+
 def test_copies_neither_save_junk_and_templates_nor_condemn_prose(spark):
     # The junk and the template are made up for the test.
     draw = random.Random(2)
