@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     output_rows,
+    plan_of,
     rows_of,
     sql_rows,
     stop,
@@ -123,6 +124,16 @@ def test_a_large_catalogue_does_not_cut_histories_into_pairs(spark, monkeypatch)
         track_neighbours(listens, block_size=20)
 
 
+def test_passes_share_one_shuffle_of_tiles_and_change_no_neighbour(spark, monkeypatch):
+    listens = _skewed_listens(4)
+    monkeypatch.setattr(colistening, "TASK_PAIRS", 5000)
+    found = track_neighbours(frame(spark, LISTENS, listens), k=3, block_size=300)
+    assert_same_rows(sorted(map(tuple, found.collect())), _brute_force_neighbours(listens, 3))
+    plan = plan_of(found).split("Initial Plan")[0]
+    tiles = [line for line in plan.splitlines() if "direct_shuffle_partition_id(task" in line]
+    assert sum("ReusedExchange" in line for line in tiles) == len(tiles) - 1 > 0
+
+
 def test_first_unplayed_is_exact_however_much_has_been_played(spark):
     draw, tracks = random.Random(5), [f"t{number:03}" for number in range(100)]
     histories = [[], tracks, tracks[:97], tracks[:40], tracks[1::2], tracks[3:]]
