@@ -43,6 +43,21 @@ def test_repeats_after_a_restart_are_dropped_and_late_plays_are_kept(spark, out,
     assert rows_of(stored, "track_id", "played_at") == [("a", long_ago), ("a", today)]
 
 
+def test_a_stream_with_state_writes_one_file_for_each_small_day(spark, out, deliver):
+    plays = [(user, "a", datetime(2025, 1, day)) for user in range(100) for day in (1, 2, 3)]
+    deliver(sinks.PlayDedup(spark, out), *plays)
+    stored = sinks.PlayDedup(spark, out).read()
+    assert stored.count() == 300 and len(stored.inputFiles()) == 3
+
+
+def test_state_has_one_partition_per_core(spark, out, deliver, configure, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", str(cores + 3))
+    deliver(sinks.PlayDedup(spark, out), (1, "a", datetime(2025, 1, 1)))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+
+
 def test_bounded_state_drops_recent_repeats_and_the_table_the_rest(spark, tmp_path, monkeypatch):
     def run(*polls: tuple[int, range]) -> int:
         rows = [
