@@ -5,11 +5,14 @@ Datasets" (2008): least squares that alternate between tracks and users.
 
 An id's normal equations are a sum over its ratings. One with very many is divided into parts that
 different tasks sum, and is then solved once, so the model does not depend on the division.
+
+Ids are solved in large blocks. A vector of the other side goes once to each block that needs it,
+however many ratings there use it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,9 @@ from playmart.operators.joins import lookup
 from playmart.operators.nearest import largest_products
 from playmart.operators.recommend import LIST_LENGTH
 from playmart.operators.sparse_rows import as_lists, hashed_noise
-from playmart.session import checkpoint, scratch_table, task_count
+from playmart.session import checkpoint, finished_step, scratch_table
+
+BLOCK_RATINGS = 3_000_000
 
 # Popularity is one more factor, which every user has this much of. Keeping it about as large as
 # the learned factors keeps the length bounds of the search tight.
@@ -69,6 +74,41 @@ class FactorModel:
         return best.toDF("user_id", "rec_rank", "track_id", "score")
 
 
+@dataclass(frozen=True)
+class RatingBlocks:
+    """One side's ratings as ``lists`` in ``count`` blocks, and the ``routes`` of the other side.
+
+    A route names the ``blocks`` that need the vector of an ``id``.
+    """
+
+    lists: DataFrame
+    routes: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame, side: str, other: str, confidence: float) -> "RatingBlocks":
+        """Blocks of about ``BLOCK_RATINGS`` at most, and at least one for each core."""
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(ratings.count() / BLOCK_RATINGS), cores)
+        rows = ratings.select(
+            F.col(side).alias("id"),
+            hash_bucket(f"{side}_part", F.lit(count)).alias("block"),
+            F.struct(other, (confidence * F.col("rating")).alias("confidence")).alias("entry"),
+        )
+        entries = F.collect_list("entry")
+        lists = rows.groupBy("id", "block").agg(
+            entries[other].alias("others"), entries["confidence"].alias("confidences")
+        )
+        lists = finished_step(lists)
+        divided = scratch_table(lists.groupBy("id").count().where("count > 1"))
+        needs = lists.select("block", F.explode("others").alias("id"))
+        return cls(
+            lists.join(divided, "id", "left").withColumn("is_whole", F.isnull("count")),
+            finished_step(needs.groupBy("id").agg(F.collect_set("block").alias("blocks"))),
+            count,
+        )
+
+
 def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     """Fit the model to ``user_counts`` by track, given as a stored table or a checkpoint."""
     users = _numbered(counts, "user_id", settings.max_partners)
@@ -90,9 +130,11 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     ratings = ratings.withColumn("rating", F.log1p("playcount"))
     ratings = scratch_table(ratings.drop(*counts.columns))
     user_factors = _starting_factors(users, settings)
+    by_track = track_parts > 1, RatingBlocks.of(ratings, "item", "user", settings.confidence)
+    by_user = user_parts > 1, RatingBlocks.of(ratings, "user", "item", settings.confidence)
     for _ in range(settings.iterations):
-        track_factors = solve_side(ratings, "item", "user", user_factors, settings, track_parts > 1)
-        user_factors = solve_side(ratings, "user", "item", track_factors, settings, user_parts > 1)
+        track_factors = solve_side(ratings, "item", "user", user_factors, settings, *by_track)
+        user_factors = solve_side(ratings, "user", "item", track_factors, settings, *by_user)
 
     share = F.col("partners") / user_count
     popularity = share * settings.popularity / _USER_POPULARITY_FACTOR
@@ -109,33 +151,36 @@ def solve_side(
     fixed: DataFrame,
     settings: FactorSettings,
     is_divided: bool = True,
+    blocks: RatingBlocks | None = None,
 ) -> DataFrame:
     """The best ``vector`` for each ``id`` of one side, given the ``fixed`` ones of the other.
 
     The result does not depend on how the column ``<side>_part`` divides an id's ratings. Unless
-    some id ``is_divided``, the sums need no shuffle to be put together.
+    some id ``is_divided``, the sums need no shuffle to be put together. Steps that solve the same
+    side can share its ``blocks``.
     """
     cells = fixed.select("vector").mapInArrow(least_squares.gram_matrix, "place LONG, value DOUBLE")
     gram = np.array(sorted(cells.groupBy("place").sum("value").collect()))[:, 1]
-    solve = partial(
-        least_squares.solutions,
-        gram=gram.reshape(settings.rank, settings.rank),
-        regularisation=settings.regularisation,
-    )
-    terms = lookup(ratings, fixed.withColumnRenamed("id", other), [other], "inner").select(
-        F.col(side).alias("id"),
-        F.col(f"{side}_part").alias("part"),
-        (settings.confidence * F.col("rating")).alias("confidence"),
-        "vector",
-    )
-    tasks, solved = task_count(ratings.sparkSession), "id LONG, vector ARRAY<DOUBLE>"
-    parts = terms.repartition(tasks, "part").sortWithinPartitions("id").drop("part")
+    system = gram.reshape(settings.rank, settings.rank), settings.regularisation
+
+    def solve_block(lists: pa.Table, vectors: pa.Table) -> pa.Table:
+        return least_squares.block_solutions(lists, vectors, *system)
+
+    def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return least_squares.solutions(batches, *system)
+
+    blocks = blocks or RatingBlocks.of(ratings, side, other, settings.confidence)
+    sent = fixed.join(blocks.routes, "id").withColumn("block", F.explode("blocks")).drop("blocks")
+    dealt = (rows.repartitionById(blocks.count, "block") for rows in (blocks.lists, sent))
+    lists, vectors = (rows.groupBy("block") for rows in dealt)
+    layout = "id LONG, values ARRAY<DOUBLE>, is_whole BOOLEAN"
+    found = finished_step(lists.cogroup(vectors).applyInArrow(solve_block, layout))
+    solved = found.where("is_whole").select("id", F.col("values").alias("vector"))
     if not is_divided:
-        equations = least_squares.partial_equations
-        return scratch_table(parts.mapInArrow(lambda batches: solve(equations(batches)), solved))
-    sums = parts.mapInArrow(least_squares.partial_equations, "id LONG, equations ARRAY<DOUBLE>")
-    by_id = sums.repartition(tasks, "id").sortWithinPartitions("id")
-    return scratch_table(by_id.mapInArrow(solve, solved))
+        return solved
+    sums = found.where("NOT is_whole").select("id", F.col("values").alias("equations"))
+    by_id = sums.repartition("id").sortWithinPartitions("id")
+    return solved.union(scratch_table(by_id.mapInArrow(solve_sums, solved.schema)))
 
 
 def _numbered(counts: DataFrame, id_column: str, max_partners: int) -> DataFrame:

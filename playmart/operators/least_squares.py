@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from playmart.operators.sparse_rows import Rows, as_lists, summed
@@ -19,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# The ratings whose outer products are held at a time.
+_RATINGS = 2048
+
 
 def gram_matrix(batches: Batches) -> Batches:
     """The sum of the outer products of all ``vector`` values, one row per ``place`` in it."""
@@ -26,6 +30,32 @@ def gram_matrix(batches: Batches) -> Batches:
     yield pa.record_batch({"place": np.arange(np.size(total)), "value": np.ravel(total) * 1.0})
 
 
+def block_solutions(
+    lists: pa.Table, fixed: pa.Table, gram: np.ndarray, regularisation: float
+) -> pa.Table:
+    """The ``values`` of each ``id`` in a block: its vector if it ``is_whole``, else its equations.
+
+    ``lists`` hold the ``others`` that an id rated and its ``confidences``; ``fixed`` their vectors.
+    """
+
+    def terms(rows: pa.Table) -> Batches:
+        ids = rows["id"].take(pc.list_parent_indices(rows["others"])).to_numpy()
+        places = pc.index_in(pc.list_flatten(rows["others"]), fixed["id"]).to_numpy()
+        confidences = pc.list_flatten(rows["confidences"]).to_numpy()
+        for start in range(0, len(ids), _RATINGS):
+            due = slice(start, start + _RATINGS)
+            columns = [ids[due], confidences[due], vectors.take(places[due])]
+            yield pa.record_batch(columns, ["id", "confidence", "vector"])
+
+    vectors, found = fixed["vector"].combine_chunks(), []
+    for is_whole in lists["is_whole"].unique().to_pylist():
+        sums = partial_equations(terms(lists.filter(pc.equal(lists["is_whole"], is_whole))))
+        for batch in solutions(sums, gram, regularisation) if is_whole else sums:
+            columns = [*batch.columns, pa.repeat(is_whole, len(batch))]
+            found.append(pa.record_batch(columns, ["id", "values", "is_whole"]))
+    return pa.Table.from_batches(found)
+
+
 def partial_equations(batches: Batches) -> Batches:
     """The ``equations`` of each ``id``, from sorted rows of ``confidence`` and ``vector``."""
 
