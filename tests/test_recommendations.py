@@ -134,6 +134,20 @@ def test_passes_share_one_shuffle_of_tiles_and_change_no_neighbour(spark, monkey
     assert sum("ReusedExchange" in line for line in tiles) == len(tiles) - 1 > 0
 
 
+def test_more_shuffle_partitions_do_not_send_histories_to_more_tiles(spark, configure, monkeypatch):
+    def count_rows(tiles, _min_common):
+        assert tiles.count() <= 100 * 15
+        raise Stopped
+
+    user = F.col("id") % 100
+    track = ((F.floor(F.col("id") / 100) + 20 * user) % 2000).cast("string")
+    listens = spark.range(100 * 40).select(user, track).toDF("user_id", "track_id")
+    configure("spark.sql.shuffle.partitions", "50")
+    monkeypatch.setattr(colistening, "_similarities", count_rows)
+    with pytest.raises(Stopped):
+        track_neighbours(listens, block_size=20)
+
+
 def test_first_unplayed_is_exact_however_much_has_been_played(spark):
     draw, tracks = random.Random(5), [f"t{number:03}" for number in range(100)]
     histories = [[], tracks, tracks[:97], tracks[:40], tracks[1::2], tracks[3:]]
