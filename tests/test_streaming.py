@@ -140,6 +140,20 @@ def test_a_late_play_rewrites_only_its_own_day_of_charts(spark, out):
     assert "2025-01-02" in replaced and rows_of(chart.read(), "playcount") == [(1,), (1,), (2,)]
 
 
+def test_a_batch_notes_only_its_windows_and_leaves_the_others_of_its_day(spark, out, monkeypatch):
+    def watched(rows, store=sinks.scratch_table):
+        noted.append(rows.count())
+        return store(rows)
+
+    noted, noon, evening = [], datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 20)
+    monkeypatch.setattr(sinks, "scratch_table", watched)
+    chart = sinks.LiveChart(spark, out, "track_id", track_records, "15 minutes", "5 minutes", 1)
+    chart(_history(spark, (1, "z", evening), *[(1, f"t{at}", noon) for at in range(40)]))
+    chart(_history(spark, (2, "t7", noon)))
+    assert noted == [6, 3]
+    assert rows_of(chart.read(), "track_id", "playcount") == [("t7", 2)] * 3 + [("z", 1)] * 3
+
+
 def test_live_jobs_can_share_their_folders(spark, awkward_dir, tmp_path, out):
     inbox = str(tmp_path / "inbox")
     spark.read.parquet(f"{awkward_dir}/user_history.parquet").write.parquet(inbox)
