@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.operators import cell_tree
+from playmart.operators import cell_tree, nearest
 from playmart.operators.factors import FactorModel
 from playmart.operators.nearest import largest_products, most_similar
 from playmart.operators.vector_cells import NO_FLOOR, DirectionCells
 from playmart.plans.recommendations import AUDIO_REACH
-from tests.support import assert_approximates, assert_same_rows, frame, rows_of
+from tests.support import Stopped, assert_approximates, assert_same_rows, frame, rows_of
 from tests.vectors import best, cosines, vector_table
 
 
@@ -33,6 +34,22 @@ def test_full_reach_is_exact_when_a_third_of_the_vectors_are_copies(spark, monke
     assert_same_rows(rows_of(found), best(scores, 10))
 
 
+def test_sibling_cells_are_searched_in_one_task(spark, monkeypatch):
+    def watched(*sides_and_keys, **options):
+        tiles = cell_tree.cogrouped(*sides_and_keys, **options)
+        cells = tiles.applyInArrow(lambda probes, _: probes.select(["cell"]), "cell long")
+        placed.update(rows_of(cells.withColumn("task", F.spark_partition_id())))
+        raise Stopped
+
+    placed, table = set(), vector_table(spark, np.random.default_rng(6).standard_normal((800, 4)))
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 5)
+    monkeypatch.setattr(nearest, "cogrouped", watched)
+    with pytest.raises(Stopped):
+        most_similar(table, table, 3, cell_size=50)
+    parents = {cell // 5 for cell, _ in placed}
+    assert len({(cell // 5, task) for cell, task in placed}) == len(parents) < len(placed)
+
+
 def test_excluded_pairs_are_replaced_by_the_next_best(spark):
     draw = np.random.default_rng(2)
     queries, items = draw.standard_normal((150, 3)), draw.standard_normal((400, 3))
