@@ -143,3 +143,20 @@ def output_rows(result: DataFrame, node: str) -> list[int]:
 
     result.collect()
     return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
+def shuffled(result: DataFrame, *columns: str, unit: str = "Records") -> int:
+    """Run ``result``, and add up the records or bytes of its shuffles with all ``columns``."""
+
+    def walk(plan) -> Iterator[int]:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from walk(plan.plan())
+        elif plan.nodeName() == "Exchange" and set(columns) <= set(plan.schema().fieldNames()):
+            yield plan.metrics().apply(f"shuffle{unit}Written").value()
+        for at in range(plan.children().size()):
+            yield from walk(plan.children().apply(at))
+
+    result.collect()
+    return sum(walk(result._jdf.queryExecution().executedPlan()))
