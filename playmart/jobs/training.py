@@ -55,7 +55,7 @@ def retrain(
 
     Returns one row with the model's hit rate beside that of recommending the most played tracks.
     """
-    backtest = Backtest.split(plays, cutoff)
+    backtest = Backtest.split(plays, cutoff, numbered=True)
     trial = train(backtest.training, settings)
     trial = replace(trial, users=trial.users.join(backtest.judged_users(), "user_id", "left_semi"))
     baseline = backtest.accuracy(backtest.popularity_baseline()).first()

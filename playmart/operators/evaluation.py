@@ -11,6 +11,7 @@ from playmart.functions.text import name_key, name_keys
 from playmart.functions.times import moment
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.recommend import LIST_LENGTH, popular
+from playmart.operators.track_numbers import by_id, by_number, with_numbers
 from playmart.session import checkpoint, scratch_table
 
 # The variety that a recommender is expected to reach.
@@ -22,16 +23,21 @@ MIN_ARTISTS_COVERED = 1000
 class Backtest:
     """Play counts per user and track: ``overall``, and for ``training`` before the cut-off.
 
-    ``relevant`` holds the tracks that training users first played from the cut-off on.
+    ``relevant`` holds the tracks that training users first played from the cut-off on. If there
+    are ``ids``, their numbers stand for the tracks there, in ``training`` and in the judged lists.
     """
 
     overall: DataFrame
     training: DataFrame
     relevant: DataFrame
+    ids: DataFrame | None = None
 
     @classmethod
-    def split(cls, plays: DataFrame, cutoff: date) -> "Backtest":
-        """Count track plays on both sides of ``cutoff`` in one pass."""
+    def split(cls, plays: DataFrame, cutoff: date, *, numbered: bool = False) -> "Backtest":
+        """Count track plays on both sides of ``cutoff`` in one pass.
+
+        Recommenders that learn from plays alone shuffle far less if the tracks are ``numbered``.
+        """
         pair, earlier = ["user_id", "track_id"], F.col("earlier")
         counts = scratch_table(
             plays.groupBy(*pair).agg(
@@ -39,11 +45,15 @@ class Backtest:
                 F.count_if(F.col("played_at") < moment(cutoff)).alias("earlier"),
             )
         )
+        overall, ids = counts.drop("earlier"), None
+        if numbered:
+            ids = with_numbers(counts.select("track_id").distinct())
+            counts = scratch_table(by_number(counts, ids))
         training = counts.where(earlier > 0).select(*pair, earlier.alias("playcount"))
         known_users = training.select("user_id").distinct()
         discoveries = counts.where(earlier == 0).select(*pair)
         relevant = lookup(discoveries, known_users, ["user_id"], "left_semi")
-        return cls(counts.drop("earlier"), training, scratch_table(relevant))
+        return cls(overall, training, scratch_table(relevant), ids)
 
     def judged_users(self) -> DataFrame:
         """The users that have a relevant track."""
@@ -81,7 +91,8 @@ class Backtest:
 
         def measure(name: str, lists: DataFrame) -> DataFrame:
             lists, strategy = checkpoint(lists.select("user_id", "track_id")), F.lit(name)
-            variety = coverage(lists, tracks).select(F.struct("*")).scalar().alias("variety")
+            offered = lists if self.ids is None else by_id(lists.select("track_id"), self.ids)
+            variety = coverage(offered, tracks).select(F.struct("*")).scalar().alias("variety")
             figures = self.accuracy(lists).select(strategy.alias("strategy"), "*", variety)
             return figures.select("*", "variety.*").drop("variety")
 

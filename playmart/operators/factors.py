@@ -12,7 +12,7 @@ however many ratings there use it.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +108,10 @@ class RatingBlocks:
             count,
         )
 
+    def bound_for(self, other: "RatingBlocks") -> "RatingBlocks":
+        """These blocks, with each list naming the ``blocks`` of ``other`` that need its vector."""
+        return replace(self, lists=finished_step(self.lists.join(other.routes, "id")))
+
 
 def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     """Fit the model to ``user_counts`` by track, given as a stored table or a checkpoint."""
@@ -130,8 +134,10 @@ def train(counts: DataFrame, settings: FactorSettings) -> FactorModel:
     ratings = ratings.withColumn("rating", F.log1p("playcount"))
     ratings = scratch_table(ratings.drop(*counts.columns))
     user_factors = _starting_factors(users, settings)
-    by_track = track_parts > 1, RatingBlocks.of(ratings, "item", "user", settings.confidence)
-    by_user = user_parts > 1, RatingBlocks.of(ratings, "user", "item", settings.confidence)
+    track_blocks = RatingBlocks.of(ratings, "item", "user", settings.confidence)
+    user_blocks = RatingBlocks.of(ratings, "user", "item", settings.confidence)
+    by_track = track_parts > 1, track_blocks.bound_for(user_blocks)
+    by_user = user_parts > 1, user_blocks.bound_for(track_blocks)
     for _ in range(settings.iterations):
         track_factors = solve_side(ratings, "item", "user", user_factors, settings, *by_track)
         user_factors = solve_side(ratings, "user", "item", track_factors, settings, *by_user)
@@ -157,7 +163,8 @@ def solve_side(
 
     The result does not depend on how the column ``<side>_part`` divides an id's ratings. Unless
     some id ``is_divided``, the sums need no shuffle to be put together. Steps that solve the same
-    side can share its ``blocks``.
+    side can share its ``blocks``. If those are ``bound_for`` the next step's, the vectors come with
+    their routes, and that step need not shuffle them to find out where they go.
     """
     cells = fixed.select("vector").mapInArrow(least_squares.gram_matrix, "place LONG, value DOUBLE")
     gram = np.array(sorted(cells.groupBy("place").sum("value").collect()))[:, 1]
@@ -170,17 +177,22 @@ def solve_side(
         return least_squares.solutions(batches, *system)
 
     blocks = blocks or RatingBlocks.of(ratings, side, other, settings.confidence)
-    sent = fixed.join(blocks.routes, "id").withColumn("block", F.explode("blocks")).drop("blocks")
+    routed = fixed if "blocks" in fixed.columns else fixed.join(blocks.routes, "id")
+    sent = routed.withColumn("block", F.explode("blocks")).drop("blocks")
     dealt = (rows.repartitionById(blocks.count, "block") for rows in (blocks.lists, sent))
     lists, vectors = (rows.groupBy("block") for rows in dealt)
     layout = "id LONG, values ARRAY<DOUBLE>, is_whole BOOLEAN"
+    if "blocks" in blocks.lists.columns:
+        layout += ", blocks ARRAY<INT>"
     found = finished_step(lists.cogroup(vectors).applyInArrow(solve_block, layout))
-    solved = found.where("is_whole").select("id", F.col("values").alias("vector"))
+    solved = found.where("is_whole").drop("is_whole").withColumnRenamed("values", "vector")
     if not is_divided:
         return solved
-    sums = found.where("NOT is_whole").select("id", F.col("values").alias("equations"))
+    parts = found.where("NOT is_whole").drop("is_whole")
+    sums = parts.select("id", F.col("values").alias("equations"))
     by_id = sums.repartition("id").sortWithinPartitions("id")
-    return solved.union(scratch_table(by_id.mapInArrow(solve_sums, solved.schema)))
+    joined = by_id.mapInArrow(solve_sums, "id LONG, vector ARRAY<DOUBLE>")
+    return solved.union(scratch_table(joined.join(parts.drop("values").distinct(), "id")))
 
 
 def _numbered(counts: DataFrame, id_column: str, max_partners: int) -> DataFrame:

@@ -36,6 +36,7 @@ def block_solutions(
     """The ``values`` of each ``id`` in a block: its vector if it ``is_whole``, else its equations.
 
     ``lists`` hold the ``others`` that an id rated and its ``confidences``; ``fixed`` their vectors.
+    Any ``blocks`` that a list names stay with its id.
     """
 
     def terms(rows: pa.Table) -> Batches:
@@ -53,7 +54,11 @@ def block_solutions(
         for batch in solutions(sums, gram, regularisation) if is_whole else sums:
             columns = [*batch.columns, pa.repeat(is_whole, len(batch))]
             found.append(pa.record_batch(columns, ["id", "values", "is_whole"]))
-    return pa.Table.from_batches(found)
+    solved = pa.Table.from_batches(found)
+    if "blocks" not in lists.column_names:
+        return solved
+    own_lists = pc.index_in(solved["id"], lists["id"])
+    return solved.append_column("blocks", lists["blocks"].take(own_lists))
 
 
 def partial_equations(batches: Batches) -> Batches:
