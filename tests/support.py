@@ -158,5 +158,7 @@ def shuffled(result: DataFrame, *columns: str, unit: str = "Records") -> int:
         for at in range(plan.children().size()):
             yield from walk(plan.children().apply(at))
 
+    # A plan's counters add up over its runs, so each call gets a plan of its own.
+    result = result.select("*")
     result.collect()
     return sum(walk(result._jdf.queryExecution().executedPlan()))
