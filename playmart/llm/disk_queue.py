@@ -6,18 +6,22 @@ the task refers to them, so a task that is run again simply starts anew.
 
 import uuid
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from playmart.llm import arrays
+
 Batches = Iterator[pa.RecordBatch]
 
 # The sorted runs that are merged at once, and so the parts of a batch that each is read in.
 _FAN_IN = 32
 # A queue writes to disk what it holds beyond this many batches.
-_BATCHES_IN_MEMORY = 8
+BATCHES_IN_MEMORY = 8
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -64,13 +68,16 @@ class Disk:
 
 
 class Tape:
-    """Batches that are written once and then read in order, any number of times."""
+    """Batches that are written once and then read in order, any number of times.
+
+    A file is written whenever more than ``in_memory`` times the disk's batch size is held.
+    """
 
-    def __init__(self, disk: Disk, batches: Iterable[pa.RecordBatch]):
+    def __init__(self, disk: Disk, batches: Iterable[pa.RecordBatch], in_memory: int = 1):
         self._disk, self._names, self._rest, held = disk, [], [], 0
         for batch in batches:
             self._rest.append(batch)
-            if (held := held + batch.nbytes) > disk.batch_bytes:
+            if (held := held + batch.nbytes) > in_memory * disk.batch_bytes:
                 self._names.append(disk.write(batch.schema, self._rest))
                 self._rest, held = [], 0
 
@@ -79,6 +86,48 @@ class Tape:
             yield from self._disk.read(name)
         yield from self._rest
 
+    def unwind(self) -> Batches:
+        """Take the batches off the tape from the last to the first, which frees their space."""
+        while self._rest or self._names:
+            if not self._rest:
+                self._rest = list(self._disk.read(self._names.pop(), last_time=True))
+            yield self._rest.pop()
+
+
+class BucketQueue:
+    """A priority queue for few distinct keys. The rows of a key leave in the order they came in."""
+
+    def __init__(self, disk: Disk):
+        self._disk, self._names, self._held = disk, defaultdict(list), defaultdict(list)
+        # Slices keep their whole batch alive, so a pop is not counted as freeing anything.
+        self._pushed_bytes = 0
+
+    def __contains__(self, key: int) -> bool:
+        return key in self._held or key in self._names
+
+    def push(self, keys: np.ndarray, **columns: np.ndarray | pa.Array) -> None:
+        """Add rows, which is cheapest if those with equal ``keys`` are neighbours."""
+        rows = pa.record_batch(columns)
+        for start, end in pairwise(arrays.run_offsets(keys).tolist()):
+            self._held[int(keys[start])].append(rows.slice(start, end - start))
+        self._pushed_bytes += rows.nbytes
+        if self._pushed_bytes > BATCHES_IN_MEMORY * self._disk.batch_bytes:
+            for key, parts in self._held.items():
+                self._names[key].append(self._disk.write(rows.schema, self._gathered(parts)))
+            self._held, self._pushed_bytes = defaultdict(list), 0
+
+    def pop(self, key: int) -> Batches:
+        """The rows that ``key`` has now, in batches. Later ones wait for the next pop."""
+        written = (self._disk.read(name, last_time=True) for name in self._names.pop(key, []))
+        return chain(*written, self._gathered(self._held.pop(key, [])))
+
+    def _gathered(self, parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        if not parts:
+            return []
+        rows = pa.concat_batches(parts)
+        step = max(len(rows) * self._disk.batch_bytes // rows.nbytes, 1)
+        return [rows.slice(start, step) for start in range(0, len(rows), step)]
+
 
 class _Run:
     """Sorted rows: some ``loaded``, and more to come unless it has ``ended``."""
@@ -151,7 +200,7 @@ class DiskQueue:
             return
         rows, self._fresh, self._fresh_bytes = _sorted(self._fresh), [], 0
         held = rows.nbytes + sum(run.held_bytes for run in self._runs)
-        if held <= _BATCHES_IN_MEMORY * self._disk.batch_bytes:
+        if held <= BATCHES_IN_MEMORY * self._disk.batch_bytes:
             run = _Run(self._parts(rows))
             run.held_bytes = rows.nbytes
         else:

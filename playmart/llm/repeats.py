@@ -41,11 +41,13 @@ class Limits:
 
     A task starts a new shard after ``shard`` bytes of pieces, and its queues work in batches of
     ``batch`` bytes. A home is crowded above an even share of a task, kept within ``crowded``.
+    A shard of up to ``resident`` bytes has its text of names sorted in memory.
     """
 
     shard: int = 2 << 20
     batch: int = 4 << 20
     crowded: tuple[int, int] = (256 << 10, 256 << 20)
+    resident: int = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -192,7 +194,7 @@ def _sorted_spans(pieces: DataFrame, window: int, limits: Limits) -> DataFrame:
     def sort(batches: Batches) -> Batches:
         for _, shard in groupby(_with_shard_numbers(batches, limits.shard), lambda pair: pair[0]):
             with Disk(folder, limits.batch) as disk:
-                sorter = SuffixSorter(disk, (block for _, block in shard), window)
+                sorter = SuffixSorter(disk, (block for _, block in shard), window, limits.resident)
                 for block, longest in sorter.repeats():
                     offsets = arrays.binary_parts(block["text"])[1]
                     starts = np.flatnonzero(longest == window)

@@ -2,12 +2,13 @@
 
 The method is external induced sorting (Bingmann, Fischer and Osipov, 2013). A *valley* is a symbol
 lower than the one before it and than the next different one. Given the order of the suffixes that
-start in valleys, one ``Scan`` upwards and one downwards induce the order of all the others. To sort
+start in valleys, one scan upwards and one downwards induce the order of all the others. To sort
 the valleys, the stretches between them are named in order, and the text of names is sorted in the
-same way. The recursion ends once valleys are so sparse that comparing their bytes is cheaper.
+same way. The recursion ends once the names fit in memory, or valleys are so sparse that comparing
+their bytes is cheaper.
 
-Suffixes end with their text and are compared up to ``depth`` bytes. Memory holds one block of texts
-and a few batches of tuples; everything else is on tapes and in queues.
+Suffixes end with their text and are compared up to ``depth`` bytes. Beside such names, memory holds
+one block of texts and a few batches of tuples; everything else is on tapes and in queues.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,7 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playmart.llm import arrays
-from playmart.llm.disk_queue import Disk, DiskQueue, Tape
+from playmart.llm.byte_induction import induced_bytes
+from playmart.llm.disk_queue import Batches, BucketQueue, Disk, DiskQueue, Tape
 from playmart.llm.induction import CELL, LONGEST, Scan
 
 # Valleys are compared directly once their prefixes amount to at most this many times the shard.
@@ -40,6 +42,57 @@ def common_prefixes(
     return np.minimum(found, limits).astype(np.uint16)
 
 
+def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys which are not negative, and the keys in that order."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits < 64:
+        numbered = keys << bits | np.arange(len(keys))
+        numbered.sort()
+        return numbered & (1 << bits) - 1, numbered >> bits
+    order = np.argsort(keys, kind="stable")
+    return order, keys[order]
+
+
+def _name_order(names: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """The suffix array of names that stand at ``positions``, in texts that end with name 0.
+
+    Tied suffixes are compared by twice as many names each time, until those cover ``depth`` bytes.
+    """
+    order, ranks = np.empty_like(names), np.empty_like(names)
+    tied = slots = np.arange(len(names))
+    # Ends of texts all differ, so that no comparison runs past one.
+    keys, covered = np.where(names > 0, names + len(names), tied), 1
+    while len(tied):
+        turns, keys = _stable_order(keys)
+        order[slots] = tied = tied[turns]
+        runs = arrays.run_offsets(keys)
+        sizes = np.diff(runs)
+        ranks[tied] = own = np.repeat(slots[runs[:-1]], sizes)
+        is_open = sizes > 1
+        heads = tied[runs[:-1][is_open]]
+        is_open[is_open] = positions[heads + covered] - positions[heads] < depth
+        going = np.repeat(is_open, sizes)
+        tied, slots = tied[going], slots[going]
+        keys, covered = own[going] * len(names) + ranks[tied + covered], 2 * covered
+    return order
+
+
+def _name_common(
+    data: np.ndarray, names: np.ndarray, positions: np.ndarray, order: np.ndarray, depth: int
+) -> np.ndarray:
+    """The bytes that each suffix in a ``_name_order`` shares with the one before."""
+    lower, ends = np.empty_like(order), np.flatnonzero(names == 0)
+    lower[order] = np.roll(order, 1)
+    left = np.repeat(positions[ends], np.diff(ends, prepend=-1)) - positions
+    # Neighbours that stay neighbours past an equal name differ where their followers do.
+    follows = (names > 0) & (names == names[lower]) & (np.roll(lower, -1) == lower + 1)
+    ones = np.flatnonzero(~follows)
+    limits = np.minimum(left[ones], left[lower[ones]]).clip(max=depth)
+    shared = common_prefixes(data, positions[ones], positions[lower[ones]], limits)
+    common = np.repeat(positions[ones] + shared, np.diff(ones, prepend=-1)) - positions
+    return common.clip(max=depth).astype(np.uint16)[order]
+
+
 @dataclass
 class _Block:
     """Whole texts as ``symbols``, each of which stands for ``data[start:end]``.
@@ -64,6 +117,22 @@ class _Block:
         places = np.flatnonzero(proofs >= 0)
         return places, proofs[places]
 
+    def stretches(self, places: np.ndarray, proofs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bytes from each of the ``valleys`` past the next one start and end."""
+        starts = self.starts[places]
+        return starts, np.where(self.symbols[places] > 0, self.ends[np.roll(proofs, -1)], starts)
+
+    def seeds(self, places: np.ndarray, proofs: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The ``valleys`` of a block of single bytes, as columns for ``induced_bytes``."""
+        symbols = self.symbols[places]
+        starts = np.insert((places + (symbols == 0))[:-1], 0, 0)
+        return {
+            "position": self.base + places,
+            "byte": symbols.astype(np.int16) - 1,
+            "run": (proofs - places).astype(np.uint16),
+            "behind": arrays.substrings(self.data, starts, places - starts),
+        }
+
     def bytes_left(self) -> np.ndarray:
         """The length of each symbol's suffix."""
         text_ends = np.flatnonzero(self.symbols == 0)
@@ -83,22 +152,25 @@ class _Block:
 
 @dataclass
 class _Level:
-    """A text of ``size`` symbols from 0 to ``top``, with the ``gaps`` of a ``Scan`` either way."""
+    """A text of ``size`` symbols from 0 to ``top``. Names have ``gaps`` for either ``Scan``."""
 
     blocks: Callable[[], Iterator[_Block]]
     size: int
     top: int
-    gaps: tuple[DiskQueue, DiskQueue]
+    gaps: tuple[DiskQueue, ...] = ()
 
 
 class SuffixSorter:
     """Sorts the suffixes of the ``text`` column of some batches, each of which fits in memory.
 
-    No text may exceed ``LONGEST`` bytes. Positions count one spare byte after each text.
+    No text may exceed ``LONGEST`` bytes. Positions count one spare byte after each text. The names
+    of a shard of up to ``resident`` bytes are taken to fit in memory.
     """
 
-    def __init__(self, disk: Disk, batches: Iterable[pa.RecordBatch], depth: int):
-        self._disk, self._depth = disk, depth
+    def __init__(
+        self, disk: Disk, batches: Iterable[pa.RecordBatch], depth: int, resident: int = 0
+    ):
+        self._disk, self._depth, self._resident = disk, depth, resident
         self._tape, self._size = Tape(disk, filter(len, batches)), 0
         for batch in self._tape:
             lengths = pc.binary_length(batch["text"]).to_numpy()
@@ -108,22 +180,40 @@ class SuffixSorter:
 
     def suffixes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions from the highest suffix down, and what each shares with the one before."""
-        gaps = DiskQueue(self._disk), DiskQueue(self._disk)
-        for queue in gaps:
-            queue.push(key=np.arange(257), common=np.zeros(257, np.uint16))
-        return self._induced(_Level(self._byte_blocks, self._size, 256, gaps))
+        fits = 0 < self._size <= self._resident
+        seeds = self._seeds_from_memory() if fits else self._seeds_from_queues()
+        return induced_bytes(self._disk, seeds, self._depth)
 
     def repeats(self) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Each batch, and for each of its bytes the longest prefix that another suffix shares."""
-        found, held = DiskQueue(self._disk), (np.empty(0, np.int64), np.empty(0, np.uint16))
+        parts, held = self._longest_by_position(), np.empty(0, np.uint16)
+        for batch in self._tape:
+            spare = arrays.binary_parts(batch["text"])[1][1:] + np.arange(len(batch))
+            while len(held) <= spare[-1]:
+                held = np.append(held, next(parts))
+            longest, held = np.split(held, [spare[-1] + 1])
+            yield batch, np.delete(longest, spare)
+
+    def _longest_by_position(self) -> Iterator[np.ndarray]:
+        """For one range of positions after another, the most that each shares with a neighbour."""
+        found, span = BucketQueue(self._disk), self._disk.batch_bytes
+
+        def push(positions: np.ndarray, longest: np.ndarray) -> None:
+            parts = positions // span
+            turns = np.argsort(parts, kind="stable")
+            found.push(parts[turns], position=positions[turns], longest=longest[turns])
+
+        held = np.empty(0, np.int64), np.empty(0, np.uint16)
         for more in self.suffixes():
             positions, common = map(np.concatenate, zip(held, more, strict=True))
-            found.push(key=positions[:-1], longest=np.maximum(common[:-1], common[1:]))
+            push(positions[:-1], np.maximum(common[:-1], common[1:]))
             held = positions[-1:], common[-1:]
-        found.push(key=held[0], longest=held[1])
-        for batch in self._tape:
-            size = pc.sum(pc.binary_length(batch["text"])).as_py()
-            yield batch, found.take(size)["longest"].to_numpy() if size else np.empty(0, np.uint16)
+        push(*held)
+        for part, base in enumerate(range(0, self._size, span)):
+            longest = np.zeros(min(span, self._size - base), np.uint16)
+            for rows in found.pop(part):
+                longest[rows["position"].to_numpy() - base] = rows["longest"].to_numpy()
+            yield longest
 
     def _spaced_texts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each batch's place in the shard, its bytes, and the places of the spare ones."""
@@ -139,6 +229,36 @@ class SuffixSorter:
             symbols[spare] = 0
             yield _Block(base, data, symbols, starts, starts + (symbols > 0))
 
+    def _seeds_from_memory(self) -> Batches:
+        """The seeds of ``induced_bytes``, from a text of names that is sorted in memory."""
+        data, seeds, stretches = [], [], []
+        for block in self._byte_blocks():
+            valleys = block.valleys()
+            starts, ends = block.stretches(*valleys)
+            data.append(block.data)
+            seeds.append(pa.record_batch(block.seeds(*valleys)))
+            stretches.append(arrays.substrings(block.data, starts, ends - starts))
+        seeds, stretches = pa.concat_batches(seeds), pa.concat_arrays(stretches).dictionary_encode()
+        names = pc.rank(stretches.dictionary).take(stretches.indices).to_numpy().view(np.int64) - 1
+        positions = seeds["position"].to_numpy()
+        order = _name_order(names, positions, self._depth)
+        common = _name_common(np.concatenate(data), names, positions, order, self._depth)
+        yield seeds.take(order).append_column("common", pa.array(common))
+
+    def _seeds_from_queues(self) -> Batches:
+        """The seeds of ``induced_bytes``, for a shard of any size."""
+        ranked = self._ranked_valleys(_Level(self._byte_blocks, self._size, 256))
+        seeds, last = DiskQueue(self._disk), np.zeros(1, np.uint16)
+        for block in self._byte_blocks():
+            places, proofs = block.valleys()
+            known = self._known(block.symbols[places] > 0, ranked)
+            ranks = np.where(block.symbols[places] > 0, known.pop("rank"), -1)
+            seeds.push(key=ranks, **known, **block.seeds(places, proofs))
+        for rows in seeds:
+            after = np.append(last, rows["after"].to_numpy())
+            common, last = np.minimum(rows["before"].to_numpy(), after[:-1]), after[-1:]
+            yield rows.append_column("common", pa.array(common))
+
     def _induced(self, level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The suffixes that start at the symbols of ``level``, as in ``suffixes``."""
         upwards, downwards = (Scan(self._disk, self._size, g, self._depth) for g in level.gaps)
@@ -161,17 +281,23 @@ class SuffixSorter:
         """Push each valley with the symbols back to the valley before it."""
         places, _ = block.valleys()
         is_valley = block.symbols[places] > 0
-        known = {name: np.zeros(len(places), np.uint16) for name in ("before", "after")}
-        known["rank"] = np.zeros(len(places), np.int64)
-        if is_valley.any():
-            rows = ranked.take(np.count_nonzero(is_valley))
-            for name, values in known.items():
-                values[is_valley] = rows[name].to_numpy()
+        known = self._known(is_valley, ranked)
         lengths = places + 1 - np.insert((places + ~is_valley)[:-1], 0, 0)
         cells = block.cells(self._depth)[-arrays.ranges(-places, lengths)]
         ranks, known["position"] = known.pop("rank"), block.base + block.starts[places]
         scan.push(cells, arrays.offsets_of(lengths), ranks, seeds=True, **known)
 
+    @staticmethod
+    def _known(is_valley: np.ndarray, ranked: DiskQueue) -> dict[str, np.ndarray]:
+        """The next of the ``_ranked_valleys``, with zeros for the ends of texts between them."""
+        known = {name: np.zeros(len(is_valley), np.uint16) for name in ("before", "after")}
+        known["rank"] = np.zeros(len(is_valley), np.int64)
+        if is_valley.any():
+            rows = ranked.take(np.count_nonzero(is_valley))
+            for name, values in known.items():
+                values[is_valley] = rows[name].to_numpy()
+        return known
+
     def _ranked_valleys(self, level: _Level) -> DiskQueue:
         """By position: each valley's ``rank``, and what it shares with those before and after."""
         ranked, done = DiskQueue(self._disk), 0
@@ -208,9 +334,7 @@ class SuffixSorter:
         stretches, names, listed = DiskQueue(self._disk), DiskQueue(self._disk), [0]
 
         def cut(block: _Block) -> pa.RecordBatch:
-            places, proofs = block.valleys()
-            starts = block.starts[places]
-            ends = np.where(block.symbols[places] > 0, block.ends[np.roll(proofs, -1)], starts)
+            starts, ends = block.stretches(*block.valleys())
             distinct = arrays.substrings(block.data, starts, ends - starts).dictionary_encode()
             listed.append(listed[-1] + len(distinct.dictionary))
             stretches.push(key=distinct.dictionary, entry=np.arange(*listed[-2:]))

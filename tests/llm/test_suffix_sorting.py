@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -10,9 +11,10 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from playmart.llm import suffix_sorting
+from playmart.llm import disk_queue, suffix_sorting
 from playmart.llm.disk_queue import Disk, DiskQueue
 from playmart.llm.induction import LONGEST, range_minima
+from playmart.llm.repeats import Limits
 from playmart.llm.suffix_sorting import SuffixSorter
 from tests.llm.corpus import prose
 
@@ -27,13 +29,13 @@ def batches_of(texts, size):
         yield pa.record_batch({"text": pa.array(texts[start : start + size], pa.binary())})
 
 
-def assert_sorts(texts, depth, folder, batch_bytes):
+def assert_sorts(texts, depth, folder, batch_bytes, **options):
     expected, base = {}, 0
     for text in texts:
         expected |= {base + at: text[at : at + depth] for at in range(len(text))}
         base += len(text) + 1
     with Disk(str(folder), batch_bytes) as disk:
-        found = list(SuffixSorter(disk, batches_of(texts, 3), depth).suffixes())
+        found = list(SuffixSorter(disk, batches_of(texts, 3), depth, **options).suffixes())
     positions, common = ([n for batch in found for n in batch[at].tolist()] for at in (0, 1))
     assert sorted(positions) == list(expected)
     suffixes = [expected[position] for position in positions]
@@ -90,6 +92,76 @@ def test_edited_copies_are_sorted_at_any_depth_of_recursion(tmp_path, monkeypatc
     assert_sorts([*texts, *fibonacci, texts[0][:70] * 12, b"z" * 700], 200, tmp_path, 20_000)
 
 
+@settings(deadline=None, phases=[Phase.generate])
+@given(st.lists(REPETITIVE, max_size=5), st.sampled_from([1, 5, 40, 200, LONGEST]))
+def test_names_that_fit_in_memory_give_the_same_suffix_array(tmp_path_factory, texts, depth):
+    texts += [text[1:] for text in texts[:2]]
+    assert_sorts(texts, depth, tmp_path_factory.mktemp("queues"), 1 << 20, resident=1 << 20)
+
+
+@pytest.mark.parametrize("batch_bytes", [600, 1 << 20])
+@pytest.mark.parametrize("resident", [0, 1 << 20])
+def test_each_byte_gets_its_longest_repeat(tmp_path, batch_bytes, resident):
+    text = prose(120, 1).encode()
+    texts = [b"", text, text[:300] + b"#" + text[300:], b"", bytes(range(256)) * 2, b"z" * 230]
+    suffixes = [text[at : at + 200] for text in texts for at in range(len(text))]
+    longest = dict.fromkeys(suffixes, 0)
+    for pair in pairwise(sorted(suffixes)):
+        longest |= {suffix: max(longest[suffix], len(commonprefix(pair))) for suffix in pair}
+    with Disk(str(tmp_path), batch_bytes) as disk:
+        sorter = SuffixSorter(disk, batches_of(texts, 2), 200, resident)
+        found = [part for _, part in sorter.repeats()]
+    assert np.concatenate(found).tolist() == [longest[suffix] for suffix in suffixes]
+
+
+def test_buckets_keep_their_order_on_disk_and_remove_what_is_popped(tmp_path):
+    keys = np.sort(np.random.default_rng(4).integers(5, size=(60, 50)))
+    with Disk(str(tmp_path), 800) as disk:
+        queue = disk_queue.BucketQueue(disk)
+        for turn, part in enumerate(keys):
+            queue.push(part, number=50 * turn + np.arange(50))
+        assert any(path.is_file() for path in tmp_path.rglob("*"))
+        for key in range(5):
+            popped = [number for rows in queue.pop(key) for number in rows["number"].to_pylist()]
+            assert popped == np.flatnonzero(keys == key).tolist() and key not in queue
+        assert not any(path.is_file() for path in tmp_path.rglob("*"))
+
+
+def test_the_queues_sort_only_a_few_tuples_for_each_byte(tmp_path, monkeypatch):
+    texts, counts = [prose(1500, at // 2).encode() for at in range(12)], []
+
+    def counted(batches, sort=disk_queue._sorted):
+        counts.extend(map(len, batches))
+        return sort(batches)
+
+    monkeypatch.setattr(disk_queue, "_sorted", counted)
+    with Disk(str(tmp_path), 200_000) as disk:
+        list(SuffixSorter(disk, batches_of(texts, 3), 200).repeats())
+    assert sum(counts) < 5 * sum(map(len, texts))
+
+
+def test_long_runs_do_not_pass_through_the_queue_byte_by_byte(tmp_path, monkeypatch):
+    popped = []
+
+    def counted(queue, key, pop=disk_queue.BucketQueue.pop):
+        popped.append(key)
+        return pop(queue, key)
+
+    monkeypatch.setattr(disk_queue.BucketQueue, "pop", counted)
+    texts = [edge + b"-" * length + edge for length in (90, 4000) for edge in (b"", b" ", b"x")]
+    assert_sorts(texts, 200, tmp_path, 1 << 20)
+    assert popped.count(ord("-")) < 20
+
+
+def test_a_shard_of_the_usual_size_writes_no_files(tmp_path):
+    limits, text = Limits(), prose(600, 1).encode()
+    texts = [b"%d %b" % (at, text) for at in range(limits.shard // len(text))]
+    with Disk(str(tmp_path), limits.batch) as disk:
+        found = list(SuffixSorter(disk, batches_of(texts, 64), 200, limits.resident).repeats())
+        assert not list(tmp_path.iterdir())
+    assert sum(len(longest) for _, longest in found) == sum(map(len, texts))
+
+
 def test_memory_does_not_grow_with_the_shard(tmp_path):
     def peak_bytes(texts: int) -> int:
         batches = (next(batches_of([prose(1500, at // 2).encode()], 1)) for at in range(texts))
